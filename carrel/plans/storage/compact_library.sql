@@ -1,0 +1,4 @@
+SELECT 'books' AS table_name, count(*) AS row_count FROM books
+UNION ALL SELECT 'members', count(*) FROM members
+UNION ALL SELECT 'loans', count(*) FROM loans
+UNION ALL SELECT 'loan_archive', count(*) FROM loan_archive
