@@ -7,8 +7,24 @@ Where plain SQL can state a job's result, a file of the job's name lies beside i
 are written for DuckDB and favour clarity over speed; the tests hold the jobs to them.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in pkgutil.walk_packages(__path__, f"{__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name and not name.startswith("_")
+    }
+
 
 def expected_sql() -> dict[str, str]:
     """The SQL statement of each job that has one, by job name, for its default settings."""
