@@ -1,9 +1,10 @@
 """Connected components by randomised contraction.
 
-In each pass every node moves to the member of its neighbourhood with the lowest hash, and edges
-within one destination vanish. The graph shrinks by a constant factor per pass whatever its shape,
-so even a long chain needs only a logarithmic number of passes (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020). No step gathers a node's neighbours in one place.
+In each pass every node points to the member of its neighbourhood with the lowest hash and follows
+such pointers for two hops; edges within one destination vanish. The graph shrinks by a constant
+factor per pass whatever its shape, so even a long chain needs only a logarithmic number of passes
+(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). No step gathers a
+node's neighbours in one place.
 """
 
 from pyspark.sql import DataFrame
@@ -15,39 +16,39 @@ from carrel.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` for every `node` with an edge to another; it is one of the component's nodes.
 
-    `edges` has the non-null columns `a` and `b`, of any one orderable type.
+    `edges` has the bigint columns `a` and `b`.
     """
     edges = _simplify(edges)
     passes = []
     while not edges.isEmpty():
-        moves = _moves(edges, seed=len(passes))
+        pointers = _pointers(edges, seed=len(passes))
+        moves = _follow(pointers, "to", pointers)
         passes.append(moves)
         edges = _simplify(_follow(_follow(edges, "a", moves), "b", moves))
 
-    components = edges.select(F.col("a").alias("node"), F.col("b").alias("to"))
+    components = edges.toDF("node", "to")
     for moves in reversed(passes):
         components = _follow(moves, "to", components)
-    return components.select("node", F.col("to").alias("component"))
+    return components.withColumnRenamed("to", "component")
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
     """One row per pair of different nodes."""
-    pairs = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(pairs.where(F.col("a") != F.col("b")).distinct())
+    pairs = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(pairs.distinct())
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """Where each `node` moves `to`."""
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
-        for end in ("a", "b")
+def _pointers(edges: DataFrame, seed: int) -> DataFrame:
+    """Where each `node` points `to`."""
+    offers = edges.selectExpr(
+        "explode(array(a, b)) AS node",
+        f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS offer",
     )
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("to")))
+    best_offer = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
+    return materialize(offers.groupBy("node").agg(best_offer.alias("to")))
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by where they move to, if anywhere."""
-    destinations = moves.select(F.col("node").alias(column), F.col("to").alias("destination"))
-    moved = rows.join(destinations, column, "left")
+    moved = rows.join(moves.toDF(column, "destination"), column, "left")
     return moved.withColumn(column, F.coalesce("destination", column)).select(rows.columns)

@@ -24,9 +24,9 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a frame with one row per key, such as their own totals. Null matches null.
 
-    Adaptive execution splits a busy key only if both sides of a join come straight from a
-    shuffle. A plain join to an aggregate on the same keys reuses the aggregate's partitioning and
-    so leaves the busy key in one task; the null-safe condition gets a shuffle of its own.
+    Adaptive execution splits a busy key only in a join that has its shuffle to itself. A plain
+    join shares it with any grouping on the same keys just before or after, and so leaves the busy
+    key in one task. The null-safe condition is partitioned differently and never does.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

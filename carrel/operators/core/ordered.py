@@ -6,6 +6,7 @@ slice is scanned by its own task, and is then corrected by a one-row summary of
 it. The cuts only balance the work: results are exact wherever they fall.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -53,19 +54,23 @@ def find_cuts(
     place = F.struct(group.alias("_group"), *order)
     stride = max(slice_rows // PROBES_PER_SLICE, 1)
     places = rows.select(place.alias("place"))
-    probes = places.where(F.pmod(F.xxhash64("place"), F.lit(stride)) == 0).distinct()
-    nth = F.row_number().over(Window.partitionBy("place._group").orderBy("place"))
-    cuts = sorted(
-        probes.select("place._group", nth.alias("nth"), F.to_json("place").alias("place"))
-        .where(F.col("nth") % (slice_rows // stride) == 0)
+    probes = F.sort_array(F.collect_set("place"))
+    spaced_out = F.filter(probes, lambda _, index: (index + 1) % (slice_rows // stride) == 0)
+    cut_groups = sorted(
+        places.where(f"pmod(xxhash64(place), {stride}) = 0")
+        .groupBy("place._group")
+        .agg(spaced_out.alias("cuts"))
+        .where("size(cuts) > 0")
+        .selectExpr("_group", "to_json(cuts)")
         .collect()
     )
-    if not cuts:
+    if not cut_groups:
         return None
 
-    as_json = f"[{','.join(cut['place'] for cut in cuts)}]"
-    cut_places = F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType))
-    in_cut_group = group.isin(sorted({cut["_group"] for cut in cuts}))
+    # JSON carries the cuts into the plan as one literal, whatever the types of the columns.
+    cuts = [cut for _, group_cuts in cut_groups for cut in json.loads(group_cuts)]
+    cut_places = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema["place"].dataType))
+    in_cut_group = group.isin([group_hash for group_hash, _ in cut_groups])
     cuts_below = _binary_search(cut_places, len(cuts), place)
     return Cuts(in_cut_group, F.when(in_cut_group, cuts_below).otherwise(0))
 
@@ -95,6 +100,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Cuts | None
+    is_shuffled: bool = False
 
     @classmethod
     def of(
@@ -110,15 +116,26 @@ class OrderedGroups:
         cheaper frame in which the same columns are spread in about the same way.
         """
         cuts = find_cuts(rows if like is None else like, keys, order)
-        if cuts:
-            # An upstream partitioning by the keys alone would satisfy the windows too.
-            rows = rows.withColumn(SLICE, cuts.slice_number).repartition(*keys, SLICE)
-        return cls(rows, keys, order, cuts)
+        return cls(rows.withColumn(SLICE, cuts.slice_number) if cuts else rows, keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop(SLICE)
 
+    @property
+    def sorted_rows(self) -> DataFrame:
+        """The rows by group and order. After `in_ranges` this costs no further shuffle or sort."""
+        return self.sliced.orderBy(*self._slice_keys, *self.order).drop(SLICE)
+
+    @property
+    def _slice_keys(self) -> list[str]:
+        return [*self.keys, SLICE] if self.cuts else list(self.keys)
+
+    def in_ranges(self) -> "OrderedGroups":
+        """Spread the slices over the tasks in order, instead of by hash."""
+        ranged = self.sliced.repartitionByRange(*self._slice_keys or self.order)
+        return replace(self, sliced=ranged, is_shuffled=True)
+
     def with_columns(self, **columns: Column) -> "OrderedGroups":
         """Add columns that depend on each row alone."""
         return replace(self, sliced=self.sliced.withColumns(columns))
@@ -163,9 +180,12 @@ class OrderedGroups:
         combine: Callable[[Column, Column], Column],
     ) -> "OrderedGroups":
         """Apply `before` within each slice and over the slices' summaries, and combine the two."""
-        slice_keys = [*self.keys, SLICE] if self.cuts else self.keys
+        rows, slice_keys = self.sliced, self._slice_keys
+        if self.cuts and not self.is_shuffled:
+            # Explicit, because an upstream partitioning by the keys alone would satisfy a window.
+            rows = rows.repartition(*slice_keys)
         within = Window.partitionBy(*slice_keys).orderBy(*self.order)
-        rows = self.sliced.withColumns({name: before(values[name], within) for name in values})
+        rows = rows.withColumns({name: before(values[name], within) for name in values})
         if not self.cuts:
             return replace(self, sliced=rows)
 
@@ -180,7 +200,7 @@ class OrderedGroups:
         rows = lookup(rows, F.broadcast(summaries), slice_keys, "left").withColumns(
             {name: combine(F.col(name), F.col(carried[name])) for name in values}
         )
-        return replace(self, sliced=rows.drop(*carried.values()))
+        return replace(self, sliced=rows.drop(*carried.values()), is_shuffled=True)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -39,14 +39,38 @@ def borrowing_rollup(
         )
         .join(members.select("member_id", "membership_type"), "member_id", "left")
     )
-    totals = per_member.rollup(*dimensions).agg(
-        (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),
-        F.sum("loans").alias("loan_count"),
-        F.count_distinct("member_id").alias("borrowers"),
-        F.sum("late").alias("late_returns"),
-        total_or_zero("fines").alias("fine_total"),
-    )
-    measures = ("loan_count", "borrowers", "late_returns", "fine_total")
+    # A member now has one row per year and category. Marking their first row overall and in each
+    # year lets borrowers be added up like the other measures, without a distinct count per level.
+    own_rows = Window.partitionBy("member_id").orderBy("issue_year", "category")
+    is_member, is_first = F.col("member_id").isNotNull(), F.col("nth") == 1
+    starts_year = is_first | ~F.col("issue_year").eqNullSafe(F.col("year_before"))
+    cells = (
+        per_member.withColumns(
+            {"nth": F.row_number().over(own_rows), "year_before": F.lag("issue_year").over(own_rows)}
+        )
+        .groupBy(*dimensions)
+        .agg(
+            *[F.sum(name).alias(name) for name in ("loans", "late", "fines")],
+            F.count_if(is_member).alias("members"),
+            F.count_if(is_member & starts_year).alias("new_in_year"),
+            F.count_if(is_member & is_first).alias("new_overall"),
+        )
+    )
+    level = len(dimensions) - F.bit_count(F.grouping_id())
+    borrowers = (
+        F.when(level == 0, F.sum("new_overall"))
+        .when(level == 1, F.sum("new_in_year"))
+        .otherwise(F.sum("members"))
+    )
+    measures = {
+        "loan_count": F.sum("loans"),
+        "borrowers": borrowers,
+        "late_returns": F.sum("late"),
+        "fine_total": total_or_zero("fines"),
+    }
+    totals = cells.rollup(*dimensions).agg(
+        level.alias("level"), *[value.alias(name) for name, value in measures.items()]
+    )
     return totals.select("level", *dimensions, *measures)
 
 

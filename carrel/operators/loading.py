@@ -148,7 +148,7 @@ def _reject_repeats(rows: DataFrame, stored: DataFrame, value: Column, reason: s
     competing = F.col("fault").isNull() & value.isNotNull()
     firsts = rows.where(competing).groupBy(value.alias("value")).agg(F.min("row_no").alias("winner"))
     taken = lookup(stored.select(value.alias("value")).dropna(), firsts, ["value"])
-    winners = firsts.select("winner").subtract(taken.select("winner").distinct())
+    winners = firsts.select("winner").join(taken.select("winner").distinct(), "winner", "left_anti")
     lost = competing & F.col("winner").isNull()
     return (
         rows.join(winners, F.col("row_no") == F.col("winner"), "left")

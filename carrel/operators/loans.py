@@ -58,12 +58,10 @@ def previous_loan_date(loans: DataFrame) -> DataFrame:
     Undated loans come first, and loans without a member count as those of one member.
     """
     dated = loans.select("member_id", "transaction_id", "issue_date")
-    by_member = OrderedGroups.of(dated, ["member_id"], OLDEST_FIRST)
-    return (
-        by_member.previous("previous", "issue_date")
-        .rows.select(*dated.columns, F.col("previous.issue_date").alias("previous_transaction_date"))
-        .orderBy("member_id", *OLDEST_FIRST)
-    )
+    by_member = OrderedGroups.of(dated, ["member_id"], OLDEST_FIRST).in_ranges()
+    previous_date = F.col("previous.issue_date").alias("previous_transaction_date")
+    with_previous = by_member.previous("previous", "issue_date").sorted_rows
+    return with_previous.select(*dated.columns, previous_date)
 
 
 def readings(loans: DataFrame) -> DataFrame:

@@ -46,12 +46,13 @@ def members_above_type_average(members: DataFrame, loans: DataFrame) -> DataFram
     return lookup(totals, types, ["membership_type"]).where(above_mean).select(*NAMES, "total_fine")
 
 
-def _loans_per_member(loans: DataFrame) -> DataFrame:
+def loans_per_member(loans: DataFrame) -> DataFrame:
+    """`borrow_count` for each `member_id` that occurs, null and unknown ids included."""
     return loans.groupBy("member_id").agg(F.count("*").alias("borrow_count"))
 
 
 def _with_borrow_count(members: DataFrame, loans: DataFrame) -> DataFrame:
-    counted = members.join(_loans_per_member(loans), "member_id", "left")
+    counted = members.join(loans_per_member(loans), "member_id", "left")
     return counted.withColumn("borrow_count", F.coalesce("borrow_count", F.lit(0)))
 
 
@@ -100,7 +101,7 @@ def nth_most_active_members(members: DataFrame, loans: DataFrame, n: int = 2) ->
     """
     if n < 1:
         raise ValueError("places are counted from 1")
-    counts = _loans_per_member(loans).withColumnRenamed("borrow_count", "txn_count")
+    counts = loans_per_member(loans).withColumnRenamed("borrow_count", "txn_count")
     highest = counts.select("txn_count").distinct().orderBy(F.desc("txn_count")).limit(n)
     threshold = highest.agg(F.when(F.count("*") == n, F.min("txn_count")))
     at_threshold = counts.where(F.col("txn_count") == threshold.scalar())

@@ -40,10 +40,12 @@ def late_return_risk(
     if all_late in (0, all_loans):
         return new.select("transaction_id", F.lit(overall_rate).alias("risk"))
 
+    types = members.select("member_id", "membership_type")
+    people = materialize(types.join(records, "member_id", "full"))
+
     def described(rows: DataFrame) -> DataFrame:
-        people = members.select("member_id", "membership_type").join(records, "member_id", "full")
         return (
-            rows.join(people.where(F.col("member_id").isNotNull()), "member_id", "left")
+            rows.join(people, "member_id", "left")
             .join(books.select("book_id", "category"), "book_id", "left")
             .withColumn("due_month", F.month("due_date"))
         )

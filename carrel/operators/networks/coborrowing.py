@@ -1,116 +1,155 @@
 """Which books are borrowed by the same members.
 
-The work is done per member, so a book's popularity costs nothing extra. What costs is a long
-reading list, whose pairs grow with its square. Two things keep that in hand, both exact: lists are
-handled in chunks of bounded size, and the longest lists are not paired up book by book at all.
+No table of pairs is shuffled. Each book is sent the reading lists that it is on, as arrays, and
+counts its partners where they arrive. Three things keep a task's share bounded, all of them exact:
+long lists travel in chunks, a book on very many lists is counted in parts and added up, and the
+longest lists of all are not sent to their books but kept as one bit per book.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.core.joins import lookup, shuffle_partitions, top_per_group
-from carrel.operators.loans import readings
+from carrel.operators.core.joins import lookup, shuffle_partitions, top_per_group, union_all
 from carrel.sources.scratch import materialize
 
-# The expected size of a chunk. A member with more books than this is a bulk borrower.
+# The expected size of a chunk. A member whose books need more than one is a bulk borrower.
 CHUNK_BOOKS = 512
 
+# The most ids that are gathered in one place for one book.
+MAX_GATHERED = 100_000
+
 # Each of the largest bulk borrowers is one bit of a bigint. Any further ones go chunk by chunk.
 MARK_BITS = 64
 
 _PAIR = ("book_id", "other_book_id")
 
 
-def also_borrowed_books(loans: DataFrame, k: int = 5, chunk_books: int = CHUNK_BOOKS) -> DataFrame:
+def also_borrowed_books(loans: DataFrame, k: int = 5) -> DataFrame:
     """For each book, the `k` others with the most borrowers in common. Ties go to the lower id."""
-    read = readings(loans)
-    sizes = read.groupBy("member_id").agg(F.count("*").alias("size"))
-    read = materialize(lookup(read, sizes, ["member_id"]))
-    largest = read.where(F.col("size") > chunk_books).select("member_id", "size").distinct()
-    bulk = [row.member_id for row in largest.orderBy(F.desc("size"), "member_id").take(MARK_BITS)]
-    if bulk:
-        shared = _shared_with_bulk_borrowers(read, bulk, k, chunk_books)
-    else:
-        shared = _shared_borrowers(read, chunk_books)
-    return _best(shared, k).select("book_id", "position", "other_book_id", "shared_borrowers")
-
-
-def count_pairs(baskets: DataFrame) -> DataFrame:
-    """`shared_borrowers` for pairs of books, in both directions.
-
-    A row of `baskets` counts once for each book in its bounded array `books` with each higher book
-    in its bounded array `other_books`.
+    chunks = _chunked_lists(loans.select("member_id", "book_id").dropna())
+    split = chunks.where(F.col("chunks") > 1).select("member_id", "chunks").distinct()
+    bulk = [row.member_id for row in split.orderBy(F.desc("chunks"), "member_id").take(MARK_BITS)]
+    best = _top_with_bulk_borrowers(chunks, bulk, k) if bulk else top_partners(_baskets(chunks), k)
+    return best.select("book_id", "position", "other_book_id", "shared_borrowers")
+
+
+def top_partners(baskets: DataFrame, k: int) -> DataFrame:
+    """For each book, the `k` others that it meets most often, as `shared_borrowers`.
+
+    A row of `baskets` has two bounded arrays, and each of its `books` meets all its `other_books`.
     """
-    # Baskets are small but unfold into many rows, so they must not be coalesced by size.
-    halves = (
-        baskets.repartition(shuffle_partitions(baskets))
-        .withColumn("low", F.explode("books"))
-        .withColumn("high", F.explode("other_books"))
-        .where(F.col("low") < F.col("high"))
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("shared_borrowers"))
-    )
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias(*_PAIR)
-    return halves.select(both_ways, "shared_borrowers")
+    return _best(_partners(baskets, k), k)
 
 
 def _best(shared: DataFrame, k: int) -> DataFrame:
     return top_per_group(shared, ["book_id"], [F.desc("shared_borrowers"), "other_book_id"], k)
 
 
-def _shared_borrowers(read: DataFrame, chunk_books: int) -> DataFrame:
-    """Count pairs within each chunk of a member's list, and between its different chunks."""
-    chunks = (
-        read.withColumn("chunks", F.ceil(F.col("size") / chunk_books))
+def _partners(baskets: DataFrame, k: int | None = None) -> DataFrame:
+    """`shared_borrowers` for all of each book's partners, or for at least its best `k`."""
+    mail = baskets.select(F.explode("books").alias("book_id"), "other_books")
+    loads = mail.groupBy("book_id").agg(F.sum(F.size("other_books")).alias("ids"))
+    busy = materialize(loads.where(F.col("ids") > MAX_GATHERED))
+
+    gathered = (
+        lookup(mail, busy, ["book_id"], "left_anti")
+        .repartition(shuffle_partitions(baskets), "book_id")
+        .groupBy("book_id")
+        .agg(F.sort_array(F.flatten(F.collect_list("other_books"))).alias("other_books"))
+    )
+    scattered = lookup(mail, busy, ["book_id"], "left_semi")
+    meetings = [_meetings(gathered) if k is None else _contenders(gathered, k), _meetings(scattered)]
+    return union_all(
+        rows.where(F.col("book_id") != F.col("other_book_id"))
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("shared_borrowers"))
+        for rows in meetings
+    )
+
+
+def _meetings(mail: DataFrame) -> DataFrame:
+    return mail.select("book_id", F.explode("other_books").alias("other_book_id"))
+
+
+def _contenders(gathered: DataFrame, k: int) -> DataFrame:
+    """The meetings that can matter for the best `k`, given all of a book's in one sorted array.
+
+    Most partners are met once. Those tie, so only the lowest ids among them have a chance.
+    """
+    next_ids, ids_before = "slice(ids, 2, size(ids))", "array_prepend(ids, NULL)"
+    return (
+        gathered.withColumnRenamed("other_books", "ids")
+        .withColumn("cutoff", F.array_max(F.slice(F.array_distinct("ids"), 1, k + 1)))
+        .selectExpr("book_id", "cutoff", f"inline(arrays_zip(ids, {next_ids}, {ids_before}))")
+        .toDF("book_id", "cutoff", "other_book_id", "next_id", "id_before")
+        .where("other_book_id <= cutoff OR other_book_id IN (next_id, id_before)")
+    )
+
+
+def _chunked_lists(read: DataFrame) -> DataFrame:
+    """Each member's different `books`, dealt by hash into at most `chunks` rows.
+
+    A rough count is enough to choose the number of chunks, which does not affect the result.
+    """
+    chunks = F.ceil(F.approx_count_distinct("book_id", rsd=0.2) / CHUNK_BOOKS).alias("chunks")
+    split = materialize(read.groupBy("member_id").agg(chunks).where(F.col("chunks") > 1))
+    return materialize(
+        lookup(read, split, ["member_id"], "left")
+        .fillna(1, ["chunks"])
         .groupBy("member_id", "chunks", F.pmod(F.xxhash64("book_id"), "chunks").alias("chunk"))
-        .agg(F.collect_list("book_id").alias("books"))
+        .agg(F.collect_set("book_id").alias("books"))
     )
+
+
+def _baskets(chunks: DataFrame) -> DataFrame:
+    """Each chunk beside itself, and beside every other chunk of the same list."""
     split = chunks.where(F.col("chunks") > 1)
-    others = split.select(
-        "member_id", F.col("chunk").alias("other_chunk"), F.col("books").alias("other_books")
-    )
+    others = split.selectExpr("member_id", "chunk AS other_chunk", "books AS other_books")
     between = (
         split.withColumn("other_chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .where(F.col("other_chunk") != F.col("chunk"))
+        .repartition(shuffle_partitions(chunks), "member_id", "other_chunk")
         .join(others, ["member_id", "other_chunk"])
         .select("books", "other_books")
     )
-    within = chunks.select("books", F.col("books").alias("other_books"))
-    return count_pairs(within.unionByName(between))
+    return chunks.selectExpr("books", "books AS other_books").unionByName(between)
 
 
-def _shared_with_bulk_borrowers(
-    read: DataFrame, bulk: list[int], k: int, chunk_books: int
-) -> DataFrame:
-    """Exact counts for a set of pairs that holds each book's best `k`.
+def _top_with_bulk_borrowers(chunks: DataFrame, bulk: list[int], k: int) -> DataFrame:
+    """The best `k` partners of each book, without unfolding the lists of the `bulk` members.
 
     A book's `mark` has a bit for each bulk borrower who read it, so the bulk borrowers that two
-    books share are the bits their marks share. A book's best partners either share an ordinary
-    borrower with it, or are among its best by marks alone.
+    books share are the bits their marks share. A book's best partners are among the best that
+    share an ordinary borrower with it, or else among its best by marks alone.
     """
     is_bulk = F.col("member_id").isin(bulk)
     marks = materialize(
-        read.where(is_bulk)
+        chunks.where(is_bulk)
         .withColumn("bit", F.array_position(F.lit(bulk), F.col("member_id")).cast("int") - 1)
+        .withColumn("book_id", F.explode("books"))
         .groupBy("book_id")
         .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mark"))
     )
-    by_marks = lookup(marks, _shortlists(marks, k, chunk_books), ["mark"]).select(
-        "book_id", F.explode("shortlist").alias("other_book_id"), F.lit(0).alias("shared_borrowers")
-    )
-    in_common = F.bit_count(F.col("mark").bitwiseAND(F.col("other_mark")))
-    return (
-        _shared_borrowers(read.where(~is_bulk), chunk_books)
-        .unionByName(by_marks.where(F.col("book_id") != F.col("other_book_id")))
-        .groupBy(*_PAIR)
-        .agg(F.max("shared_borrowers").alias("ordinary"))
-        .join(marks, "book_id", "left")
-        .join(marks.toDF("other_book_id", "other_mark"), "other_book_id", "left")
-        .withColumn("shared_borrowers", F.col("ordinary") + F.coalesce(in_common, F.lit(0)))
+
+    def with_bulk_borrowers(shared: DataFrame) -> DataFrame:
+        total = "shared_borrowers + coalesce(bit_count(mark & other_mark), 0) AS shared_borrowers"
+        return (
+            shared.join(marks, "book_id", "left")
+            .join(marks.toDF("other_book_id", "other_mark"), "other_book_id", "left")
+            .selectExpr(*_PAIR, total)
+        )
+
+    by_readers = _best(with_bulk_borrowers(_partners(_baskets(chunks.where(~is_bulk)))), k)
+    by_marks = with_bulk_borrowers(
+        lookup(marks, _shortlists(marks, k), ["mark"])
+        .selectExpr("book_id", "explode(shortlist) AS other_book_id", "0 AS shared_borrowers")
+        .where(F.col("book_id") != F.col("other_book_id"))
     )
+    finalists = by_readers.drop("position").unionByName(by_marks).groupBy(*_PAIR)
+    return _best(finalists.agg(F.max("shared_borrowers").alias("shared_borrowers")), k)
 
 
-def _shortlists(marks: DataFrame, k: int, chunk_books: int) -> DataFrame:
+def _shortlists(marks: DataFrame, k: int) -> DataFrame:
     """For each mark, `k + 1` books that hold the best `k`, by marks, of any book bearing it.
 
     Books with one mark differ only in their ids, so the lowest `k + 1` can stand for them all.
@@ -121,8 +160,7 @@ def _shortlists(marks: DataFrame, k: int, chunk_books: int) -> DataFrame:
         .where(F.bit_get("mark", "member_id") == 1)
         .select("member_id", "book_id")
     )
-    sizes = read.groupBy("member_id").agg(F.count("*").alias("size"))
-    best = _best(_shared_borrowers(lookup(read, sizes, ["member_id"]), chunk_books), k)
+    best = top_partners(_baskets(_chunked_lists(read)), k)
     return (
         delegates.where(F.col("position") == 1)
         .join(best.select(*_PAIR), "book_id", "left")

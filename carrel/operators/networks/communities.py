@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from carrel.operators.core.joins import lookup
 from carrel.sources.scratch import materialize
 
+# Labels of equal merit are told apart by a hash of at most this size, the same in every run.
+TIE_BREAK = 1e-9
+
 
 def reading_communities(
     loans: DataFrame, members: DataFrame, merges: int = 2, sweeps: int = 2
@@ -23,49 +26,58 @@ def reading_communities(
     Each of the `merges` is preceded by `sweeps` relabellings of both sides, and one more ends the
     run. The same loans always give the same communities.
     """
-    # Coming back to a book strengthens the tie, but by less each time.
-    weight = (F.floor(F.log2(F.count("*") + 0.5)) + 1).alias("weight")
-    ties = materialize(
-        loans.dropna(subset=["member_id", "book_id"])
-        .groupBy("member_id", "book_id")
-        .agg(weight)
-        .join(members, "member_id", "left_semi")
-    )
+    ties = _ties(loans, members)
     total = float(ties.agg(F.sum("weight")).first()[0] or 1)
 
-    books = _keenest_readers(ties)
-    readers = _relabel(ties, books, "book_id", "member_id", total)
+    # Each book starts with the label of its keenest reader, the busiest one among equals.
+    keenness = F.col("weight") - 1 / (1 + F.col("member_degree"))
+    books = _choose(ties.withColumnRenamed("member_id", "label"), "book", keenness)
+    readers = _relabel(ties, books, "book", "member", total)
     for sweep in range(1, merges * sweeps + 1):
         if sweep % sweeps == 0:
             readers = _merge(ties, readers, books, total)
-        books = _relabel(ties, readers, "member_id", "book_id", total)
-        readers = _relabel(ties, books, "book_id", "member_id", total)
+        books = _relabel(ties, readers, "member", "book", total)
+        readers = _relabel(ties, books, "book", "member", total)
 
     communities = readers.groupBy("label").agg(
         F.min("member_id").alias("community_id"), F.count("*").alias("community_size")
     )
-    return lookup(readers, communities, ["label"]).drop("label")
+    return lookup(readers, communities, ["label"]).drop("label", "degree")
 
 
-def _best_label(*merits: Column | str) -> Column:
-    return F.max(F.struct(*merits, "label"))["label"].alias("label")
+def _ties(loans: DataFrame, members: DataFrame) -> DataFrame:
+    """The `weight` between each member and book, and the summed weights, or degree, of both."""
+    # Coming back to a book strengthens the tie, but by less each time.
+    weight = (F.floor(F.log2(F.count("*") + 0.5)) + 1).alias("weight")
+    ties = described = materialize(
+        loans.dropna(subset=["member_id", "book_id"])
+        .groupBy("member_id", "book_id")
+        .agg(weight)
+        .join(members, "member_id", "left_semi")
+    )
+    for side in ("member", "book"):
+        degrees = ties.groupBy(f"{side}_id").agg(F.sum("weight").alias(f"{side}_degree"))
+        described = described.join(materialize(degrees), f"{side}_id")
+    return materialize(described)
 
 
-def _keenest_readers(ties: DataFrame) -> DataFrame:
-    """Start each book with the label of its keenest reader, the busiest one among equals."""
-    activity = ties.groupBy("member_id").agg(F.sum("weight").alias("activity"))
-    readers = lookup(ties, activity, ["member_id"]).withColumnRenamed("member_id", "label")
-    return materialize(readers.groupBy("book_id").agg(_best_label("weight", "activity")))
+def _choose(options: DataFrame, side: str, merit: Column) -> DataFrame:
+    """Each node of a side with its `degree` and its `label` of the highest merit."""
+    tie_break = F.xxhash64("label") * (TIE_BREAK / 2**63)
+    nodes = options.groupBy(f"{side}_id", F.col(f"{side}_degree").alias("degree"))
+    return materialize(nodes.agg(F.max_by("label", merit + tie_break).alias("label")))
 
 
 def _relabel(ties: DataFrame, labels: DataFrame, fixed: str, moving: str, total: float) -> DataFrame:
     """Give each `moving` node the label to which its ties most exceed what chance would give."""
-    votes = ties.join(labels, fixed).groupBy(moving, "label").agg(F.sum("weight").alias("weight"))
-    volumes = votes.groupBy("label").agg(F.sum("weight").alias("volume"))
-    degrees = votes.groupBy(moving).agg(F.sum("weight").alias("degree"))
-    gain = F.col("weight") - F.col("degree") / total * F.col("volume")
-    options = lookup(lookup(votes, volumes, ["label"]), degrees, [moving])
-    return materialize(options.groupBy(moving).agg(_best_label(gain)))
+    votes = (
+        ties.join(labels, f"{fixed}_id")
+        .groupBy(f"{moving}_id", f"{moving}_degree", "label")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+    gain = F.col("weight") - F.col(f"{moving}_degree") / total * F.col("volume")
+    return _choose(lookup(votes, volumes, ["label"]), moving, gain)
 
 
 def _merge(ties: DataFrame, readers: DataFrame, books: DataFrame, total: float) -> DataFrame:
@@ -101,4 +113,4 @@ def _merge(ties: DataFrame, readers: DataFrame, books: DataFrame, total: float)
     # A community that is itself leaving takes nobody in; otherwise merges would chain.
     moves = wishes.join(wishes.select(F.col("label").alias("partner")), "partner", "left_anti")
     moved = readers.join(moves, "label", "left")
-    return moved.select("member_id", F.coalesce("partner", "label").alias("label"))
+    return moved.select("member_id", "degree", F.coalesce("partner", "label").alias("label"))

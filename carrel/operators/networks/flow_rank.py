@@ -1,10 +1,13 @@
 """PageRank over the paths that readers take from one book to the next.
 
 The score that is spread evenly over the catalogue passes through one extra node, the pool. A step
-is then a single join and sum, with no total to fetch in between, and several steps run as one job.
+is then a single join and sum, with no total to fetch in between, and several steps run as one
+query. The links are cached in the partitioning that a step needs, so only the scores ever move.
 """
 
-from pyspark.sql import Column, DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.core.joins import shuffle_partitions
@@ -12,22 +15,21 @@ from carrel.operators.core.ordered import OrderedGroups
 from carrel.operators.loans import OLDEST_FIRST
 from carrel.sources.scratch import materialize
 
-# The links of one node are dealt into shards of about this size, each with a copy of its score.
+# Up to this many books, about 40 MB of scores, a step broadcasts the scores and shuffles nothing.
+MAX_BROADCAST_BOOKS = 1_000_000
+
+# Beyond that, a node's links are dealt into shards of about this size, each sent the node's score.
 SHARD_LINKS = 50_000
 
 # Steps between two cuts of the lineage.
-STEPS_PER_JOB = 7
+STEPS_PER_QUERY = 6
 
-_SHARD_KEY = ("source", "from_pool", "shard")
-_TARGET = ("target", "to_pool", "target_shards")
+# Books are numbered from 0, which leaves this node number free.
+POOL = -1
 
 
 def book_flow_rank(
-    books: DataFrame,
-    loans: DataFrame,
-    iterations: int = 20,
-    damping: float = 0.85,
-    shard_links: int = SHARD_LINKS,
+    books: DataFrame, loans: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Every book's `score` after the given iterations from an even start. Scores sum to 1.
 
@@ -37,91 +39,88 @@ def book_flow_rank(
     book_count = books.count()
     if not book_count:
         return books.select("book_id", F.lit(0.0).alias("score"))
-    pool = {
-        "target": F.lit(0).cast("bigint"),
-        "to_pool": F.lit(True),
-        "target_shards": F.ceil(F.lit(book_count / shard_links)),
-    }
-    links = _links(books, _paths(books, loans), pool, book_count, damping, shard_links)
-    # Cached in the join's own partitioning and order, so that only the scores move in a step.
-    links = links.repartition(shuffle_partitions(links), *_SHARD_KEY)
-    links = links.sortWithinPartitions(*_SHARD_KEY).persist()
+    paths = _paths(books, loans)
+    nodes = _nodes(books, paths)
+    pool_shards = ceil(book_count / SHARD_LINKS)
+    links = _links(nodes, paths, book_count, pool_shards, damping)
+
+    step, layout = _step_by_shards, ["source", "shard"]
+    if book_count <= MAX_BROADCAST_BOOKS:
+        step, layout = _step_by_broadcast, ["node"]
+    links = links.repartition(shuffle_partitions(links), *layout).sortWithinPartitions(*layout)
     try:
-        links.count()
+        links.persist().count()
         # All score starts in the pool, and one extra step turns that into the even start.
-        scores = books.limit(1).withColumns(pool).select(*pool, F.lit(1.0).alias("score"))
+        scores = nodes.limit(1).selectExpr(f"{POOL}L AS node", f"{pool_shards} AS shards", "1D AS score")
         for steps_left in range(iterations, -1, -1):
-            scores = _step(scores, links)
-            if steps_left % STEPS_PER_JOB == 0:
+            scores = step(scores, links)
+            if steps_left % STEPS_PER_QUERY == 0:
                 scores = materialize(scores)
     finally:
         links.unpersist()
-    return scores.where(~F.col("to_pool")).select(F.col("target").alias("book_id"), "score")
+    return nodes.join(scores, "node").select("book_id", "score")
 
 
 def _paths(books: DataFrame, loans: DataFrame) -> DataFrame:
-    """How often, as `weight`, a member went on from the book `source` to the book `target`."""
+    """How often, as `weight`, a member went on from `book_id` to `next_book_id`."""
     dated = loans.select("member_id", "book_id", *OLDEST_FIRST).dropna()
     known = dated.join(books, "book_id", "left_semi")
     return materialize(
         OrderedGroups.of(known, ["member_id"], OLDEST_FIRST, like=dated)
         .previous("previous", "book_id")
-        .rows.where(F.col("previous.book_id") != F.col("book_id"))
-        .groupBy(F.col("previous.book_id").alias("source"), F.col("book_id").alias("target"))
+        .rows.selectExpr("previous.book_id AS book_id", "book_id AS next_book_id")
+        .where("book_id <> next_book_id")
+        .groupBy("book_id", "next_book_id")
         .agg(F.count("*").alias("weight"))
     )
 
 
+def _nodes(books: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each book's `node` number and `shards`, and the `total` weight leaving it, null if none."""
+    outgoing = paths.groupBy("book_id").agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / SHARD_LINKS).alias("shards")
+    )
+    nodes = books.select("book_id").join(outgoing, "book_id", "left").fillna(1, ["shards"])
+    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+
+
 def _links(
-    books: DataFrame,
-    paths: DataFrame,
-    pool: dict[str, Column],
-    book_count: int,
-    damping: float,
-    shard_links: int,
+    nodes: DataFrame, paths: DataFrame, book_count: int, pool_shards: int, damping: float
 ) -> DataFrame:
-    """The `share` of each node's score that each other node holds one step later."""
-    outgoing = paths.groupBy(F.col("source").alias("book_id")).agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / shard_links).alias("shards")
-    )
-    nodes = materialize(books.select("book_id").join(outgoing, "book_id", "left"))
-    from_books = paths.join(nodes.withColumnRenamed("book_id", "source"), "source").select(
-        "source",
-        F.lit(False).alias("from_pool"),
-        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-        "target",
+    """The `share` of the score of `source` that `node` holds one step later.
+
+    A link lies in a `shard` of its source, and carries the number of `shards` of its `node`.
+    """
+    from_books = paths.join(nodes, "book_id").select(
+        F.col("node").alias("source"),
+        F.pmod(F.xxhash64("next_book_id"), "shards").alias("shard"),
+        F.col("next_book_id").alias("book_id"),
         (damping * F.col("weight") / F.col("total")).alias("share"),
     )
     from_pool = nodes.select(
-        pool["target"].alias("source"),
-        F.lit(True).alias("from_pool"),
-        F.pmod(F.xxhash64("book_id"), pool["target_shards"]).alias("shard"),
-        F.col("book_id").alias("target"),
+        F.lit(POOL).alias("source"),
+        F.pmod(F.xxhash64("book_id"), F.lit(pool_shards)).alias("shard"),
+        "book_id",
         F.lit(1 / book_count).alias("share"),
     )
-    targets = nodes.select(
-        F.col("book_id").alias("target"),
-        F.lit(False).alias("to_pool"),
-        F.coalesce("shards", F.lit(1)).alias("target_shards"),
-        F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("pooled"),
-    )
-    to_books = from_books.unionByName(from_pool).join(targets, "target")
+    to_books = from_books.unionByName(from_pool).join(nodes, "book_id")
     # The pool is credited with its part of a book's score in the very step in which the book gets
     # that score, so it pays out in the next step just as the book's own links do.
+    pooled = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
     to_pool = (
-        to_books.groupBy(*_SHARD_KEY)
-        .agg(F.sum(F.col("share") * F.col("pooled")).alias("share"))
-        .withColumns(pool)
+        to_books.groupBy("source", "shard")
+        .agg(F.sum(F.col("share") * pooled).alias("share"))
+        .withColumns({"node": F.lit(POOL), "shards": F.lit(pool_shards)})
     )
-    return materialize(to_books.drop("pooled").unionByName(to_pool))
+    return materialize(to_books.select(to_pool.columns).unionByName(to_pool))
 
 
-def _step(scores: DataFrame, links: DataFrame) -> DataFrame:
-    copies = scores.selectExpr(
-        "target AS source",
-        "to_pool AS from_pool",
-        "explode(sequence(0, target_shards - 1)) AS shard",
-        "score",
-    )
-    received = F.expr("sum(score * share) AS score")
-    return links.join(copies.hint("merge"), list(_SHARD_KEY)).groupBy(*_TARGET).agg(received)
+def _step_by_broadcast(scores: DataFrame, links: DataFrame) -> DataFrame:
+    senders = F.broadcast(scores.selectExpr("node AS source", "score"))
+    return links.join(senders, "source").groupBy("node").agg(F.expr("sum(score * share) AS score"))
+
+
+def _step_by_shards(scores: DataFrame, links: DataFrame) -> DataFrame:
+    senders = scores.selectExpr("node AS source", "explode(sequence(0L, shards - 1)) shard", "score")
+    sent = links.join(senders.hint("merge"), ["source", "shard"])
+    return sent.groupBy("node", "shards").agg(F.expr("sum(score * share) AS score"))

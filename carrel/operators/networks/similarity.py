@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrel.operators.books import loans_per_book
 from carrel.operators.core.joins import lookup
 from carrel.operators.core.ordered import OrderedGroups
 from carrel.operators.loans import readings
@@ -34,9 +35,7 @@ def similar_members(loans: DataFrame, threshold: float = 0.6, min_books: int = 5
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    read = readings(loans)
-    popularity = read.groupBy("book_id").agg(F.count("*").alias("readers"))
-    read = materialize(lookup(read, popularity, ["book_id"]))
+    read = materialize(readings(loans).join(materialize(loans_per_book(loans)), "book_id"))
 
     shared, sizes = F.col("shared_books"), F.col("sizes")
     theirs = read.select(F.col("member_id").alias("other_member_id"), "book_id")
@@ -66,17 +65,17 @@ def _candidates(read: DataFrame, ratio: Fraction, min_books: int) -> DataFrame:
     word = F.pmod(F.hash("book_id"), F.lit(FINGERPRINT_WORDS))
     bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(book_id), 64) AS int))")
     fingerprint = [F.bit_or(F.when(word == n, bit).otherwise(0)) for n in range(FINGERPRINT_WORDS)]
-    lists = (
+    lists = materialize(
         read.groupBy("member_id")
         .agg(F.count("*"), *fingerprint)
         .toDF("member_id", "size", *_WORDS)
         .where(F.col("size") >= min_books)
     )
-    rarest_first = OrderedGroups.of(read, ["member_id"], ["readers", "book_id"])
+    rarest_first = OrderedGroups.of(read, ["member_id"], ["borrow_count", "book_id"])
     entries = (
         lookup(rarest_first.sum_before(rarer=F.lit(1)).rows, lists, ["member_id"])
         .withColumn("room", F.col("size") - F.col("rarer"))
-        .where(F.col("readers") > 1)
+        .where(F.col("borrow_count") > 1)
     )
     # A list is looked up under the books that leave room for a match with a shorter list, and is
     # filed under the fewer books that leave room for a match with one at least as long.

@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.books import available_books, with_borrow_count
-from carrel.operators.core.joins import lookup, shuffle_partitions, top_per_group, union_all
+from carrel.operators.core.joins import lookup, top_per_group, union_all
 from carrel.operators.core.ordered import OrderedGroups
 from carrel.operators.members import NAMES
-from carrel.operators.networks.coborrowing import count_pairs
+from carrel.operators.networks.coborrowing import top_partners
 from carrel.sources.scratch import materialize
 
 # A member's history is read in stretches of this many books, and books in one stretch are related.
-STRETCH_BOOKS = 24
+STRETCH_BOOKS = 32
 
-# The size of the model: how many related books it remembers for each book.
-RELATED_BOOKS = 12
+# The size of the model: how many related books it remembers for each book, and how many members
+# must have read two books together for that to be more than chance.
+RELATED_BOOKS = 8
+MIN_SHARED_READERS = 2
 
 # Added to a book's number of readers, so that one reader's choices count for little.
 READER_SMOOTHING = 5
 
+# Chances are whole numbers of this many parts, so that a sum does not depend on its order.
+CHANCE_PARTS = 10**9
+
 
 def member_book_candidates(members: DataFrame, books: DataFrame, n: int | None = 50) -> DataFrame:
     """The first `n` combinations of a member and a book, in id order; all of them if `n` is None.
@@ -105,54 +110,47 @@ def recommend_books_learned(loans: DataFrame, before: date, k: int = 10) -> Data
     """`k` unread books for every member, learned from the loans issued `before` a date.
 
     The model is item to item: for each book, the chance that its reader also takes each related
-    book. A book's `score` for a member sums those chances over everything the member has read.
-    The most read books that are new to the member enter too, with their share of all readers,
-    which also fills the list where the history says little.
+    book. A book's `score` for a member sums those chances over everything the member has read,
+    weighing more what they came back to. The most read books that are new to the member enter too,
+    with their share of all readers, which also fills the list where the history says little.
     """
     read = materialize(
         loans.where(F.col("issue_date") < F.lit(before))
         .dropna(subset=["member_id", "book_id"])
         .groupBy("member_id", "book_id")
-        .agg(F.max("issue_date").alias("last_read"))
+        .agg(F.max("issue_date").alias("last_read"), (1 + F.ln(F.count("*"))).alias("liking"))
     )
     popularity = materialize(read.groupBy("book_id").agg(F.count("*").alias("readers")))
-    # The rows are narrow but unfold into many, so they are spread over every task first.
     suggested = (
-        lookup(read, _related_books(read, popularity), ["book_id"])
-        .repartition(shuffle_partitions(read))
-        .select("member_id", F.inline("related"))
+        read.join(_related_books(read, popularity), "book_id")
+        .select("member_id", "liking", F.inline("related"))
+        .select("member_id", "book_id", (F.col("liking") * F.col("chance")).alias("chance"))
     )
     already_read = read.select("member_id", "book_id", F.lit(None).alias("chance"))
+    parts = (F.col("chance") * CHANCE_PARTS).cast("bigint")
     scored = (
         union_all([suggested, _popular_unread(read, popularity, k), already_read])
         .groupBy("member_id", "book_id")
-        .agg(F.sum("chance").alias("score"), F.bool_and(F.col("chance").isNotNull()).alias("unread"))
-        .where("unread")
+        .agg((F.sum(parts) / CHANCE_PARTS).alias("score"), F.bool_or(parts.isNull()).alias("read"))
+        .where(~F.col("read"))
     )
     best = top_per_group(scored, ["member_id"], [F.desc("score"), "book_id"], k)
-    return best.select("member_id", "position", "book_id", F.col("score").cast("double"))
-
-
-# Fixed-point, so that a sum of chances does not depend on the order in which tasks finish.
-_CHANCE_TYPE = "decimal(8,7)"
+    return best.select("member_id", "position", "book_id", "score")
 
 
 def _related_books(read: DataFrame, popularity: DataFrame) -> DataFrame:
     """For each book, an array of `related` books, each with its `chance`."""
     in_order = OrderedGroups.of(read, ["member_id"], ["last_read", "book_id"])
-    stretches = (
+    stretches = materialize(
         in_order.sum_before(earlier=F.lit(1))
-        .rows.groupBy("member_id", F.expr(f"earlier div {STRETCH_BOOKS}"))
+        .rows.groupBy("member_id", F.expr(f"earlier div {STRETCH_BOOKS} AS stretch"))
         .agg(F.collect_list("book_id").alias("books"))
     )
-    pairs = count_pairs(stretches.select("books", F.col("books").alias("other_books")))
-    closest_first = [F.desc("shared_borrowers"), F.xxhash64("book_id", "other_book_id")]
     chance = F.col("shared_borrowers") / (F.col("readers") + READER_SMOOTHING)
-    related = F.struct(
-        F.col("other_book_id").alias("book_id"), chance.cast(_CHANCE_TYPE).alias("chance")
-    )
-    return (
-        top_per_group(pairs, ["book_id"], closest_first, RELATED_BOOKS)
+    related = F.struct(F.col("other_book_id").alias("book_id"), chance.alias("chance"))
+    return materialize(
+        top_partners(stretches.selectExpr("books", "books AS other_books"), RELATED_BOOKS)
+        .where(F.col("shared_borrowers") >= MIN_SHARED_READERS)
         .join(popularity, "book_id")
         .groupBy("book_id")
         .agg(F.collect_list(related).alias("related"))
@@ -171,5 +169,5 @@ def _popular_unread(read: DataFrame, popularity: DataFrame, k: int) -> DataFrame
     return (
         _first_unread(readers, read_ranks, k)
         .join(ranking, "rank")
-        .select("member_id", "book_id", share.cast(_CHANCE_TYPE).alias("chance"))
+        .select("member_id", "book_id", share.alias("chance"))
     )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from carrel.functions.loans import fine_due, is_active, total_or_zero
 from carrel.operators.books import with_borrow_count
+from carrel.operators.core.joins import lookup
 from carrel.policy import FINE_PER_DAY
+from carrel.sources.scratch import materialize
 
 
 def reconcile_stock(books: DataFrame, loans: DataFrame) -> DataFrame:
@@ -55,9 +57,11 @@ def reconcile_fines(
 def audit_archive_ids(loans: DataFrame, archive: DataFrame) -> DataFrame:
     """Loan ids that were reused for another loan, archived but not purged, or archived twice."""
     live = F.col("live")
+    rows = loans.withColumn("live", F.lit(True)).unionByName(archive.withColumn("live", F.lit(False)))
+    # Few ids repeat, and finding them from the id column alone spares comparing whole rows.
+    repeated = materialize(rows.groupBy("transaction_id").count().where(F.col("count") > 1))
     versions = (
-        loans.withColumn("live", F.lit(True))
-        .unionByName(archive.withColumn("live", F.lit(False)))
+        lookup(rows, repeated, ["transaction_id"], "left_semi")
         .groupBy(*loans.columns)
         .agg(F.count_if(live).alias("live_rows"), F.count_if(~live).alias("archive_rows"))
     )
@@ -71,4 +75,4 @@ def audit_archive_ids(loans: DataFrame, archive: DataFrame) -> DataFrame:
         .when(F.col("live_rows") > 0, "not_purged")
         .otherwise("archived_twice")
     )
-    return ids.where(F.col("live_rows") + F.col("archive_rows") > 1).withColumn("finding", finding)
+    return ids.withColumn("finding", finding)

@@ -7,7 +7,7 @@ every other value matches itself, empty text too.
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.core.claims import refused_turns
@@ -62,42 +62,39 @@ def duplicate_member_groups(members: DataFrame, applications: DataFrame) -> Data
     """Members and applications linked by a chain of shared emails or phones, with their group.
 
     A group is named after its member with the lowest id or, failing that, its first application.
-    Each shared value is stood for by its first holder, so a number given by a third of all people
-    is one node, and only records that share both of their contacts form an edge.
+    The shared values are the nodes of the graph, so a number given by a third of all people is
+    one node, and only a record that shares both of its contacts is an edge.
     """
-
-    def contacts(people: DataFrame, key: str, applied: bool) -> DataFrame:
-        record = F.struct(F.lit(applied).alias("applied"), F.col(key).alias("id"))
-        return _tokens(people.withColumn("record", record), CONTACTS, "record")
-
-    held = contacts(members, "member_id", False).unionByName(contacts(applications, "seq", True))
-    shared = (
+    people = members.select(F.col("member_id").alias("member"), *CONTACTS).unionByName(
+        applications.select(F.col("seq").alias("application"), *CONTACTS), allowMissingColumns=True
+    )
+    held = _tokens(people, CONTACTS, "member", "application")
+    shared = materialize(
         held.groupBy("token")
-        .agg(F.min("record").alias("first_holder"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+        .count()
+        .where(F.col("count") > 1)
+        .select("token", F.monotonically_increasing_id().alias("node"))
     )
     linked = materialize(
-        lookup(held, shared, ["token"])
-        .groupBy("record")
-        .agg(F.min("first_holder").alias("a"), F.max("first_holder").alias("b"))
+        held.join(shared, "token")
+        .groupBy("member", "application")
+        .agg(F.min("node").alias("a"), F.max("node").alias("b"))
     )
-    components = connected_components(linked.select("a", "b"))
+    components = connected_components(linked.select("a", "b")).withColumnRenamed("node", "a")
     placed = materialize(
-        linked.join(components, F.col("a") == F.col("node"), "left").select(
-            "record", F.coalesce("component", "a").alias("component")
+        linked.join(components, "a", "left").select(
+            "member", "application", F.coalesce("component", "a").alias("component")
         )
-    ).select("record", "component.*")
-    groups = placed.groupBy("applied", "id").agg(
-        F.min("record").alias("first"), F.count("*").alias("group_size")
     )
+    groups = placed.groupBy("component").agg(
+        *_record(F.min("member"), F.min("application"), "group_source", "group_id"),
+        F.count("*").alias("group_size"),
+    )
+    own = _record(F.col("member"), F.col("application"), "source", "record_id")
+    return lookup(placed.select(*own, "component"), groups, ["component"]).drop("component")
 
-    def source(record: str):
-        return F.when(F.col(f"{record}.applied"), "application").otherwise("member")
 
-    return lookup(placed, groups, ["applied", "id"]).select(
-        source("record").alias("source"),
-        F.col("record.id").alias("record_id"),
-        source("first").alias("group_source"),
-        F.col("first.id").alias("group_id"),
-        "group_size",
-    )
+def _record(member: Column, application: Column, source: str, record_id: str) -> list[Column]:
+    """Name a record by its member id if there is one, and otherwise by its application."""
+    kind = F.when(member.isNotNull(), "member").otherwise("application")
+    return [kind.alias(source), F.coalesce(member, application).alias(record_id)]

@@ -21,8 +21,16 @@ def run_reports(
     Each report is a table of its own in `output`. Returns the number of rows read back from each.
     """
     library = Library.open(spark, folder)
-    reports = _standard_reports(library, as_of)
-    published = library.publish(output, **{name: Replace(rows) for name, rows in reports.items()})
+    reports = {name: Replace(rows) for name, rows in _standard_reports(library, as_of).items()}
+    # Seven reports start from one of these two counts. Spark puts the cached ones in their plans.
+    counts = [books.loans_per_book(library.loans), members.loans_per_member(library.loans)]
+    try:
+        for shared in counts:
+            shared.persist()
+        published = library.publish(output, **reports)
+    finally:
+        for shared in counts:
+            shared.unpersist()
     return union_all(
         published.table(name).selectExpr(f"'{name}' AS report", "count(*) AS row_count")
         for name in reports

@@ -5,6 +5,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Scratch tables are read once or twice. Without dictionaries they are quicker to write, and their
+# size on disk says more about their size in a broadcast.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -30,5 +37,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,6 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from carrel import Library
 from carrel.operators.networks import coborrowing, flow_rank, referrals, similarity
 from carrel.plans.audits import checks
 from carrel.plans.insights import reading
@@ -18,14 +17,17 @@ def members(ids) -> list[dict]:
     return [{"member_id": member_id} for member_id in ids]
 
 
-@pytest.mark.parametrize("bulk_borrowers", [1, 3, 70])
-def test_also_borrowed_is_exact_with_bulk_borrowers(spark, library_of, bulk_borrowers):
+@pytest.mark.parametrize("bulk_borrowers", [0, 1, 3, 70])
+def test_also_borrowed_is_exact_with_bulk_borrowers_and_busy_books(
+    spark, library_of, monkeypatch, bulk_borrowers
+):
+    monkeypatch.setattr(coborrowing, "CHUNK_BOOKS", 12)
+    monkeypatch.setattr(coborrowing, "MAX_GATHERED", 8)
     rng = random.Random(bulk_borrowers)
     lists = {m: rng.sample(range(60), rng.randint(1, 4)) for m in range(40)}
     lists |= {100 + m: rng.sample(range(120), rng.randint(25, 110)) for m in range(bulk_borrowers)}
     folder = library_of(loans=loans_of(lists))
-    found = coborrowing.also_borrowed_books(Library.open(spark, folder).loans, chunk_books=12)
-    assert_matches_sql(found, "also_borrowed_books", folder)
+    assert_matches_sql(reading.also_borrowed_books(spark, folder), "also_borrowed_books", folder)
 
 
 @pytest.mark.usefixtures("thin_slices")
@@ -105,9 +107,10 @@ def test_flow_rank_equals_its_definition(spark, small):
 
 @pytest.mark.usefixtures("thin_slices")
 @pytest.mark.parametrize("iterations", [0, 3])
-def test_flow_rank_with_sharded_links_on_awkward_rows(spark, awkward, iterations):
-    library = Library.open(spark, awkward)
-    found = flow_rank.book_flow_rank(library.books, library.loans, iterations, shard_links=2)
+def test_flow_rank_with_sharded_links_on_awkward_rows(spark, awkward, monkeypatch, iterations):
+    monkeypatch.setattr(flow_rank, "MAX_BROADCAST_BOOKS", 0)
+    monkeypatch.setattr(flow_rank, "SHARD_LINKS", 2)
+    found = reading.book_flow_rank(spark, awkward, iterations)
     assert dict(rows(found)) == pytest.approx(flow_rank_by_definition(awkward, iterations), rel=1e-11)
 
 
