@@ -45,9 +45,8 @@ def borrowing_rollup(
     is_member, is_first = F.col("member_id").isNotNull(), F.col("nth") == 1
     starts_year = is_first | ~F.col("issue_year").eqNullSafe(F.col("year_before"))
     cells = (
-        per_member.withColumns(
-            {"nth": F.row_number().over(own_rows), "year_before": F.lag("issue_year").over(own_rows)}
-        )
+        per_member.withColumn("nth", F.row_number().over(own_rows))
+        .withColumn("year_before", F.lag("issue_year").over(own_rows))
         .groupBy(*dimensions)
         .agg(
             *[F.sum(name).alias(name) for name in ("loans", "late", "fines")],

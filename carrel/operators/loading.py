@@ -86,18 +86,16 @@ def load_loan_batches(
         F.count("*").alias("copies"), F.count("fault").alias("faults")
     )
     ids = materialize(flag_unknown(ids, loans, rules.key, "free"))
-    own_fault = (
-        F.when(F.sum("faults") > 0, INVALID)
-        .when(F.bool_or((F.col("copies") > 1) | ~F.col("free")), DUPLICATE_KEY)
-        .alias("fault")
+    clashes = F.bool_or((F.col("copies") > 1) | ~F.col("free"))
+    own_fault = F.when(F.sum("faults") > 0, INVALID).when(clashes, DUPLICATE_KEY)
+    batches = materialize(
+        ids.groupBy("batch_id").agg(F.sum("copies").alias("row_count"), own_fault.alias("fault"))
     )
-    batches = materialize(ids.groupBy("batch_id").agg(F.sum("copies").alias("row_count"), own_fault))
 
-    claims = ids.join(batches.where(F.col("fault").isNull()), "batch_id", "left_semi").select(
-        F.col("batch_id").alias("turn"), F.col(rules.key).alias("token")
-    )
+    sound_ids = ids.join(batches.where(F.col("fault").isNull()), "batch_id", "left_semi")
+    refused = refused_turns(sound_ids.select("batch_id", rules.key).toDF("turn", "token"))
     in_turn = F.when(F.col("turn").isNull(), LOADED).otherwise(DUPLICATE_KEY)
-    batches = batches.join(refused_turns(claims), F.col("batch_id") == F.col("turn"), "left").select(
+    batches = batches.join(refused, F.col("batch_id") == F.col("turn"), "left").select(
         "batch_id", "row_count", F.coalesce("fault", in_turn).alias("outcome")
     )
     return BatchLoad(lookup(export, batches.drop("row_count"), ["batch_id"]), rules, batches)
@@ -146,8 +144,9 @@ def _reject_repeats(rows: DataFrame, stored: DataFrame, value: Column, reason: s
     value that fills the export is never a join key.
     """
     competing = F.col("fault").isNull() & value.isNotNull()
-    firsts = rows.where(competing).groupBy(value.alias("value")).agg(F.min("row_no").alias("winner"))
-    taken = lookup(stored.select(value.alias("value")).dropna(), firsts, ["value"])
+    value = value.alias("value")
+    firsts = rows.where(competing).groupBy(value).agg(F.min("row_no").alias("winner"))
+    taken = lookup(stored.select(value).dropna(), firsts, ["value"])
     winners = firsts.select("winner").join(taken.select("winner").distinct(), "winner", "left_anti")
     lost = competing & F.col("winner").isNull()
     return (

@@ -57,13 +57,14 @@ def _partners(baskets: DataFrame, k: int | None = None) -> DataFrame:
         .groupBy("book_id")
         .agg(F.sort_array(F.flatten(F.collect_list("other_books"))).alias("other_books"))
     )
-    scattered = lookup(mail, busy, ["book_id"], "left_semi")
-    meetings = [_meetings(gathered) if k is None else _contenders(gathered, k), _meetings(scattered)]
+    in_one_place = _meetings(gathered) if k is None else _contenders(gathered, k)
+    scattered = _meetings(lookup(mail, busy, ["book_id"], "left_semi"))
+    # Counted apart, because only the scattered meetings need another shuffle.
     return union_all(
-        rows.where(F.col("book_id") != F.col("other_book_id"))
+        meetings.where(F.col("book_id") != F.col("other_book_id"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_borrowers"))
-        for rows in meetings
+        for meetings in (in_one_place, scattered)
     )
 
 

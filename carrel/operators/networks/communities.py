@@ -68,7 +68,9 @@ def _choose(options: DataFrame, side: str, merit: Column) -> DataFrame:
     return materialize(nodes.agg(F.max_by("label", merit + tie_break).alias("label")))
 
 
-def _relabel(ties: DataFrame, labels: DataFrame, fixed: str, moving: str, total: float) -> DataFrame:
+def _relabel(
+    ties: DataFrame, labels: DataFrame, fixed: str, moving: str, total: float
+) -> DataFrame:
     """Give each `moving` node the label to which its ties most exceed what chance would give."""
     votes = (
         ties.join(labels, f"{fixed}_id")

@@ -51,7 +51,8 @@ def book_flow_rank(
     try:
         links.persist().count()
         # All score starts in the pool, and one extra step turns that into the even start.
-        scores = nodes.limit(1).selectExpr(f"{POOL}L AS node", f"{pool_shards} AS shards", "1D AS score")
+        start = f"VALUES ({POOL}L, {pool_shards}L, 1D) AS start (node, shards, score)"
+        scores = books.sparkSession.sql(start)
         for steps_left in range(iterations, -1, -1):
             scores = step(scores, links)
             if steps_left % STEPS_PER_QUERY == 0:
@@ -121,6 +122,7 @@ def _step_by_broadcast(scores: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _step_by_shards(scores: DataFrame, links: DataFrame) -> DataFrame:
-    senders = scores.selectExpr("node AS source", "explode(sequence(0L, shards - 1)) shard", "score")
+    shard = "explode(sequence(0L, shards - 1)) AS shard"
+    senders = scores.selectExpr("node AS source", shard, "score")
     sent = links.join(senders.hint("merge"), ["source", "shard"])
     return sent.groupBy("node", "shards").agg(F.expr("sum(score * share) AS score"))

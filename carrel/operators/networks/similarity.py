@@ -81,9 +81,8 @@ def _candidates(read: DataFrame, ratio: Fraction, min_books: int) -> DataFrame:
     # filed under the fewer books that leave room for a match with one at least as long.
     room, size = F.col("room"), F.col("size")
     described = ("member_id", "size", "room", *_WORDS)
-    sought = materialize(
-        entries.where(room * ratio.denominator >= size * ratio.numerator).select("book_id", *described)
-    )
+    has_room = room * ratio.denominator >= size * ratio.numerator
+    sought = materialize(entries.where(has_room).select("book_id", *described))
     filed = sought.where(_suffices(room, 2 * size, ratio))
     shards = filed.groupBy("book_id").agg(F.ceil(F.count("*") / SHARD_MEMBERS).alias("shards"))
     shorter = lookup(filed, shards, ["book_id"]).select(

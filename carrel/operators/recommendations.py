@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.operators.books import available_books, with_borrow_count
@@ -35,16 +35,16 @@ def member_book_candidates(members: DataFrame, books: DataFrame, n: int | None =
     members, books = members.select(*NAMES), books.select("book_id", "title", "category")
     book_count = books.count()
     combinations = members.count() * book_count
-    if n is not None:
-        combinations = min(combinations, n)
-        members, books = members.orderBy("member_id").limit(n), books.orderBy("book_id").limit(n)
 
     def counted_off(rows: DataFrame, key: str, number: str) -> DataFrame:
-        return OrderedGroups.of(rows, [], [key]).sum_before(**{number: F.lit(1)}).rows
+        if n is None:
+            return OrderedGroups.of(rows, [], [key]).sum_before(**{number: F.lit(1)}).rows
+        first = rows.orderBy(key).limit(n)
+        return first.withColumn(number, F.row_number().over(Window.orderBy(key)) - 1)
 
     per_member = max(book_count, 1)
     return (
-        members.sparkSession.range(combinations)
+        members.sparkSession.range(combinations if n is None else min(combinations, n))
         .selectExpr(f"id div {per_member} AS member_no", f"id % {per_member} AS book_no")
         .join(counted_off(members, "member_id", "member_no"), "member_no")
         .join(counted_off(books, "book_id", "book_no"), "book_no")

@@ -57,7 +57,8 @@ def reconcile_fines(
 def audit_archive_ids(loans: DataFrame, archive: DataFrame) -> DataFrame:
     """Loan ids that were reused for another loan, archived but not purged, or archived twice."""
     live = F.col("live")
-    rows = loans.withColumn("live", F.lit(True)).unionByName(archive.withColumn("live", F.lit(False)))
+    archived = archive.withColumn("live", F.lit(False))
+    rows = loans.withColumn("live", F.lit(True)).unionByName(archived)
     # Few ids repeat, and finding them from the id column alone spares comparing whole rows.
     repeated = materialize(rows.groupBy("transaction_id").count().where(F.col("count") > 1))
     versions = (

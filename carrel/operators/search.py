@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.core.joins import lookup
+from carrel.sources.scratch import materialize
 
 # Up to this many different searches for one author are simply tried on each of the author's books.
 DIRECT_SEARCHES = 64
@@ -14,6 +15,8 @@ DIRECT_SEARCHES = 64
 # The longest run of characters on which the searches for a much-sought author are joined.
 MAX_GRAM = 8
 
+_SEARCH = ["author", "fragment"]
+
 
 def search_books(books: DataFrame, author: str, title_fragment: str) -> DataFrame:
     """The books of one author whose title contains the fragment."""
@@ -33,9 +36,11 @@ def answer_searches(
     asked = searches.select(
         "enquiry_id", F.lower("author").alias("author"), F.lower("title_fragment").alias("fragment")
     )
-    different = asked.select("author", "fragment").dropna().distinct()
-    matches = _matches(different, books, direct_searches)
-    answers = asked.join(matches, ["author", "fragment"], "left")
+    different = asked.select(*_SEARCH).dropna().distinct()
+    matches = materialize(_matches(different, books, direct_searches))
+    # Not one outer join, in which a search with very many matches could not be split over tasks.
+    in_vain = lookup(asked, matches.select(*_SEARCH).distinct(), _SEARCH, "left_anti")
+    answers = asked.join(matches, _SEARCH).unionByName(in_vain, allowMissingColumns=True)
     return answers.select("enquiry_id", "book_id", "title", "available_copies")
 
 

@@ -5,7 +5,9 @@ WITH cells AS (
     UNION ALL
     SELECT 'member_imports', row_no, column_name, value
     FROM member_imports
-    UNPIVOT (value FOR column_name IN (first_name, last_name, email, phone, address, membership_type))
+    UNPIVOT (
+        value FOR column_name IN (first_name, last_name, email, phone, address, membership_type)
+    )
     UNION ALL
     SELECT 'loan_imports', row_no, column_name, value
     FROM loan_imports

@@ -4,8 +4,8 @@ WITH RECURSIVE records AS MATERIALIZED (
         SELECT 'member' AS source, member_id AS record_id, email, phone FROM members
         UNION ALL SELECT 'application', seq, email, phone FROM member_applications
     )
-), links AS MATERIALIZED (
-    SELECT a.place, b.place AS other FROM records a JOIN records b ON lower(a.email) = lower(b.email)
+), links (place, other) AS MATERIALIZED (
+    SELECT a.place, b.place FROM records a JOIN records b ON lower(a.email) = lower(b.email)
     UNION
     SELECT a.place, b.place FROM records a JOIN records b ON lower(a.phone) = lower(b.phone)
 ), reach (place, start) AS (

@@ -1,5 +1,7 @@
 WITH reading AS MATERIALIZED (
-    SELECT DISTINCT member_id, book_id FROM loans WHERE member_id IS NOT NULL AND book_id IS NOT NULL
+    SELECT DISTINCT member_id, book_id
+    FROM loans
+    WHERE member_id IS NOT NULL AND book_id IS NOT NULL
 )
 SELECT own.book_id,
     (row_number() OVER (PARTITION BY own.book_id ORDER BY count(*) DESC, other.book_id))::INT

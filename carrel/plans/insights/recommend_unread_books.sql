@@ -11,7 +11,8 @@ WITH favourites AS (
     GROUP BY ALL
 )
 SELECT member_id,
-    (row_number() OVER (PARTITION BY member_id ORDER BY borrow_count DESC, book_id))::INT AS position,
+    (row_number() OVER (PARTITION BY member_id ORDER BY borrow_count DESC, book_id))::INT
+        AS position,
     category, book_id, borrow_count
 FROM favourites JOIN offers USING (category) ANTI JOIN loans USING (member_id, book_id)
 QUALIFY position <= 3

@@ -1,5 +1,7 @@
 WITH reading AS MATERIALIZED (
-    SELECT DISTINCT member_id, book_id FROM loans WHERE member_id IS NOT NULL AND book_id IS NOT NULL
+    SELECT DISTINCT member_id, book_id
+    FROM loans
+    WHERE member_id IS NOT NULL AND book_id IS NOT NULL
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY member_id) AS size FROM reading QUALIFY size >= 5
 )

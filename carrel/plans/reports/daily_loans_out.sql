@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(DATE '2018-01-01', DATE '2025-07-01', INTERVAL 1 DAY))::DATE AS day
+    SELECT day::DATE AS day
+    FROM generate_series(DATE '2018-01-01', DATE '2025-07-01', INTERVAL 1 DAY) AS calendar (day)
 )
 SELECT day, category, count(*) AS loans_out, count(*) FILTER (due_date < day) AS loans_overdue
 FROM loans

@@ -3,5 +3,6 @@ WITH activity AS (
     FROM members m
 )
 SELECT member_id, membership_type, borrow_count,
-    (ntile(4) OVER (PARTITION BY membership_type ORDER BY borrow_count DESC, member_id))::INT AS tile
+    (ntile(4) OVER (PARTITION BY membership_type ORDER BY borrow_count DESC, member_id))::INT
+        AS tile
 FROM activity

@@ -1,5 +1,6 @@
 WITH monthly AS (
-    SELECT strftime(issue_date, '%Y-%m') AS month, category, book_id, title, count(*) AS borrow_count
+    SELECT strftime(issue_date, '%Y-%m') AS month, category, book_id, title,
+        count(*) AS borrow_count
     FROM loans JOIN books USING (book_id)
     WHERE issue_date IS NOT NULL
     GROUP BY ALL

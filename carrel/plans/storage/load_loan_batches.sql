@@ -22,7 +22,8 @@ WITH RECURSIVE checked AS (
         CASE
             WHEN count(fault) > 0 THEN 'invalid'
             WHEN count(DISTINCT transaction_id) < count(*)
-                OR bool_or(transaction_id IN (SELECT transaction_id FROM loans)) THEN 'duplicate_key'
+                OR bool_or(transaction_id IN (SELECT transaction_id FROM loans))
+                THEN 'duplicate_key'
         END AS fault
     FROM checked
     GROUP BY batch_id

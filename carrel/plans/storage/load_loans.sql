@@ -21,7 +21,8 @@ WITH checked AS (
         CASE
             WHEN fault IS NOT NULL OR transaction_id IS NULL THEN fault
             WHEN transaction_id IN (SELECT transaction_id FROM loans)
-                OR row_no > min(row_no) OVER (PARTITION BY transaction_id, fault) THEN 'duplicate_key'
+                OR row_no > min(row_no) OVER (PARTITION BY transaction_id, fault)
+                THEN 'duplicate_key'
         END AS fault
     )
     FROM checked

@@ -22,7 +22,8 @@ WITH checked AS (
         CASE
             WHEN fault IS NOT NULL OR lower(email) IS NULL THEN fault
             WHEN lower(email) IN (SELECT lower(email) FROM members)
-                OR row_no > min(row_no) OVER (PARTITION BY lower(email), fault) THEN 'duplicate_email'
+                OR row_no > min(row_no) OVER (PARTITION BY lower(email), fault)
+                THEN 'duplicate_email'
         END AS fault
     )
     FROM keyed

@@ -3,7 +3,21 @@
 import re
 
 from carrel.sources.library import Library
-from carrel.sources.schemas import STORED
+from carrel.sources.schemas import STORED, ddl
+from carrel.sources.tables import Replace, empty_table
+
+
+def create_library(inbox: Library, output: str, database: str) -> Library:
+    """Open the library in `output`, creating its four empty tables and its database if absent.
+
+    `inbox` is the plain folder to which its exports and feeds are delivered.
+    """
+    library = Library.open(inbox.spark, output)
+    if not library.version:
+        empty = {name: empty_table(inbox.spark, ddl(columns)) for name, columns in STORED.items()}
+        library = inbox.publish(output, **{name: Replace(rows) for name, rows in empty.items()})
+    register_database(library, database)
+    return library
 
 
 def register_database(library: Library, database: str) -> None:

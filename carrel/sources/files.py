@@ -43,3 +43,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"another writer has created {path}")
+
+
+class OwnFolder:
+    """A new, empty folder with a random name: the only kind of path that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder and its content when the process ends."""
+        self._system.deleteOnExit(self._location)

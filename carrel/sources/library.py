@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel.sources import files
 from carrel.sources.schemas import SCHEMAS, ddl
-from carrel.sources.scratch import scratch_folder
+from carrel.sources.scratch import shared_folder
 from carrel.sources.tables import Change, TableFiles
 
 # Tables of one version that are written side by side, so that small ones don't idle the cluster.
@@ -92,8 +92,9 @@ class Library:
         return TableFiles(ddl(SCHEMAS[name]), [] if absent else [path])
 
     def output_folder(self, output: str | None) -> str:
-        """The folder for a job on this state: `output`, or a new scratch folder for a trial run."""
-        folder = files.qualify(self.spark, str(output or scratch_folder(self.spark)))
+        """The folder for a job on this state: `output`, or else a new one for a trial run."""
+        output = output or f"{shared_folder(self.spark)}/carrel-trial-{uuid4().hex}"
+        folder = files.qualify(self.spark, str(output))
         if folder in (self.folder, self.origin):
             raise ValueError(f"{folder} is an input of this job and cannot be its output")
         return folder
@@ -103,7 +104,7 @@ class Library:
         folder = self.output_folder(output)
         return self._write(folder, _newest_version(self.spark, folder) + 1, None, changes)
 
-    def advance(self, batch_id: int, /, **changes: Change) -> "Library":
+    def advance(self, batch_id: int | None, /, **changes: Change) -> "Library":
         """Publish the changes made by one micro-batch as the next state of this same folder."""
         return self._write(self.folder, self.version + 1, batch_id, changes)
 
@@ -114,7 +115,7 @@ class Library:
 
         def write(name: str) -> TableFiles:
             before = self.locate(name) if name in self.published or name in SCHEMAS else None
-            return changes[name].write(before, f"{attempt}/{name}.parquet", version)
+            return changes[name].write(before, f"{attempt}/{name}.parquet")
 
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
             writes = {

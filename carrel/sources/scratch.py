@@ -1,10 +1,20 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive an executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive an executor.
+
+They go into a folder with a random name that this process makes under `spark.checkpoint.dir`, and
+that is removed when the process ends. Nothing outside that folder is ever removed.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carrel.sources import files
+
 # Scratch tables are read once or twice. Without dictionaries they are quicker to write, and their
 # size on disk says more about their size in a broadcast.
 _WRITE_OPTIONS = {
@@ -12,30 +22,48 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_short_lived: ContextVar[files.OwnFolder | None] = ContextVar("short_lived", default=None)
+
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only on a single machine may it be left unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="carrel-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A path that nothing uses yet, under `spark.checkpoint.dir`."""
-    return f"{_shared_folder(spark)}/carrel-{spark.sparkContext.applicationId}/{uuid4().hex}"
+@cache
+def _process_folder(spark: SparkSession, shared: str) -> files.OwnFolder:
+    folder = files.OwnFolder(spark, shared, "carrel-scratch")
+    folder.remove_at_exit()
+    return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from a written table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and read them back from a written table, in `spark` if given.
 
     This cuts the lineage like a checkpoint. Unlike one, it lets later steps prune columns, and
     gives the planner the true size on which to base its choice of join.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
+    spark = spark or rows.sparkSession
+    folder = _short_lived.get() or _process_folder(spark, shared_folder(spark))
+    path = f"{folder.path}/{uuid4().hex}"
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block whatever this thread materializes within it."""
+    folder = files.OwnFolder(spark, _process_folder(spark, shared_folder(spark)).path, "block")
+    outer = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        folder.remove()

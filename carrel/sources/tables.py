@@ -15,10 +15,11 @@ from carrel.sources.schemas import ddl
 # Marks the rows of an `Upsert` whose key is to be taken out of the table.
 REMOVED = "_removed"
 
-# Patches are merged into one when there are this many, so that a reader opens few folders.
-MAX_PATCHES = 16
+# This many small folders are merged into one, and this many of those again, so that a table that a
+# stream has changed a million times still lies in a few dozen.
+MERGE_EVERY = 16
 
-_VERSION = "_version"
+_WRITE = "_write"
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -28,35 +29,31 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The rows of all `parts`, overridden per `key` by the newest row among the `patches`."""
+    """The rows of all `parts`, overridden per `key` by the newest row among the `patches`.
+
+    `writes` counts the patches written or, while there are none, the parts appended.
+    """
 
     schema: str
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
+    writes: int = 0
+
+    @property
+    def patch_schema(self) -> str:
+        return f"{self.schema}, {REMOVED} boolean, {_WRITE} bigint"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
-        if self.parts:
-            rows = spark.read.schema(self.schema).parquet(*self.parts)
-        else:
-            rows = empty_table(spark, self.schema)
+        rows = _read(spark, self.schema, self.parts)
         if not self.patches:
             return rows
-        patches = self.read_patches(spark)
-        same_key = [rows[name].eqNullSafe(patches[name]) for name in self.key]
-        patched = _newest(patches, self.key).where(~F.col(REMOVED)).select(rows.columns)
-        return rows.join(patches, same_key, "left_anti").unionByName(patched)
-
-    def read_patches(self, spark: SparkSession) -> DataFrame:
-        """Every patched row, overridden ones too."""
-        schema = f"{self.schema}, {REMOVED} boolean, {_VERSION} bigint"
-        return spark.read.schema(schema).parquet(*self.patches)
-
-
-def _newest(patches: DataFrame, key: Sequence[str]) -> DataFrame:
-    values = F.struct(*[name for name in patches.columns if name not in key])
-    return patches.groupBy(*key).agg(F.max_by(values, _VERSION).alias("row")).select(*key, "row.*")
+        patches = _read(spark, self.patch_schema, self.patches)
+        untouched = rows.join(patches, [rows[k].eqNullSafe(patches[k]) for k in self.key], "anti")
+        if len(self.patches) > 1:
+            patches = _newest(patches, self.key)
+        return untouched.unionByName(patches.where(~F.col(REMOVED)).select(rows.columns))
 
 
 @dataclass(frozen=True)
@@ -65,7 +62,7 @@ class Create:
 
     schema: str
 
-    def write(self, before: TableFiles | None, path: str, version: int) -> TableFiles:
+    def write(self, before: TableFiles | None, path: str) -> TableFiles:
         return TableFiles(self.schema)
 
 
@@ -76,7 +73,7 @@ class Replace:
     rows: DataFrame
     partition_by: Sequence[str] = ()
 
-    def write(self, before: TableFiles | None, path: str, version: int) -> TableFiles:
+    def write(self, before: TableFiles | None, path: str) -> TableFiles:
         self.rows.write.parquet(path, partitionBy=list(self.partition_by) or None)
         return TableFiles(ddl(dict(self.rows.dtypes)), [path])
 
@@ -87,12 +84,15 @@ class Append:
 
     rows: DataFrame
 
-    def write(self, before: TableFiles, path: str, version: int) -> TableFiles:
+    def write(self, before: TableFiles, path: str) -> TableFiles:
         if before.patches:
             # An earlier removal of the same key would hide a plainly appended row.
-            return Upsert(self.rows, before.key).write(before, path, version)
-        self.rows.write.parquet(path)
-        return replace(before, parts=[*before.parts, path])
+            return Upsert(self.rows, before.key).write(before, path)
+        writes = before.writes + 1
+        kept, merged = _split_for_merging(before.parts, writes)
+        earlier = _read(self.rows.sparkSession, before.schema, merged)
+        _union_as_declared(earlier, self.rows).write.parquet(path)
+        return replace(before, parts=[*kept, path], writes=writes)
 
 
 @dataclass(frozen=True)
@@ -106,16 +106,40 @@ class Upsert:
     rows: DataFrame
     key: Sequence[str]
 
-    def write(self, before: TableFiles, path: str, version: int) -> TableFiles:
-        rows, earlier = self.rows, before.patches
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-        rows = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
-        if len(earlier) >= MAX_PATCHES:
-            rows = _newest(rows.unionByName(before.read_patches(rows.sparkSession)), self.key)
-            earlier = ()
-        rows.write.parquet(path)
-        return replace(before, patches=[*earlier, path], key=self.key)
+    def write(self, before: TableFiles, path: str) -> TableFiles:
+        writes = before.writes + 1 if before.patches else 1
+        kept, merged = _split_for_merging(before.patches, writes)
+        removed = F.col(REMOVED) if REMOVED in self.rows.columns else F.lit(False)
+        rows = self.rows.withColumns({REMOVED: removed, _WRITE: F.lit(writes)})
+        rows = _union_as_declared(_read(rows.sparkSession, before.patch_schema, merged), rows)
+        (_newest(rows, self.key) if merged else rows).write.parquet(path)
+        return replace(before, patches=[*kept, path], key=self.key, writes=writes)
 
 
 Change = Create | Replace | Append | Upsert
+
+
+def _read(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
+
+
+def _union_as_declared(declared: DataFrame, added: DataFrame) -> DataFrame:
+    """Both frames' rows. Files of wider types than the table's could not be read back."""
+    rows = declared.unionByName(added)
+    if rows.dtypes != declared.dtypes:
+        raise TypeError(f"rows of {added.dtypes} do not fit a table of {declared.dtypes}")
+    return rows
+
+
+def _newest(patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = F.struct(*[name for name in patches.columns if name not in key])
+    return patches.groupBy(*key).agg(F.max_by(values, _WRITE).alias("row")).select(*key, "row.*")
+
+
+def _split_for_merging(folders: Sequence[str], writes: int) -> tuple[Sequence[str], Sequence[str]]:
+    """The folders that stay, and the last ones that this write takes in, as a counter carries."""
+    kept = len(folders)
+    while writes % MERGE_EVERY == 0:
+        kept -= MERGE_EVERY - 1
+        writes //= MERGE_EVERY
+    return folders[:kept], folders[kept:]

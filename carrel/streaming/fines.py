@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.functions.loans import fine_due, past_due, total_or_zero
+from carrel.functions.loans import fine_until, total_or_zero
 from carrel.operators.changes import last_changes
 from carrel.operators.core.joins import union_all
 from carrel.operators.fines import monthly_fines, with_running_total
@@ -38,9 +38,9 @@ class MonthlyFines(StreamJob):
             feed.where((F.col("old_row.fine_amount") > 0) | (F.col("new_row.fine_amount") > 0))
             .select("seq", "old_row", "new_row")
             .dropDuplicates(["seq"])
-            .select(F.stack(F.lit(2), F.lit(-1), "old_row", F.lit(1), "new_row").alias("sign", "row"))
+            .selectExpr("stack(2, -1, old_row, 1, new_row) AS (sign, image)")
         )
-        return monthly_fines(images.select("sign", "row.*"), weight=F.col("sign"))
+        return monthly_fines(images.select("sign", "image.*"), weight=F.col("sign"))
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
         """`batch` has the months that just moved, each with its net change since the opening."""
@@ -65,9 +65,9 @@ class MonthlyFines(StreamJob):
 class OverdueBalances(StreamJob):
     """Keeps `overdue_balances`: each member's loans past due on `as_of`, and their fine so far.
 
-    `loan_debts` remembers, for every loan that is past due or has changed, the deciding `seq` and
-    what it adds to whose balance. A batch moves balances by the difference, so a member's other
-    loans are not read again.
+    `open_loans` remembers, for every loan that is out or has changed, the deciding `seq`, the
+    member and the due date. A batch moves balances by the difference, so a member's other loans
+    are not read again. Resuming with a later `as_of` brings all balances up to that day.
     """
 
     as_of: date
@@ -75,39 +75,46 @@ class OverdueBalances(StreamJob):
     feed = "loan_changes"
 
     def opening_tables(self, library: Library) -> dict[str, Change]:
-        stored = library.loans.where(past_due(self.as_of)).withColumns(
-            {"seq": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
+        open_loans = library.loans.where(F.col("return_date").isNull()).select(
+            "transaction_id", F.lit(None).cast("bigint").alias("seq"), "member_id", "due_date"
         )
-        debts = self._debts(stored)
-        return {"loan_debts": Replace(debts), "overdue_balances": Replace(_sum(_entries(debts, 1)))}
+        balances = _sum(self._entries(open_loans))
+        return {"open_loans": Replace(open_loans), "overdue_balances": Replace(balances)}
+
+    def refreshed_tables(self, library: Library) -> dict[str, Change]:
+        return {"overdue_balances": Replace(_sum(self._entries(library.table("open_loans"))))}
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        known = library.table("loan_debts").select(
-            "transaction_id", F.struct("seq", "member_id", "fine").alias("known")
+        known = library.table("open_loans").select(
+            "transaction_id", F.struct("seq", "member_id", "due_date").alias("known")
         )
-        debts = materialize(
-            self._debts(last_changes(batch))
+        # A loan that is back or deleted keeps its row, without a due date, for the sake of `seq`.
+        is_out = ~F.col("deleted") & F.col("return_date").isNull()
+        changed = materialize(
+            last_changes(batch)
+            .withColumn("due_date", F.when(is_out, F.col("due_date")))
+            .select("transaction_id", "seq", "member_id", "due_date")
             .join(known, "transaction_id", "left")
             .where(F.col("known.seq").isNull() | (F.col("seq") > F.col("known.seq")))
         )
-        moves = _sum(_entries(debts, 1).unionByName(_entries(debts.select("known.*"), -1)))
+        reversals = self._entries(changed.select("known.*"), sign=-1)
+        moves = _sum(self._entries(changed).unionByName(reversals))
         before = library.table("overdue_balances").join(moves, "member_id", "left_semi")
         balances = _sum(before.unionByName(moves)).withColumn(REMOVED, F.col("overdue_loans") == 0)
         return {
-            "loan_debts": Upsert(debts.drop("known"), ["transaction_id"]),
+            "open_loans": Upsert(changed.drop("known"), ["transaction_id"]),
             "overdue_balances": Upsert(balances, ["member_id"]),
         }
 
-    def _debts(self, loans: DataFrame) -> DataFrame:
-        """Each loan's `fine`, which is null unless the loan exists and is past due."""
-        fine = F.when(~F.col("deleted") & past_due(self.as_of), fine_due(self.as_of, self.rate))
-        return loans.select("transaction_id", "seq", "member_id", fine.alias("fine"))
-
-
-def _entries(debts: DataFrame, sign: int) -> DataFrame:
-    return debts.dropna(subset=["member_id", "fine"]).select(
-        "member_id", F.lit(sign).alias("overdue_loans"), (F.col("fine") * sign).alias("accrued_fine")
-    )
+    def _entries(self, open_loans: DataFrame, sign: int = 1) -> DataFrame:
+        """What each loan that is past due adds to its member's balance, or takes off it."""
+        today = F.lit(self.as_of)
+        owed = open_loans.where(F.col("member_id").isNotNull() & (F.col("due_date") < today))
+        return owed.select(
+            "member_id",
+            F.lit(sign).alias("overdue_loans"),
+            (fine_until(today, self.rate) * sign).alias("accrued_fine"),
+        )
 
 
 def _sum(entries: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carrel.sources import files
 from carrel.sources.library import Library
-from carrel.sources.scratch import scratch_folder
+from carrel.sources.scratch import materialize, short_lived_scratch
 from carrel.sources.tables import Change
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -32,6 +32,10 @@ class StreamJob(ABC):
         """The job's own tables as they stand before the first batch."""
         return {}
 
+    def refreshed_tables(self, library: Library) -> dict[str, Change]:
+        """The tables to be worked out anew when the job resumes, as its settings may differ."""
+        return {}
+
     def transform(self, feed: DataFrame, library: Library) -> DataFrame:
         """The streaming part of the job, whose state Spark keeps."""
         return feed
@@ -66,22 +70,23 @@ def start(
     has arrived and stops.
     """
     spark, output = source.spark, source.output_folder(output)
+    checkpoint = f"{output}/_checkpoint"
     state = Library.open(spark, output)
     if not state.version:
         state = source.publish(output, **job.opening_tables(source))
-    checkpoint = f"{output}/_checkpoint"
-    if state.batch_id is not None and not files.exists(spark, checkpoint):
+    elif state.batch_id is not None and not files.exists(spark, checkpoint):
         raise ValueError(f"{output} holds batches but no checkpoint, so the stream cannot resume")
+    elif refreshed := job.refreshed_tables(state):
+        state = state.advance(state.batch_id, **refreshed)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         nonlocal state
-        # Written first, and also on a replay: Spark's own state advances only as the rows are read.
-        # Reading them back in the caller's session gives the job's joins adaptive execution.
-        landed = scratch_folder(spark)
-        batch.write.parquet(landed)
-        if state.batch_id is None or batch_id > state.batch_id:
-            rows = spark.read.schema(batch.schema).parquet(landed)
-            state = state.advance(batch_id, **job.apply(rows, state))
+        with short_lived_scratch(spark):
+            # Also on a replay, because Spark's own state advances only as the rows are computed.
+            # Reading them back in the caller's session gives the job's joins adaptive execution.
+            rows = materialize(batch, spark)
+            if state.batch_id is None or batch_id > state.batch_id:
+                state = state.advance(batch_id, **job.apply(rows, state))
 
     stream = job.transform(read_feed(source, job.feed, files_per_batch), state)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

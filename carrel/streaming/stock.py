@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.loans import is_restock
 from carrel.operators.changes import UPDATE
+from carrel.operators.core.joins import lookup
 from carrel.operators.desk import desk_calls, replay_circulation, with_stock_moves
 from carrel.sources.library import Library
 from carrel.sources.scratch import materialize
@@ -60,7 +61,7 @@ class Circulation(StreamJob):
             return {}
         # The bound reaches the scan, which skips all but the end of the log.
         answered = library.table("call_outcomes").where(F.col("seq") >= lowest)
-        calls = batch.join(answered, "seq", "left_anti")
+        calls = lookup(batch, answered, ["seq"], "left_anti")
         outcomes = materialize(replay_circulation(calls, library.books, library.members))
         moved = with_stock_moves(library.books, outcomes, "inner")
         changed = moved.where(F.col("issued") != F.col("restocked")).select(library.books.columns)

@@ -87,21 +87,32 @@ class DeskVisits(StreamJob):
             )
             .drop("slot")
         )
-        callers = batch.select("member_id").distinct()
-        earlier = library.table("desk_visits").join(callers, "member_id", "left_semi")
+        reach = batch.groupBy("member_id").agg(
+            (F.min("event_time") - self._gap).alias("since"),
+            (F.max("event_time") + self._gap).alias("until"),
+        )
+        earlier = (
+            library.table("desk_visits")
+            .join(reach, "member_id")
+            .where("last_time >= since AND first_time <= until")
+            .drop("since", "until")
+        )
         key = ["member_id", "first_time"]
         visits = self._merge(bursts.unionByName(earlier))
         # An earlier visit whose start no longer starts one has been taken into another.
         changes = visits.join(earlier.select(*key), key, "full")
         return {"desk_visits": Upsert(changes.withColumn(REMOVED, F.isnull("last_time")), key)}
 
+    @property
+    def _gap(self) -> Column:
+        return F.lit(timedelta(minutes=self.gap_minutes))
+
     def _merge(self, stretches: DataFrame) -> DataFrame:
         """Join each member's stretches of calls that overlap or lie within the gap."""
         in_order = Window.partitionBy("member_id").orderBy("first_time", "last_time")
         reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        starts_visit = F.col("first_time") > reach + F.lit(timedelta(minutes=self.gap_minutes))
         return (
-            stretches.withColumn("starts_visit", starts_visit)
+            stretches.withColumn("starts_visit", F.col("first_time") > reach + self._gap)
             .withColumn("visit", F.count_if("starts_visit").over(in_order))
             .groupBy("member_id", "visit")
             .agg(

@@ -23,7 +23,8 @@ DAYS = [
     *(date(2025, 7, 1) + timedelta(days) for days in (-15, -2, -1, 0, 1, 30)),
     *(date(2023, 7, 1) + timedelta(days) for days in (-14, -1, 0, 1)),
     *(date(2018, 1, 1) + timedelta(days) for days in (-1, 0, 1)),
-    *(date(2024, 12, 31), date(2025, 1, 1), date(2024, 2, 29), date(1500, 3, 1), date(9999, 12, 31)),
+    *(date(2024, 12, 31), date(2025, 1, 1), date(2024, 2, 29)),
+    *(date(1500, 3, 1), date(9999, 12, 31)),
     None,
     None,
 ]
@@ -68,15 +69,16 @@ class _Maker(random.Random):
         return self.choices([value, value.upper(), "", "shared", None], [60, 15, 3, 7, 15])[0]
 
     def book(self, book_id: int | None) -> dict:
+        is_busy, year = book_id == BOOK_IDS[0], self.choice([1999, 2000, 2010, 2011])
         return {
             "book_id": book_id,
             "title": self.choice(TITLES),
             "author": self.choice(AUTHORS),
-            "publication_year": date(self.choice([1999, 2000, 2010, 2011]), self.choice([1, 12]), 31),
+            "publication_year": self.choice([date(year, 1, 1), date(year, 12, 31)]),
             "isbn": self.contact("é-{}"),
-            "category": "Law" if book_id == BOOK_IDS[0] else self.choice(CATEGORIES),
+            "category": "Law" if is_busy else self.choice(CATEGORIES),
             "total_copies": self.choice([None, 0, 1, 3, 5]),
-            "available_copies": -2 if book_id == BOOK_IDS[0] else self.choice([None, -1, 0, 1, 2, 9]),
+            "available_copies": -2 if is_busy else self.choice([None, -1, 0, 1, 2, 9]),
             "price": self.choice(AMOUNTS),
         }
 
@@ -127,8 +129,9 @@ class _Maker(random.Random):
         }
 
     def enquiry(self) -> dict:
+        kinds = ["search", "fine", "history", "peers", None]
         return {
-            "kind": self.choices(["search", "fine", "history", "peers", None], [60, 25, 8, 5, 2])[0],
+            "kind": self.choices(kinds, [60, 25, 8, 5, 2])[0],
             "member_id": self.choice([*MEMBER_IDS, None, 999_999]),
             "transaction_id": self.named_id(LOAN_IDS),
             "author": self.choice(AUTHORS),
@@ -140,7 +143,7 @@ class _Maker(random.Random):
         start = datetime(2025, 6, 1, tzinfo=UTC)
         records = []
         for number in self.sample(range(-100, 500), size):
-            offset = timedelta(minutes=10 * self.randrange(300), microseconds=self.choice([0, 0, 1]))
+            offset = timedelta(minutes=10 * self.randrange(300), microseconds=self.randrange(2))
             time = self.choices([start + offset, None], [19, 1])[0]
             records.append({"seq": number**5, "event_time": time} | record())
         return records

@@ -46,8 +46,9 @@ def write_library(folder: Path, **tables: Iterable[dict] | None) -> str:
 
 
 def book(book_id: int, **values) -> dict:
-    required = {"book_id": book_id, "title": f"Title {book_id}", "publication_year": date(2001, 1, 1)}
-    return required | values
+    """A book with its required columns filled."""
+    required = {"title": f"Title {book_id}", "publication_year": date(2001, 1, 1)}
+    return {"book_id": book_id} | required | values
 
 
 def numbered(key: str, records: Iterable[dict]) -> list[dict]:

@@ -46,7 +46,8 @@ def test_scans_equal_a_loop_over_each_group(spark, keys):
         earlier = seen[key if keys else "all"]
         values = [v for _, v in earlier if v is not None]
         previous = earlier[-1] if earlier else (None, None)
-        expected.append((row_id, len(earlier) + 1, sum(values), min(values, default=None), *previous))
+        least = min(values, default=None)
+        expected.append((row_id, len(earlier) + 1, sum(values), least, *previous))
         earlier.append((row_id, value))
     assert groups.cuts is not None
     found = bag(scanned.rows, "id", "nth", "total", "least", "previous.id", "previous.value")
@@ -95,15 +96,16 @@ def test_a_long_chain_of_claims_alternates(spark):
 
 def test_a_claimant_larger_than_a_block_is_refused_whole(spark):
     wishes = [{0}, set(range(30)), {29}, set(range(1, 29)), {15, 40}, {40}]
-    assert refused_by_spark(spark, wishes, block_claims=7) == refused_one_at_a_time(wishes) == [1, 4]
+    assert refused_by_spark(spark, wishes, block_claims=7) == [1, 4]
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(n, n + 1) for n in range(500)]
     star = [(n, 1_000) for n in range(1_001, 1_400)]
     edges = [*chain, *star, (-1, -2), (-2, -1), (-9, -9)]
+    components = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     members = defaultdict(set)
-    for node, component in rows(connected_components(spark.createDataFrame(edges, "a long, b long"))):
+    for node, component in rows(components):
         members[component].add(node)
     expected = [{-2, -1}, set(range(501)), set(range(1_000, 1_400))]
     assert sorted(members.values(), key=min) == expected

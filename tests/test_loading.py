@@ -56,8 +56,8 @@ def test_a_row_blocks_later_ones_only_in_the_tests_that_it_reached(spark, librar
 
 @pytest.mark.parametrize("table", list(IMPORTS))
 def test_a_load_appends_what_it_accepts_and_keeps_the_rest_unchanged(spark, awkward, output, table):
-    key = CONSTRAINTS[table].key
-    receipt = rows(getattr(loads, f"load_{table}")(spark, awkward, output), "row_no", key, "outcome")
+    key, load = CONSTRAINTS[table].key, getattr(loads, f"load_{table}")
+    receipt = rows(load(spark, awkward, output), "row_no", key, "outcome")
     before, after = Library.open(spark, awkward), Library.open(spark, output)
 
     assert after.table(table).dtypes == list(STORED[table].items())
@@ -72,13 +72,19 @@ def test_a_load_appends_what_it_accepts_and_keeps_the_rest_unchanged(spark, awkw
 
 
 def test_a_refused_batch_stores_nothing_and_blocks_nothing(spark, library_of, output):
-    batches = {1: [10, 11], 2: [11, 12], 3: [12, 13], 4: [14, None], 5: [14], 6: [15, 15], 7: [1, 16]}
-    export = ({"batch_id": b, "transaction_id": n} for b, ids in batches.items() for n in ids)
+    batches = {
+        1: ([10, 11], "loaded"),
+        2: ([11, 12], "duplicate_key"),
+        3: ([12, 13], "loaded"),
+        4: ([14, None], "invalid"),
+        5: ([14], "loaded"),
+        6: ([15, 15], "duplicate_key"),
+        7: ([1, 16], "duplicate_key"),
+    }
+    export = ({"batch_id": b, "transaction_id": n} for b, (ids, _) in batches.items() for n in ids)
     folder = library_of(loans=[{"transaction_id": 1}], loan_imports=numbered("row_no", export))
-    outcomes = dict(rows(loads.load_loan_batches(spark, folder, output), "batch_id", "outcome"))
-    assert outcomes == {4: "invalid"} | dict.fromkeys([1, 3, 5], "loaded") | dict.fromkeys(
-        [2, 6, 7], "duplicate_key"
-    )
+    expected = [(batch_id, len(ids), outcome) for batch_id, (ids, outcome) in batches.items()]
+    assert sorted(rows(loads.load_loan_batches(spark, folder, output))) == expected
     after = Library.open(spark, output)
     assert sorted(n for (n,) in rows(after.loans, "transaction_id")) == [1, 10, 11, 12, 13, 14]
     assert bag(after.table("rejected_loans"), "batch_id") == {(2,): 2, (4,): 2, (6,): 2, (7,): 2}
@@ -92,12 +98,15 @@ def test_a_new_library_passes_every_audit_and_setting_up_again_changes_nothing(
 
     tables = {name: spark.table(f"town.{name}") for name in STORED}
     assert all(tables[name].dtypes == list(columns.items()) for name, columns in STORED.items())
-    findings = [
-        constraints.check_foreign_keys({"loans": tables["loans"]}, tables["members"], tables["books"])
-    ]
+    books, members, loans, _ = tables.values()
+    findings = [constraints.check_foreign_keys({"loans": loans}, members, books)]
     for name, rules in CONSTRAINTS.items():
-        checks = [constraints.check_primary_key, constraints.check_not_null]
-        checks += [constraints.check_column_bounds] + [constraints.check_unique] * bool(rules.unique)
+        checks = [
+            constraints.check_primary_key,
+            constraints.check_not_null,
+            constraints.check_column_bounds,
+            *([constraints.check_unique] if rules.unique else []),
+        ]
         findings += [check(tables[name], name, rules.key) for check in checks]
     assert all(found.isEmpty() for found in findings)
 

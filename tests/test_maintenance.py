@@ -32,7 +32,8 @@ def test_running_a_job_on_its_own_result_changes_nothing(spark, awkward, tmp_pat
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     jobs()[name](spark, awkward, once)
     jobs()[name](spark, once, twice)
-    assert stored_tables(spark, awkward) != stored_tables(spark, once) == stored_tables(spark, twice)
+    after_once = stored_tables(spark, once)
+    assert stored_tables(spark, awkward) != after_once == stored_tables(spark, twice)
 
 
 def test_a_refused_applicant_blocks_nobody(spark, library_of, output):

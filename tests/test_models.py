@@ -90,7 +90,8 @@ def checked_recommendations(spark, folder: str) -> dict[int, set[int]]:
     """Each member's recommended books, once the lists are known to be whole, new and in order."""
     read = borrowed(folder, "<")
     catalogue = set().union(*read.values())
-    lists = grouped((row[0], row[1:]) for row in rows(reading.recommend_books_learned(spark, folder)))
+    found = rows(reading.recommend_books_learned(spark, folder))
+    lists = grouped((row[0], row[1:]) for row in found)
     assert lists.keys() == {member_id for member_id in read if read[member_id] != catalogue}
     for member_id, entries in lists.items():
         positions, books, scores = zip(*sorted(entries))
@@ -162,7 +163,8 @@ def test_risk_without_a_history_is_even(spark, library_of):
 
 def test_the_forecast_beats_last_years_daily_mean(spark, medium):
     counts = sql_rows(
-        medium, "SELECT category, issue_date, count(*) FROM loans JOIN books USING (book_id) GROUP BY ALL"
+        medium,
+        "SELECT category, issue_date, count(*) FROM loans JOIN books USING (book_id) GROUP BY ALL",
     )
     actual, flat = defaultdict(int), defaultdict(float)
     for category, day, count in counts:

@@ -49,11 +49,12 @@ def test_similar_members_equal_comparing_everyone(spark, library_of, monkeypatch
 def test_referrals_follow_a_chain_and_prefer_the_lower_leader(spark, library_of, monkeypatch):
     monkeypatch.setattr(referrals, "MAX_LAYERS", 3)
     chain = {m: [m, m + 1] for m in range(9)}
+    asked = ({"kind": "peers", "member_id": leader} for leader in (8, 0, 0, 50))
     # Member 50 is unknown, so the only path to member 20 does not count.
     folder = library_of(
         members=members([*chain, 20, 21]),
         loans=loans_of(chain | {50: [0, 30], 20: [30, None], 21: [None]}),
-        enquiries=numbered("enquiry_id", ({"kind": "peers", "member_id": m} for m in (8, 0, 0, 50))),
+        enquiries=numbered("enquiry_id", asked),
     )
     expected = [(m, min(m, 8 - m), 0 if m <= 4 else 8) for m in chain]
     found = sorted(rows(reading.referral_distance(spark, folder)))
@@ -111,7 +112,8 @@ def test_flow_rank_with_sharded_links_on_awkward_rows(spark, awkward, monkeypatc
     monkeypatch.setattr(flow_rank, "MAX_BROADCAST_BOOKS", 0)
     monkeypatch.setattr(flow_rank, "SHARD_LINKS", 2)
     found = reading.book_flow_rank(spark, awkward, iterations)
-    assert dict(rows(found)) == pytest.approx(flow_rank_by_definition(awkward, iterations), rel=1e-11)
+    expected = flow_rank_by_definition(awkward, iterations)
+    assert dict(rows(found)) == pytest.approx(expected, rel=1e-11)
 
 
 def test_flow_rank_is_even_without_loans(spark, library_of):

@@ -14,7 +14,7 @@ from carrel.plans.storage import layout
 from carrel.sources import catalog, clustered, files, scratch, tables
 from carrel.sources.schemas import STORED
 from carrel.sources.tables import REMOVED, Append, Create, Replace, Upsert
-from tests.support import assert_matches_sql, bag, final_plan, rows
+from tests.support import assert_matches_sql, bag, configured, final_plan, rows
 
 
 def published_tables(spark, folder) -> dict:
@@ -28,7 +28,8 @@ def test_a_failed_write_leaves_the_state_before_it(spark, awkward, output):
     broken = source.loans.withColumn("status", F.raise_error("stopped").cast("string"))
     with pytest.raises(Exception, match="stopped"):
         source.publish(output, books=Replace(source.books.limit(1)), loans=Replace(broken))
-    assert published_tables(spark, output) == {"books": bag(source.books), "loans": bag(source.loans)}
+    unchanged = {"books": bag(source.books), "loans": bag(source.loans)}
+    assert published_tables(spark, output) == unchanged
 
 
 @pytest.mark.parametrize(
@@ -70,7 +71,7 @@ def test_the_newest_of_many_versions_is_read_and_none_is_overwritten(spark, awkw
 
 
 def test_patches_override_remove_and_get_merged(spark, awkward, output, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+    monkeypatch.setattr(tables, "MERGE_EVERY", 2)
     schema = "key bigint, value string"
 
     def patch(*records: tuple) -> Upsert:
@@ -93,6 +94,28 @@ def test_patches_override_remove_and_get_merged(spark, awkward, output, monkeypa
         assert len(state.locate("notes").patches) <= 2
 
 
+def test_appends_get_merged_but_never_with_the_rows_they_were_added_to(
+    spark, awkward, output, monkeypatch
+):
+    monkeypatch.setattr(tables, "MERGE_EVERY", 3)
+    state = Library.open(spark, awkward).publish(output, log=Replace(spark.range(-2, 0)))
+    (base,) = state.locate("log").parts
+    for n in range(10):
+        state = state.advance(n, log=Append(spark.range(n, n + 1)))
+    assert sorted(rows(state.table("log"))) == [(n,) for n in range(-2, 10)]
+    assert state.locate("log").parts[0] == base and len(state.locate("log").parts) == 3
+    with pytest.raises(TypeError):
+        state.advance(10, log=Append(spark.sql("SELECT 0.5 AS id")))
+
+
+def test_a_new_library_is_empty_and_is_created_only_once(spark, awkward, output):
+    for _ in range(2):
+        assert catalog.create_library(Library.open(spark, awkward), output, "village").version == 1
+    for name, columns in STORED.items():
+        table = spark.table(f"village.{name}")
+        assert table.dtypes == list(columns.items()) and table.isEmpty()
+
+
 def test_jobs_chain_and_compaction_keeps_every_row(spark, awkward, tmp_path):
     issued, returned, compacted = (str(tmp_path / name) for name in ("a", "b", "c"))
     circulation.issue_books(spark, awkward, issued)
@@ -140,12 +163,24 @@ def test_clustered_copies_are_whole_and_a_lookup_opens_one_folder(spark, awkward
         assert "PushedFilters: []" not in final_plan(found)
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_a_cluster_must_name_one():
-    def session(master: str, settings: dict) -> SimpleNamespace:
-        context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
+    (tmp_path / "theirs.parquet").touch()
+
+    def parquet_files() -> set[Path]:
+        return set(tmp_path.rglob("*.parquet"))
+
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            lasting = scratch.materialize(spark.range(3))
+            before = parquet_files()
+            with scratch.short_lived_scratch(spark):
+                scratch.materialize(spark.range(3))
+                assert parquet_files() > before
+    assert parquet_files() == before > {tmp_path / "theirs.parquet"}
+    assert lasting.count() == 3
+
 
-    named = session("yarn", {"spark.checkpoint.dir": "hdfs://cluster/shared/"})
-    assert scratch.scratch_folder(named).startswith("hdfs://cluster/shared/carrel-app/")
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(session("yarn", {}))
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

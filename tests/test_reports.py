@@ -38,7 +38,7 @@ def test_loans_without_a_known_book_shift_the_mean_but_take_no_place(spark, libr
 def test_the_top_category_need_not_be_that_of_the_top_book(spark, library_of):
     books = [book(n, category=c, available_copies=1) for n, c in enumerate(["A", "B", "B"], 1)]
     folder = library_of(books=books, loans=loans_of({1: [1, 1, 1, 2, 2, 3, 3]}))
-    assert sorted(rows(catalogue.available_in_top_category(spark, folder), "book_id")) == [(2,), (3,)]
+    assert bag(catalogue.available_in_top_category(spark, folder), "book_id") == {(2,): 1, (3,): 1}
     assert rows(catalogue.available_like_top_book(spark, folder), "book_id") == [(1,)]
 
 
@@ -105,7 +105,8 @@ def test_without_anchors_every_member_is_paired(spark, awkward):
 def test_candidates_run_on_to_the_next_members(spark, library_of, n):
     folder = library_of(books=[book(8), book(-2)], members=members(None, None, None))
     matrix = [(member, book_id) for member in (1, 2, 3) for book_id in (-2, 8)]
-    assert rows(reading.member_book_candidates(spark, folder, n), "member_id", "book_id") == matrix[:n]
+    found = reading.member_book_candidates(spark, folder, n)
+    assert rows(found, "member_id", "book_id") == matrix[:n]
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])

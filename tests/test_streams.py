@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ from carrel.streaming.records import LoanUpdates, Registration
 from carrel.streaming.stock import Circulation, Restock
 from carrel.streaming.traffic import DeskVisits, HourlyDeskLoad
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, book, configured, rows
+from tests.support import arrow_table, assert_matches_sql, book, configured, numbered, rows
 
 STREAMS = {
     "stream_circulation": Circulation(),
@@ -67,14 +68,17 @@ def test_batches_stops_and_restarts_do_not_change_the_result(
         return advance(library, batch_id, **changes)
 
     def stop_after_publishing(library, batch_id, **changes):
-        advance(library, batch_id, **changes)
-        raise RuntimeError("stopped")
+        published = advance(library, batch_id, **changes)
+        if batch_id == 1:
+            raise RuntimeError("stopped")
+        return published
 
     for stop, last_published in ((stop_before_publishing, 0), (stop_after_publishing, 1)):
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
-            patched.setattr(Library, "advance", stop)
+        monkeypatch.setattr(Library, "advance", stop)
+        with pytest.raises(StreamingQueryException, match="stopped"):
             runner.catch_up(job, Library.open(spark, folder), output, files_per_batch=1)
         assert Library.open(spark, output).batch_id == last_published
+    monkeypatch.undo()
 
     may_repeat = job.feed in ("circulation", "loan_changes")
     sent_again = random.Random(0).sample(records[:third], 20) if may_repeat else []
@@ -97,6 +101,26 @@ def test_a_running_stream_keeps_the_catalogue_current(spark, library_of, output)
         query.stop()
 
 
+def test_balances_move_on_when_the_stream_resumes_on_a_later_day(spark, library_of, output):
+    due = ({"member_id": 1, "due_date": RUN_DATE + timedelta(days)} for days in (-1, 1))
+    folder = library_of(loans=numbered("transaction_id", due))
+    assert rows(feeds.stream_overdue_balances(spark, folder, output)) == [(1, 1, 5)]
+    later = feeds.stream_overdue_balances(spark, folder, output, RUN_DATE + timedelta(2))
+    assert rows(later) == [(1, 2, 20)]
+
+
+def test_a_late_call_joins_two_visits(spark, library_of, output):
+    def call(minute: int) -> dict:
+        time = datetime(2025, 6, 1, tzinfo=UTC) + timedelta(minutes=minute)
+        return {"seq": minute, "event_time": time, "kind": "issue", "member_id": 1}
+
+    folder = library_of(circulation=None)
+    for minutes, sizes in (([0, 60, 91], [1, 1, 1]), ([30, -30, 60], [4, 1])):
+        deliver(folder, "circulation", [call(minute) for minute in minutes])
+        visits = feeds.stream_desk_visits(spark, folder, output).orderBy("first_time")
+        assert [size for (size,) in rows(visits, "issue_calls")] == sizes
+
+
 def test_hours_are_utc_in_any_session_time_zone(spark, awkward):
     with configured(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         hours = feeds.stream_hourly_desk_load(spark, awkward)
