@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.periods import month_label, month_start
-from carrel.operators.core.joins import top_per_group
+from carrel.operators.core.joins import lookup, top_per_group
 
 
 def books_on_loan(books: DataFrame) -> DataFrame:
@@ -67,7 +67,8 @@ def books_above_average(books: DataFrame, loans: DataFrame) -> DataFrame:
     # A whole number exceeds a mean exactly when it exceeds the mean's whole part.
     whole_mean = counts.agg(F.expr("sum(borrow_count) div greatest(count(*), 1)"))
     popular = counts.where(F.col("borrow_count") > whole_mean.scalar())
-    return books.join(popular, "book_id", "left_semi").select("book_id", "title")
+    # A plain join would push a null filter into one use of the counts and so compute them twice.
+    return lookup(books, popular, ["book_id"], "left_semi").select("book_id", "title")
 
 
 def _available_in(books: DataFrame, one_category: DataFrame) -> DataFrame:

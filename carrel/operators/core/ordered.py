@@ -191,10 +191,12 @@ class OrderedGroups:
 
         carried = {name: f"_carried_{name}" for name in values}
         across = Window.partitionBy(*self.keys).orderBy(SLICE)
+        # Grouped by a struct for the same reason: no upstream partitioning can satisfy that.
         summaries = (
             self.sliced.where(self.cuts.in_cut_group)
-            .groupBy(*slice_keys)
+            .groupBy(F.struct(*slice_keys).alias("_slice_key"))
             .agg(*[summary(values[name]).alias(carried[name]) for name in values])
+            .select("_slice_key.*", *carried.values())
             .withColumns({name: before(F.col(name), across) for name in carried.values()})
         )
         rows = lookup(rows, F.broadcast(summaries), slice_keys, "left").withColumns(

@@ -105,7 +105,7 @@ def nth_most_active_members(members: DataFrame, loans: DataFrame, n: int = 2) ->
     highest = counts.select("txn_count").distinct().orderBy(F.desc("txn_count")).limit(n)
     threshold = highest.agg(F.when(F.count("*") == n, F.min("txn_count")))
     at_threshold = counts.where(F.col("txn_count") == threshold.scalar())
-    return members.select(*NAMES).join(at_threshold, "member_id")
+    return lookup(members.select(*NAMES), at_threshold, ["member_id"])
 
 
 def most_active_members(members: DataFrame, loans: DataFrame) -> DataFrame:
