@@ -98,3 +98,25 @@ def check_column_bounds(rows: DataFrame, table: str, row_id: str = "row_no") ->
         .where(F.col("rule").isNotNull())
         .withColumn("value_length", F.length("value"))
     )
+
+
+def count_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How many rows of the stored `books`, `members` and `loans` break each rule, per column."""
+
+    def counted(findings: DataFrame, **labels: str) -> DataFrame:
+        rows = F.sum("row_count") if "row_count" in findings.columns else F.count("*")
+        labelled = findings.withColumns({name: F.lit(label) for name, label in labels.items()})
+        return labelled.groupBy("table_name", "column_name", "rule").agg(rows.alias("row_count"))
+
+    orphans = check_foreign_keys({"loans": tables["loans"]}, tables["members"], tables["books"])
+    counts = [counted(orphans, rule="unknown_id")]
+    for name, rules in CONSTRAINTS.items():
+        table = (tables[name], name, rules.key)
+        counts += [
+            counted(check_primary_key(*table), table_name=name),
+            counted(check_not_null(*table), table_name=name, rule="missing_value"),
+            counted(check_column_bounds(*table), table_name=name),
+        ]
+        if rules.unique:
+            counts.append(counted(check_unique(*table), table_name=name, rule="repeated_value"))
+    return union_all(counts)

@@ -59,7 +59,7 @@ class BatchLoad(Load):
 def load_rows(
     table: str, export: DataFrame, stored: DataFrame, parents: Mapping[str, DataFrame] | None = None
 ) -> Load:
-    """Judge each row of an export for `table`, which already holds the `stored` rows.
+    """Check each row of an export for `table`, which already holds the `stored` rows.
 
     `parents` gives, by name, the tables that its foreign keys point to. Among rows that are valid
     in themselves, the lowest `row_no` gets a key; among those, the lowest gets a unique value.
@@ -76,7 +76,7 @@ def load_rows(
 def load_loan_batches(
     export: DataFrame, loans: DataFrame, members: DataFrame, books: DataFrame
 ) -> BatchLoad:
-    """Judge a loan export as inserts of whole batches, one after another by `batch_id`.
+    """Check a loan export as inserts of whole batches, one after another by `batch_id`.
 
     One bad row or taken id refuses its batch, and a refused batch blocks no later one.
     """

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from carrel.operators.core.joins import lookup, shuffle_partitions, top_per_group
 from carrel.sources.scratch import materialize
 
+# Every shard gets a copy of the anchors, so smaller shards than this are not worth having.
+MIN_SHARD_READERS = 1_000
+
 # Sketches have 2**14 registers, for a standard error of about 0.8%, and take about 8 KB each.
 SKETCH_BITS = 14
 
@@ -40,7 +43,7 @@ def same_category_pairs(
     askers = readers
     if anchors is not None:
         askers = readers.join(anchors.select("member_id").distinct(), "member_id", "left_semi")
-    shards = shuffle_partitions(readers)
+    shards = min(readers.count() // MIN_SHARD_READERS + 1, shuffle_partitions(readers))
     first = askers.select(
         F.col("member_id").alias("member1_id"),
         F.col("first_name").alias("member1_name"),

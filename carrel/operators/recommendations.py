@@ -27,7 +27,7 @@ READER_SMOOTHING = 5
 CHANCE_PARTS = 10**9
 
 
-def member_book_candidates(members: DataFrame, books: DataFrame, n: int | None = 50) -> DataFrame:
+def member_book_candidates(members: DataFrame, books: DataFrame, n: int | None) -> DataFrame:
     """The first `n` combinations of a member and a book, in id order; all of them if `n` is None.
 
     Combinations are counted off and looked up by number, so only those returned are ever formed.

@@ -52,6 +52,12 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.check_foreign_keys(tables, library.members, library.books)
 
 
+def check_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the stored rows that break each constraint, to tell whether a state is fit for use."""
+    library = Library.open(spark, folder)
+    return constraints.count_violations({name: library.table(name) for name in CONSTRAINTS})
+
+
 def reconcile_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Find the stock counters that the copies owned and the active loans do not explain."""
     library = Library.open(spark, folder)

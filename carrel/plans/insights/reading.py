@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from carrel.operators import recommendations
 from carrel.operators.enquiries import of_kind
 from carrel.operators.networks import coborrowing, communities, flow_rank, referrals, similarity
-from carrel.policy import TERM_START
+from carrel.policy import CANDIDATES_LISTED, TERM_START
 from carrel.sources.library import Library
 
 
-def member_book_candidates(spark: SparkSession, folder: str, n: int | None = 50) -> DataFrame:
-    """List the first n cells of the matrix of members and books."""
+def member_book_candidates(
+    spark: SparkSession, folder: str, n: int | None = CANDIDATES_LISTED
+) -> DataFrame:
+    """List the first n cells of the matrix of members and books, or with None all of it."""
     library = Library.open(spark, folder)
     return recommendations.member_book_candidates(library.members, library.books, n)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carrel.operators import books, fines, loans, members, peers, recommendations
 from carrel.operators.core.joins import union_all
 from carrel.operators.enquiries import of_kind
-from carrel.policy import RUN_DATE
+from carrel.policy import CANDIDATES_LISTED, RUN_DATE
 from carrel.sources.library import Library
 from carrel.sources.tables import Replace
 
@@ -45,7 +45,9 @@ def _standard_reports(library: Library, as_of: date) -> dict[str, DataFrame]:
         "overdue_members": loans.overdue_members(people, lent, as_of),
         "overdue_loan_details": loans.overdue_loan_details(lent, people, catalogue),
         "same_category_pairs": peers.same_category_pairs(lent, people, catalogue, anchors),
-        "member_book_candidates": recommendations.member_book_candidates(people, catalogue),
+        "member_book_candidates": recommendations.member_book_candidates(
+            people, catalogue, CANDIDATES_LISTED
+        ),
         "late_returners": members.late_returners(people, lent),
         "member_rank_in_type": members.member_rank_in_type(people, lent),
         "members_above_type_average": members.members_above_type_average(people, lent),

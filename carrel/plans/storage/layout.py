@@ -47,7 +47,7 @@ def write_clustered(spark: SparkSession, folder: str, output: str | None = None)
 def compact_library(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rewrite the four stored tables, folding in appended parts and patches.
 
-    The result shares no table files with earlier states. Returns each table's number of rows.
+    They then share no files with earlier states. Returns each table's number of rows.
     """
     library = Library.open(spark, folder)
     compacted = library.publish(output, **{name: Replace(library.table(name)) for name in STORED})

@@ -1,7 +1,8 @@
 """Each job takes in what its feed holds, stops, and returns the table that it keeps.
 
-Run again with the same `output`, it resumes with the files that have arrived since. To follow a
-feed without stopping, pass the same stream to `carrel.streaming.runner.start` with an interval.
+Run again with the same `output`, it resumes with the files that have arrived since. All waiting
+files form one micro-batch unless `files_per_batch` limits it. To follow a feed without stopping,
+pass the same stream to `carrel.streaming.runner.start` with an interval.
 """
 
 from datetime import date
@@ -17,49 +18,73 @@ from carrel.streaming.stock import Circulation, Restock
 from carrel.streaming.traffic import DeskVisits, HourlyDeskLoad
 
 
-def stream_restock(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_restock(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow the change log, and keep the stock of each book that has had a loan returned."""
-    return catch_up(Restock(), Library.open(spark, folder), output).table("restocked_books")
+    current = catch_up(Restock(), Library.open(spark, folder), output, files_per_batch)
+    return current.table("restocked_books")
 
 
-def stream_circulation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_circulation(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow the desk calls, and answer each one from the live stock."""
-    return catch_up(Circulation(), Library.open(spark, folder), output).table("call_outcomes")
+    current = catch_up(Circulation(), Library.open(spark, folder), output, files_per_batch)
+    return current.table("call_outcomes")
 
 
-def stream_loan_updates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_loan_updates(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow the loan updates, and keep each loan at its latest one."""
-    current = catch_up(LoanUpdates(), Library.open(spark, folder), output)
+    current = catch_up(LoanUpdates(), Library.open(spark, folder), output, files_per_batch)
     return current.loans.join(current.table("loan_update_marks"), "transaction_id", "left")
 
 
 def stream_register_members(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    as_of: date = RUN_DATE,
 ) -> DataFrame:
     """Follow the applications, and admit those whose id, email and phone are still free."""
-    return catch_up(Registration(as_of), Library.open(spark, folder), output).members
+    current = catch_up(Registration(as_of), Library.open(spark, folder), output, files_per_batch)
+    return current.members
 
 
-def stream_monthly_fines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_monthly_fines(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow the change log, and keep the monthly fines and their running total."""
-    return catch_up(MonthlyFines(), Library.open(spark, folder), output).table("monthly_fines")
+    current = catch_up(MonthlyFines(), Library.open(spark, folder), output, files_per_batch)
+    return current.table("monthly_fines")
 
 
 def stream_overdue_balances(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    as_of: date = RUN_DATE,
 ) -> DataFrame:
     """Follow the change log, and keep what each member owes on books that are past due."""
-    current = catch_up(OverdueBalances(as_of), Library.open(spark, folder), output)
+    current = catch_up(OverdueBalances(as_of), Library.open(spark, folder), output, files_per_batch)
     return current.table("overdue_balances")
 
 
 def stream_hourly_desk_load(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the desk calls, and keep their number per hour and category."""
-    return catch_up(HourlyDeskLoad(), Library.open(spark, folder), output).table("hourly_desk_load")
+    current = catch_up(HourlyDeskLoad(), Library.open(spark, folder), output, files_per_batch)
+    return current.table("hourly_desk_load")
 
 
-def stream_desk_visits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_desk_visits(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow the desk calls, and keep each member's visits."""
-    return catch_up(DeskVisits(), Library.open(spark, folder), output).table("desk_visits")
+    current = catch_up(DeskVisits(), Library.open(spark, folder), output, files_per_batch)
+    return current.table("desk_visits")

@@ -20,6 +20,9 @@ RETENTION_YEARS = 2
 ERAS = ("Classic", "Standard", "Modern")
 ERA_BOUNDS = (2000, 2010)
 
+# How many combinations of a member and a book the candidates report lists.
+CANDIDATES_LISTED = 50
+
 # No job reads the clock, so that a rerun gives the same rows. These dates apply where the caller
 # names none: the day of the run, the first day on record, and the term that the models predict.
 RUN_DATE = date(2025, 7, 1)

@@ -8,66 +8,51 @@ from pyspark.sql import functions as F
 
 from carrel.functions.loans import fine_until, total_or_zero
 from carrel.operators.changes import last_changes
-from carrel.operators.core.joins import union_all
-from carrel.operators.fines import monthly_fines, with_running_total
+from carrel.operators.fines import monthly_fine_running_total, monthly_fines, with_running_total
 from carrel.policy import FINE_PER_DAY
 from carrel.sources.library import Library
-from carrel.sources.scratch import materialize
 from carrel.sources.tables import REMOVED, Change, Replace, Upsert
 from carrel.streaming.runner import StreamJob
 
+_OPEN_LOAN = ("transaction_id", "member_id", "due_date")
+
 
 class MonthlyFines(StreamJob):
     """Keeps `monthly_fines`, with its running total. A month that nets to zero has no row.
 
     Each change adds its new image's fine and takes off its old one's, so the stored loans are read
-    only once, into `opening_fines`, and the order of the changes does not matter.
+    only once and the order of the changes does not matter.
     """
 
     feed = "loan_changes"
+    once_per_seq = True
 
     def opening_tables(self, library: Library) -> dict[str, Change]:
-        opening = materialize(monthly_fines(library.loans))
-        return {
-            "opening_fines": Replace(opening),
-            "monthly_fines": Replace(with_running_total(opening)),
-        }
+        return {"monthly_fines": Replace(monthly_fine_running_total(library.loans))}
 
-    def transform(self, feed: DataFrame, library: Library) -> DataFrame:
-        images = (
-            feed.where((F.col("old_row.fine_amount") > 0) | (F.col("new_row.fine_amount") > 0))
-            .select("seq", "old_row", "new_row")
-            .dropDuplicates(["seq"])
-            .selectExpr("stack(2, -1, old_row, 1, new_row) AS (sign, image)")
-        )
-        return monthly_fines(images.select("sign", "image.*"), weight=F.col("sign"))
+    def transform(self, feed: DataFrame) -> DataFrame:
+        fined = feed.where("old_row.fine_amount > 0 OR new_row.fine_amount > 0")
+        return fined.select("seq", "old_row", "new_row")
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        """`batch` has the months that just moved, each with its net change since the opening."""
-        sources = {
-            "change": batch,
-            "opening": library.table("opening_fines"),
-            "reported": library.table("monthly_fines", ["month", "monthly_fine"]),
-        }
+        images = batch.selectExpr("stack(2, -1, old_row, 1, new_row) AS (sign, image)")
         months = (
-            union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
+            monthly_fines(images.select("sign", "image.*"), weight=F.col("sign"))
+            .unionByName(library.table("monthly_fines", ["month", "monthly_fine"]))
             .groupBy("month")
-            .pivot("source", list(sources))
-            .agg(F.first("monthly_fine"))
+            .agg(total_or_zero("monthly_fine").alias("monthly_fine"))
+            .where("monthly_fine <> 0")
         )
-        moved = F.col("change") + F.coalesce("opening", F.lit(0))
-        amount = F.coalesce(moved, "reported").cast(batch.schema["monthly_fine"].dataType)
-        current = months.select("month", amount.alias("monthly_fine")).where("monthly_fine <> 0")
-        return {"monthly_fines": Replace(with_running_total(current))}
+        return {"monthly_fines": Replace(with_running_total(months))}
 
 
 @dataclass(frozen=True)
 class OverdueBalances(StreamJob):
     """Keeps `overdue_balances`: each member's loans past due on `as_of`, and their fine so far.
 
-    `open_loans` remembers, for every loan that is out or has changed, the deciding `seq`, the
-    member and the due date. A batch moves balances by the difference, so a member's other loans
-    are not read again. Resuming with a later `as_of` brings all balances up to that day.
+    Spark's state holds each loan's deciding change, and `open_loans` the loans that are out. A
+    batch moves balances by the difference between the two, so a member's other loans are not added
+    up again. Resuming with a later `as_of` brings all balances up to that day.
     """
 
     as_of: date
@@ -75,34 +60,25 @@ class OverdueBalances(StreamJob):
     feed = "loan_changes"
 
     def opening_tables(self, library: Library) -> dict[str, Change]:
-        open_loans = library.loans.where(F.col("return_date").isNull()).select(
-            "transaction_id", F.lit(None).cast("bigint").alias("seq"), "member_id", "due_date"
-        )
+        open_loans = library.loans.where(F.col("return_date").isNull()).select(*_OPEN_LOAN)
         balances = _sum(self._entries(open_loans))
         return {"open_loans": Replace(open_loans), "overdue_balances": Replace(balances)}
 
     def refreshed_tables(self, library: Library) -> dict[str, Change]:
         return {"overdue_balances": Replace(_sum(self._entries(library.table("open_loans"))))}
 
+    def transform(self, feed: DataFrame) -> DataFrame:
+        is_closed = F.col("deleted") | F.col("return_date").isNotNull()
+        return last_changes(feed).select(*_OPEN_LOAN, is_closed.alias(REMOVED))
+
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        known = library.table("open_loans").select(
-            "transaction_id", F.struct("seq", "member_id", "due_date").alias("known")
-        )
-        # A loan that is back or deleted keeps its row, without a due date, for the sake of `seq`.
-        is_out = ~F.col("deleted") & F.col("return_date").isNull()
-        changed = materialize(
-            last_changes(batch)
-            .withColumn("due_date", F.when(is_out, F.col("due_date")))
-            .select("transaction_id", "seq", "member_id", "due_date")
-            .join(known, "transaction_id", "left")
-            .where(F.col("known.seq").isNull() | (F.col("seq") > F.col("known.seq")))
-        )
-        reversals = self._entries(changed.select("known.*"), sign=-1)
-        moves = _sum(self._entries(changed).unionByName(reversals))
+        superseded = library.table("open_loans").join(batch, "transaction_id", "left_semi")
+        still_out = batch.where(~F.col(REMOVED))
+        moves = _sum(self._entries(still_out).unionByName(self._entries(superseded, sign=-1)))
         before = library.table("overdue_balances").join(moves, "member_id", "left_semi")
         balances = _sum(before.unionByName(moves)).withColumn(REMOVED, F.col("overdue_loans") == 0)
         return {
-            "open_loans": Upsert(changed.drop("known"), ["transaction_id"]),
+            "open_loans": Upsert(batch, ["transaction_id"]),
             "overdue_balances": Upsert(balances, ["member_id"]),
         }
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from carrel.operators.desk import last_updates
 from carrel.operators.registration import register_members
 from carrel.sources.library import Library
-from carrel.sources.scratch import materialize
 from carrel.sources.tables import Append, Change, Create, Upsert
 from carrel.streaming.runner import StreamJob
 
@@ -17,7 +16,8 @@ from carrel.streaming.runner import StreamJob
 class LoanUpdates(StreamJob):
     """Applies status updates to `loans`, rewriting only the loans that a batch touches.
 
-    `loan_update_marks` holds each loan's `last_seq`, so that a lower one never overwrites it.
+    Spark's state holds each loan's update with the highest `seq`, so a lower one never overwrites
+    it. `loan_update_marks` shows that number as `last_seq`.
     """
 
     feed = "loan_updates"
@@ -25,20 +25,17 @@ class LoanUpdates(StreamJob):
     def opening_tables(self, library: Library) -> dict[str, Change]:
         return {"loan_update_marks": Create("transaction_id bigint, last_seq bigint")}
 
+    def transform(self, feed: DataFrame) -> DataFrame:
+        return last_updates(feed).select("transaction_id", "last.*")
+
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
         key = ["transaction_id"]
-        newer = materialize(
-            last_updates(batch)
-            .join(library.table("loan_update_marks"), key, "left")
-            .where(F.col("last_seq").isNull() | (F.col("last.seq") > F.col("last_seq")))
-            .select(*key, "last.*")
-        )
-        updated = library.loans.join(newer, key).withColumns(
+        updated = library.loans.join(batch, key).withColumns(
             {"status": F.col("new_status"), "return_date": F.col("new_return_date")}
         )
         return {
             "loans": Upsert(updated.select(library.loans.columns), key),
-            "loan_update_marks": Upsert(newer.select(*key, F.col("seq").alias("last_seq")), key),
+            "loan_update_marks": Upsert(batch.select(*key, F.col("seq").alias("last_seq")), key),
         }
 
 

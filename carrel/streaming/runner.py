@@ -12,21 +12,29 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carrel.sources import files
 from carrel.sources.library import Library
 from carrel.sources.scratch import materialize, short_lived_scratch
-from carrel.sources.tables import Change
+from carrel.sources.tables import Append, Change, Create
+
+# The table of every `seq` that a stream with `once_per_seq` has taken in.
+DELIVERIES = "deliveries"
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
-    """What one stream reads, and how its batches change the tables."""
+    """What one stream reads, and how its batches change the tables.
+
+    A job that counts rows sets `once_per_seq`, and is then never shown a repeated delivery.
+    """
 
     feed: str
+    once_per_seq = False
 
     def opening_tables(self, library: Library) -> dict[str, Change]:
         """The job's own tables as they stand before the first batch."""
@@ -36,8 +44,8 @@ class StreamJob(ABC):
         """The tables to be worked out anew when the job resumes, as its settings may differ."""
         return {}
 
-    def transform(self, feed: DataFrame, library: Library) -> DataFrame:
-        """The streaming part of the job, whose state Spark keeps."""
+    def transform(self, feed: DataFrame) -> DataFrame:
+        """The streaming part of the job. An aggregation yields the groups that a batch touched."""
         return feed
 
     @abstractmethod
@@ -70,25 +78,15 @@ def start(
     has arrived and stops.
     """
     spark, output = source.spark, source.output_folder(output)
-    checkpoint = f"{output}/_checkpoint"
-    state = Library.open(spark, output)
-    if not state.version:
-        state = source.publish(output, **job.opening_tables(source))
-    elif state.batch_id is not None and not files.exists(spark, checkpoint):
-        raise ValueError(f"{output} holds batches but no checkpoint, so the stream cannot resume")
-    elif refreshed := job.refreshed_tables(state):
-        state = state.advance(state.batch_id, **refreshed)
+    stream = job.transform(read_feed(source, job.feed, files_per_batch))
+    checkpoint = f"{output}/_checkpoints/{type(job).__name__}"
+    state = _opening_state(job, source, output, checkpoint)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         nonlocal state
         with short_lived_scratch(spark):
-            # Also on a replay, because Spark's own state advances only as the rows are computed.
-            # Reading them back in the caller's session gives the job's joins adaptive execution.
-            rows = materialize(batch, spark)
-            if state.batch_id is None or batch_id > state.batch_id:
-                state = state.advance(batch_id, **job.apply(rows, state))
+            state = _take_in(job, state, batch, batch_id)
 
-    stream = job.transform(read_feed(source, job.feed, files_per_batch), state)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).outputMode("update").trigger(**trigger)
     with _state_on_disk(spark):
@@ -108,6 +106,42 @@ def catch_up(
     return Library.open(source.spark, output)
 
 
+def _opening_state(job: StreamJob, source: Library, output: str, checkpoint: str) -> Library:
+    state = Library.open(source.spark, output)
+    if state.batch_id is None:
+        log = {DELIVERIES: Create("seq bigint")} if job.once_per_seq else {}
+        return source.publish(output, **job.opening_tables(source), **log)
+    if not files.exists(source.spark, checkpoint):
+        raise ValueError(f"{output} holds batches but no checkpoint of this stream to resume from")
+    refreshed = job.refreshed_tables(state)
+    return state.advance(state.batch_id, **refreshed) if refreshed else state
+
+
+def _take_in(job: StreamJob, state: Library, batch: DataFrame, batch_id: int) -> Library:
+    expected_id = 0 if state.batch_id is None else state.batch_id + 1
+    if batch_id > expected_id:
+        raise ValueError(f"{state.folder} lacks batch {expected_id}; another job has written to it")
+    if job.once_per_seq:
+        batch = _first_deliveries(batch, state.table(DELIVERIES))
+    # Also on a replay, because Spark's own state advances only as the rows are computed. Reading
+    # them back in the caller's session gives the job's joins adaptive execution.
+    rows = materialize(batch, state.spark)
+    if batch_id < expected_id:
+        return state
+    log = {DELIVERIES: Append(rows.select("seq"))} if job.once_per_seq else {}
+    return state.advance(batch_id, **job.apply(rows, state), **log)
+
+
+def _first_deliveries(batch: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row for each `seq` that no earlier batch had.
+
+    A streaming `dropDuplicates` would send all copies of a row to one task; here each task drops
+    its own first. The bound reaches the scan, which usually skips all but the end of the log.
+    """
+    lowest = batch.agg(F.min("seq")).first()[0]
+    return batch.distinct().join(deliveries.where(F.col("seq") >= lowest), "seq", "left_anti")
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start queries on RocksDB unless the session names a store: their state outgrows the heap."""

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from carrel.functions.loans import is_restock
 from carrel.operators.changes import UPDATE
-from carrel.operators.core.joins import lookup
 from carrel.operators.desk import desk_calls, replay_circulation, with_stock_moves
 from carrel.sources.library import Library
 from carrel.sources.scratch import materialize
@@ -17,23 +16,24 @@ class Restock(StreamJob):
     """Keeps `restocked_books`: each book's moves to Returned, and its opening stock plus those."""
 
     feed = "loan_changes"
+    once_per_seq = True
 
     def opening_tables(self, library: Library) -> dict[str, Change]:
         return {"restocked_books": Create("book_id bigint, restocked bigint, available_copies int")}
 
-    def transform(self, feed: DataFrame, library: Library) -> DataFrame:
-        return (
-            feed.where((F.col("op") == UPDATE) & is_restock("old_row.status", "new_row.status"))
-            .select("seq", "book_id")
-            .dropDuplicates(["seq"])
-            .groupBy("book_id")
-            .agg(F.count("*").alias("restocked"))
-        )
+    def transform(self, feed: DataFrame) -> DataFrame:
+        is_return = (F.col("op") == UPDATE) & is_restock("old_row.status", "new_row.status")
+        return feed.where(is_return).select("seq", "book_id")
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        stock = (F.col("available_copies") + F.col("restocked")).cast("int")
-        rows = batch.join(library.books, "book_id").select(
-            "book_id", "restocked", stock.alias("available_copies")
+        restocked = F.col("count") + F.coalesce("restocked", F.lit(0))
+        stock = (F.col("available_copies") + restocked).cast("int")
+        rows = (
+            batch.groupBy("book_id")
+            .count()
+            .join(library.books, "book_id")
+            .join(library.table("restocked_books", ["book_id", "restocked"]), "book_id", "left")
+            .select("book_id", restocked.alias("restocked"), stock.alias("available_copies"))
         )
         return {"restocked_books": Upsert(rows, ["book_id"])}
 
@@ -47,22 +47,17 @@ class Circulation(StreamJob):
     """
 
     feed = "circulation"
+    once_per_seq = True
 
     def opening_tables(self, library: Library) -> dict[str, Change]:
         schema = "seq bigint, book_id bigint, kind string, outcome string, available_after int"
         return {"call_outcomes": Create(schema)}
 
-    def transform(self, feed: DataFrame, library: Library) -> DataFrame:
+    def transform(self, feed: DataFrame) -> DataFrame:
         return desk_calls(feed)
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        lowest = batch.agg(F.min("seq")).first()[0]
-        if lowest is None:
-            return {}
-        # The bound reaches the scan, which skips all but the end of the log.
-        answered = library.table("call_outcomes").where(F.col("seq") >= lowest)
-        calls = lookup(batch, answered, ["seq"], "left_anti")
-        outcomes = materialize(replay_circulation(calls, library.books, library.members))
+        outcomes = materialize(replay_circulation(batch, library.books, library.members))
         moved = with_stock_moves(library.books, outcomes, "inner")
         changed = moved.where(F.col("issued") != F.col("restocked")).select(library.books.columns)
         return {"call_outcomes": Append(outcomes), "books": Upsert(changed, ["book_id"])}

@@ -17,9 +17,9 @@ _COUNT_COLUMNS = "issue_calls bigint, return_calls bigint"
 
 
 def _timed_calls(feed: DataFrame, column: str) -> DataFrame:
-    """Issues and returns that have a time, once each, with one more column."""
+    """Issues and returns that have a time, with one more column."""
     calls = feed.where(F.col("kind").isin(ISSUE, RETURN) & F.col("event_time").isNotNull())
-    return calls.select("seq", "event_time", "kind", column).dropDuplicates(["seq"]).drop("seq")
+    return calls.select("seq", "event_time", "kind", column)
 
 
 def _call_counts() -> list[Column]:
@@ -27,19 +27,16 @@ def _call_counts() -> list[Column]:
 
 
 class HourlyDeskLoad(StreamJob):
-    """Keeps `hourly_desk_load`: calls per UTC hour and category. A late call corrects its hour.
-
-    Categories are looked up per batch, after counting per book, because a join inside the stream
-    would run without adaptive execution and leave the busiest book to one task.
-    """
+    """Keeps `hourly_desk_load`: calls per UTC hour and category. A late call corrects its hour."""
 
     feed = "circulation"
+    once_per_seq = True
 
     def opening_tables(self, library: Library) -> dict[str, Change]:
         schema = f"hour_start timestamp, category string, {_COUNT_COLUMNS}"
         return {"hourly_desk_load": Create(schema)}
 
-    def transform(self, feed: DataFrame, library: Library) -> DataFrame:
+    def transform(self, feed: DataFrame) -> DataFrame:
         return _timed_calls(feed, "book_id")
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
@@ -69,12 +66,13 @@ class DeskVisits(StreamJob):
 
     gap_minutes: int = 30
     feed = "circulation"
+    once_per_seq = True
 
     def opening_tables(self, library: Library) -> dict[str, Change]:
         schema = f"member_id bigint, first_time timestamp, last_time timestamp, {_COUNT_COLUMNS}"
         return {"desk_visits": Create(schema)}
 
-    def transform(self, feed: DataFrame, library: Library) -> DataFrame:
+    def transform(self, feed: DataFrame) -> DataFrame:
         return _timed_calls(feed.where(F.col("member_id").isNotNull()), "member_id")
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:

@@ -2,9 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -100,9 +99,8 @@ def assert_matches_sql(frame: DataFrame, job: str, folder: str) -> None:
 
 def final_plan(frame: DataFrame) -> str:
     """The physical plan, as adaptive execution left it if the frame has been collected."""
-    with redirect_stdout(StringIO()) as shown:
-        frame.explain()
-    return shown.getvalue().partition("\n+- == Initial Plan ==")[0]
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

@@ -1,9 +1,12 @@
 """Every job that has a SQL statement gives that statement's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from carrel.operators.core.ordered import MIN_SLICE_ROWS
 from carrel.plans import expected_sql, jobs
-from tests.support import assert_matches_sql, final_plan
+from tests.support import assert_matches_sql, configured, final_plan
 
 JOBS = jobs()
 WITH_SQL = sorted(expected_sql())
@@ -12,22 +15,30 @@ WITH_SQL = sorted(expected_sql())
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_library(spark, medium, name):
-    result = JOBS[name](spark, medium)
-    assert_matches_sql(result, name, medium)
+def compare(spark, name: str, folder: str) -> None:
+    result = JOBS[name](spark, folder)
+    assert_matches_sql(result, name, folder)
     assert not [step for step in FORBIDDEN_STEPS if step in final_plan(result)]
 
 
-@pytest.mark.usefixtures("thin_slices")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows(spark, awkward, name):
-    assert_matches_sql(JOBS[name](spark, awkward), name, awkward)
+@pytest.fixture(scope="module", params=["medium", "awkward", "empty"])
+def comparisons(request, spark):
+    """Each selected job's finished comparison on one library.
+
+    Jobs this small leave most cores idle, so they run side by side. The awkward library's groups
+    are cut into slices as if they were large.
+    """
+    folder = request.getfixturevalue(request.param)
+    selected = {item.name for item in request.session.items}
+    names = [job for job in WITH_SQL if f"test_job_equals_sql[{request.param}-{job}]" in selected]
+    settings = {MIN_SLICE_ROWS: "2"} if request.param == "awkward" else {}
+    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, spark, name, folder) for name in names}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(JOBS[name](spark, empty), name, empty)
+def test_job_equals_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - {*WITH_SQL, "run_reports"}))

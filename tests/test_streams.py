@@ -76,7 +76,7 @@ def test_batches_stops_and_restarts_do_not_change_the_result(
     for stop, last_published in ((stop_before_publishing, 0), (stop_after_publishing, 1)):
         monkeypatch.setattr(Library, "advance", stop)
         with pytest.raises(StreamingQueryException, match="stopped"):
-            runner.catch_up(job, Library.open(spark, folder), output, files_per_batch=1)
+            jobs()[name](spark, folder, output, files_per_batch=1)
         assert Library.open(spark, output).batch_id == last_published
     monkeypatch.undo()
 
@@ -105,7 +105,7 @@ def test_balances_move_on_when_the_stream_resumes_on_a_later_day(spark, library_
     due = ({"member_id": 1, "due_date": RUN_DATE + timedelta(days)} for days in (-1, 1))
     folder = library_of(loans=numbered("transaction_id", due))
     assert rows(feeds.stream_overdue_balances(spark, folder, output)) == [(1, 1, 5)]
-    later = feeds.stream_overdue_balances(spark, folder, output, RUN_DATE + timedelta(2))
+    later = feeds.stream_overdue_balances(spark, folder, output, as_of=RUN_DATE + timedelta(2))
     assert rows(later) == [(1, 2, 20)]
 
 
@@ -133,6 +133,16 @@ def test_a_stream_does_not_resume_without_its_checkpoint(spark, awkward, output)
         feeds.stream_restock(spark, awkward, output)
 
 
+def test_a_stream_does_not_resume_once_its_tables_were_replaced(spark, library_of, output):
+    folder = library_of(loan_changes=None)
+    deliver(folder, "loan_changes", [])
+    feeds.stream_restock(spark, folder, output)
+    Library.open(spark, folder).publish(output)
+    deliver(folder, "loan_changes", [])
+    with pytest.raises(StreamingQueryException, match="lacks batch 0"):
+        feeds.stream_restock(spark, folder, output)
+
+
 def test_a_missing_feed_is_an_error(spark, library_of):
     with pytest.raises(FileNotFoundError):
         feeds.stream_desk_visits(spark, library_of(circulation=None))
