@@ -52,7 +52,7 @@ def _verdicts(claims: DataFrame, block_claims: int) -> DataFrame:
     """A `verdict` per `turn`, from settling each block on its own."""
     cuts = find_cuts(claims, [], ["turn", "token"], block_claims)
     if cuts:
-        blocks = claims.withColumn("block", cuts.slice_number)
+        blocks = cuts.number_slices(claims, "block")
         firsts = blocks.groupBy("token").agg(F.min("block").alias("first_block"))
         blocks = lookup(blocks, firsts, ["token"])
     else:

@@ -20,10 +20,10 @@ SLICE = "_slice"
 
 # Session setting: groups with fewer rows than this are not worth cutting.
 MIN_SLICE_ROWS = "spark.carrel.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
+DEFAULT_MIN_SLICE_ROWS = 100_000
 
 # Several slices per shuffle partition even out their hashing onto the partitions. The maximum
-# bounds the cuts held in the plan, and the broadcast summaries, whatever the size of the data.
+# bounds the cuts that every task holds, and the broadcast summaries, at any size of data.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 PROBES_PER_SLICE = 32
@@ -31,10 +31,23 @@ PROBES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class Cuts:
-    """Expressions for whether a row's group was cut, and for its slice, which rises in order."""
+    """Where groups are cut: a sorted array, `places`, of `count` values of a row's `place`."""
 
+    place: Column
+    places: Column
+    count: int
     in_cut_group: Column
-    slice_number: Column
+
+    def number_slices(self, rows: DataFrame, name: str = SLICE) -> DataFrame:
+        """Add the number of cuts before each row, which is the same throughout a slice.
+
+        This is a binary search, written out step by step so that it stays in generated code.
+        """
+        rows, before = rows.withColumn(name, F.lit(0)), F.col(name)
+        for step in (1 << bit for bit in reversed(range(self.count.bit_length()))):
+            is_past = F.get(self.places, before + (step - 1)) < self.place
+            rows = rows.withColumn(name, F.when(is_past, before + step).otherwise(before))
+        return rows
 
 
 def find_cuts(
@@ -43,7 +56,8 @@ def find_cuts(
     """Place cuts so that no slice holds much over `slice_rows` rows; None if no group needs one.
 
     `order` names ascending columns, nulls first, that tell the rows of a group apart. By default
-    a slice is a fraction of a shuffle partition.
+    a slice is a fraction of a shuffle partition. As in range partitioning, the places are read off
+    a bounded number of probes; a group too small to collect a slice's worth of them is not cut.
     """
     total = rows.count()
     slice_rows = max(slice_rows or _default_slice_rows(rows, keys, total), total // MAX_SLICES, 1)
@@ -52,8 +66,8 @@ def find_cuts(
 
     group = F.xxhash64(*keys) if keys else F.lit(0)
     place = F.struct(group.alias("_group"), *order)
-    stride = max(slice_rows // PROBES_PER_SLICE, 1)
     places = rows.select(place.alias("place"))
+    stride = max(slice_rows // PROBES_PER_SLICE, 1)
     probes = F.sort_array(F.collect_set("place"))
     spaced_out = F.filter(probes, lambda _, index: (index + 1) % (slice_rows // stride) == 0)
     cut_groups = sorted(
@@ -67,12 +81,12 @@ def find_cuts(
     if not cut_groups:
         return None
 
-    # JSON carries the cuts into the plan as one literal, whatever the types of the columns.
+    # JSON carries columns of any type, and a one-row table keeps the cuts out of the plan's text.
     cuts = [cut for _, group_cuts in cut_groups for cut in json.loads(group_cuts)]
-    cut_places = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema["place"].dataType))
+    as_text = rows.sparkSession.sql("VALUES (?) AS found (cuts)", [json.dumps(cuts)])
+    as_array = as_text.select(F.from_json("cuts", ArrayType(places.schema["place"].dataType)))
     in_cut_group = group.isin([group_hash for group_hash, _ in cut_groups])
-    cuts_below = _binary_search(cut_places, len(cuts), place)
-    return Cuts(in_cut_group, F.when(in_cut_group, cuts_below).otherwise(0))
+    return Cuts(place, as_array.scalar(), len(cuts), in_cut_group)
 
 
 def _default_slice_rows(rows: DataFrame, keys: Sequence[str], total: int) -> int:
@@ -82,16 +96,6 @@ def _default_slice_rows(rows: DataFrame, keys: Sequence[str], total: int) -> int
     return max(share, int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))))
 
 
-def _binary_search(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are below `value`."""
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, below + step - 1) < value, below + step).otherwise(below)
-
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in order within groups. Each method adds columns about the rows before each row."""
@@ -116,7 +120,7 @@ class OrderedGroups:
         cheaper frame in which the same columns are spread in about the same way.
         """
         cuts = find_cuts(rows if like is None else like, keys, order)
-        return cls(rows.withColumn(SLICE, cuts.slice_number) if cuts else rows, keys, order, cuts)
+        return cls(cuts.number_slices(rows) if cuts else rows, keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:

@@ -42,7 +42,8 @@ def member_segments(loans: DataFrame, as_of: date, k: int = 5, seed: int = 1) ->
         for measure, (mean, deviation) in zip(measures, spreads)
     ]
     points = borrowers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=k, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit(points)
+    # The block solver fails where there are fewer different points than segments.
+    model = KMeans(k=k, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS, solver="row").fit(points)
 
     centres = model.clusterCenters()
     most_active_first = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][0])

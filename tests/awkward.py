@@ -8,6 +8,8 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
+from carrel.sources.schemas import SCHEMAS
+
 BOOK_IDS = [7, 0, -3, 2**40, -(2**62), 2**62, *range(10, 40)]
 MEMBER_IDS = [5, 0, -1, 2**35, 2**62 + 1, 2**62 + 2, *range(100, 130)]
 LOAN_IDS = [-(2**50), -2, 0, *range(1, 900, 2), 2**45]
@@ -56,6 +58,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return tables
 
 
+def hollow_tables() -> dict[str, list[dict]]:
+    """Records that hold only their key and the few other values that are always there."""
+    always = {"title", "publication_year", "batch_id", "op"}
+    tables = {}
+    for name, records in awkward_tables(seed=0).items():
+        kept = always | {next(iter(SCHEMAS[name]))}
+        kept |= {"transaction_id"} if name == "loan_changes" else set()
+        tables[name] = [{key: row[key] for key in kept & row.keys()} for row in records]
+    return tables
+
+
 class _Maker(random.Random):
     def named_id(self, ids: list[int]) -> int | None:
         """The busy id a third of the time, sometimes null or unknown, and never the last few."""

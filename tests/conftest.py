@@ -7,7 +7,7 @@ import pytest
 
 from carrel import build_session
 from carrel.operators.core.ordered import MIN_SLICE_ROWS
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, hollow_tables
 from tests.support import configured, write_library
 
 
@@ -52,6 +52,12 @@ def awkward(tmp_path_factory) -> str:
     return write_library(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def hollow(tmp_path_factory) -> str:
+    """A library in which every column that may be null is null."""
+    return write_library(tmp_path_factory.mktemp("hollow"), **hollow_tables())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """A library whose tables have no rows."""

@@ -57,9 +57,10 @@ def test_scans_equal_a_loop_over_each_group(spark, keys):
 def test_only_a_busy_group_is_cut_and_its_slices_are_even(spark):
     frame = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "id * id AS at")
     cuts = find_cuts(frame, ["key"], ["at"], slice_rows=2_000)
-    sizes = rows(frame.groupBy("key", cuts.slice_number).count())
+    sizes = rows(cuts.number_slices(frame, "slice").groupBy("key", "slice").count())
     assert max(size for _, _, size in sizes) < 4_000
-    assert {key for key, number, _ in sizes if number} == {-1}
+    slices_per_key = Counter(key for key, _, _ in sizes)
+    assert {key for key, slices in slices_per_key.items() if slices > 1} == {-1}
 
 
 def test_even_groups_are_left_whole(spark):

@@ -21,7 +21,7 @@ def compare(spark, name: str, folder: str) -> None:
     assert not [step for step in FORBIDDEN_STEPS if step in final_plan(result)]
 
 
-@pytest.fixture(scope="module", params=["medium", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["medium", "awkward", "hollow", "empty"])
 def comparisons(request, spark):
     """Each selected job's finished comparison on one library.
 

@@ -223,3 +223,13 @@ def test_equal_borrowers_share_a_segment(spark, library_of, busy_loans, expected
     loans = loans_of({1: [1], 2: [1], 3: [1] * busy_loans}, issue_date=date(2024, 1, 1))
     found = predictions.member_segments(spark, library_of(loans=loans)).orderBy("member_id")
     assert [segment for (segment,) in rows(found, "segment")] == expected
+
+
+def test_two_unlike_borrowers_get_a_segment_each(spark, library_of):
+    late = {"due_date": date(2020, 1, 2), "return_date": date(2020, 1, 3)}
+    loans = [
+        {"member_id": 1, "issue_date": date(2020, 1, 1)} | late,
+        {"member_id": 2, "issue_date": date(2025, 7, 2)},
+    ]
+    found = predictions.member_segments(spark, library_of(loans=numbered("transaction_id", loans)))
+    assert sorted(rows(found, "segment")) == [(1,), (2,)]
