@@ -1,6 +1,5 @@
 """Reports on cases worked out by hand, their order, and the paths that only large inputs take."""
 
-from collections import Counter
 from datetime import date
 from decimal import Decimal
 

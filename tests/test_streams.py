@@ -1,11 +1,8 @@
 """Streams give the same tables however their feeds are cut, across stops and restarts."""
 
-import os
 import random
 from datetime import UTC, datetime, timedelta
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,51 +11,37 @@ from carrel.plans import jobs
 from carrel.plans.streams import feeds
 from carrel.policy import RUN_DATE
 from carrel.streaming import runner
-from carrel.streaming.fines import MonthlyFines, OverdueBalances
-from carrel.streaming.records import LoanUpdates, Registration
-from carrel.streaming.stock import Circulation, Restock
-from carrel.streaming.traffic import DeskVisits, HourlyDeskLoad
+from carrel.streaming.stock import Circulation
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, book, configured, numbered, rows
-
-STREAMS = {
-    "stream_circulation": Circulation(),
-    "stream_desk_visits": DeskVisits(),
-    "stream_hourly_desk_load": HourlyDeskLoad(),
-    "stream_loan_updates": LoanUpdates(),
-    "stream_monthly_fines": MonthlyFines(),
-    "stream_overdue_balances": OverdueBalances(RUN_DATE),
-    "stream_register_members": Registration(RUN_DATE),
-    "stream_restock": Restock(),
+from tests.support import assert_matches_sql, book, configured, deliver, numbered, rows
+
+FEEDS = {
+    "stream_circulation": "circulation",
+    "stream_desk_visits": "circulation",
+    "stream_hourly_desk_load": "circulation",
+    "stream_loan_updates": "loan_updates",
+    "stream_monthly_fines": "loan_changes",
+    "stream_overdue_balances": "loan_changes",
+    "stream_register_members": "member_applications",
+    "stream_restock": "loan_changes",
 }
 
 # These two serve callers first come, first served, so their batches arrive in `seq` order.
 IN_ORDER = ("stream_circulation", "stream_register_members")
 
 
-def deliver(folder: str, feed: str, records: list[dict]) -> None:
-    """Add one file to a feed, later than the files before it."""
-    inbox = Path(folder) / f"{feed}.parquet"
-    inbox.mkdir(exist_ok=True)
-    number = len(list(inbox.iterdir()))
-    draft = inbox / f".{number}"
-    pq.write_table(arrow_table(feed, records), draft)
-    os.utime(draft, (1_700_000_000 + number,) * 2)
-    draft.rename(inbox / f"{number}.parquet")
-
-
-@pytest.mark.parametrize("name", list(STREAMS))
+@pytest.mark.parametrize("name", list(FEEDS))
 def test_batches_stops_and_restarts_do_not_change_the_result(
     spark, library_of, output, monkeypatch, name
 ):
-    job, tables = STREAMS[name], awkward_tables(seed=2)
-    records = tables[job.feed]
+    feed, tables = FEEDS[name], awkward_tables(seed=2)
+    records = tables[feed]
     if name in IN_ORDER:
         records.sort(key=lambda record: record["seq"])
-    folder = library_of(**tables | {job.feed: None})
+    folder = library_of(**tables | {feed: None})
     third = len(records) // 3
-    deliver(folder, job.feed, records[:third])
-    deliver(folder, job.feed, records[third : 2 * third])
+    deliver(folder, feed, records[:third])
+    deliver(folder, feed, records[third : 2 * third])
 
     advance = Library.advance
 
@@ -80,9 +63,9 @@ def test_batches_stops_and_restarts_do_not_change_the_result(
         assert Library.open(spark, output).batch_id == last_published
     monkeypatch.undo()
 
-    may_repeat = job.feed in ("circulation", "loan_changes")
+    may_repeat = feed in ("circulation", "loan_changes")
     sent_again = random.Random(0).sample(records[:third], 20) if may_repeat else []
-    deliver(folder, job.feed, records[2 * third :] + sent_again)
+    deliver(folder, feed, records[2 * third :] + sent_again)
     assert_matches_sql(jobs()[name](spark, folder, output), name, folder)
     assert Library.open(spark, output).batch_id == 2
 
