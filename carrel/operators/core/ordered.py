@@ -144,9 +144,13 @@ class OrderedGroups:
         """Add columns that depend on each row alone."""
         return replace(self, sliced=self.sliced.withColumns(columns))
 
+    def count_before(self, name: str) -> "OrderedGroups":
+        """Add the number of earlier rows in the group, as a bigint."""
+        return self.sum_before(**{name: F.lit(1)})
+
     def numbered(self, name: str) -> "OrderedGroups":
         """Add the row's position in its group, from 1, as a bigint."""
-        return self.sum_before(**{name: F.lit(1)}).with_columns(**{name: F.col(name) + 1})
+        return self.count_before(name).with_columns(**{name: F.col(name) + 1})
 
     def sum_before(self, **values: Column) -> "OrderedGroups":
         """Add the sum of each value over the earlier rows of the group, 0 if there are none."""

@@ -89,7 +89,7 @@ def member_activity_tiles(members: DataFrame, loans: DataFrame, n: int = 4) -> D
              ELSE (ahead - larger_bands) div band_size END
         """
     )
-    return lookup(in_order.sum_before(ahead=F.lit(1)).rows, sizes, ["membership_type"]).select(
+    return lookup(in_order.count_before("ahead").rows, sizes, ["membership_type"]).select(
         "member_id", "membership_type", "borrow_count", (bands_ahead + 1).cast("int").alias("tile")
     )
 

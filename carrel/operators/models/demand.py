@@ -28,9 +28,11 @@ def forecast_category_demand(
     day = F.col("day")
     daily = materialize(
         loans.where(F.col("issue_date") < F.lit(first_day))
+        .groupBy("book_id", F.col("issue_date").alias("day"))
+        .count()
         .join(books.where(F.col("category").isNotNull()), "book_id")
-        .groupBy("category", F.col("issue_date").alias("day"))
-        .agg(F.count("*").alias("loans"))
+        .groupBy("category", "day")
+        .agg(F.sum("count").alias("loans"))
     )
 
     def loans_since(start: date) -> Column:
@@ -59,7 +61,7 @@ def forecast_category_demand(
 def _rhythm(daily: DataFrame, days_back: int, first_day: date, last_day: date) -> DataFrame:
     """For each coming `day`, the `factor` by which such days have differed from the mean day.
 
-    The windows see one row per calendar day. Coming days have a null count, which means skip.
+    The windows see one row per calendar day. Coming days have a null count, so no mean uses them.
     """
     is_past = F.col("day") < F.lit(first_day)
     calendar = (

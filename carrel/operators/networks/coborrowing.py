@@ -1,9 +1,9 @@
 """Which books are borrowed by the same members.
 
-No table of pairs is shuffled. Each book is sent the reading lists that it is on, as arrays, and
-counts its partners where they arrive. Three things keep a task's share bounded, all of them exact:
-long lists travel in chunks, a book on very many lists is counted in parts and added up, and the
-longest lists of all are not sent to their books but kept as one bit per book.
+The loans are not joined to themselves. Each book is sent the reading lists that it is on, as
+arrays, and counts its partners where they arrive. Three things keep a task's share bounded, all of
+them exact: long lists travel in chunks, a book on very many lists is counted in parts and added up,
+and the longest lists of all are not sent to their books but kept as one bit per book.
 """
 
 from pyspark.sql import DataFrame

@@ -7,6 +7,8 @@ does not pull everyone together. Single moves leave a community in fragments, so
 whole communities merge where that raises modularity too. Members are never paired.
 """
 
+from math import sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,10 @@ def reading_communities(
     ties = _ties(loans, members)
     total = float(ties.agg(F.sum("weight")).first()[0] or 1)
 
-    # Each book starts with the label of its keenest reader, the busiest one among equals.
-    keenness = F.col("weight") - 1 / (1 + F.col("member_degree"))
+    # Each book starts with the label of its keenest reader, the busiest one among equals. Accounts
+    # that borrow far too much to have a taste are passed over, or all books would start alike.
+    activity = F.col("member_degree")
+    keenness = F.col("weight") - 1 / (1 + activity) - F.floor(activity / sqrt(total))
     books = _choose(ties.withColumnRenamed("member_id", "label"), "book", keenness)
     readers = _relabel(ties, books, "book", "member", total)
     for sweep in range(1, merges * sweeps + 1):
@@ -90,6 +94,7 @@ def _merge(ties: DataFrame, readers: DataFrame, books: DataFrame, total: float)
         .groupBy("label", "partner")
         .agg(F.sum("weight").alias("weight"))
     )
+    # Each flow as both its communities see it: one's members borrowed it, the other lent it.
     ends = flows.selectExpr(
         "stack(2, label, partner, weight, 0L, partner, label, 0L, weight)"
         " AS (label, partner, borrowed, lent)"

@@ -73,7 +73,7 @@ def _candidates(read: DataFrame, ratio: Fraction, min_books: int) -> DataFrame:
     )
     rarest_first = OrderedGroups.of(read, ["member_id"], ["borrow_count", "book_id"])
     entries = (
-        lookup(rarest_first.sum_before(rarer=F.lit(1)).rows, lists, ["member_id"])
+        lookup(rarest_first.count_before("rarer").rows, lists, ["member_id"])
         .withColumn("room", F.col("size") - F.col("rarer"))
         .where(F.col("borrow_count") > 1)
     )

@@ -38,7 +38,7 @@ def member_book_candidates(members: DataFrame, books: DataFrame, n: int | None)
 
     def counted_off(rows: DataFrame, key: str, number: str) -> DataFrame:
         if n is None:
-            return OrderedGroups.of(rows, [], [key]).sum_before(**{number: F.lit(1)}).rows
+            return OrderedGroups.of(rows, [], [key]).count_before(number).rows
         first = rows.orderBy(key).limit(n)
         return first.withColumn(number, F.row_number().over(Window.orderBy(key)) - 1)
 
@@ -142,7 +142,7 @@ def _related_books(read: DataFrame, popularity: DataFrame) -> DataFrame:
     """For each book, an array of `related` books, each with its `chance`."""
     in_order = OrderedGroups.of(read, ["member_id"], ["last_read", "book_id"])
     stretches = materialize(
-        in_order.sum_before(earlier=F.lit(1))
+        in_order.count_before("earlier")
         .rows.groupBy("member_id", F.expr(f"earlier div {STRETCH_BOOKS} AS stretch"))
         .agg(F.collect_list("book_id").alias("books"))
     )

@@ -36,20 +36,23 @@ def reconcile_fines(
         .when(stored > by_rule, "over")
         .otherwise("equal")
     )
-    priced = loans.withColumn("by_rule", fine_due(as_of, rate)).select(
-        "member_id",
-        F.col("return_date").isNotNull().alias("returned"),
-        verdict.alias("verdict"),
-        stored,
-        by_rule,
+    per_member = (
+        loans.withColumn("by_rule", fine_due(as_of, rate))
+        .withColumns({"returned": F.col("return_date").isNotNull(), "verdict": verdict})
+        .groupBy("member_id", "returned", "verdict")
+        .agg(
+            F.count("*").alias("loans"),
+            F.sum(stored).alias("stored"),
+            F.sum(by_rule).alias("due"),
+        )
     )
     return (
-        priced.join(members, "member_id", "left")
+        per_member.join(members, "member_id", "left")
         .groupBy("membership_type", "returned", "verdict")
         .agg(
-            F.count("*").alias("loan_count"),
-            total_or_zero(stored).alias("stored_total"),
-            total_or_zero(by_rule).alias("rule_total"),
+            F.sum("loans").alias("loan_count"),
+            total_or_zero("stored").alias("stored_total"),
+            total_or_zero("due").alias("rule_total"),
         )
     )
 

@@ -134,3 +134,13 @@ def test_communities_recover_circles_that_all_read_one_book(spark, library_of):
     )
     expected = [(member, circle[0], 25) for circle in circles for member in circle]
     assert sorted(rows(reading.reading_communities(spark, folder))) == expected
+
+
+def test_an_account_that_borrows_everything_does_not_merge_the_circles(spark, library_of):
+    rng = random.Random(7)
+    circles = [range(100 * circle, 100 * circle + 25) for circle in range(1, 7)]
+    lists = {member: rng.sample(circle, 8) for circle in circles for member in circle}
+    everything = {9_999: [*lists] * 4}
+    folder = library_of(members=members(lists | everything), loans=loans_of(lists | everything))
+    found = dict(rows(reading.reading_communities(spark, folder), "member_id", "community_id"))
+    assert [{found[member] for member in circle} for circle in circles] == [{c[0]} for c in circles]
