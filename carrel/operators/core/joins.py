@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Up to this many 8-byte hashes are broadcast to sift a large table.
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle before coalescing it."""
@@ -33,6 +36,19 @@ def lookup(
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def taken_values(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The different non-null values of `column` in `stored`: at least those that are `wanted`.
+
+    If few are wanted, the others are sifted out as they are read, so checking a small intake does
+    not shuffle a large table.
+    """
+    values = stored.select(column).dropna()
+    if wanted.count() <= MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(wanted.select(F.xxhash64(column).alias("_hash")))
+        values = values.join(hashes, F.xxhash64(column) == F.col("_hash"), "left_semi")
+    return values.distinct()
+
+
 def flag_unknown(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean `flag`: the row's `key` is not null and is the key of no parent."""
     found = rows.join(parents.select(key, F.lit(False).alias(flag)), key, "left")

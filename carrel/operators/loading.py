@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.parsing import parse_amount, parse_date
 from carrel.operators.core.claims import refused_turns
-from carrel.operators.core.joins import flag_unknown, lookup
+from carrel.operators.core.joins import flag_unknown, lookup, taken_values
 from carrel.sources.schemas import CONSTRAINTS, Constraints
 from carrel.sources.scratch import materialize
 
@@ -27,26 +27,26 @@ DUPLICATE_KEY = "duplicate_key"
 class Load:
     """Every row of an export, unchanged, with its `outcome`."""
 
-    judged: DataFrame
+    rows: DataFrame
     rules: Constraints
 
     @property
     def accepted(self) -> DataFrame:
         """The rows to append, with the table's columns and types."""
-        loaded = self.judged.where(F.col("outcome") == LOADED)
+        loaded = self.rows.where(F.col("outcome") == LOADED)
         return loaded.withColumns(_typed(self.rules)).select(*self.rules.columns)
 
     @property
     def rejected(self) -> DataFrame:
         """The other rows as they came, with their `outcome`."""
-        return self.judged.where(F.col("outcome") != LOADED)
+        return self.rows.where(F.col("outcome") != LOADED)
 
     @property
     def receipt(self) -> DataFrame:
         """Each row's number, key and outcome, and its dates and amounts as stored, if it was."""
         loaded = F.col("outcome") == LOADED
         stored = [F.when(loaded, value).alias(name) for name, value in _typed(self.rules).items()]
-        return self.judged.select("row_no", self.rules.key, "outcome", *stored)
+        return self.rows.select("row_no", self.rules.key, "outcome", *stored)
 
 
 @dataclass(frozen=True)
@@ -65,12 +65,17 @@ def load_rows(
     in themselves, the lowest `row_no` gets a key; among those, the lowest gets a unique value.
     """
     rules = CONSTRAINTS[table]
-    judged = materialize(_with_row_faults(export, rules, parents or {}))
-    judged = _reject_repeats(judged, stored, F.col(rules.key), DUPLICATE_KEY)
+    checked = materialize(_row_faults(export, rules, parents or {}))
+    identifiers = {DUPLICATE_KEY: F.col(rules.key).alias("value")}
     if rules.unique:
-        judged = _reject_repeats(judged, stored, F.lower(rules.unique), f"duplicate_{rules.unique}")
-    outcome = F.coalesce("fault", F.lit(LOADED)).alias("outcome")
-    return Load(materialize(judged.select(*export.columns, outcome)), rules)
+        identifiers[f"duplicate_{rules.unique}"] = F.lower(rules.unique).alias("value")
+    for reason, value in identifiers.items():
+        taken = taken_values(stored.select(value), export.select(value), "value")
+        checked = _reject_repeats(checked, value, taken, reason)
+
+    faults = checked.select("row_no", F.col("fault").alias("outcome")).dropna()
+    outcomes = export.join(faults, "row_no", "left").fillna(LOADED, ["outcome"])
+    return Load(materialize(outcomes), rules)
 
 
 def load_loan_batches(
@@ -81,7 +86,7 @@ def load_loan_batches(
     One bad row or taken id refuses its batch, and a refused batch blocks no later one.
     """
     rules = CONSTRAINTS["loans"]
-    checked = _with_row_faults(export, rules, {"members": members, "books": books})
+    checked = _row_faults(export, rules, {"members": members, "books": books})
     ids = checked.groupBy("batch_id", rules.key).agg(
         F.count("*").alias("copies"), F.count("fault").alias("faults")
     )
@@ -112,10 +117,13 @@ def _any(tests: Iterable[Column]) -> Column:
     return reduce(or_, tests, F.lit(False))
 
 
-def _with_row_faults(
+def _row_faults(
     export: DataFrame, rules: Constraints, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Add `fault`: what is wrong with the row regardless of the other rows, or null."""
+    """Each row's `fault`: what is wrong with it regardless of the other rows, or null.
+
+    Only the identifying columns are kept, so that the joins that follow move narrow rows.
+    """
     typed = _typed(rules)
 
     def unreadable(names: list[str]) -> Column:
@@ -129,25 +137,24 @@ def _with_row_faults(
         .when(unreadable(rules.amounts), "bad_amount")
         .when(too_long, "too_long")
     )
-    rows = export
+    identifying = ["row_no", "batch_id", rules.key, *([rules.unique] if rules.unique else [])]
+    rows = export.select(*identifying, *rules.parents, fault.alias("fault"))
     for column, parent in rules.parents.items():
-        reason = f"unknown_{column.removesuffix('_id')}"
-        rows = flag_unknown(rows, parents[parent], column, reason)
-        fault = fault.when(F.col(reason), reason)
-    return rows.select(*export.columns, fault.alias("fault"))
+        orphaned = F.when(F.col("unknown"), f"unknown_{column.removesuffix('_id')}")
+        rows = flag_unknown(rows, parents[parent], column, "unknown")
+        rows = rows.withColumn("fault", F.coalesce("fault", orphaned)).drop("unknown", column)
+    return rows
 
 
-def _reject_repeats(rows: DataFrame, stored: DataFrame, value: Column, reason: str) -> DataFrame:
-    """Fault the sound rows whose non-null `value` is stored, or held by an earlier sound row.
+def _reject_repeats(rows: DataFrame, value: Column, taken: DataFrame, reason: str) -> DataFrame:
+    """Fault the sound rows whose non-null `value` is `taken`, or held by an earlier sound row.
 
     Each value is reduced to its first row, and the winners are joined back by `row_no`, so a
     value that fills the export is never a join key.
     """
     competing = F.col("fault").isNull() & value.isNotNull()
-    value = value.alias("value")
     firsts = rows.where(competing).groupBy(value).agg(F.min("row_no").alias("winner"))
-    taken = lookup(stored.select(value).dropna(), firsts, ["value"])
-    winners = firsts.select("winner").join(taken.select("winner").distinct(), "winner", "left_anti")
+    winners = firsts.join(taken, "value", "left_anti").select("winner")
     lost = competing & F.col("winner").isNull()
     return (
         rows.join(winners, F.col("row_no") == F.col("winner"), "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carrel.operators.core.claims import refused_turns
 from carrel.operators.core.components import connected_components
-from carrel.operators.core.joins import lookup
+from carrel.operators.core.joins import lookup, taken_values
 from carrel.sources.scratch import materialize
 
 CONTACTS = ("email", "phone")
@@ -41,11 +41,8 @@ def register_members(applications: DataFrame, members: DataFrame, as_of: date) -
     identity = ("member_id", *CONTACTS)
     has_id = F.col("member_id").isNotNull()
     claims = _tokens(applications.where(has_id), identity, "seq").withColumnRenamed("seq", "turn")
-    # Only the tokens that somebody claims are kept, so a small intake does not shuffle the members.
-    held = lookup(_tokens(members, identity), claims.select("token").distinct(), ["token"])
-    blocked = materialize(
-        lookup(claims, held.distinct(), ["token"], "left_semi").select("turn").distinct()
-    )
+    taken = taken_values(_tokens(members, identity), claims, "token")
+    blocked = materialize(lookup(claims, taken, ["token"], "left_semi").select("turn").distinct())
     refused = blocked.unionByName(refused_turns(claims.join(blocked, "turn", "left_anti")))
 
     decided = applications.join(refused, F.col("seq") == F.col("turn"), "left").withColumn(

@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from carrel.operators.core import joins
 from carrel.operators.core.claims import refused_turns
 from carrel.operators.core.components import connected_components
-from carrel.operators.core.joins import lookup
 from carrel.operators.core.ordered import OrderedGroups, find_cuts
 from tests.support import bag, rows
 
@@ -20,7 +20,17 @@ def test_lookup_matches_null_with_null(spark):
     facts = spark.createDataFrame([(None,), (0,), (1,)], "key bigint")
     totals = spark.createDataFrame([(None, "none"), (0, "zero")], "key bigint, name string")
     expected = Counter([(None, "none"), (0, "zero"), (1, None)])
-    assert bag(lookup(facts, totals, ["key"], "left")) == expected
+    assert bag(joins.lookup(facts, totals, ["key"], "left")) == expected
+
+
+@pytest.mark.parametrize("limit, expected", [(4, ["a"]), (3, ["a", "b"])])
+def test_taken_values_are_sifted_only_for_a_small_intake(spark, monkeypatch, limit, expected):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", limit)
+    stored, wanted = (
+        spark.createDataFrame([("a",), ("a",), (other,), (None,)], "value string") for other in "bc"
+    )
+    taken = joins.taken_values(stored, wanted, "value")
+    assert sorted(value for (value,) in rows(taken)) == expected
 
 
 @pytest.mark.usefixtures("thin_slices")
