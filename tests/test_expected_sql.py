@@ -14,6 +14,9 @@ WITH_SQL = sorted(expected_sql())
 # Steps that don't scale: all pairs of two inputs, and Python called row by row.
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The awkward library takes the paths of a large one: groups are sliced and joins are shuffled.
+AS_IF_LARGE = {MIN_SLICE_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def compare(spark, name: str, folder: str) -> None:
     result = JOBS[name](spark, folder)
@@ -25,13 +28,12 @@ def compare(spark, name: str, folder: str) -> None:
 def comparisons(request, spark):
     """Each selected job's finished comparison on one library.
 
-    Jobs this small leave most cores idle, so they run side by side. The awkward library's groups
-    are cut into slices as if they were large.
+    Jobs this small leave most cores idle, so they run side by side.
     """
     folder = request.getfixturevalue(request.param)
     selected = {item.name for item in request.session.items}
     names = [job for job in WITH_SQL if f"test_job_equals_sql[{request.param}-{job}]" in selected]
-    settings = {MIN_SLICE_ROWS: "2"} if request.param == "awkward" else {}
+    settings = AS_IF_LARGE if request.param == "awkward" else {}
     with configured(spark, settings), ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compare, spark, name, folder) for name in names}
 

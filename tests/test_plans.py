@@ -30,7 +30,6 @@ ROW_LEVEL_JOINS = {
     "member_history": ["member_id", "book_id"],
     "overdue_members": ["member_id"],
     "overdue_notices": ["book_id"],
-    "reconcile_fines": ["member_id"],
     "replay_circulation": ["member_id", "book_id"],
     "stockout_spells": ["member_id", "book_id"],
 }
@@ -79,6 +78,14 @@ def test_every_join_on_a_busy_key_is_split(spark, skewed, name, columns):
         assert {mark for mark, key in joins if key == column} == {"(skew=true)"}
 
 
+@pytest.mark.parametrize("name", ["book_loan_counts", "member_fine_totals", "reconcile_fines"])
+def test_loans_are_aggregated_before_their_first_shuffle(spark, skewed, name):
+    stages = executed_plan(spark, name, skewed).split("Exchange ")
+    reading_loans = [stage for stage in stages if "/loans.parquet" in stage]
+    assert reading_loans
+    assert all("partial_" in stage.partition("/loans.parquet")[0] for stage in reading_loans)
+
+
 @pytest.mark.parametrize("name", ["loan_status_feed", "previous_loan_date", "replay_circulation"])
 def test_every_window_over_a_busy_key_is_sliced(spark, skewed, name):
     plan = executed_plan(spark, name, skewed)
