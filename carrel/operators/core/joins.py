@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Up to this many 8-byte hashes are broadcast to sift a large table.
 MAX_BROADCAST_HASHES = 1_000_000
 
+# A side of a join is broadcast up to this size, measured as JSON text.
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle before coalescing it."""
@@ -22,6 +25,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def small_side(rows: DataFrame) -> DataFrame:
+    """The smaller side of a join: broadcast if it measures small enough, else hashed by partition.
+
+    Either way the larger side is not sorted. Measuring runs `rows`, so store costly ones first.
+    """
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("shuffle_hash")
+
+
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -9,20 +9,24 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.sources import files
 
 # Scratch tables are read once or twice. Without dictionaries they are quicker to write, and their
-# size on disk says more about their size in a broadcast.
+# size on disk says more about their size in a broadcast. A single row may fill a page.
 _WRITE_OPTIONS = {
     "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _short_lived: ContextVar[files.OwnFolder | None] = ContextVar("short_lived", default=None)
+_tables: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,10 +55,36 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     gives the planner the true size on which to base its choice of join.
     """
     spark = spark or rows.sparkSession
-    folder = _short_lived.get() or _process_folder(spark, shared_folder(spark))
-    path = f"{folder.path}/{uuid4().hex}"
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    parent = _short_lived.get() or _process_folder(spark, shared_folder(spark))
+    folder = files.OwnFolder(spark, parent.path, "table")
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path, mode="append")
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _tables[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the tables behind frames that `materialize` returned and that nothing reads again.
+
+    Any other frame is left alone, so a loop may pass whatever it started from.
+    """
+    for frame in frames:
+        if folder := _tables.pop(frame, None):
+            folder.remove()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files as soon as the query has run.
+
+    Otherwise they stay until the next garbage collection, and pile up over the passes of a loop.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
