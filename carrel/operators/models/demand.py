@@ -1,19 +1,21 @@
 """Daily demand for each category."""
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.sources.scratch import materialize
 
-YEAR = timedelta(days=365)
+YEAR_DAYS = 365
 
-# The rhythm of terms and weekdays is learned from at most this many years.
-RHYTHM_YEARS = 3
+# Every year on record counts, each this much as the one after it.
+RECENCY = 0.4
 
-# A change between two years beyond these factors is a library opening or closing, not a trend.
-GROWTH_LIMITS = (0.5, 2.0)
+# The share of the yearly trend that is expected to go on.
+DAMPING = 0.8
 
 
 def forecast_category_demand(
@@ -21,11 +23,10 @@ def forecast_category_demand(
 ) -> DataFrame:
     """The expected number of loans for each category and day, from loans before `first_day`.
 
-    The model is a product: the category's daily rate over the last year, the library's growth on
-    the year before, and factors for the month and the weekday. Growth and factors are learned from
-    all categories together, since most are too small to show a rhythm of their own.
+    The model is a product: the library's daily rate over the last year, carried on by a damped
+    trend; the category's share of the loans; and factors for the month and the weekday. Trend and
+    factors are learned from all categories together, since most are too small to show their own.
     """
-    day = F.col("day")
     daily = materialize(
         loans.where(F.col("issue_date") < F.lit(first_day))
         .groupBy("book_id", F.col("issue_date").alias("day"))
@@ -34,49 +35,69 @@ def forecast_category_demand(
         .groupBy("category", "day")
         .agg(F.sum("count").alias("loans"))
     )
-
-    def loans_since(start: date) -> Column:
-        return F.coalesce(F.sum(F.when(day >= F.lit(start), F.col("loans"))), F.lit(0))
-
-    days_on_record, last_year, last_two_years = daily.agg(
-        F.coalesce(F.datediff(F.lit(first_day), F.min(day)), F.lit(1)),
-        loans_since(first_day - YEAR),
-        loans_since(first_day - 2 * YEAR),
-    ).first()
-    growth = last_year / max(last_two_years - last_year, 1)
-    if days_on_record < 2 * YEAR.days or not GROWTH_LIMITS[0] <= growth <= GROWTH_LIMITS[1]:
-        growth = 1.0
-
-    rate = loans_since(first_day - YEAR) / min(days_on_record, YEAR.days) * growth
-    rhythm = _rhythm(daily, min(days_on_record, RHYTHM_YEARS * YEAR.days), first_day, last_day)
+    age = F.datediff(F.lit(first_day), "day")
+    years_back = F.floor((age - 1) / YEAR_DAYS).alias("years_back")
+    years = daily.groupBy(years_back).agg(F.sum("loans"), F.max(age)).collect()
+    days_on_record = max((oldest for _, _, oldest in years), default=1)
+    totals = dict.fromkeys(range(-(-days_on_record // YEAR_DAYS)), 0)
+    totals |= {back: count for back, count, _ in years}
+
+    weighted_loans = sum(count * RECENCY**back for back, count in totals.items())
+    rate = _coming_rate(list(totals.values()), days_on_record) / (weighted_loans or 1)
+    rhythm = _rhythm(daily, days_on_record, first_day, last_day, F.pow(RECENCY, years_back))
     return (
         daily.groupBy("category")
-        .agg(rate.alias("rate"))
+        .agg(_exact_sum(F.col("loans") * F.pow(RECENCY, years_back)).alias("weighted_loans"))
         .withColumn("days", rhythm.agg(F.collect_list(F.struct("day", "factor"))).scalar())
-        .select("category", "rate", F.inline("days"))
+        .select("category", (F.col("weighted_loans") * rate).alias("rate"), F.inline("days"))
         .select("category", "day", (F.col("rate") * F.col("factor")).alias("forecast"))
     )
 
 
-def _rhythm(daily: DataFrame, days_back: int, first_day: date, last_day: date) -> DataFrame:
+def _coming_rate(yearly_loans: Sequence[int], days_on_record: int) -> float:
+    """The expected loans a day, from each year's loans, the latest first.
+
+    The trend is the weighted change between years as a share of the busier year of each two. That
+    lies between -1 and 1 even where a library opens or closes, and never jumps with the counts.
+    """
+    days = [min(days_on_record - YEAR_DAYS * back, YEAR_DAYS) for back in range(len(yearly_loans))]
+    rates = [count / length for count, length in zip(yearly_loans, days)]
+    change = level = 0.0
+    for back, (later, earlier) in enumerate(pairwise(rates)):
+        change += RECENCY**back * (later - earlier) * days[back + 1] / YEAR_DAYS
+        level += RECENCY**back * max(later, earlier)
+    return rates[0] * (1 + DAMPING * change / (level or 1))
+
+
+def _exact_sum(values: Column) -> Column:
+    """A sum in decimals, which does not depend on the order of its terms."""
+    return F.sum(values.cast("decimal(28,12)"))
+
+
+def _rhythm(
+    daily: DataFrame, days_back: int, first_day: date, last_day: date, weight: Column
+) -> DataFrame:
     """For each coming `day`, the `factor` by which such days have differed from the mean day.
 
-    The windows see one row per calendar day. Coming days have a null count, so no mean uses them.
+    The windows see one row per calendar day. Coming days have a null weight, so no mean uses them.
     """
     is_past = F.col("day") < F.lit(first_day)
     calendar = (
         daily.sparkSession.range(-days_back, (last_day - first_day).days + 1)
         .select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"))
         .join(daily.groupBy("day").agg(F.sum("loans").alias("loans")), "day", "left")
-        .withColumn("loans", F.when(is_past, F.coalesce("loans", F.lit(0))))
+        .withColumn("weight", F.when(is_past, weight))
+        .withColumn("loans", F.coalesce("loans", F.lit(0)) * F.col("weight"))
     )
+    loans, days = _exact_sum(F.col("loans")), _exact_sum(F.col("weight"))
 
     def relative(period: Column) -> Column:
-        ratio = F.try_divide(F.avg("loans").over(Window.partitionBy(period)), "mean_day")
-        return F.coalesce(ratio, F.lit(1.0))
+        alike = Window.partitionBy(period)
+        expected = days.over(alike) * F.col("mean_day")
+        return F.coalesce(F.try_divide(loans.over(alike), expected), F.lit(1.0))
 
     return (
-        calendar.withColumn("mean_day", calendar.agg(F.avg("loans")).scalar())
+        calendar.withColumn("mean_day", calendar.agg(loans.cast("double") / days).scalar())
         .select("day", (relative(F.month("day")) * relative(F.dayofweek("day"))).alias("factor"))
         .where(~is_past)
     )
