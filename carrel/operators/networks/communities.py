@@ -7,46 +7,53 @@ does not pull everyone together. Single moves leave a community in fragments, so
 whole communities merge where that raises modularity too. Members are never paired.
 """
 
-from math import sqrt
+from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.core.joins import lookup
-from carrel.sources.scratch import materialize
+from carrel.sources.scratch import materialize, release
 
 # Labels of equal merit are told apart by a hash of at most this size, the same in every run.
 TIE_BREAK = 1e-9
 
 
-def reading_communities(
-    loans: DataFrame, members: DataFrame, merges: int = 2, sweeps: int = 2
-) -> DataFrame:
+def reading_communities(loans: DataFrame, members: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """The community of every member who has borrowed a book.
 
     `community_id` is the community's lowest member id and `community_size` its number of members.
-    Each of the `merges` is preceded by `sweeps` relabellings of both sides, and one more ends the
-    run. The same loans always give the same communities.
+    Rounds of merging and relabelling go on until one raises the modularity, which is at most 1, by
+    no more than `tolerance`. The same loans always give the same communities.
     """
+    for (modularity, readers), (following, _) in pairwise(partitions(loans, members)):
+        if following <= modularity + tolerance:
+            break
+        release(readers)
+
+    communities = readers.groupBy("label").agg(
+        F.min("member_id").alias("community_id"), F.count("*").alias("community_size")
+    )
+    return lookup(readers, communities, ["label"]).drop("label", "degree", "merit")
+
+
+def partitions(loans: DataFrame, members: DataFrame) -> Iterator[tuple[float, DataFrame]]:
+    """Without end, the modularity and each member's `label` after one more round."""
     ties = _ties(loans, members)
     total = float(ties.agg(F.sum("weight")).first()[0] or 1)
 
-    # Each book starts with the label of its keenest reader, the busiest one among equals. Accounts
-    # that borrow far too much to have a taste are passed over, or all books would start alike.
-    activity = F.col("member_degree")
-    keenness = F.col("weight") - 1 / (1 + activity) - F.floor(activity / sqrt(total))
+    # Each book starts with the label of its keenest reader. A tie counts the less the more its
+    # member borrows, or an account that takes everything would start all books alike.
+    keenness = F.col("weight") / F.sqrt("member_degree")
     books = _choose(ties.withColumnRenamed("member_id", "label"), "book", keenness)
-    readers = _relabel(ties, books, "book", "member", total)
-    for sweep in range(1, merges * sweeps + 1):
-        if sweep % sweeps == 0:
-            readers = _merge(ties, readers, books, total)
-        books = _relabel(ties, readers, "member", "book", total)
+    while True:
         readers = _relabel(ties, books, "book", "member", total)
-
-    communities = readers.groupBy("label").agg(
-        F.min("member_id").alias("community_id"), F.count("*").alias("community_size")
-    )
-    return lookup(readers, communities, ["label"]).drop("label", "degree")
+        yield (readers.agg(F.sum("merit")).first()[0] or 0) / total, readers
+        merged = _merge(ties, readers, books, total)
+        release(books)
+        books = _relabel(ties, merged, "member", "book", total)
+        release(merged)
 
 
 def _ties(loans: DataFrame, members: DataFrame) -> DataFrame:
@@ -66,10 +73,11 @@ def _ties(loans: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _choose(options: DataFrame, side: str, merit: Column) -> DataFrame:
-    """Each node of a side with its `degree` and its `label` of the highest merit."""
+    """Each node of a side with its `degree` and its `label` of the highest `merit`."""
     tie_break = F.xxhash64("label") * (TIE_BREAK / 2**63)
     nodes = options.groupBy(f"{side}_id", F.col(f"{side}_degree").alias("degree"))
-    return materialize(nodes.agg(F.max_by("label", merit + tie_break).alias("label")))
+    best = F.max_by("label", merit + tie_break).alias("label")
+    return materialize(nodes.agg(best, F.max(merit).alias("merit")))
 
 
 def _relabel(
@@ -120,4 +128,6 @@ def _merge(ties: DataFrame, readers: DataFrame, books: DataFrame, total: float)
     # A community that is itself leaving takes nobody in; otherwise merges would chain.
     moves = wishes.join(wishes.select(F.col("label").alias("partner")), "partner", "left_anti")
     moved = readers.join(moves, "label", "left")
-    return moved.select("member_id", "degree", F.coalesce("partner", "label").alias("label"))
+    merged = materialize(moved.selectExpr("member_id", "degree", "nvl(partner, label) AS label"))
+    release(flows, wishes)
+    return merged
