@@ -3,13 +3,14 @@
 The loans are not joined to themselves. Each book is sent the reading lists that it is on, as
 arrays, and counts its partners where they arrive. Three things keep a task's share bounded, all of
 them exact: long lists travel in chunks, a book on very many lists is counted in parts and added up,
-and the longest lists of all are not sent to their books but kept as one bit per book.
+and long lists that would outweigh all others are not sent to their books but kept as one bit each.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.core.joins import lookup, shuffle_partitions, top_per_group, union_all
+from carrel.operators.core.ordered import OrderedGroups
 from carrel.sources.scratch import materialize
 
 # The expected size of a chunk. A member whose books need more than one is a bulk borrower.
@@ -18,8 +19,9 @@ CHUNK_BOOKS = 512
 # The most ids that are gathered in one place for one book.
 MAX_GATHERED = 100_000
 
-# Each of the largest bulk borrowers is one bit of a bigint. Any further ones go chunk by chunk.
-MARK_BITS = 64
+# Bulk borrowers' lists travel like any other if they add no more meetings of two books than all
+# other lists have, plus this many. Up to there that is cheaper than keeping them as bits.
+SPARE_MEETINGS = 10_000_000
 
 _PAIR = ("book_id", "other_book_id")
 
@@ -27,13 +29,16 @@ _PAIR = ("book_id", "other_book_id")
 def also_borrowed_books(loans: DataFrame, k: int = 5) -> DataFrame:
     """For each book, the `k` others with the most borrowers in common. Ties go to the lower id."""
     chunks = _chunked_lists(loans.select("member_id", "book_id").dropna())
-    split = chunks.where(F.col("chunks") > 1).select("member_id", "chunks").distinct()
-    bulk = [row.member_id for row in split.orderBy(F.desc("chunks"), "member_id").take(MARK_BITS)]
-    best = _top_with_bulk_borrowers(chunks, bulk, k) if bulk else top_partners(_baskets(chunks), k)
+    is_bulk, meetings = F.col("chunks") > 1, F.pow(F.size("books"), 2) * F.col("chunks")
+    work = dict(chunks.groupBy(is_bulk).agg(F.sum(meetings)).collect())
+    if work.get(True, 0) <= work.get(False, 0) + SPARE_MEETINGS:
+        best = _top_partners(_baskets(chunks), k)
+    else:
+        best = _top_with_marks(_baskets(chunks.where(~is_bulk)), _marks(chunks.where(is_bulk)), k)
     return best.select("book_id", "position", "other_book_id", "shared_borrowers")
 
 
-def top_partners(baskets: DataFrame, k: int) -> DataFrame:
+def _top_partners(baskets: DataFrame, k: int) -> DataFrame:
     """For each book, the `k` others that it meets most often, as `shared_borrowers`.
 
     A row of `baskets` has two bounded arrays, and each of its `books` meets all its `other_books`.
@@ -45,8 +50,8 @@ def _best(shared: DataFrame, k: int) -> DataFrame:
     return top_per_group(shared, ["book_id"], [F.desc("shared_borrowers"), "other_book_id"], k)
 
 
-def _partners(baskets: DataFrame, k: int | None = None) -> DataFrame:
-    """`shared_borrowers` for all of each book's partners, or for at least its best `k`."""
+def _partners(baskets: DataFrame, k: int, in_full: DataFrame | None = None) -> DataFrame:
+    """`shared_borrowers` for at least each book's best `k` partners, and for all of `in_full`'s."""
     mail = baskets.select(F.explode("books").alias("book_id"), "other_books")
     loads = mail.groupBy("book_id").agg(F.sum(F.size("other_books")).alias("ids"))
     busy = materialize(loads.where(F.col("ids") > MAX_GATHERED))
@@ -57,7 +62,10 @@ def _partners(baskets: DataFrame, k: int | None = None) -> DataFrame:
         .groupBy("book_id")
         .agg(F.sort_array(F.flatten(F.collect_list("other_books"))).alias("other_books"))
     )
-    in_one_place = _meetings(gathered) if k is None else _contenders(gathered, k)
+    if in_full is None:
+        in_full = busy.limit(0)
+    flagged = in_full.select("book_id", F.lit(True).alias("in_full"))
+    in_one_place = _contenders(gathered.join(flagged, "book_id", "left"), k)
     scattered = _meetings(lookup(mail, busy, ["book_id"], "left_semi"))
     # Counted apart, because only the scattered meetings need another shuffle.
     return union_all(
@@ -78,9 +86,10 @@ def _contenders(gathered: DataFrame, k: int) -> DataFrame:
     Most partners are met once. Those tie, so only the lowest ids among them have a chance.
     """
     next_ids, ids_before = "slice(ids, 2, size(ids))", "array_prepend(ids, NULL)"
+    lowest = F.expr(f"if(in_full, ids, slice(array_distinct(ids), 1, {k + 1}))")
     return (
         gathered.withColumnRenamed("other_books", "ids")
-        .withColumn("cutoff", F.array_max(F.slice(F.array_distinct("ids"), 1, k + 1)))
+        .withColumn("cutoff", F.array_max(lowest))
         .selectExpr("book_id", "cutoff", f"inline(arrays_zip(ids, {next_ids}, {ids_before}))")
         .toDF("book_id", "cutoff", "other_book_id", "next_id", "id_before")
         .where("other_book_id <= cutoff OR other_book_id IN (next_id, id_before)")
@@ -116,37 +125,62 @@ def _baskets(chunks: DataFrame) -> DataFrame:
     return chunks.selectExpr("books", "books AS other_books").unionByName(between)
 
 
-def _top_with_bulk_borrowers(chunks: DataFrame, bulk: list[int], k: int) -> DataFrame:
-    """The best `k` partners of each book, without unfolding the lists of the `bulk` members.
+def _marks(bulk: DataFrame) -> DataFrame:
+    """The `mark` of each book on a bulk borrower's list, and its number of `bulk_readers`.
 
-    A book's `mark` has a bit for each bulk borrower who read it, so the bulk borrowers that two
-    books share are the bits their marks share. A book's best partners are among the best that
-    share an ordinary borrower with it, or else among its best by marks alone.
+    A mark has a bit for each bulk borrower, as a sorted array of the (word, bits) that are not 0.
     """
-    is_bulk = F.col("member_id").isin(bulk)
-    marks = materialize(
-        chunks.where(is_bulk)
-        .withColumn("bit", F.array_position(F.lit(bulk), F.col("member_id")).cast("int") - 1)
-        .withColumn("book_id", F.explode("books"))
+    members = materialize(bulk.select("member_id").distinct())
+    numbered = OrderedGroups.of(members, [], ["member_id"]).count_before("number").rows
+    return materialize(
+        bulk.join(numbered, "member_id")
+        .selectExpr("explode(books) AS book_id", "number div 64 AS word", "int(number % 64) AS bit")
+        .groupBy("book_id", "word")
+        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
         .groupBy("book_id")
-        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mark"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("mark"),
+            F.sum(F.bit_count("bits")).alias("bulk_readers"),
+        )
     )
 
-    def with_bulk_borrowers(shared: DataFrame) -> DataFrame:
-        total = "shared_borrowers + coalesce(bit_count(mark & other_mark), 0) AS shared_borrowers"
-        return (
-            shared.join(marks, "book_id", "left")
-            .join(marks.toDF("other_book_id", "other_mark"), "other_book_id", "left")
-            .selectExpr(*_PAIR, total)
-        )
 
-    by_readers = _best(with_bulk_borrowers(_partners(_baskets(chunks.where(~is_bulk)))), k)
-    by_marks = with_bulk_borrowers(
+def _shared_bits() -> Column:
+    words = F.map_zip_with(
+        F.map_from_entries("mark"),
+        F.map_from_entries("other_mark"),
+        lambda _, own, other: F.coalesce(F.bit_count(own.bitwiseAND(other)), F.lit(0)),
+    )
+    return F.coalesce(F.aggregate(F.map_values(words), F.lit(0), lambda a, b: a + b), F.lit(0))
+
+
+def _top_with_marks(baskets: DataFrame, marks: DataFrame, k: int) -> DataFrame:
+    """The best `k` partners of each book, from ordinary `baskets` and the bulk borrowers' `marks`.
+
+    The bulk borrowers that two books share are the bits their marks share. A book's best partners
+    are among its best by marks alone, or else share an ordinary borrower with it. Of those, one
+    that all the book's bits could not lift to the `k`th place is not looked up.
+    """
+    other_marks = marks.selectExpr("book_id AS other_book_id", "mark AS other_mark")
+
+    def with_bulk_borrowers(shared: DataFrame) -> DataFrame:
+        total = (F.col("shared_borrowers") + _shared_bits()).alias("shared_borrowers")
+        return shared.join(other_marks, "other_book_id", "left").select(*_PAIR, total)
+
+    ordinary = materialize(_partners(baskets, k, in_full=marks))
+    best = materialize(_best(ordinary, k))
+    bars = best.where(F.col("position") == k).selectExpr("book_id", "shared_borrowers AS bar")
+    in_reach = ordinary.join(marks.join(bars, "book_id", "left"), "book_id").where(
+        "shared_borrowers + bulk_readers >= coalesce(bar, 0)"
+    )
+    by_marks = (
         lookup(marks, _shortlists(marks, k), ["mark"])
-        .selectExpr("book_id", "explode(shortlist) AS other_book_id", "0 AS shared_borrowers")
+        .selectExpr("book_id", "mark", "explode(shortlist) AS other_book_id")
+        .withColumn("shared_borrowers", F.lit(0))
         .where(F.col("book_id") != F.col("other_book_id"))
     )
-    finalists = by_readers.drop("position").unionByName(by_marks).groupBy(*_PAIR)
+    raised = with_bulk_borrowers(by_marks.unionByName(in_reach.select(by_marks.columns)))
+    finalists = best.drop("position").unionByName(raised).groupBy(*_PAIR)
     return _best(finalists.agg(F.max("shared_borrowers").alias("shared_borrowers")), k)
 
 
@@ -157,11 +191,12 @@ def _shortlists(marks: DataFrame, k: int) -> DataFrame:
     """
     delegates = materialize(top_per_group(marks, ["mark"], ["book_id"], k + 1))
     read = (
-        delegates.withColumn("member_id", F.explode(F.sequence(F.lit(0), F.lit(MARK_BITS - 1))))
-        .where(F.bit_get("mark", "member_id") == 1)
-        .select("member_id", "book_id")
+        delegates.select("book_id", F.inline("mark"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("bits", "bit") == 1)
+        .selectExpr("word * 64 + bit AS member_id", "book_id")
     )
-    best = top_partners(_baskets(_chunked_lists(read)), k)
+    best = _top_partners(_baskets(_chunked_lists(read)), k)
     return (
         delegates.where(F.col("position") == 1)
         .join(best.select(*_PAIR), "book_id", "left")

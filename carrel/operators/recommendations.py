@@ -2,23 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.books import available_books, with_borrow_count
-from carrel.operators.core.joins import lookup, top_per_group, union_all
+from carrel.operators.core.joins import lookup, shuffle_partitions, top_per_group, union_all
 from carrel.operators.core.ordered import OrderedGroups
 from carrel.operators.members import NAMES
-from carrel.operators.networks.coborrowing import top_partners
+from carrel.operators.networks.coborrowing import also_borrowed_books
 from carrel.sources.scratch import materialize
 
-# A member's history is read in stretches of this many books, and books in one stretch are related.
-STRETCH_BOOKS = 32
-
-# The size of the model: how many related books it remembers for each book, and how many members
-# must have read two books together for that to be more than chance.
-RELATED_BOOKS = 8
-MIN_SHARED_READERS = 2
+# The matrix of members and books is formed in square tiles of this side.
+TILE_ROWS = 1_024
 
 # Added to a book's number of readers, so that one reader's choices count for little.
 READER_SMOOTHING = 5
@@ -30,27 +25,36 @@ CHANCE_PARTS = 10**9
 def member_book_candidates(members: DataFrame, books: DataFrame, n: int | None) -> DataFrame:
     """The first `n` combinations of a member and a book, in id order; all of them if `n` is None.
 
-    Combinations are counted off and looked up by number, so only those returned are ever formed.
+    Both sides are gathered into blocks, and each tile of the matrix that is wanted unfolds where
+    its two blocks meet. The whole matrix is not shuffled again, and so comes tile by tile.
     """
-    members, books = members.select(*NAMES), books.select("book_id", "title", "category")
-    book_count = books.count()
-    combinations = members.count() * book_count
-
-    def counted_off(rows: DataFrame, key: str, number: str) -> DataFrame:
-        if n is None:
-            return OrderedGroups.of(rows, [], [key]).count_before(number).rows
-        first = rows.orderBy(key).limit(n)
-        return first.withColumn(number, F.row_number().over(Window.orderBy(key)) - 1)
 
-    per_member = max(book_count, 1)
-    return (
-        members.sparkSession.range(combinations if n is None else min(combinations, n))
-        .selectExpr(f"id div {per_member} AS member_no", f"id % {per_member} AS book_no")
-        .join(counted_off(members, "member_id", "member_no"), "member_no")
-        .join(counted_off(books, "book_id", "book_no"), "book_no")
-        .select(*members.columns, *books.columns)
-        .orderBy("member_id", "book_id")
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        key, block = f"{side}_id", F.lit(0)
+        if n is not None and n <= TILE_ROWS:
+            numbered = rows.orderBy(key).limit(n)
+        else:
+            numbered = OrderedGroups.of(rows, [], [key]).count_before("number").rows
+            block = F.expr(f"number div {TILE_ROWS}")
+        gathered = F.sort_array(F.collect_list(F.struct(*rows.columns))).alias(f"{side}s")
+        return numbered.groupBy(block.cast("bigint").alias(f"{side}_block")).agg(gathered)
+
+    book_blocks = blocks(books.select("book_id", "title", "category"), "book")
+    width = book_blocks.agg(F.sum(F.size("books"))).first()[0] or 1
+    corner = (F.col("member_block") * width + F.col("book_block")) * TILE_ROWS
+    place = corner + F.col("down").cast("bigint") * width + F.col("across")
+    cells = (
+        blocks(members.select(*NAMES), "member")
+        .withColumn("book_block", F.explode(F.sequence(F.lit(0), F.lit((width - 1) // TILE_ROWS))))
+        .where(F.lit(True) if n is None else corner < n)
+        .join(book_blocks, "book_block")
+        .repartition(shuffle_partitions(books), "member_block", "book_block")
+        .select("*", F.posexplode("members").alias("down", "member"))
+        .select("*", F.posexplode("books").alias("across", "book"))
     )
+    if n is not None:
+        cells = cells.where(place < n).orderBy(place)
+    return cells.select("member.*", "book.*")
 
 
 def _first_unread(readers: DataFrame, read_ranks: DataFrame, k: int) -> DataFrame:
@@ -106,13 +110,16 @@ def recommend_unread_books(
     )
 
 
-def recommend_books_learned(loans: DataFrame, before: date, k: int = 10) -> DataFrame:
+def recommend_books_learned(
+    loans: DataFrame, before: date, k: int = 10, neighbours: int = 10
+) -> DataFrame:
     """`k` unread books for every member, learned from the loans issued `before` a date.
 
-    The model is item to item: for each book, the chance that its reader also takes each related
-    book. A book's `score` for a member sums those chances over everything the member has read,
-    weighing more what they came back to. The most read books that are new to the member enter too,
-    with their share of all readers, which also fills the list where the history says little.
+    The model is that of nearest neighbours between books. Shared readers are counted exactly over
+    whole histories, and give for each book the chance that its reader also takes each of its
+    `neighbours`. A book's `score` for a member sums those chances over everything the member has
+    read, weighing more what they came back to. The most read books that are new to the member enter
+    too, with their share of all readers, which also fills the list where the history says little.
     """
     read = materialize(
         loans.where(F.col("issue_date") < F.lit(before))
@@ -122,7 +129,7 @@ def recommend_books_learned(loans: DataFrame, before: date, k: int = 10) -> Data
     )
     popularity = materialize(read.groupBy("book_id").agg(F.count("*").alias("readers")))
     suggested = (
-        read.join(_related_books(read, popularity), "book_id")
+        read.join(_related_books(read, popularity, neighbours), "book_id")
         .select("member_id", "liking", F.inline("related"))
         .select("member_id", "book_id", (F.col("liking") * F.col("chance")).alias("chance"))
     )
@@ -138,19 +145,13 @@ def recommend_books_learned(loans: DataFrame, before: date, k: int = 10) -> Data
     return best.select("member_id", "position", "book_id", "score")
 
 
-def _related_books(read: DataFrame, popularity: DataFrame) -> DataFrame:
+def _related_books(read: DataFrame, popularity: DataFrame, neighbours: int) -> DataFrame:
     """For each book, an array of `related` books, each with its `chance`."""
-    in_order = OrderedGroups.of(read, ["member_id"], ["last_read", "book_id"])
-    stretches = materialize(
-        in_order.count_before("earlier")
-        .rows.groupBy("member_id", F.expr(f"earlier div {STRETCH_BOOKS} AS stretch"))
-        .agg(F.collect_list("book_id").alias("books"))
-    )
-    chance = F.col("shared_borrowers") / (F.col("readers") + READER_SMOOTHING)
+    # One shared reader may be coincidence, and counts for half.
+    chance = (F.col("shared_borrowers") - 0.5) / (F.col("readers") + READER_SMOOTHING)
     related = F.struct(F.col("other_book_id").alias("book_id"), chance.alias("chance"))
     return materialize(
-        top_partners(stretches.selectExpr("books", "books AS other_books"), RELATED_BOOKS)
-        .where(F.col("shared_borrowers") >= MIN_SHARED_READERS)
+        also_borrowed_books(read, neighbours)
         .join(popularity, "book_id")
         .groupBy("book_id")
         .agg(F.collect_list(related).alias("related"))

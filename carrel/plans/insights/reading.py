@@ -26,10 +26,11 @@ def recommend_unread_books(spark: SparkSession, folder: str, k: int = 3) -> Data
 
 
 def recommend_books_learned(
-    spark: SparkSession, folder: str, before: date = TERM_START, k: int = 10
+    spark: SparkSession, folder: str, before: date = TERM_START, k: int = 10, neighbours: int = 10
 ) -> DataFrame:
     """Pick for each member k new books, from what readers of the same books borrowed."""
-    return recommendations.recommend_books_learned(Library.open(spark, folder).loans, before, k)
+    loans = Library.open(spark, folder).loans
+    return recommendations.recommend_books_learned(loans, before, k, neighbours)
 
 
 def also_borrowed_books(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -59,7 +60,7 @@ def book_flow_rank(
     return flow_rank.book_flow_rank(library.books, library.loans, iterations, damping)
 
 
-def reading_communities(spark: SparkSession, folder: str) -> DataFrame:
+def reading_communities(spark: SparkSession, folder: str, tolerance: float = 1e-4) -> DataFrame:
     """Divide the borrowers into communities around the books that they have in common."""
     library = Library.open(spark, folder)
-    return communities.reading_communities(library.loans, library.members)
+    return communities.reading_communities(library.loans, library.members, tolerance)

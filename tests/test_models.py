@@ -125,6 +125,16 @@ def test_recommendations_run_short_only_when_the_books_do(spark, library_of):
     assert checked_recommendations(spark, folder)[2] == {57, 58, 59}
 
 
+def test_books_far_apart_in_long_histories_are_related(spark, library_of):
+    # Members 1 to 3 begin with book 1 and end, 60 books of their own later, with book 9000.
+    # Ten other books have more readers than that one, and one account has 5,000 books.
+    lists = {member: [1, *range(100 * member, 100 * member + 60), 9_000] for member in (1, 2, 3)}
+    lists |= {4: [1], 5: range(1_000, 6_000)} | {10 + n: [2 + n // 4] for n in range(40)}
+    folder = library_of(loans=loans_of(lists, issue_date=date(2024, 1, 1)))
+    found = reading.recommend_books_learned(spark, folder, k=1).where("member_id = 4")
+    assert rows(found, "book_id") == [(9_000,)]
+
+
 def test_risk_ranks_later_loans_and_is_calibrated(spark, medium):
     risks = dict(rows(predictions.late_return_risk(spark, medium)))
     outcomes = sql_rows(
@@ -196,6 +206,21 @@ def test_a_short_steady_history_is_carried_forward(spark, library_of):
     assert [value for (value,) in forecast] == pytest.approx([3] * 151)
 
 
+def test_the_forecast_moves_smoothly_with_growth_and_hears_every_year(spark, library_of):
+    def first_forecast(*daily_loans: int) -> float:
+        days = (
+            {"book_id": 1, "issue_date": TERM_START - timedelta(1 + back)}
+            for back in range(365 * len(daily_loans))
+            for _ in range(daily_loans[-1 - back // 365])
+        )
+        folder = library_of(books=[book(1, category="A")], loans=numbered("transaction_id", days))
+        return rows(predictions.forecast_category_demand(spark, folder), "forecast")[0][0]
+
+    doubled, a_little_more = first_forecast(10, 20), first_forecast(10, 21)
+    assert 20 < doubled < a_little_more < 1.1 * doubled
+    assert first_forecast(1, 2, 2, 2, 2) > first_forecast(2, 2, 2, 2, 2) == pytest.approx(2)
+
+
 @both_libraries
 def test_segments_are_tight_and_settled(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -1,5 +1,6 @@
 """Network analyses against brute force, with bulk borrowers, busy books and long chains."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -7,7 +8,8 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from carrel.operators.networks import coborrowing, flow_rank, referrals, similarity
+from carrel import Library
+from carrel.operators.networks import coborrowing, communities, flow_rank, referrals, similarity
 from carrel.plans.audits import checks
 from carrel.plans.insights import reading
 from tests.support import assert_matches_sql, bag, book, loans_of, numbered, rows, sql_rows
@@ -17,12 +19,16 @@ def members(ids) -> list[dict]:
     return [{"member_id": member_id} for member_id in ids]
 
 
-@pytest.mark.parametrize("bulk_borrowers", [0, 1, 3, 70])
+@pytest.mark.parametrize(
+    "bulk_borrowers, as_bits",
+    [(0, False), (3, False), (1, True), (3, True), (65, True), (200, True)],
+)
 def test_also_borrowed_is_exact_with_bulk_borrowers_and_busy_books(
-    spark, library_of, monkeypatch, bulk_borrowers
+    spark, library_of, monkeypatch, bulk_borrowers, as_bits
 ):
     monkeypatch.setattr(coborrowing, "CHUNK_BOOKS", 12)
     monkeypatch.setattr(coborrowing, "MAX_GATHERED", 8)
+    monkeypatch.setattr(coborrowing, "SPARE_MEETINGS", -math.inf if as_bits else math.inf)
     rng = random.Random(bulk_borrowers)
     lists = {m: rng.sample(range(60), rng.randint(1, 4)) for m in range(40)}
     lists |= {100 + m: rng.sample(range(120), rng.randint(25, 110)) for m in range(bulk_borrowers)}
@@ -144,3 +150,16 @@ def test_an_account_that_borrows_everything_does_not_merge_the_circles(spark, li
     folder = library_of(members=members(lists | everything), loans=loans_of(lists | everything))
     found = dict(rows(reading.reading_communities(spark, folder), "member_id", "community_id"))
     assert [{found[member] for member in circle} for circle in circles] == [{c[0]} for c in circles]
+
+
+def test_communities_are_those_of_the_last_round_that_gained_modularity(spark, small):
+    library = Library.open(spark, small)
+    for rounds, ((reached, labels), (following, _)) in enumerate(
+        pairwise(communities.partitions(library.loans, library.members))
+    ):
+        if following <= reached + 1e-4:
+            break
+    assert rounds > 2 and reached > 0.3
+    found = reading.reading_communities(spark, small).join(labels, "member_id")
+    pairs = bag(found, "community_id", "label")
+    assert len(pairs) == len(dict(pairs.keys())) == len({label for _, label in pairs})
