@@ -4,21 +4,27 @@ Claimants take turns. One gets all the tokens it claims if none of them is taken
 none. Keeping the first claimant of each token is not enough: if B clashes with an earlier A and a
 later C, refusing B lets C in, and such chains can be of any length.
 
-Uncontested tokens are set aside at once. The other claims are cut, in turn order, into blocks of
-bounded size, and each task settles what its block alone can prove. Claimants that wait on an
-earlier block go into the next pass. A pass settles at least the first block and the head of every
-chain, so there are no more passes than blocks, nor than claimants in the longest chain.
+Uncontested tokens are set aside at once. Each pass then accepts whoever comes first on all their
+tokens and refuses those whom they beat, which shortens every chain. Only if long chains remain are
+the claims cut, in turn order, into blocks of bounded size that Python tasks walk through. Such a
+pass settles at least the first block and the head of every chain.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.operators.core.joins import lookup, union_all
 from carrel.operators.core.ordered import find_cuts
-from carrel.sources.scratch import materialize
+from carrel.sources.scratch import materialize, release
 
 BLOCK_CLAIMS = 250_000
 
+# Claims that fit one block take this many rounds in a single task, with no shuffle between them.
+ROUNDS_AT_ONCE = 8
+
+# Chains count as long once a pass leaves more than this share of the claims contested.
+SLOW_PROGRESS = 0.9
+
 # Ordered so that the verdict on a claimant whose claims span blocks is the highest of them.
 _ACCEPTED, _WAITING, _REFUSED = range(3)
 
@@ -28,11 +34,17 @@ def refused_turns(claims: DataFrame, block_claims: int = BLOCK_CLAIMS) -> DataFr
 
     `claims` has one row per bigint `turn` and non-null `token`, and is read twice.
     """
-    refused = [claims.select("turn").limit(0)]
+    refused, size_before = [claims.select("turn").limit(0)], None
+    left = claims.select("turn", "token")
     while True:
-        contested = claims.groupBy("token").count().where(F.col("count") > 1)
-        claims = materialize(lookup(claims, contested, ["token"], "left_semi"))
-        verdicts = materialize(_verdicts(claims, block_claims))
+        contested = left.groupBy("token").count().where(F.col("count") > 1)
+        claims = materialize(lookup(left, contested, ["token"], "left_semi"))
+        release(left)
+        size = claims.count()
+        if size_before and size > SLOW_PROGRESS * size_before:
+            verdicts = materialize(_walk_blocks(claims, block_claims))
+        else:
+            verdicts = materialize(_rounds(claims) if size <= block_claims else _leaders(claims))
         accepted, waiting, lost = (
             verdicts.where(F.col("verdict") == verdict).select("turn")
             for verdict in (_ACCEPTED, _WAITING, _REFUSED)
@@ -42,13 +54,40 @@ def refused_turns(claims: DataFrame, block_claims: int = BLOCK_CLAIMS) -> DataFr
             return union_all(refused)
 
         taken = claims.join(accepted, "turn", "left_semi").select("token")
-        claims = claims.join(waiting, "turn", "left_semi")
-        beaten = materialize(claims.join(taken, "token", "left_semi").select("turn").distinct())
+        undecided = claims.join(waiting, "turn", "left_semi")
+        beaten = materialize(undecided.join(taken, "token", "left_semi").select("turn").distinct())
         refused.append(beaten)
-        claims = materialize(lookup(claims, beaten, ["turn"], "left_anti"))
+        left, size_before = materialize(lookup(undecided, beaten, ["turn"], "left_anti")), size
+        release(claims)
+
+
+def _leaders(claims: DataFrame) -> DataFrame:
+    """A `verdict` per `turn`: accepted if it is the first on all its tokens, else waiting."""
+    firsts = claims.groupBy("token").agg(F.min("turn").alias("first_turn"))
+    verdict = F.when(F.col("turn") == F.col("first_turn"), _ACCEPTED).otherwise(_WAITING)
+    return lookup(claims, firsts, ["token"]).groupBy("turn").agg(F.max(verdict).alias("verdict"))
+
+
+def _rounds(block: DataFrame) -> DataFrame:
+    """A `verdict` per `turn` of one bounded block, after several rounds of the same rule.
+
+    A claimant is sure to be served if no hopeful one is ahead on any token, and stays hopeful
+    while no sure one is.
+    """
+
+    def unopposed(rows: DataFrame, by: str, name: str) -> DataFrame:
+        rival = f"min(if({by}, turn, NULL)) OVER (PARTITION BY token) AS rival"
+        ahead = F.bool_and(F.expr("nvl(rival >= turn, true)")).over(Window.partitionBy("turn"))
+        return rows.selectExpr("turn", "token", by, rival).withColumn(name, ahead)
+
+    rows = block.coalesce(1).withColumn("hopeful", F.lit(True))
+    for _ in range(ROUNDS_AT_ONCE):
+        rows = unopposed(unopposed(rows, "hopeful", "sure"), "sure", "hopeful")
+    verdict = F.when(rows.sure, _ACCEPTED).when(rows.hopeful, _WAITING).otherwise(_REFUSED)
+    return rows.select("turn", verdict.alias("verdict")).distinct()
 
 
-def _verdicts(claims: DataFrame, block_claims: int) -> DataFrame:
+def _walk_blocks(claims: DataFrame, block_claims: int) -> DataFrame:
     """A `verdict` per `turn`, from settling each block on its own."""
     cuts = find_cuts(claims, [], ["turn", "token"], block_claims)
     if cuts:

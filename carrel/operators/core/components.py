@@ -10,7 +10,7 @@ node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.sources.scratch import materialize
+from carrel.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         pointers = _pointers(edges, seed=len(passes))
         moves = _follow(pointers, "to", pointers)
         passes.append(moves)
-        edges = _simplify(_follow(_follow(edges, "a", moves), "b", moves))
+        before, edges = edges, _simplify(_follow(_follow(edges, "a", moves), "b", moves))
+        release(before)
 
     components = edges.toDF("node", "to")
     for moves in reversed(passes):

@@ -60,7 +60,7 @@ def find_cuts(
     a bounded number of probes; a group too small to collect a slice's worth of them is not cut.
     """
     total = rows.count()
-    slice_rows = max(slice_rows or _default_slice_rows(rows, keys, total), total // MAX_SLICES, 1)
+    slice_rows = max(slice_rows or _default_slice_rows(rows, total), total // MAX_SLICES, 1)
     if total <= slice_rows:
         return None
 
@@ -89,10 +89,8 @@ def find_cuts(
     return Cuts(place, as_array.scalar(), len(cuts), in_cut_group)
 
 
-def _default_slice_rows(rows: DataFrame, keys: Sequence[str], total: int) -> int:
+def _default_slice_rows(rows: DataFrame, total: int) -> int:
     share = total // (SLICES_PER_PARTITION * shuffle_partitions(rows))
-    if not keys:
-        return share
     return max(share, int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))))
 
 

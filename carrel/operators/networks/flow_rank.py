@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carrel.operators.core.joins import shuffle_partitions
 from carrel.operators.core.ordered import OrderedGroups
 from carrel.operators.loans import OLDEST_FIRST
-from carrel.sources.scratch import materialize
+from carrel.sources.scratch import materialize, release
 
 # Up to this many books, about 40 MB of scores, a step broadcasts the scores and shuffles nothing.
 MAX_BROADCAST_BOOKS = 1_000_000
@@ -52,11 +52,13 @@ def book_flow_rank(
         links.persist().count()
         # All score starts in the pool, and one extra step turns that into the even start.
         start = f"VALUES ({POOL}L, {pool_shards}L, 1D) AS start (node, shards, score)"
-        scores = books.sparkSession.sql(start)
+        stored = scores = books.sparkSession.sql(start)
         for steps_left in range(iterations, -1, -1):
             scores = step(scores, links)
             if steps_left % STEPS_PER_QUERY == 0:
                 scores = materialize(scores)
+                release(stored)
+                stored = scores
     finally:
         links.unpersist()
     return nodes.join(scores, "node").select("book_id", "score")

@@ -6,11 +6,12 @@ from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from carrel.plans import expected_sql
 from carrel.sources.schemas import LOAN_IMAGE, SCHEMAS
@@ -115,6 +116,22 @@ def final_plan(frame: DataFrame) -> str:
     return plan.partition("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans(executed: bool = False):
+    """Collect the plans of all tables written within a block, as planned or as `executed`."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments, **options) -> None:
+        frame = writer._df.select("*")
+        if executed:
+            frame.toArrow()
+        plans.append(final_plan(frame))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]):
     """Apply session settings for the length of a block."""

@@ -9,11 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from carrel.operators.core import joins
+from carrel.operators.core import claims, joins
 from carrel.operators.core.claims import refused_turns
 from carrel.operators.core.components import connected_components
 from carrel.operators.core.ordered import OrderedGroups, find_cuts
-from tests.support import bag, rows
+from tests.support import bag, final_plan, rows, written_plans
 
 
 def test_lookup_matches_null_with_null(spark):
@@ -23,6 +23,12 @@ def test_lookup_matches_null_with_null(spark):
     assert bag(joins.lookup(facts, totals, ["key"], "left")) == expected
 
 
+@pytest.mark.parametrize("limit, join", [(99, "BroadcastHashJoin"), (9, "ShuffledHashJoin")])
+def test_a_side_is_broadcast_only_if_it_measures_small(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    assert join in final_plan(spark.range(9).join(joins.small_side(spark.range(3)), "id", "left"))
+
+
 @pytest.mark.parametrize("limit, expected", [(4, ["a"]), (3, ["a", "b"])])
 def test_taken_values_are_sifted_only_for_a_small_intake(spark, monkeypatch, limit, expected):
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", limit)
@@ -89,8 +95,8 @@ def refused_one_at_a_time(wishes: list[set[int]]) -> list[int]:
 
 
 def refused_by_spark(spark, wishes: list[set[int]], block_claims: int) -> list[int]:
-    claims = [(turn, token) for turn, tokens in enumerate(wishes) for token in tokens]
-    frame = spark.createDataFrame(claims, "turn bigint, token bigint")
+    wanted = [(turn, token) for turn, tokens in enumerate(wishes) for token in tokens]
+    frame = spark.createDataFrame(wanted, "turn bigint, token bigint")
     return sorted(turn for (turn,) in rows(refused_turns(frame, block_claims)))
 
 
@@ -105,11 +111,26 @@ def test_a_long_chain_of_claims_alternates(spark):
     assert refused_by_spark(spark, chain, block_claims=2_500) == list(range(1, 3_000, 2))
 
 
+@pytest.mark.parametrize("block_claims", [50, 10_000])
+def test_short_chains_are_settled_without_python(spark, block_claims):
+    wishes = [{start + link, start + link + 1} for link in range(12) for start in range(0, 99, 20)]
+    with written_plans() as plans:
+        assert refused_by_spark(spark, wishes, block_claims) == refused_one_at_a_time(wishes)
+    assert plans and not [plan for plan in plans if "Arrow" in plan]
+
+
 def test_a_claimant_larger_than_a_block_is_refused_whole(spark):
     wishes = [{0}, set(range(30)), {29}, set(range(1, 29)), {15, 40}, {40}]
     assert refused_by_spark(spark, wishes, block_claims=7) == [1, 4]
 
 
+def test_walking_blocks_equals_serving_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(claims, "SLOW_PROGRESS", 0)
+    rng = random.Random(8)
+    wishes = [set(rng.sample(range(turn, turn + 14), rng.choice([1, 2, 9]))) for turn in range(60)]
+    assert refused_by_spark(spark, wishes, block_claims=7) == refused_one_at_a_time(wishes)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(n, n + 1) for n in range(500)]
     star = [(n, 1_000) for n in range(1_001, 1_400)]
