@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_HASHES = 1_000_000
 
 # A side of a join is broadcast up to this size, measured as JSON text.
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 10 << 20
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.loans import TOTAL_TYPE, returned_late
-from carrel.operators.core.joins import lookup
+from carrel.operators.core.joins import lookup, small_side
 from carrel.operators.core.ordered import OrderedGroups
 from carrel.sources.scratch import materialize
 
@@ -38,12 +38,14 @@ def members_with_fines(members: DataFrame, loans: DataFrame) -> DataFrame:
 def members_above_type_average(members: DataFrame, loans: DataFrame) -> DataFrame:
     """Members whose fine total exceeds the mean total of the borrowers of their type."""
     totals = member_fine_totals(members, loans).dropna(subset=["membership_type", "total_fine"])
+    totals = materialize(totals)
     types = totals.groupBy("membership_type").agg(
         F.sum("total_fine").alias("type_fine"), F.count("*").alias("type_size")
     )
     # Multiplying out keeps the comparison exact where the mean has no finite decimal form.
     above_mean = F.col("total_fine") * F.col("type_size") > F.col("type_fine")
-    return lookup(totals, types, ["membership_type"]).where(above_mean).select(*NAMES, "total_fine")
+    compared = lookup(totals, small_side(types), ["membership_type"])
+    return compared.where(above_mean).select(*NAMES, "total_fine")
 
 
 def loans_per_member(loans: DataFrame) -> DataFrame:
@@ -63,11 +65,11 @@ def member_rank_in_type(members: DataFrame, loans: DataFrame) -> DataFrame:
     members. There are at most about the square root of twice the number of loans of those.
     """
     keys = ["membership_type", "borrow_count"]
-    counted = _with_borrow_count(members.select(*NAMES, "membership_type"), loans)
+    counted = materialize(_with_borrow_count(members.select(*NAMES, "membership_type"), loans))
     busiest_first = Window.partitionBy("membership_type").orderBy(F.desc("borrow_count"))
     rank = F.sum("count").over(busiest_first) - F.col("count") + 1
     ranks = counted.groupBy(*keys).count().select(*keys, rank.alias("rank_within_type"))
-    return lookup(counted, ranks, keys)
+    return lookup(counted, small_side(ranks), keys)
 
 
 def member_activity_tiles(members: DataFrame, loans: DataFrame, n: int = 4) -> DataFrame:
@@ -89,7 +91,8 @@ def member_activity_tiles(members: DataFrame, loans: DataFrame, n: int = 4) -> D
              ELSE (ahead - larger_bands) div band_size END
         """
     )
-    return lookup(in_order.count_before("ahead").rows, sizes, ["membership_type"]).select(
+    placed = lookup(in_order.count_before("ahead").rows, small_side(sizes), ["membership_type"])
+    return placed.select(
         "member_id", "membership_type", "borrow_count", (bands_ahead + 1).cast("int").alias("tile")
     )
 

@@ -8,7 +8,7 @@ are meant for the members who ask.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.core.joins import lookup, shuffle_partitions, top_per_group
+from carrel.operators.core.joins import lookup, shuffle_partitions, small_side, top_per_group
 from carrel.sources.scratch import materialize
 
 # Every shard gets a copy of the anchors, so smaller shards than this are not worth having.
@@ -77,7 +77,7 @@ def same_category_peer_counts(loans: DataFrame, members: DataFrame, books: DataF
     )
     is_busiest = F.col("member_id") == F.col("busiest")
     top_peer = F.when(is_busiest, F.col("runner_up")).otherwise(F.col("busiest"))
-    return lookup(readers, sizes.join(leaders, "category"), ["category"]).select(
+    return lookup(readers, small_side(sizes.join(leaders, "category")), ["category"]).select(
         "member_id", "category", "loan_count", "peer_count", top_peer.alias("top_peer_id")
     )
 
