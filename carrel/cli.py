@@ -12,6 +12,7 @@ from typing import get_args, get_origin
 
 from carrel.plans import jobs
 from carrel.session import build_session
+from carrel.sources.catalog import register_database
 from carrel.sources.library import Library
 from carrel.sources.tables import Replace
 
@@ -22,14 +23,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A report is published under its own name if an output folder is given."""
     settings = vars(build_parser().parse_args(arguments))
     job, folder = settings.pop("job"), settings.pop("folder")
-    publishes_itself = "output" in inspect.signature(job).parameters
-    report_output = None if publishes_itself else settings.pop("output")
+    name, parameters = job.__name__, inspect.signature(job).parameters
+    report_output = None if "output" in parameters else settings.pop("output")
+    database = None if "database" in parameters else settings.pop("database", None)
 
-    spark = build_session(f"carrel {job.__name__}")
+    spark = build_session(f"carrel {name}")
     result = job(spark, folder, **settings)
     if report_output:
-        report = {job.__name__: Replace(result)}
-        result = Library.open(spark, folder).publish(report_output, **report).table(job.__name__)
+        report = {name: Replace(result)}
+        result = Library.open(spark, folder).publish(name, report_output, **report).table(name)
+    if database:
+        register_database(Library.open(spark, settings["output"]), database)
     result.show(SHOWN_ROWS, truncate=False)
 
 
@@ -44,6 +48,8 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(job).parameters
         command.add_argument("folder", help="the library to read: a plain folder or a job's output")
         command.add_argument("--output", required="output" in parameters, help="where to publish")
+        if "output" in parameters and "database" not in parameters:
+            command.add_argument("--database", help="a database to move on to the new state")
         for parameter in parameters.values():
             if parameter.name not in ("spark", "folder", "output"):
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))

@@ -3,20 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.operators.core.ordered import OrderedGroups
+from carrel.sources.scratch import materialize
+
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
+_VERSION_COLUMNS = ("version", "from_seq", "to_seq")
+
+
+def _usable(changes: DataFrame) -> DataFrame:
+    """The deletes, and the inserts and updates that have a new image, as loans with `deleted`."""
+    deleted = F.col("op") == DELETE
+    stored = F.col("op").isin(INSERT, UPDATE) & F.col("new_row").isNotNull()
+    return changes.where(deleted | stored).select(
+        "transaction_id", "seq", deleted.alias("deleted"), "member_id", "book_id", "new_row.*"
+    )
+
 
 def last_changes(changes: DataFrame) -> DataFrame:
     """Each loan as its usable change with the highest `seq` leaves it, with `seq` and `deleted`.
 
     Unknown operations, and inserts and updates without a new image, are not usable.
     """
-    deleted = F.col("op") == DELETE
-    stored = F.col("op").isin(INSERT, UPDATE) & F.col("new_row").isNotNull()
-    change = F.struct("seq", deleted.alias("deleted"), "member_id", "book_id", "new_row.*")
+    usable = _usable(changes)
+    change = F.struct(*usable.drop("transaction_id").columns)
     return (
-        changes.where(deleted | stored)
-        .groupBy("transaction_id")
+        usable.groupBy("transaction_id")
         .agg(F.max_by(change, "seq").alias("change"))
         .select("transaction_id", "change.*")
     )
@@ -27,3 +39,47 @@ def merge_loan_changes(loans: DataFrame, changes: DataFrame) -> DataFrame:
     last = last_changes(changes)
     untouched = loans.join(last, "transaction_id", "left_anti")
     return untouched.unionByName(last.where(~F.col("deleted")).select(loans.columns))
+
+
+def loan_versions(loans: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each `version` of each loan, from 1, with the changes `from_seq` and `to_seq` that bound it.
+
+    A stored loan's first version has no start, and a current one no end. A change that leaves a
+    loan as it is starts no version, and a delete only ends one. A loan changed very often is
+    spread over tasks like any busy key.
+    """
+    key, values = ["transaction_id"], loans.drop("transaction_id").columns
+    state = F.struct(*values)
+    logged = _usable(changes).select(*key, "seq", F.when(~F.col("deleted"), state).alias("state"))
+    stored = loans.select(*key, F.lit(None).cast("bigint").alias("seq"), state.alias("state"))
+    named = logged.select(*key).distinct()
+
+    events = materialize(stored.join(named, key, "left_semi").unionByName(logged.distinct()))
+    in_order = OrderedGroups.of(events, key, ["seq"]).previous("before", "state")
+    differs = ~F.col("state").eqNullSafe(F.col("before.state"))
+    turns = materialize(
+        in_order.rows.where(differs).select(
+            *events.columns,
+            F.isnull("seq").alias("is_stored"),
+            F.bitwise_not("seq").alias("latest_first"),
+        )
+    )
+    backwards = OrderedGroups.of(turns, key, ["is_stored", "latest_first"])
+    bounded = backwards.previous("following", "seq").rows.where(F.col("state").isNotNull())
+    changed = OrderedGroups.of(bounded, key, ["seq"], like=turns).numbered("version").rows
+
+    unchanged = stored.join(named, key, "left_anti").withColumn("version", F.lit(1))
+    return changed.unionByName(unchanged, allowMissingColumns=True).select(
+        *key,
+        F.col("version").cast("int"),
+        F.col("seq").alias("from_seq"),
+        F.col("following.seq").alias("to_seq"),
+        "state.*",
+    )
+
+
+def loans_after(versions: DataFrame, seq: int) -> DataFrame:
+    """The loans as they stood once every change up to `seq` had been made."""
+    begun = F.isnull("from_seq") | (F.col("from_seq") <= seq)
+    going_on = F.isnull("to_seq") | (F.col("to_seq") > seq)
+    return versions.where(begun & going_on).drop(*_VERSION_COLUMNS)

@@ -16,6 +16,7 @@ from carrel.operators.core.joins import lookup, taken_values
 from carrel.sources.scratch import materialize
 
 CONTACTS = ("email", "phone")
+IDENTITY = ("member_id", *CONTACTS)
 
 
 @dataclass(frozen=True)
@@ -33,15 +34,22 @@ def _tokens(people: DataFrame, columns: tuple[str, ...], *keep: str) -> DataFram
     return tokens.where(F.col("token").isNotNull())
 
 
-def register_members(applications: DataFrame, members: DataFrame, as_of: date) -> Registrations:
+def identity_tokens(people: DataFrame) -> DataFrame:
+    """A `token` for each id, email and phone that members hold or applicants ask for."""
+    return _tokens(people, IDENTITY)
+
+
+def register_members(
+    applications: DataFrame, members: DataFrame, as_of: date, held: DataFrame | None = None
+) -> Registrations:
     """Accept, as if one at a time in `seq` order, applicants whose id, email and phone are free.
 
-    An application without an id is refused, and a refused one blocks nobody.
+    An application without an id is refused, and a refused one blocks nobody. If `held` has those of
+    the members' `identity_tokens` that the applicants could clash with, no member is read.
     """
-    identity = ("member_id", *CONTACTS)
     has_id = F.col("member_id").isNotNull()
-    claims = _tokens(applications.where(has_id), identity, "seq").withColumnRenamed("seq", "turn")
-    taken = taken_values(_tokens(members, identity), claims, "token")
+    claims = _tokens(applications.where(has_id), IDENTITY, "seq").withColumnRenamed("seq", "turn")
+    taken = taken_values(identity_tokens(members) if held is None else held, claims, "token")
     blocked = materialize(lookup(claims, taken, ["token"], "left_semi").select("turn").distinct())
     refused = blocked.unionByName(refused_turns(claims.join(blocked, "turn", "left_anti")))
 

@@ -44,6 +44,13 @@ def answer_searches(
     return answers.select("enquiry_id", "book_id", "title", "available_copies")
 
 
+def books_searched_for(searches: DataFrame, books: DataFrame) -> DataFrame:
+    """Once each, the id, title and lower-case author of the books that any search finds."""
+    asked = searches.select(F.lower("author"), F.lower("title_fragment")).toDF(*_SEARCH)
+    matches = _matches(asked.dropna().distinct(), books, DIRECT_SEARCHES)
+    return matches.select("book_id", "title", "author").distinct()
+
+
 def _matches(searches: DataFrame, books: DataFrame, direct_searches: int) -> DataFrame:
     """Pair different searches with their books without trying every search on every book.
 

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel import steps
 from carrel.functions.loans import FINE_TYPE, TOTAL_TYPE
 from carrel.operators import maintenance, registration
 from carrel.operators.core.joins import union_all
 from carrel.policy import FINE_PER_DAY, RETENTION_YEARS, RUN_DATE
 from carrel.sources.library import Library
 from carrel.sources.schemas import STORED
-from carrel.sources.tables import Append, Replace
+from carrel.sources.tables import Replace
 
 
 def recompute_fines(
@@ -19,8 +20,7 @@ def recompute_fines(
 ) -> DataFrame:
     """Reprice every late return at the daily rate, and return the loans as published."""
     library = Library.open(spark, folder)
-    repriced = maintenance.recompute_fines(library.loans, rate)
-    return library.publish(output, loans=Replace(repriced)).loans
+    return library.publish("recompute_fines", output, **steps.recompute_fines(library, rate)).loans
 
 
 def mark_overdue_loans(
@@ -28,15 +28,15 @@ def mark_overdue_loans(
 ) -> DataFrame:
     """Turn lapsed pending loans overdue, and return the loans as published."""
     library = Library.open(spark, folder)
-    relabelled = maintenance.mark_overdue_loans(library.loans, as_of)
-    return library.publish(output, loans=Replace(relabelled)).loans
+    changes = steps.mark_overdue_loans(library, as_of)
+    return library.publish("mark_overdue_loans", output, **changes).loans
 
 
 def recategorize_books(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """File every book under its publication era, and return the books as published."""
     library = Library.open(spark, folder)
-    refiled = maintenance.recategorize_books(library.books)
-    return library.publish(output, books=Replace(refiled)).books
+    refiled = Replace(maintenance.recategorize_books(library.books), in_place=True)
+    return library.publish("recategorize_books", output, books=refiled).books
 
 
 def register_members(
@@ -47,15 +47,8 @@ def register_members(
     Publishes the new members with `application_decisions`, and returns the decisions.
     """
     library = Library.open(spark, folder)
-    intake = _intake(library, as_of)
-    return library.publish(
-        output, members=Append(intake.new_members), application_decisions=Replace(intake.decisions)
-    ).table("application_decisions")
-
-
-def _intake(library: Library, as_of: date) -> registration.Registrations:
-    applications = library.table("member_applications")
-    return registration.register_members(applications, library.members, as_of)
+    changes = steps.register_members(library, as_of)
+    return library.publish("register_members", output, **changes).table("application_decisions")
 
 
 def archive_loans(
@@ -70,11 +63,8 @@ def archive_loans(
     Returns the rows of both tables as published, each with its `location`.
     """
     library = Library.open(spark, folder)
-    published = library.publish(
-        output,
-        loans=Replace(maintenance.purge_archived_loans(library.loans, as_of, years)),
-        loan_archive=Append(maintenance.expired_loans(library.loans, as_of, years)),
-    )
+    changes = steps.archive_loans(library, as_of, years)
+    published = library.publish("archive_loans", output, **changes)
     return union_all(
         published.table(name).select(F.lit(name).alias("location"), "*")
         for name in ("loans", "loan_archive")
@@ -93,16 +83,20 @@ def run_maintenance(
 ) -> DataFrame:
     """Reprice late returns, admit applicants, archive old loans and refile books, as one change.
 
-    All four tables are written afresh, which also compacts them. Returns a summary of each.
+    All four tables are written afresh, so they share no files with the input. Returns a summary
+    of each.
     """
     before = Library.open(spark, folder)
     repriced = maintenance.recompute_fines(before.loans)
+    applications = before.table("member_applications")
+    admitted = registration.register_members(applications, before.members, as_of).new_members
     after = before.publish(
+        "run_maintenance",
         output,
-        loans=Replace(maintenance.purge_archived_loans(repriced, as_of)),
+        loans=Replace(maintenance.purge_archived_loans(repriced, as_of), in_place=True),
         loan_archive=Replace(maintenance.archive_loans(repriced, before.loan_archive, as_of)),
-        members=Replace(before.members.unionByName(_intake(before, as_of).new_members)),
-        books=Replace(maintenance.recategorize_books(before.books)),
+        members=Replace(before.members.unionByName(admitted)),
+        books=Replace(maintenance.recategorize_books(before.books), in_place=True),
     )
     updated = {
         "loans": ~F.col("fine_amount").eqNullSafe(maintenance.recomputed_fine()),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel.operators import books, search
 from carrel.operators.enquiries import of_kind
+from carrel.sources import clustered
 from carrel.sources.library import Library
 
 
@@ -11,7 +12,8 @@ def search_books(
     spark: SparkSession, folder: str, author: str = "various hands", title_fragment: str = "atlas"
 ) -> DataFrame:
     """Find the books of one author whose title contains a text, ignoring case."""
-    return search.search_books(Library.open(spark, folder).books, author, title_fragment)
+    by_author = clustered.find(Library.open(spark, folder), "books_by_author", author)
+    return search.search_books(by_author, author, title_fragment)
 
 
 def answer_searches(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carrel.operators import fines, history, loans
 from carrel.operators.enquiries import of_kind
 from carrel.policy import FINE_PER_DAY, HISTORY_START, RUN_DATE
+from carrel.sources import clustered
 from carrel.sources.library import Library
 
 
@@ -32,7 +33,8 @@ def member_history(spark: SparkSession, folder: str) -> DataFrame:
     """List the loans of each member whose history an enquiry asks for."""
     library = Library.open(spark, folder)
     asked = of_kind(library.table("enquiries"), "history")
-    return loans.member_history(library.loans, library.books, asked)
+    nearby = clustered.around(library, "loans_by_member", asked)
+    return loans.member_history(nearby, library.books, asked)
 
 
 def previous_loan_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ def run_reports(
     try:
         for shared in counts:
             shared.persist()
-        published = library.publish(output, **reports)
+        published = library.publish("run_reports", output, **reports)
     finally:
         for shared in counts:
             shared.unpersist()

@@ -5,15 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel.operators import changes, search
 from carrel.operators.core.joins import union_all
-from carrel.sources.clustered import KEY, LAYOUTS, clustered_copy
+from carrel.operators.enquiries import of_kind
+from carrel.sources import clustered
+from carrel.sources.clustered import KEY, LAYOUTS
 from carrel.sources.library import Library
-from carrel.sources.schemas import STORED
-from carrel.sources.tables import Replace
+from carrel.sources.schemas import LOAN
+from carrel.sources.scratch import materialize
 
 # What a scan shows if no table is named: the loans, as the desk follows them up.
 DESK_COLUMNS = ("transaction_id", "book_id", "due_date", "fine_amount", "status")
 
+# What a lookup shows of a loan.
+LOOKUP_COLUMNS = ("due_date", "return_date", "fine_amount", "status")
+
 
 def scan_table(
     spark: SparkSession, folder: str, table: str | None = None, columns: Sequence[str] | None = None
@@ -30,7 +36,7 @@ def write_clustered(spark: SparkSession, folder: str, output: str | None = None)
     Returns, read back from the copies, each key value with its number and range of rows.
     """
     library = Library.open(spark, folder)
-    copies = library.publish(output, **{name: clustered_copy(library, name) for name in LAYOUTS})
+    copies = _with_copies(library, "write_clustered", output)
     return union_all(
         copies.table(name)
         .groupBy(F.lit(name).alias("layout"), F.col(KEY).alias("key_value"))
@@ -44,14 +50,43 @@ def write_clustered(spark: SparkSession, folder: str, output: str | None = None)
     )
 
 
-def compact_library(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Rewrite the four stored tables, folding in appended parts and patches.
+def lookups_after_changes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the lookup copies, merge the change log into loans and copies, and answer from them.
 
-    They then share no files with earlier states. Returns each table's number of rows.
+    Returns, for each copy, the rows that the enquiries lead to: the books searched for, all books
+    of their titles, their loans, and the loans of the members whose history is asked for.
     """
-    library = Library.open(spark, folder)
-    compacted = library.publish(output, **{name: Replace(library.table(name)) for name in STORED})
-    return union_all(
-        compacted.table(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-        for name in STORED
+    before = _with_copies(Library.open(spark, folder), "lookups_after_changes", output)
+    log = before.table("loan_changes")
+    loans = before.touched("loans", log.select("transaction_id"))
+    merged = materialize(changes.merge_loan_changes(loans.rows, log))
+    renewed = clustered.copies(loans=merged.unionByName(loans.rest.read(spark)))
+    after = before.advance(None, loans=loans.overwrite(merged), **renewed)
+
+    enquiries = after.table("enquiries")
+    searches = of_kind(enquiries, "search")
+    by_author = clustered.around(after, "books_by_author", searches)
+    hits = materialize(search.books_searched_for(searches, by_author))
+    wanted = {
+        "books_by_title": hits,
+        "loans_by_book": hits,
+        "loans_by_member": of_kind(enquiries, "history"),
+    }
+    found = {name: clustered.find_all(after, name, keys) for name, keys in wanted.items()}
+    found["books_by_author"] = LAYOUTS["books_by_author"].keyed(hits)
+    return union_all(_as_lookups(name, rows) for name, rows in found.items())
+
+
+def _with_copies(library: Library, job: str, output: str | None) -> Library:
+    copies = clustered.copies(books=library.books, loans=library.loans)
+    return library.publish(job, output, **copies)
+
+
+def _as_lookups(name: str, rows: DataFrame) -> DataFrame:
+    absent = {c: F.lit(None).cast(LOAN[c]) for c in LOOKUP_COLUMNS if c not in rows.columns}
+    return rows.withColumns(absent).select(
+        F.lit(name).alias("layout"),
+        F.col(KEY).cast("string").alias("key_value"),
+        F.col(LAYOUTS[name].row_id).alias("row_id"),
+        *LOOKUP_COLUMNS,
     )

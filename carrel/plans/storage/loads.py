@@ -1,17 +1,16 @@
 """Loading exports and change logs into the stored tables."""
 
-from uuid import NAMESPACE_URL, uuid5
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel import steps
 from carrel.functions.loans import TOTAL_TYPE
 from carrel.operators import changes, loading
 from carrel.operators.core.joins import union_all
-from carrel.sources.catalog import register_database
+from carrel.sources.catalog import create_library, default_database
 from carrel.sources.library import Library
-from carrel.sources.schemas import CONSTRAINTS, IMPORTS, STORED, ddl
-from carrel.sources.tables import Append, Replace, empty_table
+from carrel.sources.schemas import IMPORTS, STORED, ddl
+from carrel.sources.tables import Replace, empty_table
 
 
 def setup_library(
@@ -22,15 +21,16 @@ def setup_library(
     Rows that fail go to `rejected_<table>` with a reason. The database is named after the output
     folder unless a name is given. Returns what each of the four tables holds, read through it.
     """
-    source = Library.open(spark, folder)
+    source = Library.open(spark, Library.open(spark, folder).origin)
     tables = {name: empty_table(spark, ddl(columns)) for name, columns in STORED.items()}
     for name, export in IMPORTS.items():
         load = loading.load_rows(name, source.table(export), tables[name], parents=tables)
         tables |= {name: load.accepted, f"rejected_{name}": load.rejected}
-    library = source.publish(output, **{name: Replace(rows) for name, rows in tables.items()})
+    written = {name: Replace(rows) for name, rows in tables.items()}
+    library = source.publish("setup_library", output, **written)
 
-    database = database or f"library_{uuid5(NAMESPACE_URL, library.folder).hex[:12]}"
-    register_database(library, database)
+    database = database or default_database(library)
+    create_library(library, database)
     return union_all(_holdings(library, database, name) for name in STORED)
 
 
@@ -73,24 +73,34 @@ def load_loan_batches(spark: SparkSession, folder: str, output: str | None = Non
     load = loading.load_loan_batches(
         library.table("loan_imports"), library.loans, library.members, library.books
     )
-    _publish_load(library, "loans", load, output)
+    library.publish("load_loan_batches", output, **steps.store_import("loans", load))
     return load.batches
 
 
 def _load_table(library: Library, name: str, output: str | None) -> DataFrame:
-    parents = {parent: library.table(parent) for parent in CONSTRAINTS[name].parents.values()}
-    load = loading.load_rows(name, library.table(IMPORTS[name]), library.table(name), parents)
-    _publish_load(library, name, load, output)
+    load = steps.check_import(library, name)
+    library.publish(f"load_{name}", output, **steps.store_import(name, load))
     return load.receipt
 
 
-def _publish_load(library: Library, name: str, load: loading.Load, output: str | None) -> None:
-    tables = {name: Append(load.accepted), f"rejected_{name}": Replace(load.rejected)}
-    library.publish(output, **tables)
-
-
 def merge_loan_changes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Bring the loans up to date with their change log, and return them as published."""
     library = Library.open(spark, folder)
-    merged = changes.merge_loan_changes(library.loans, library.table("loan_changes"))
-    return library.publish(output, loans=Replace(merged)).loans
+    log = library.table("loan_changes")
+    loans = library.touched("loans", log.select("transaction_id"))
+    merged = loans.overwrite(changes.merge_loan_changes(loans.rows, log))
+    return library.publish("merge_loan_changes", output, loans=merged).loans
+
+
+def loan_version_history(
+    spark: SparkSession, folder: str, output: str | None = None, after_seq: int | None = None
+) -> DataFrame:
+    """Publish `loan_versions`: every state that each loan has had, and when it began and ended.
+
+    Returns that table or, given `after_seq`, the loans as it shows them just after that change.
+    """
+    library = Library.open(spark, folder)
+    versions = changes.loan_versions(library.loans, library.table("loan_changes"))
+    published = library.publish("loan_version_history", output, loan_versions=Replace(versions))
+    history = published.table("loan_versions")
+    return history if after_seq is None else changes.loans_after(history, after_seq)

@@ -9,8 +9,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrel.policy import RUN_DATE
+from carrel.policy import LOAN_DAYS, RUN_DATE
 from carrel.sources.library import Library
+from carrel.sources.schemas import UPDATE_MARKS
+from carrel.streaming.desk import LendingDesk
 from carrel.streaming.fines import MonthlyFines, OverdueBalances
 from carrel.streaming.records import LoanUpdates, Registration
 from carrel.streaming.runner import catch_up
@@ -34,12 +36,30 @@ def stream_circulation(
     return current.table("call_outcomes")
 
 
+def stream_lending_desk(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    as_of: date = RUN_DATE,
+    loan_days: int = LOAN_DAYS,
+    database: str | None = None,
+) -> DataFrame:
+    """Follow the requests and loan updates, lending and restocking, and log what came of each.
+
+    A `database`, if named, shows the loans and books to SQL as they change.
+    """
+    desk, library = LendingDesk(as_of, loan_days), Library.open(spark, folder)
+    return catch_up(desk, library, output, files_per_batch, database).table("desk_outcomes")
+
+
 def stream_loan_updates(
     spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the loan updates, and keep each loan at its latest one."""
     current = catch_up(LoanUpdates(), Library.open(spark, folder), output, files_per_batch)
-    return current.loans.join(current.table("loan_update_marks"), "transaction_id", "left")
+    marks = current.table(UPDATE_MARKS, ["transaction_id", "last_seq"])
+    return current.loans.join(marks, "transaction_id", "left")
 
 
 def stream_register_members(

@@ -1,43 +1,30 @@
-"""Creating a library, and making its tables known to Spark SQL."""
+"""Making a library's tables known to Spark SQL."""
 
 import re
+from uuid import NAMESPACE_URL, uuid5
 
 from carrel.sources.library import Library
 from carrel.sources.schemas import STORED, ddl
-from carrel.sources.tables import Replace, empty_table
 
+# The view behind the four names of a database that follows a library.
+_STATE = "library_state"
 
-def create_library(inbox: Library, output: str, database: str) -> Library:
-    """Open the library in `output`, creating its four empty tables and its database if absent.
 
-    `inbox` is the plain folder to which its exports and feeds are delivered.
-    """
-    library = Library.open(inbox.spark, output)
-    if not library.version:
-        empty = {name: empty_table(inbox.spark, ddl(columns)) for name, columns in STORED.items()}
-        library = inbox.publish(output, **{name: Replace(rows) for name, rows in empty.items()})
-    register_database(library, database)
-    return library
+def default_database(library: Library) -> str:
+    """A database name that belongs to the library's folder."""
+    return f"library_{uuid5(NAMESPACE_URL, library.folder).hex[:12]}"
 
 
-def register_database(library: Library, database: str) -> None:
-    """Create the database and its four tables if absent, and point them at this state's files.
+def create_library(library: Library, database: str) -> None:
+    """Create the database and its four tables if absent, on a state that was just written whole.
 
-    The tables are external, so dropping them deletes no data. A catalog table is one folder; run
-    `compact_library` first on a state that has appended parts or patches.
+    The tables are external, so dropping them deletes no data.
     """
-    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
-        raise ValueError(f"{database!r} is not a plain SQL name")
-    tables = {name: library.locate(name) for name in STORED}
-    if scattered := [name for name, t in tables.items() if len(t.parts) != 1 or t.patches]:
-        raise ValueError(f"not in one folder: {', '.join(scattered)}; run compact_library first")
-
     sql = library.spark.sql
-    # The database gets a folder of its own, because dropping a database removes its folder.
-    home = _literal(f"{library.folder}/_database")
-    sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
-    for name, table in tables.items():
-        location = _literal(table.parts[0])
+    _prepare(library, database, "EXTERNAL")
+    for name in STORED:
+        table = library.locate(name)
+        (location,) = map(_literal, table.folders)
         sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{name} ({table.schema})"
             f" USING parquet LOCATION {location}"
@@ -45,11 +32,66 @@ def register_database(library: Library, database: str) -> None:
         sql(f"ALTER TABLE {database}.{name} SET LOCATION {location}")
 
 
+def register_database(library: Library, database: str) -> None:
+    """Make the four table names of a database, new or not, show this state of the library.
+
+    Spark can repoint only one table at a time, and only at one folder. So the names are typed views
+    of one further view, and replacing that moves all four at once. Each reads only its own files.
+    """
+    sql = library.spark.sql
+    _prepare(library, database, "VIEW")
+    branches = (branch for name in STORED for branch in _branches(library, name))
+    sql(f"CREATE OR REPLACE VIEW {database}.{_STATE} AS {' UNION ALL '.join(branches)}")
+    for name in STORED:
+        sql(
+            f"CREATE VIEW IF NOT EXISTS {database}.{name} AS"
+            f" SELECT {name}.* FROM {database}.{_STATE} WHERE table_name = '{name}'"
+        )
+
+
 def register_views(library: Library) -> None:
     """Make the four stored tables of any state queryable as temporary views of the session."""
     for name in STORED:
         library.table(name).createOrReplaceTempView(name)
 
 
+def _prepare(library: Library, database: str, wanted_type: str) -> None:
+    """Create the database if absent, and free the four names of entries of another type."""
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
+        raise ValueError(f"{database!r} is not a plain SQL name")
+    spark = library.spark
+    # The database gets a folder of its own, because dropping a database removes its folder.
+    home = _literal(f"{library.folder}/_database")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
+
+    names = filter(spark.catalog.tableExists, (f"{database}.{name}" for name in STORED))
+    types = {name: spark.catalog.getTable(name).tableType for name in names}
+    if "MANAGED" in types.values():
+        raise ValueError(f"{database} has managed tables of these names, which hold their own data")
+    for name, found in types.items():
+        if found != wanted_type:
+            spark.sql(f"DROP {'VIEW' if found == 'VIEW' else 'TABLE'} {name}")
+
+
+def _branches(library: Library, name: str) -> list[str]:
+    """Selects of a table's rows, as a struct under its name beside nulls for the other tables."""
+
+    def select(own_row: str, source: str) -> str:
+        rows = (
+            f"CAST({own_row if table == name else 'NULL'} AS struct<{ddl(columns)}>) AS {table}"
+            for table, columns in STORED.items()
+        )
+        return f"SELECT '{name}' AS table_name, {', '.join(rows)} {source}"
+
+    # Folders that were written together are read by one pattern.
+    siblings: dict[str, list[str]] = {}
+    for parent, _, child in (folder.rpartition("/") for folder in library.locate(name).folders):
+        siblings.setdefault(parent, []).append(child)
+    patterns = [f"{parent}/{{{','.join(children)}}}" for parent, children in siblings.items()]
+    row = f"struct({', '.join(STORED[name])})"
+    stored = [select(row, f"FROM parquet.`{each.replace('`', '``')}`") for each in patterns]
+    return stored or [select("NULL", "WHERE false")]
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -3,16 +3,21 @@
 A copy has one folder per hash bucket of the key, and is sorted by the key within each. A lookup
 opens one folder and skips within it by Parquet's statistics. Files are cut by key and row id, so a
 busy key is spread over as many files and tasks as it needs.
+
+A state never has an outdated copy: a job that changes a table either writes its copies anew or
+loses them, and lookups then read the table itself.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrel.operators.core.joins import lookup
 from carrel.sources.library import Library
-from carrel.sources.schemas import CONSTRAINTS, STORED
-from carrel.sources.tables import Replace
+from carrel.sources.schemas import CONSTRAINTS, STORED, ddl
+from carrel.sources.tables import TableFiles
 
 BUCKETS = 16
 KEY = "lookup_key"
@@ -35,6 +40,10 @@ class Layout:
         kind = STORED[self.table][self.column]
         return F.lower(value) if kind == "string" else value.cast(kind)
 
+    def keyed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their key."""
+        return rows.withColumn(KEY, self.key(F.col(self.column)))
+
 
 LAYOUTS = {
     "books_by_author": Layout("books", "author"),
@@ -44,24 +53,59 @@ LAYOUTS = {
 }
 
 
-def _bucket(key: Column) -> Column:
-    return F.pmod(F.hash(key), F.lit(BUCKETS))
+@dataclass(frozen=True)
+class Copy:
+    """The change that stores all the `rows` of a table in one layout."""
 
+    layout: Layout
+    rows: DataFrame
 
-def clustered_copy(library: Library, name: str) -> Replace:
-    """The named layout of the library's table, ready to be published."""
-    layout = LAYOUTS[name]
-    order = (BUCKET, KEY, layout.row_id)
-    rows = (
-        library.table(layout.table)
-        .withColumn(KEY, layout.key(F.col(layout.column)))
-        .withColumn(BUCKET, _bucket(F.col(KEY)))
-    )
-    return Replace(rows.repartitionByRange(*order).sortWithinPartitions(*order), [BUCKET])
+    def write(self, before: TableFiles | None, path: str) -> TableFiles:
+        order = (BUCKET, KEY, self.layout.row_id)
+        rows = self.layout.keyed(self.rows).withColumn(BUCKET, _bucket(F.col(KEY)))
+        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        clustered.write.parquet(path, partitionBy=BUCKET)
+        return TableFiles(ddl(dict(rows.dtypes)), [path], copy_of=self.layout.table)
+
+
+def copies(**tables: DataFrame) -> dict[str, Copy]:
+    """Every layout of the named tables, to be published with or after these rows."""
+    layouts = {name: layout for name, layout in LAYOUTS.items() if layout.table in tables}
+    return {name: Copy(layout, tables[layout.table]) for name, layout in layouts.items()}
 
 
 def find(library: Library, name: str, value: str | int | None) -> DataFrame:
-    """The rows with one key value, read from the named layout as it was last published."""
+    """The rows with one key value, from the named copy if the state has it."""
     key = LAYOUTS[name].key(F.lit(value))
-    wanted = (F.col(BUCKET) == _bucket(key)) & F.col(KEY).eqNullSafe(key)
-    return library.table(name).where(wanted).drop(KEY, BUCKET)
+    return _in_buckets(library, name, [_bucket(key)]).where(F.col(KEY).eqNullSafe(key)).drop(KEY)
+
+
+def around(library: Library, name: str, wanted: DataFrame) -> DataFrame:
+    """The table's rows with a key of `wanted`, and as few others as the named copy lets one read.
+
+    `wanted` has the layout's column. Only its buckets and its range of keys are read.
+    """
+    layout = LAYOUTS[name]
+    if name not in library.published:
+        return library.table(layout.table)
+    keys = layout.keyed(wanted).dropna(subset=[KEY])
+    reach = keys.agg(F.collect_set(_bucket(F.col(KEY))), F.min(KEY), F.max(KEY))
+    buckets, low, high = reach.first()
+    return _in_buckets(library, name, buckets).where(F.col(KEY).between(low, high)).drop(KEY)
+
+
+def find_all(library: Library, name: str, wanted: DataFrame) -> DataFrame:
+    """Once each and with their key, the rows that have a non-null key of `wanted`."""
+    layout = LAYOUTS[name]
+    keys = layout.keyed(wanted).select(KEY).dropna().distinct()
+    return lookup(layout.keyed(around(library, name, wanted)), keys, [KEY], "left_semi")
+
+
+def _bucket(key: Column) -> Column:
+    return F.pmod(F.hash(key), F.lit(BUCKETS))
+
+
+def _in_buckets(library: Library, name: str, buckets: Iterable[Column | int]) -> DataFrame:
+    if name not in library.published:
+        return LAYOUTS[name].keyed(library.table(LAYOUTS[name].table))
+    return library.table(name).where(F.col(BUCKET).isin(list(buckets))).drop(BUCKET)

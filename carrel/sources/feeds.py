@@ -1,32 +1,29 @@
-"""How far into a feed the desk has got.
+"""Which rows of a feed have taken effect.
 
-Issuing and restocking must not happen twice, though a feed keeps its old rows while new ones
-arrive. So a state records the highest `seq` applied to it, in the one-row table `<feed>_applied`.
+Issuing and restocking must happen once, though a feed keeps its old rows while new ones arrive, in
+any order. So a state has a log of each `seq` that its loans and books reflect. Batch jobs and
+streams share these logs, and publish them together with the effects.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from carrel.operators.core.joins import lookup
 from carrel.sources.library import Library
-from carrel.sources.tables import Replace
-
-
-def unapplied(library: Library, feed: str) -> DataFrame:
-    """The rows of a feed that arrived after the last one that this state reflects."""
-    rows, highest = library.table(feed), _highest_applied(library, feed)
-    return rows if highest is None else rows.where(F.col("seq") > highest)
-
+from carrel.sources.tables import Change
 
-def mark_applied(library: Library, *feeds: str) -> dict[str, Replace]:
-    """The changes that record these feeds as applied, to be published along with their effects."""
 
-    def mark(feed: str) -> Replace:
-        highest = F.greatest(F.max("seq"), F.lit(_highest_applied(library, feed)))
-        return Replace(library.table(feed).agg(highest.alias("seq")))
+@dataclass(frozen=True)
+class Intake:
+    """The `rows` that a log does not have yet, and the change that leaves them `logged`."""
 
-    return {f"{feed}_applied": mark(feed) for feed in feeds}
+    rows: DataFrame
+    logged: dict[str, Change]
 
 
-def _highest_applied(library: Library, feed: str) -> int | None:
-    name = f"{feed}_applied"
-    return library.table(name).first().seq if name in library.published else None
+def take_new(library: Library, log: str, rows: DataFrame) -> Intake:
+    """Check rows against the named log, of which only their ranges of `seq` are read."""
+    known = library.touched(log, rows.select("seq"))
+    new = lookup(rows, known.rows, ["seq"], "left_anti")
+    return Intake(new, {log: known.add(new.select("seq").distinct())})

@@ -22,6 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly inside a folder."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location)
+    return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)

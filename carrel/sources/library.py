@@ -10,16 +10,16 @@ and running it again starts from the same input and gives the same tables.
 import json
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.sources import files
-from carrel.sources.schemas import SCHEMAS, ddl
-from carrel.sources.scratch import shared_folder
-from carrel.sources.tables import Change, TableFiles
+from carrel.sources.schemas import RECORDS, SCHEMAS, ddl
+from carrel.sources.scratch import trial_folder
+from carrel.sources.tables import Change, TableFiles, Touched
 
 # Tables of one version that are written side by side, so that small ones don't idle the cluster.
 CONCURRENT_WRITES = 6
@@ -30,8 +30,9 @@ class Library:
     """One unchanging state of a library.
 
     `origin` is the plain folder that this state descends from. Tables that no job has published
-    are read from there, so feeds keep arriving in one place while the state moves on. `batch_id`
-    is the last micro-batch included, if a stream published this state.
+    are read from there, so feeds keep arriving in one place while the state moves on. `writer`
+    names the job that published this state and the folder that it read, and `batch_id` is its last
+    batch included, if it works in batches.
     """
 
     spark: SparkSession
@@ -39,6 +40,7 @@ class Library:
     origin: str
     published: Mapping[str, TableFiles] = field(default_factory=dict)
     version: int = 0
+    writer: str | None = None
     batch_id: int | None = None
     _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
@@ -51,7 +53,8 @@ class Library:
             return cls(spark, folder, origin=folder)
         noted = json.loads(files.read_text(spark, _version_file(folder, version)))
         published = {name: TableFiles(**entry) for name, entry in noted["tables"].items()}
-        return cls(spark, folder, noted["origin"], published, version, noted["batch_id"])
+        origin, writer, batch_id = noted["origin"], noted["writer"], noted["batch_id"]
+        return cls(spark, folder, origin, published, version, writer, batch_id)
 
     @property
     def books(self) -> DataFrame:
@@ -84,6 +87,8 @@ class Library:
         """Where a table's rows lie. An archive that was never created is empty."""
         if name in self.published:
             return self.published[name]
+        if name in RECORDS:
+            return TableFiles(ddl(RECORDS[name]))
         if name not in SCHEMAS:
             known = ", ".join(sorted({*SCHEMAS, *self.published}))
             raise ValueError(f"no table {name}; the tables are {known}")
@@ -91,30 +96,48 @@ class Library:
         absent = name == "loan_archive" and not files.exists(self.spark, path)
         return TableFiles(ddl(SCHEMAS[name]), [] if absent else [path])
 
-    def output_folder(self, output: str | None) -> str:
-        """The folder for a job on this state: `output`, or else a new one for a trial run."""
-        output = output or f"{shared_folder(self.spark)}/carrel-trial-{uuid4().hex}"
-        folder = files.qualify(self.spark, str(output))
-        if folder in (self.folder, self.origin):
-            raise ValueError(f"{folder} is an input of this job and cannot be its output")
-        return folder
-
-    def publish(self, output: str | None, /, **changes: Change) -> "Library":
-        """Publish this state, with the changes to the named tables, as the newest in `output`."""
-        folder = self.output_folder(output)
-        return self._write(folder, _newest_version(self.spark, folder) + 1, None, changes)
+    def touched(self, name: str, keys: DataFrame) -> Touched:
+        """The partitions of a table for the values in the one column of `keys`."""
+        return self.locate(name).touched_by(keys)
+
+    def highest(self, name: str, column: str) -> DataFrame:
+        """As few of a table's rows as are sure to include the greatest value of a column."""
+        return self.locate(name).highest(self.spark, column)
+
+    def earlier_run(self, job: str, output: str | None) -> "Library":
+        """What a job on this state has so far published in `output`; version 0 if nothing.
+
+        Without an `output`, that is a new folder for a trial run. A folder that another job wrote,
+        or the same job from another input, is refused: a new version would hide its work.
+        """
+        earlier = Library.open(self.spark, output or trial_folder(self.spark))
+        if earlier.folder in (self.folder, self.origin):
+            raise ValueError(f"{earlier.folder} is an input of this job and cannot be its output")
+        if earlier.writer not in (None, self._writer(job)):
+            raise ValueError(f"{earlier.folder} already holds the output of {earlier.writer}")
+        return earlier
+
+    def publish(self, job: str, output: str | None, /, **changes: Change) -> "Library":
+        """Publish this state, with a job's changes by table, as the newest in `output`."""
+        earlier = self.earlier_run(job, output)
+        moved = replace(
+            self, folder=earlier.folder, version=earlier.version, writer=self._writer(job)
+        )
+        return moved._write(None, changes)
 
     def advance(self, batch_id: int | None, /, **changes: Change) -> "Library":
-        """Publish the changes made by one micro-batch as the next state of this same folder."""
-        return self._write(self.folder, self.version + 1, batch_id, changes)
+        """Publish the changes made by one batch as the next state of this same folder."""
+        return self._write(batch_id, changes)
+
+    def _writer(self, job: str) -> str:
+        return f"{job} on {self.folder}"
 
-    def _write(
-        self, folder: str, version: int, batch_id: int | None, changes: Mapping[str, Change]
-    ) -> "Library":
-        attempt = f"{folder}/v{version}-{uuid4().hex[:8]}"
+    def _write(self, batch_id: int | None, changes: Mapping[str, Change]) -> "Library":
+        version = self.version + 1
+        attempt = f"{self.folder}/v{version}-{uuid4().hex[:8]}"
 
         def write(name: str) -> TableFiles:
-            before = self.locate(name) if name in self.published or name in SCHEMAS else None
+            before = self.locate(name) if name in {*self.published, *SCHEMAS, *RECORDS} else None
             return changes[name].write(before, f"{attempt}/{name}.parquet")
 
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
@@ -122,14 +145,18 @@ class Library:
                 name: pool.submit(inheritable_thread_target(self.spark)(write), name)
                 for name in changes
             }
-        published = {**self.published, **{name: done.result() for name, done in writes.items()}}
+        # A copy of a table that changes would be out of date, unless it is written anew as well.
+        kept = {name: old for name, old in self.published.items() if old.copy_of not in changes}
+        published = kept | {name: done.result() for name, done in writes.items()}
         noted = {
             "origin": self.origin,
+            "writer": self.writer,
             "batch_id": batch_id,
             "tables": {name: asdict(table) for name, table in published.items()},
         }
-        files.create_text(self.spark, _version_file(folder, version), json.dumps(noted, indent=1))
-        return Library(self.spark, folder, self.origin, published, version, batch_id)
+        text = json.dumps(noted, indent=1)
+        files.create_text(self.spark, _version_file(self.folder, version), text)
+        return replace(self, published=published, version=version, batch_id=batch_id)
 
 
 def _version_file(folder: str, version: int) -> str:

@@ -81,6 +81,17 @@ DELIVERED = {
 
 SCHEMAS = {**STORED, **DELIVERED}
 
+# The desk's own records, which are empty until a job writes them: the requests and updates that
+# loans and books reflect, and the loans to which a stream gave a status without restocking.
+APPLIED_REQUESTS = "applied_requests"
+APPLIED_UPDATES = "applied_updates"
+UPDATE_MARKS = "loan_update_marks"
+RECORDS = {
+    APPLIED_REQUESTS: {"seq": "bigint"},
+    APPLIED_UPDATES: {"seq": "bigint"},
+    UPDATE_MARKS: {"transaction_id": "bigint", "last_seq": "bigint", "settled_status": "string"},
+}
+
 
 @dataclass(frozen=True)
 class Constraints:

@@ -48,6 +48,11 @@ def _process_folder(spark: SparkSession, shared: str) -> files.OwnFolder:
     return folder
 
 
+def trial_folder(spark: SparkSession) -> str:
+    """A new folder for the output of a trial run, which also goes when the process ends."""
+    return files.OwnFolder(spark, _process_folder(spark, shared_folder(spark)).path, "trial").path
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and read them back from a written table, in `spark` if given.
 

@@ -1,25 +1,26 @@
 """Where the rows of a table lie, and the ways in which a job can change it.
 
-Parquet files cannot be updated, so a change is a new folder plus a note of how it relates to the
-folders before it. Appending or correcting a few rows never rewrites the rest of a table.
+A table is a list of plain Parquet folders. Files cannot be updated, so a table in which single
+rows change is partitioned by ranges of an id, or by day, and a change rewrites the partitions that
+it touches and no others.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel.sources import files
 from carrel.sources.schemas import ddl
 
-# Marks the rows of an `Upsert` whose key is to be taken out of the table.
-REMOVED = "_removed"
+# Session setting: about how many rows a range of ids is made to hold.
+PARTITION_ROWS = "spark.carrel.partitionRows"
+DEFAULT_PARTITION_ROWS = 2_000_000
 
-# This many small folders are merged into one, and this many of those again, so that a table that a
-# stream has changed a million times still lies in a few dozen.
-MERGE_EVERY = 16
-
-_WRITE = "_write"
+_RANGE = "range"
+_SECONDS_PER_DAY = 86_400
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -29,31 +30,76 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The rows of all `parts`, overridden per `key` by the newest row among the `patches`.
+    """The `folders` of a table.
 
-    `writes` counts the patches written or, while there are none, the parts appended.
+    If it is partitioned, each holds one range of `range_width` values of the `range_column`. If it
+    repeats the rows of another table, it is a `copy_of` that.
     """
 
     schema: str
-    parts: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    key: Sequence[str] = ()
-    writes: int = 0
-
-    @property
-    def patch_schema(self) -> str:
-        return f"{self.schema}, {REMOVED} boolean, {_WRITE} bigint"
+    folders: Sequence[str] = ()
+    range_column: str | None = None
+    range_width: int | None = None
+    copy_of: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's current rows."""
-        rows = _read(spark, self.schema, self.parts)
-        if not self.patches:
-            return rows
-        patches = _read(spark, self.patch_schema, self.patches)
-        untouched = rows.join(patches, [rows[k].eqNullSafe(patches[k]) for k in self.key], "anti")
-        if len(self.patches) > 1:
-            patches = _newest(patches, self.key)
-        return untouched.unionByName(patches.where(~F.col(REMOVED)).select(rows.columns))
+        """The table's rows."""
+        if not self.folders:
+            return empty_table(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*self.folders)
+
+    def touched_by(self, keys: DataFrame) -> "Touched":
+        """The partitions for the values in the one column of `keys`.
+
+        Unless the table is already cut into several ranges of that column, that is all of it.
+        """
+        if [self.range_column] != keys.columns or len(self.folders) < 2:
+            return Touched(self.read(keys.sparkSession), TableFiles(self.schema), keys)
+        stored = ", ".join(str(_range_of(folder)) for folder in self.folders)
+        numbers = keys.select(self.range_number().alias(_RANGE)).where(f"{_RANGE} IN ({stored})")
+        wanted = {number for (number,) in numbers.distinct().collect()}
+        touched = replace(self, folders=[f for f in self.folders if _range_of(f) in wanted])
+        rest = replace(self, folders=[f for f in self.folders if _range_of(f) not in wanted])
+        return Touched(touched.read(keys.sparkSession), rest, keys)
+
+    def highest(self, spark: SparkSession, column: str) -> DataFrame:
+        """Rows among which is the greatest value of a column: its last range, if there are any."""
+        if self.range_column != column:
+            return self.read(spark)
+        return replace(self, folders=sorted(self.folders, key=_range_of)[-1:]).read(spark)
+
+    def range_number(self) -> Column:
+        """The partition in which a row belongs."""
+        return F.expr(f"bigint({self.range_column}) div {self.range_width}")
+
+
+@dataclass(frozen=True)
+class Touched:
+    """The `rows` of the partitions that some `keys` fall in, and the `rest` of their table."""
+
+    rows: DataFrame
+    rest: TableFiles
+    keys: DataFrame
+
+    def overwrite(self, rows: DataFrame) -> "Change":
+        """The change in which these rows become the content of the partitions."""
+        return _Overwrite(self, rows)
+
+    def add(self, rows: DataFrame) -> "Change":
+        """The change in which these rows join the partitions."""
+        return self.overwrite(self.rows.unionByName(rows))
+
+    def replace_keys(self, rows: DataFrame) -> "Change":
+        """The change in which these rows take the place of all rows that have one of the keys."""
+        others = self.rows.join(self.keys.distinct(), self.keys.columns, "left_anti")
+        return self.overwrite(others.unionByName(rows))
+
+
+class Change(Protocol):
+    """What a job does to one table."""
+
+    def write(self, before: TableFiles | None, path: str) -> TableFiles:
+        """Write any new files to the fresh `path`, and say where the table lies then."""
 
 
 @dataclass(frozen=True)
@@ -68,78 +114,78 @@ class Create:
 
 @dataclass(frozen=True)
 class Replace:
-    """These rows become the whole table, which need not exist yet."""
+    """These rows become the whole table, which need not exist yet. It keeps any partitioning.
+
+    Rows that were changed `in_place`, as they were read, return to it without a shuffle.
+    """
 
     rows: DataFrame
-    partition_by: Sequence[str] = ()
+    in_place: bool = False
 
     def write(self, before: TableFiles | None, path: str) -> TableFiles:
-        self.rows.write.parquet(path, partitionBy=list(self.partition_by) or None)
+        if before and before.range_column:
+            return _write_ranges(replace(before, folders=()), self.rows, path, self.in_place)
+        self.rows.write.parquet(path)
         return TableFiles(ddl(dict(self.rows.dtypes)), [path])
 
 
 @dataclass(frozen=True)
 class Append:
-    """These rows are added to the table."""
+    """These rows are added: to their partitions if the table has any, else as one more folder."""
 
     rows: DataFrame
 
     def write(self, before: TableFiles, path: str) -> TableFiles:
-        if before.patches:
-            # An earlier removal of the same key would hide a plainly appended row.
-            return Upsert(self.rows, before.key).write(before, path)
-        writes = before.writes + 1
-        kept, merged = _split_for_merging(before.parts, writes)
-        earlier = _read(self.rows.sparkSession, before.schema, merged)
-        _union_as_declared(earlier, self.rows).write.parquet(path)
-        return replace(before, parts=[*kept, path], writes=writes)
+        if before.range_column:
+            touched = before.touched_by(self.rows.select(before.range_column))
+            return touched.add(self.rows).write(before, path)
+        _as_declared(before, self.rows).write.parquet(path)
+        return replace(before, folders=[*before.folders, path])
 
 
 @dataclass(frozen=True)
-class Upsert:
-    """These rows, one per key, take the place of the table's rows with that key.
-
-    Nulls are key values like any other. Where the optional `REMOVED` column is true, the key is
-    left without a row.
-    """
-
+class _Overwrite:
+    touched: Touched
     rows: DataFrame
-    key: Sequence[str]
-
-    def write(self, before: TableFiles, path: str) -> TableFiles:
-        writes = before.writes + 1 if before.patches else 1
-        kept, merged = _split_for_merging(before.patches, writes)
-        removed = F.col(REMOVED) if REMOVED in self.rows.columns else F.lit(False)
-        rows = self.rows.withColumns({REMOVED: removed, _WRITE: F.lit(writes)})
-        rows = _union_as_declared(_read(rows.sparkSession, before.patch_schema, merged), rows)
-        (_newest(rows, self.key) if merged else rows).write.parquet(path)
-        return replace(before, patches=[*kept, path], key=self.key, writes=writes)
-
-
-Change = Create | Replace | Append | Upsert
-
 
-def _read(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
-
-
-def _union_as_declared(declared: DataFrame, added: DataFrame) -> DataFrame:
-    """Both frames' rows. Files of wider types than the table's could not be read back."""
-    rows = declared.unionByName(added)
-    if rows.dtypes != declared.dtypes:
-        raise TypeError(f"rows of {added.dtypes} do not fit a table of {declared.dtypes}")
-    return rows
-
-
-def _newest(patches: DataFrame, key: Sequence[str]) -> DataFrame:
-    values = F.struct(*[name for name in patches.columns if name not in key])
-    return patches.groupBy(*key).agg(F.max_by(values, _WRITE).alias("row")).select(*key, "row.*")
-
-
-def _split_for_merging(folders: Sequence[str], writes: int) -> tuple[Sequence[str], Sequence[str]]:
-    """The folders that stay, and the last ones that this write takes in, as a counter carries."""
-    kept = len(folders)
-    while writes % MERGE_EVERY == 0:
-        kept -= MERGE_EVERY - 1
-        writes //= MERGE_EVERY
-    return folders[:kept], folders[kept:]
+    def write(self, before: TableFiles | None, path: str) -> TableFiles:
+        rest, keys = self.touched.rest, self.touched.keys
+        if not rest.range_column:
+            width = _range_width(self.touched.rows.select(keys.columns).union(keys))
+            rest = replace(rest, range_column=keys.columns[0], range_width=width)
+        return _write_ranges(rest, self.rows, path, in_place=False)
+
+
+def _range_width(keys: DataFrame) -> int:
+    """A day for times. For ids, the width that holds the wanted rows where the ids are typical."""
+    ((column, kind),) = keys.dtypes
+    if kind == "timestamp":
+        return _SECONDS_PER_DAY
+    wanted = int(keys.sparkSession.conf.get(PARTITION_ROWS, str(DEFAULT_PARTITION_ROWS)))
+    spread = keys.agg(F.count(column), F.percentile_approx(column, [0.25, 0.75], 100))
+    count, quartiles = spread.first()
+    gap = 2 * (quartiles[1] - quartiles[0]) / count if count else 0
+    return min(round(wanted * (gap or 1)) or 1, 1 << 62)
+
+
+def _write_ranges(rest: TableFiles, rows: DataFrame, path: str, in_place: bool) -> TableFiles:
+    ranged = _as_declared(rest, rows).withColumn(_RANGE, rest.range_number())
+    gathered = ranged if in_place else ranged.hint("rebalance", _RANGE)
+    gathered.write.parquet(path, partitionBy=_RANGE)
+    folders = [*rest.folders, *files.subfolders(rows.sparkSession, path)]
+    if len(set(map(_range_of, folders))) < len(folders):
+        raise ValueError("some rows belong in a partition that their keys did not touch")
+    return replace(rest, folders=folders)
+
+
+def _range_of(folder: str) -> int:
+    return int(folder.rpartition(f"{_RANGE}=")[2])
+
+
+def _as_declared(table: TableFiles, rows: DataFrame) -> DataFrame:
+    """The rows in the table's column order. Files of wider types could not be read back."""
+    declared = empty_table(rows.sparkSession, table.schema)
+    fitted = declared.unionByName(rows)
+    if fitted.dtypes != declared.dtypes:
+        raise TypeError(f"rows of {rows.dtypes} do not fit a table of {declared.dtypes}")
+    return fitted

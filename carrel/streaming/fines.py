@@ -11,7 +11,8 @@ from carrel.operators.changes import last_changes
 from carrel.operators.fines import monthly_fine_running_total, monthly_fines, with_running_total
 from carrel.policy import FINE_PER_DAY
 from carrel.sources.library import Library
-from carrel.sources.tables import REMOVED, Change, Replace, Upsert
+from carrel.sources.scratch import materialize
+from carrel.sources.tables import Change, Replace
 from carrel.streaming.runner import StreamJob
 
 _OPEN_LOAN = ("transaction_id", "member_id", "due_date")
@@ -69,17 +70,19 @@ class OverdueBalances(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         is_closed = F.col("deleted") | F.col("return_date").isNotNull()
-        return last_changes(feed).select(*_OPEN_LOAN, is_closed.alias(REMOVED))
+        return last_changes(feed).select(*_OPEN_LOAN, is_closed.alias("closed"))
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        superseded = library.table("open_loans").join(batch, "transaction_id", "left_semi")
-        still_out = batch.where(~F.col(REMOVED))
-        moves = _sum(self._entries(still_out).unionByName(self._entries(superseded, sign=-1)))
-        before = library.table("overdue_balances").join(moves, "member_id", "left_semi")
-        balances = _sum(before.unionByName(moves)).withColumn(REMOVED, F.col("overdue_loans") == 0)
+        loans = library.touched("open_loans", batch.select("transaction_id"))
+        superseded = loans.rows.join(batch, "transaction_id", "left_semi")
+        still_out = batch.where(~F.col("closed")).drop("closed")
+        entries = self._entries(still_out).unionByName(self._entries(superseded, sign=-1))
+        moves = materialize(_sum(entries))
+        balances = library.touched("overdue_balances", moves.select("member_id"))
+        owing = _sum(balances.rows.unionByName(moves)).where(F.col("overdue_loans") > 0)
         return {
-            "open_loans": Upsert(batch, ["transaction_id"]),
-            "overdue_balances": Upsert(balances, ["member_id"]),
+            "open_loans": loans.replace_keys(still_out),
+            "overdue_balances": balances.overwrite(owing),
         }
 
     def _entries(self, open_loans: DataFrame, sign: int = 1) -> DataFrame:

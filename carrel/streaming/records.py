@@ -6,45 +6,70 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.desk import last_updates
-from carrel.operators.registration import register_members
+from carrel.operators.desk import last_updates, updated_loans, with_last_updates
+from carrel.operators.registration import identity_tokens, register_members
+from carrel.sources.feeds import take_new
 from carrel.sources.library import Library
-from carrel.sources.tables import Append, Change, Create, Upsert
+from carrel.sources.schemas import APPLIED_UPDATES, UPDATE_MARKS
+from carrel.sources.scratch import materialize
+from carrel.sources.tables import Change, Replace
 from carrel.streaming.runner import StreamJob
 
 
 class LoanUpdates(StreamJob):
-    """Applies status updates to `loans`, rewriting only the loans that a batch touches.
+    """Applies status updates to `loans`, rewriting only the partitions that a batch touches.
 
     Spark's state holds each loan's update with the highest `seq`, so a lower one never overwrites
-    it. `loan_update_marks` shows that number as `last_seq`.
+    it. Nothing is restocked. `loan_update_marks` keeps that `last_seq` and the status that the loan
+    had before, from which `apply_status_changes` can later count its returns.
     """
 
     feed = "loan_updates"
 
-    def opening_tables(self, library: Library) -> dict[str, Change]:
-        return {"loan_update_marks": Create("transaction_id bigint, last_seq bigint")}
-
     def transform(self, feed: DataFrame) -> DataFrame:
         return last_updates(feed).select("transaction_id", "last.*")
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        key = ["transaction_id"]
-        updated = library.loans.join(batch, key).withColumns(
-            {"status": F.col("new_status"), "return_date": F.col("new_return_date")}
+        updates = take_new(library, APPLIED_UPDATES, batch).rows
+        loans = library.touched("loans", updates.select("transaction_id"))
+        joined = materialize(with_last_updates(loans.rows, updates))
+        named = joined.where(F.col("last").isNotNull())
+
+        marks = library.touched(UPDATE_MARKS, named.select("transaction_id"))
+        is_first = F.col("last_seq").isNull()
+        settled = F.when(is_first, F.col("status")).otherwise(F.col("settled_status"))
+        marked = named.join(marks.rows, "transaction_id", "left").select(
+            "transaction_id", F.col("last.seq").alias("last_seq"), settled.alias("settled_status")
         )
         return {
-            "loans": Upsert(updated.select(library.loans.columns), key),
-            "loan_update_marks": Upsert(batch.select(*key, F.col("seq").alias("last_seq")), key),
+            "loans": loans.overwrite(updated_loans(joined)),
+            UPDATE_MARKS: marks.replace_keys(marked),
         }
 
 
 @dataclass(frozen=True)
 class Registration(StreamJob):
-    """Appends to `members` the applicants whose id, email and phone nobody has taken so far."""
+    """Appends to `members` the applicants whose id, email and phone nobody has taken so far.
+
+    What is taken is kept in `member_tokens`, by ranges of a hash, so that a batch looks only where
+    its own values would be.
+    """
 
     as_of: date
     feed = "member_applications"
 
+    def opening_tables(self, library: Library) -> dict[str, Change]:
+        return {"member_tokens": Replace(_hashed_tokens(library.members))}
+
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        return {"members": Append(register_members(batch, library.members, self.as_of).new_members)}
+        tokens = library.touched("member_tokens", _hashed_tokens(batch).select("token_hash"))
+        intake = register_members(batch, library.members, self.as_of, held=tokens.rows)
+        admitted = materialize(intake.new_members)
+        return {
+            "members": library.touched("members", admitted.select("member_id")).add(admitted),
+            "member_tokens": tokens.add(_hashed_tokens(admitted)),
+        }
+
+
+def _hashed_tokens(people: DataFrame) -> DataFrame:
+    return identity_tokens(people).withColumn("token_hash", F.xxhash64("token"))

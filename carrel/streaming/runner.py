@@ -12,13 +12,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carrel.sources import files
+from carrel.sources.catalog import register_database
+from carrel.sources.feeds import take_new
 from carrel.sources.library import Library
 from carrel.sources.scratch import materialize, short_lived_scratch
-from carrel.sources.tables import Append, Change, Create
+from carrel.sources.tables import Change, Create
 
 # The table of every `seq` that a stream with `once_per_seq` has taken in.
 DELIVERIES = "deliveries"
@@ -36,6 +37,10 @@ class StreamJob(ABC):
     feed: str
     once_per_seq = False
 
+    @property
+    def name(self) -> str:
+        return f"the stream {type(self).__name__}"
+
     def opening_tables(self, library: Library) -> dict[str, Change]:
         """The job's own tables as they stand before the first batch."""
         return {}
@@ -44,6 +49,10 @@ class StreamJob(ABC):
         """The tables to be worked out anew when the job resumes, as its settings may differ."""
         return {}
 
+    def read(self, library: Library, files_per_batch: int | None) -> DataFrame:
+        """The stream that the job follows."""
+        return self.transform(read_feed(library, self.feed, files_per_batch))
+
     def transform(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job. An aggregation yields the groups that a batch touched."""
         return feed
@@ -56,8 +65,8 @@ class StreamJob(ABC):
 def read_feed(library: Library, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A feed as a stream, under its declared schema. Files are taken oldest first."""
     feed = library.locate(name)
-    if not files.exists(library.spark, feed.parts[0]):
-        raise FileNotFoundError(feed.parts[0])
+    if not files.exists(library.spark, feed.folders[0]):
+        raise FileNotFoundError(feed.folders[0])
     reader = library.spark.readStream.schema(feed.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -71,21 +80,26 @@ def start(
     output: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    database: str | None = None,
 ) -> StreamingQuery:
     """Start the job, or resume it if `output` holds an earlier run.
 
     With an `interval` such as "1 minute" the stream keeps polling. Without one it takes in what
-    has arrived and stops.
+    has arrived and stops. A `database`, if named, is moved on to every state that is published.
     """
-    spark, output = source.spark, source.output_folder(output)
-    stream = job.transform(read_feed(source, job.feed, files_per_batch))
-    checkpoint = f"{output}/_checkpoints/{type(job).__name__}"
-    state = _opening_state(job, source, output, checkpoint)
+    spark, stream = source.spark, job.read(source, files_per_batch)
+    earlier = source.earlier_run(job.name, output)
+    checkpoint = f"{earlier.folder}/_checkpoint"
+    state = _opening_state(job, source, earlier, checkpoint)
+    if database:
+        register_database(state, database)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         nonlocal state
         with short_lived_scratch(spark):
             state = _take_in(job, state, batch, batch_id)
+        if database:
+            register_database(state, database)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).outputMode("update").trigger(**trigger)
@@ -94,11 +108,15 @@ def start(
 
 
 def catch_up(
-    job: StreamJob, source: Library, output: str | None = None, files_per_batch: int | None = None
+    job: StreamJob,
+    source: Library,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    database: str | None = None,
 ) -> Library:
     """Take in everything that has arrived, and return the state that results."""
-    output = source.output_folder(output)
-    query = start(job, source, output, files_per_batch)
+    output = source.earlier_run(job.name, output).folder
+    query = start(job, source, output, files_per_batch, database=database)
     try:
         query.awaitTermination()
     finally:
@@ -106,40 +124,31 @@ def catch_up(
     return Library.open(source.spark, output)
 
 
-def _opening_state(job: StreamJob, source: Library, output: str, checkpoint: str) -> Library:
-    state = Library.open(source.spark, output)
-    if state.batch_id is None:
+def _opening_state(job: StreamJob, source: Library, earlier: Library, checkpoint: str) -> Library:
+    if earlier.batch_id is None:
         log = {DELIVERIES: Create("seq bigint")} if job.once_per_seq else {}
-        return source.publish(output, **job.opening_tables(source), **log)
+        return source.publish(job.name, earlier.folder, **job.opening_tables(source), **log)
     if not files.exists(source.spark, checkpoint):
-        raise ValueError(f"{output} holds batches but no checkpoint of this stream to resume from")
-    refreshed = job.refreshed_tables(state)
-    return state.advance(state.batch_id, **refreshed) if refreshed else state
+        raise ValueError(f"{earlier.folder} holds batches but no checkpoint to resume from")
+    refreshed = job.refreshed_tables(earlier)
+    return earlier.advance(earlier.batch_id, **refreshed) if refreshed else earlier
 
 
 def _take_in(job: StreamJob, state: Library, batch: DataFrame, batch_id: int) -> Library:
     expected_id = 0 if state.batch_id is None else state.batch_id + 1
     if batch_id > expected_id:
-        raise ValueError(f"{state.folder} lacks batch {expected_id}; another job has written to it")
-    if job.once_per_seq:
-        batch = _first_deliveries(batch, state.table(DELIVERIES))
-    # Also on a replay, because Spark's own state advances only as the rows are computed. Reading
-    # them back in the caller's session gives the job's joins adaptive execution.
-    rows = materialize(batch, state.spark)
+        raise ValueError(f"{state.folder} lacks batch {expected_id}; its tables were replaced")
+    # A streaming `dropDuplicates` would send all copies of a row to one task; here each task drops
+    # its own first. Rows are computed on a replay too, as Spark's own state advances only then.
+    # Reading them back in the caller's session gives the job's joins adaptive execution.
+    rows = materialize(batch.distinct() if job.once_per_seq else batch, state.spark)
     if batch_id < expected_id:
         return state
-    log = {DELIVERIES: Append(rows.select("seq"))} if job.once_per_seq else {}
-    return state.advance(batch_id, **job.apply(rows, state), **log)
-
-
-def _first_deliveries(batch: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row for each `seq` that no earlier batch had.
-
-    A streaming `dropDuplicates` would send all copies of a row to one task; here each task drops
-    its own first. The bound reaches the scan, which usually skips all but the end of the log.
-    """
-    lowest = batch.agg(F.min("seq")).first()[0]
-    return batch.distinct().join(deliveries.where(F.col("seq") >= lowest), "seq", "left_anti")
+    if not job.once_per_seq:
+        return state.advance(batch_id, **job.apply(rows, state))
+    first_deliveries = take_new(state, DELIVERIES, rows)
+    changes = job.apply(first_deliveries.rows, state)
+    return state.advance(batch_id, **changes, **first_deliveries.logged)
 
 
 @contextmanager

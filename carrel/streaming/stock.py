@@ -1,4 +1,4 @@
-"""Streams that keep the stock counters current."""
+"""Streams that keep stock counters current, in tables of their own: `books` stays as it is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from carrel.functions.loans import is_restock
 from carrel.operators.changes import UPDATE
 from carrel.operators.desk import desk_calls, replay_circulation, with_stock_moves
+from carrel.sources.feeds import take_new
 from carrel.sources.library import Library
+from carrel.sources.schemas import APPLIED_REQUESTS
 from carrel.sources.scratch import materialize
-from carrel.sources.tables import Append, Change, Create, Upsert
+from carrel.sources.tables import Change, Create
 from carrel.streaming.runner import StreamJob
 
 
@@ -26,38 +28,45 @@ class Restock(StreamJob):
         return feed.where(is_return).select("seq", "book_id")
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        restocked = F.col("count") + F.coalesce("restocked", F.lit(0))
-        stock = (F.col("available_copies") + restocked).cast("int")
+        so_far = library.touched("restocked_books", batch.select("book_id"))
         rows = (
-            batch.groupBy("book_id")
-            .count()
-            .join(library.books, "book_id")
-            .join(library.table("restocked_books", ["book_id", "restocked"]), "book_id", "left")
-            .select("book_id", restocked.alias("restocked"), stock.alias("available_copies"))
+            batch.select("book_id", F.lit(1).alias("restocked"))
+            .unionByName(so_far.rows.drop("available_copies"))
+            .groupBy("book_id")
+            .agg(F.sum("restocked").alias("restocked"))
+            .join(library.books.select("book_id", "available_copies"), "book_id")
+            .withColumn("available_copies", F.expr("int(available_copies + restocked)"))
         )
-        return {"restocked_books": Upsert(rows, ["book_id"])}
+        return {"restocked_books": so_far.overwrite(rows)}
 
 
 class Circulation(StreamJob):
-    """Answers desk calls against the live stock in `books`, and logs them in `call_outcomes`.
+    """Answers desk calls, logs them in `call_outcomes`, and keeps the books' `live_stock`.
 
     Each batch is replayed from the stock that the one before left, so a busy book's calls are
     spread over tasks here too. Calls take effect in `seq` order within a batch, and batches in
-    their order of arrival.
+    their order of arrival. Requests that `books` already reflects are not answered again.
     """
 
     feed = "circulation"
     once_per_seq = True
 
     def opening_tables(self, library: Library) -> dict[str, Change]:
-        schema = "seq bigint, book_id bigint, kind string, outcome string, available_after int"
-        return {"call_outcomes": Create(schema)}
+        outcomes = "seq bigint, book_id bigint, kind string, outcome string, available_after int"
+        stock = "book_id bigint, available_copies int"
+        return {"call_outcomes": Create(outcomes), "live_stock": Create(stock)}
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return desk_calls(feed)
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        outcomes = materialize(replay_circulation(batch, library.books, library.members))
-        moved = with_stock_moves(library.books, outcomes, "inner")
-        changed = moved.where(F.col("issued") != F.col("restocked")).select(library.books.columns)
-        return {"call_outcomes": Append(outcomes), "books": Upsert(changed, ["book_id"])}
+        calls = take_new(library, APPLIED_REQUESTS, batch).rows
+        live = library.touched("live_stock", calls.select("book_id"))
+        unmoved = library.books.select(live.rows.columns).join(live.rows, "book_id", "left_anti")
+        stock = live.rows.unionByName(unmoved)
+        outcomes = materialize(replay_circulation(calls, stock, library.members))
+        moved = with_stock_moves(stock, outcomes, "inner").select(stock.columns)
+        return {
+            "call_outcomes": library.touched("call_outcomes", outcomes.select("seq")).add(outcomes),
+            "live_stock": live.replace_keys(moved),
+        }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carrel.functions.periods import interval_start
 from carrel.policy import ISSUE, RETURN
 from carrel.sources.library import Library
-from carrel.sources.tables import REMOVED, Change, Create, Upsert
+from carrel.sources.tables import Change, Create
 from carrel.streaming.runner import StreamJob
 
 _COUNTS = {"issue_calls": ISSUE, "return_calls": RETURN}
@@ -40,20 +40,18 @@ class HourlyDeskLoad(StreamJob):
         return _timed_calls(feed, "book_id")
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        so_far = library.table("hourly_desk_load")
-        added = (
-            batch.groupBy(interval_start("event_time", 60).alias("hour_start"), "book_id")
+        calls = batch.withColumn("hour_start", interval_start("event_time", 60))
+        days = library.touched("hourly_desk_load", calls.select("hour_start"))
+        hours = (
+            calls.groupBy("hour_start", "book_id")
             .agg(*_call_counts())
             .join(library.books, "book_id", "left")
-            .select(*so_far.columns, F.lit(True).alias("touched"))
-        )
-        key = ["hour_start", "category"]
-        hours = (
-            so_far.unionByName(added, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(*[F.sum(name).alias(name) for name in _COUNTS], F.max("touched").alias("touched"))
+            .select(days.rows.columns)
+            .unionByName(days.rows)
+            .groupBy("hour_start", "category")
+            .agg(*[F.sum(name).alias(name) for name in _COUNTS])
         )
-        return {"hourly_desk_load": Upsert(hours.where("touched").drop("touched"), key)}
+        return {"hourly_desk_load": days.overwrite(hours)}
 
 
 @dataclass(frozen=True)
@@ -89,17 +87,12 @@ class DeskVisits(StreamJob):
             (F.min("event_time") - self._gap).alias("since"),
             (F.max("event_time") + self._gap).alias("until"),
         )
-        earlier = (
-            library.table("desk_visits")
-            .join(reach, "member_id")
-            .where("last_time >= since AND first_time <= until")
-            .drop("since", "until")
-        )
-        key = ["member_id", "first_time"]
-        visits = self._merge(bursts.unionByName(earlier))
-        # An earlier visit whose start no longer starts one has been taken into another.
-        changes = visits.join(earlier.select(*key), key, "full")
-        return {"desk_visits": Upsert(changes.withColumn(REMOVED, F.isnull("last_time")), key)}
+        stored = library.touched("desk_visits", reach.select("member_id"))
+        in_reach = F.expr("(last_time >= since AND first_time <= until) IS TRUE")
+        earlier = stored.rows.join(reach, "member_id", "left")
+        near, far = (earlier.where(test).drop("since", "until") for test in (in_reach, ~in_reach))
+        visits = self._merge(bursts.unionByName(near))
+        return {"desk_visits": stored.overwrite(far.unionByName(visits))}
 
     @property
     def _gap(self) -> Column:

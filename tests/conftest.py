@@ -7,6 +7,7 @@ import pytest
 
 from carrel import build_session
 from carrel.operators.core.ordered import MIN_SLICE_ROWS
+from carrel.sources.tables import PARTITION_ROWS
 from tests.awkward import awkward_tables, hollow_tables
 from tests.support import configured, write_library
 
@@ -80,3 +81,10 @@ def thin_slices(spark):
     """Make even small groups get cut into slices."""
     with configured(spark, {MIN_SLICE_ROWS: "2"}):
         yield
+
+
+@pytest.fixture
+def thin_partitions(spark):
+    """Make even small tables get several partitions."""
+    with configured(spark, {PARTITION_ROWS: "30"}):
+        yield

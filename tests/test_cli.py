@@ -36,6 +36,8 @@ def test_a_report_is_published_and_can_be_scanned(spark, small, output, capsys):
 
 
 def test_a_writing_job_takes_its_folders_and_settings(spark, small, output):
-    main(["archive_loans", small, "--output", output, "--as-of", "2030-01-01", "--years", "1"])
+    settings = ["--as-of", "2030-01-01", "--years", "1", "--database", "archived"]
+    main(["archive_loans", small, "--output", output, *settings])
     still_live = Library.open(spark, output).loans
+    assert spark.table("archived.loans").count() == still_live.count()
     assert still_live.where("status = 'Returned' AND return_date IS NOT NULL").isEmpty()

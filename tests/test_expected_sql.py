@@ -6,11 +6,14 @@ import pytest
 
 from carrel.operators.core.ordered import MIN_SLICE_ROWS
 from carrel.plans import expected_sql, jobs
-from tests.support import assert_matches_sql, configured, final_plan
+from tests.support import assert_matches_sql, configured, final_plan, written_plans
 
 JOBS = jobs()
 WITH_SQL = sorted(expected_sql())
 
+# These have a row for each of their parts, whatever the tables hold.
+SUMMARIES = ("run_reports", "keep_database_current")
+
 # Steps that don't scale: all pairs of two inputs, and Python called row by row.
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -26,7 +29,7 @@ def compare(spark, name: str, folder: str) -> None:
 
 @pytest.fixture(scope="module", params=["medium", "awkward", "hollow", "empty"])
 def comparisons(request, spark):
-    """Each selected job's finished comparison on one library.
+    """Each selected job's finished comparison on one library, and the plans of what they wrote.
 
     Jobs this small leave most cores idle, so they run side by side.
     """
@@ -34,15 +37,21 @@ def comparisons(request, spark):
     selected = {item.name for item in request.session.items}
     names = [job for job in WITH_SQL if f"test_job_equals_sql[{request.param}-{job}]" in selected]
     settings = AS_IF_LARGE if request.param == "awkward" else {}
-    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(compare, spark, name, folder) for name in names}
+    with configured(spark, settings), written_plans() as plans, ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, spark, name, folder) for name in names}, plans
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_job_equals_sql(comparisons, name):
-    comparisons[name].result()
+    finished, _ = comparisons
+    finished[name].result()
+
+
+def test_no_scratch_or_published_table_takes_a_forbidden_step(comparisons):
+    _, plans = comparisons
+    assert not [plan for plan in plans for step in FORBIDDEN_STEPS if step in plan]
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*WITH_SQL, "run_reports"}))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*WITH_SQL, *SUMMARIES}))
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty, name):
     assert JOBS[name](spark, empty).collect() == []

@@ -1,5 +1,6 @@
 """Tables change together or not at all, and a job can be run again after a stop."""
 
+import re
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,9 +12,9 @@ from carrel import Library
 from carrel.plans import jobs
 from carrel.plans.desk import circulation
 from carrel.plans.storage import layout
-from carrel.sources import catalog, clustered, files, scratch, tables
+from carrel.sources import catalog, clustered, files, scratch
 from carrel.sources.schemas import STORED
-from carrel.sources.tables import REMOVED, Append, Create, Replace, Upsert
+from carrel.sources.tables import Append, Replace
 from tests.support import assert_matches_sql, bag, configured, final_plan, rows
 
 
@@ -24,10 +25,11 @@ def published_tables(spark, folder) -> dict:
 
 def test_a_failed_write_leaves_the_state_before_it(spark, awkward, output):
     source = Library.open(spark, awkward)
-    source.publish(output, books=Replace(source.books), loans=Replace(source.loans))
+    source.publish("a test", output, books=Replace(source.books), loans=Replace(source.loans))
     broken = source.loans.withColumn("status", F.raise_error("stopped").cast("string"))
     with pytest.raises(Exception, match="stopped"):
-        source.publish(output, books=Replace(source.books.limit(1)), loans=Replace(broken))
+        one_book = Replace(source.books.limit(1))
+        source.publish("a test", output, books=one_book, loans=Replace(broken))
     unchanged = {"books": bag(source.books), "loans": bag(source.loans)}
     assert published_tables(spark, output) == unchanged
 
@@ -55,14 +57,14 @@ def test_a_rerun_gives_the_same_tables_whether_or_not_the_last_run_finished(
 
 
 def test_a_job_refuses_to_write_into_its_inputs(spark, awkward, output):
-    published = Library.open(spark, awkward).publish(output)
+    published = Library.open(spark, awkward).publish("a test", output)
     for folder in (output, f"{awkward}/"):
         with pytest.raises(ValueError, match="is an input"):
-            published.publish(folder)
+            published.publish("a test", folder)
 
 
 def test_the_newest_of_many_versions_is_read_and_none_is_overwritten(spark, awkward, output):
-    first = state = Library.open(spark, awkward).publish(output)
+    first = state = Library.open(spark, awkward).publish("a test", output)
     for batch_id in range(20):
         state = state.advance(batch_id)
         assert Library.open(spark, output).batch_id == batch_id
@@ -70,67 +72,66 @@ def test_the_newest_of_many_versions_is_read_and_none_is_overwritten(spark, awkw
         first.advance(0)
 
 
-def test_patches_override_remove_and_get_merged(spark, awkward, output, monkeypatch):
-    monkeypatch.setattr(tables, "MERGE_EVERY", 2)
-    schema = "key bigint, value string"
+def test_an_output_belongs_to_one_job_on_one_input(spark, awkward, empty, output):
+    circulation.issue_books(spark, awkward, output)
+    others = {"recompute_fines": awkward, "stream_restock": awkward, "issue_books": empty}
+    for name, folder in others.items():
+        with pytest.raises(ValueError, match="already holds the output of issue_books"):
+            jobs()[name](spark, folder, output)
 
-    def patch(*records: tuple) -> Upsert:
-        return Upsert(spark.createDataFrame(records, f"{schema}, {REMOVED} boolean"), ["key"])
 
-    def append(*records: tuple) -> Append:
-        return Append(spark.createDataFrame(records, schema))
+@pytest.mark.usefixtures("thin_partitions")
+def test_a_change_rewrites_only_the_partitions_that_it_touches(spark, awkward, output):
+    state = Library.open(spark, awkward).publish("a test", output, log=Replace(spark.range(200)))
+    state = state.advance(0, log=state.touched("log", spark.range(0)).add(spark.range(0)))
+    before = set(state.locate("log").folders)
 
-    steps = [
-        (append((1, "a"), (2, "b"), (None, "c")), {1: "a", 2: "b", None: "c"}),
-        (patch((1, None, False), (None, "d", False)), {1: None, 2: "b", None: "d"}),
-        (patch((2, None, True), (3, "e", False)), {1: None, None: "d", 3: "e"}),
-        (patch((3, None, True), (1, "f", False)), {1: "f", None: "d"}),
-        (append((2, "g")), {1: "f", None: "d", 2: "g"}),
-    ]
-    state = Library.open(spark, awkward).publish(output, notes=Create(schema))
-    for batch_id, (change, expected) in enumerate(steps):
-        state = state.advance(batch_id, notes=change)
-        assert bag(Library.open(spark, output).table("notes")) == Counter(expected.items())
-        assert len(state.locate("notes").patches) <= 2
-
-
-def test_appends_get_merged_but_never_with_the_rows_they_were_added_to(
-    spark, awkward, output, monkeypatch
-):
-    monkeypatch.setattr(tables, "MERGE_EVERY", 3)
-    state = Library.open(spark, awkward).publish(output, log=Replace(spark.range(-2, 0)))
-    (base,) = state.locate("log").parts
-    for n in range(10):
-        state = state.advance(n, log=Append(spark.range(n, n + 1)))
-    assert sorted(rows(state.table("log"))) == [(n,) for n in range(-2, 10)]
-    assert state.locate("log").parts[0] == base and len(state.locate("log").parts) == 3
+    touched = state.touched("log", spark.range(100, 102))
+    assert 2 <= touched.rows.count() <= 35
+    with pytest.raises(ValueError, match="did not touch"):
+        state.advance(1, log=touched.add(spark.range(1)))
     with pytest.raises(TypeError):
-        state.advance(10, log=Append(spark.sql("SELECT 0.5 AS id")))
+        state.advance(1, log=Append(spark.sql("SELECT 0.5 AS id")))
+    state = state.advance(1, log=touched.replace_keys(spark.range(101, 102)))
+    state = state.advance(2, log=Append(spark.range(900, 901)))
 
+    after = set(state.locate("log").folders)
+    assert (len(before - after), len(after - before)) == (1, 2)
+    reopened = Library.open(spark, output)
+    ids = sorted(n for (n,) in rows(reopened.table("log")))
+    assert ids == [*range(100), *range(101, 200), 900]
+    assert rows(reopened.highest("log", "id")) == [(900,)]
 
-def test_a_new_library_is_empty_and_is_created_only_once(spark, awkward, output):
+
+def test_a_library_set_up_from_nothing_has_four_empty_tables(spark, empty, output):
     for _ in range(2):
-        assert catalog.create_library(Library.open(spark, awkward), output, "village").version == 1
+        jobs()["setup_library"](spark, empty, output, "village")
     for name, columns in STORED.items():
         table = spark.table(f"village.{name}")
         assert table.dtypes == list(columns.items()) and table.isEmpty()
 
 
-def test_jobs_chain_and_compaction_keeps_every_row(spark, awkward, tmp_path):
-    issued, returned, compacted = (str(tmp_path / name) for name in ("a", "b", "c"))
-    circulation.issue_books(spark, awkward, issued)
-    with pytest.raises(ValueError, match="compact_library"):
-        catalog.register_database(Library.open(spark, issued), "scattered")
-    catalog.register_views(Library.open(spark, issued))
-    loan_count = spark.table("loans").count()
-    assert loan_count > Library.open(spark, awkward).loans.count()
+def test_sql_sees_the_loans_just_issued_and_reads_only_their_files(spark, awkward, output):
+    catalog.register_database(Library.open(spark, awkward), "current")
+    circulation.issue_books(spark, awkward, output)
+    issued = Library.open(spark, output)
+    assert spark.table("current.loans").count() < issued.loans.count()
+
+    catalog.register_database(issued, "current")
+    catalog.register_views(issued)
+    for name, columns in STORED.items():
+        assert spark.table(f"current.{name}").dtypes == list(columns.items())
+        expected = bag(issued.table(name))
+        assert bag(spark.table(f"current.{name}")) == bag(spark.table(name)) == expected
+    plan = final_plan(spark.sql("SELECT title FROM current.books WHERE book_id = 7"))
+    assert plan.count("FileScan") == 1 and "EqualTo(book_id,7)" in plan
 
-    circulation.apply_status_changes(spark, issued, returned)
-    layout.compact_library(spark, returned, compacted)
-    before, after = Library.open(spark, returned), Library.open(spark, compacted)
-    assert all(bag(before.table(name)) == bag(after.table(name)) for name in STORED)
-    catalog.register_database(after, "compacted")
-    assert spark.table("compacted.loans").count() == loan_count
+
+def test_tables_that_hold_their_own_data_are_never_dropped(spark, awkward):
+    spark.sql("CREATE DATABASE theirs")
+    spark.range(1).write.saveAsTable("theirs.books")
+    with pytest.raises(ValueError, match="managed"):
+        catalog.register_database(Library.open(spark, awkward), "theirs")
 
 
 def test_scanning_refuses_unknown_names(spark, awkward):
@@ -163,6 +164,27 @@ def test_clustered_copies_are_whole_and_a_lookup_opens_one_folder(spark, awkward
         assert "PushedFilters: []" not in final_plan(found)
 
 
+@pytest.mark.parametrize("name", ["search_books", "member_history"])
+def test_reports_read_a_current_copy_and_only_part_of_it(spark, awkward, output, name):
+    layout.write_clustered(spark, awkward, output)
+    found = jobs()[name](spark, output)
+    assert_matches_sql(found, name, awkward)
+    assert re.search(rf"PartitionFilters: \[[^]]*{clustered.BUCKET}", final_plan(found))
+    assert re.search(rf"PushedFilters: \[[^]]*{clustered.KEY}", final_plan(found))
+
+
+def test_a_changed_table_is_never_read_through_an_old_copy(spark, awkward, tmp_path):
+    copied, issued, renewed = (str(tmp_path / name) for name in ("a", "b", "c"))
+    layout.write_clustered(spark, awkward, copied)
+    circulation.issue_books(spark, copied, issued)
+    layout.lookups_after_changes(spark, issued, renewed)
+    for folder, has_copies in ((issued, False), (renewed, True)):
+        state = Library.open(spark, folder)
+        assert ("loans_by_book" in state.published) == has_copies
+        found = clustered.find(state, "loans_by_book", 7)
+        assert bag(found) == bag(state.loans.where("book_id = 7"))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     (tmp_path / "theirs.parquet").touch()
 
@@ -176,6 +198,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
             with scratch.short_lived_scratch(spark):
                 scratch.materialize(spark.range(3))
                 assert parquet_files() > before
+            scratch.release(scratch.materialize(spark.range(3)), lasting.limit(1))
     assert parquet_files() == before > {tmp_path / "theirs.parquet"}
     assert lasting.count() == 3
 

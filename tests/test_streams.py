@@ -10,8 +10,9 @@ from carrel import Library
 from carrel.plans import jobs
 from carrel.plans.streams import feeds
 from carrel.policy import RUN_DATE
+from carrel.sources.tables import TableFiles
 from carrel.streaming import runner
-from carrel.streaming.stock import Circulation
+from carrel.streaming.stock import Circulation, Restock
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, book, configured, deliver, numbered, rows
 
@@ -30,6 +31,7 @@ FEEDS = {
 IN_ORDER = ("stream_circulation", "stream_register_members")
 
 
+@pytest.mark.usefixtures("thin_partitions")
 @pytest.mark.parametrize("name", list(FEEDS))
 def test_batches_stops_and_restarts_do_not_change_the_result(
     spark, library_of, output, monkeypatch, name
@@ -70,7 +72,7 @@ def test_batches_stops_and_restarts_do_not_change_the_result(
     assert Library.open(spark, output).batch_id == 2
 
 
-def test_a_running_stream_keeps_the_catalogue_current(spark, library_of, output):
+def test_a_running_stream_keeps_the_live_stock_current(spark, library_of, output):
     folder = library_of(books=[book(1, available_copies=1)], circulation=None)
     deliver(folder, "circulation", [])
     query = runner.start(Circulation(), Library.open(spark, folder), output, interval="0 seconds")
@@ -79,11 +81,39 @@ def test_a_running_stream_keeps_the_catalogue_current(spark, library_of, output)
             deliver(folder, "circulation", [{"seq": seq, "kind": kind, "book_id": 1}])
             while Library.open(spark, output).table("call_outcomes").count() <= seq:
                 query.processAllAvailable()
-            assert rows(Library.open(spark, output).books, "available_copies") == [(stock,)]
+            assert rows(Library.open(spark, output).table("live_stock")) == [(1, stock)]
+            assert rows(Library.open(spark, output).books, "available_copies") == [(1,)]
     finally:
         query.stop()
 
 
+@pytest.mark.usefixtures("thin_partitions")
+@pytest.mark.parametrize(
+    "name, table",
+    [("stream_loan_updates", "loans"), ("stream_hourly_desk_load", "hourly_desk_load")],
+)
+def test_a_batch_of_one_row_reads_and_writes_one_partition(
+    spark, library_of, output, monkeypatch, name, table
+):
+    def row(seq: int) -> dict:
+        time = datetime(2025, 6, 1, tzinfo=UTC) + timedelta(hours=seq)
+        return {"seq": seq, "event_time": time, "kind": "issue", "transaction_id": seq}
+
+    folder = library_of(loans=numbered("transaction_id", [{}] * 150), **{FEEDS[name]: None})
+    deliver(folder, FEEDS[name], [row(seq) for seq in range(0, 150, 2)])
+    jobs()[name](spark, folder, output)
+    before = set(Library.open(spark, output).locate(table).folders)
+
+    opened, read = [], TableFiles.read
+    monkeypatch.setattr(TableFiles, "read", lambda own, at: opened.append(own) or read(own, at))
+    deliver(folder, FEEDS[name], [row(75)])
+    jobs()[name](spark, folder, output)
+    now = Library.open(spark, output).locate(table)
+    replaced = before - set(now.folders)
+    assert len(before) > 4 and len(replaced) == 1
+    assert {folder for own in opened if own != now for folder in own.folders} & before == replaced
+
+
 def test_balances_move_on_when_the_stream_resumes_on_a_later_day(spark, library_of, output):
     due = ({"member_id": 1, "due_date": RUN_DATE + timedelta(days)} for days in (-1, 1))
     folder = library_of(loans=numbered("transaction_id", due))
@@ -111,7 +141,7 @@ def test_hours_are_utc_in_any_session_time_zone(spark, awkward):
 
 
 def test_a_stream_does_not_resume_without_its_checkpoint(spark, awkward, output):
-    Library.open(spark, awkward).publish(output).advance(0)
+    Library.open(spark, awkward).publish(Restock().name, output).advance(0)
     with pytest.raises(ValueError, match="no checkpoint"):
         feeds.stream_restock(spark, awkward, output)
 
@@ -120,7 +150,7 @@ def test_a_stream_does_not_resume_once_its_tables_were_replaced(spark, library_o
     folder = library_of(loan_changes=None)
     deliver(folder, "loan_changes", [])
     feeds.stream_restock(spark, folder, output)
-    Library.open(spark, folder).publish(output)
+    Library.open(spark, folder).publish(Restock().name, output)
     deliver(folder, "loan_changes", [])
     with pytest.raises(StreamingQueryException, match="lacks batch 0"):
         feeds.stream_restock(spark, folder, output)
