@@ -6,7 +6,7 @@ import pytest
 
 from carrel import Library
 from carrel.plans import jobs
-from tests.support import configured, final_plan
+from tests.support import configured, final_plan, written_plans
 
 # As on a cluster: no table is small enough to broadcast, and a busy key outgrows a task.
 CLUSTER_LIKE = {
@@ -34,6 +34,14 @@ ROW_LEVEL_JOINS = {
     "stockout_spells": ["member_id", "book_id"],
 }
 
+# The same for joins within the tables that a job writes.
+WRITTEN_JOINS = {
+    "apply_status_changes": ["transaction_id"],
+    "issue_books": ["member_id", "book_id"],
+    "recommend_unread_books": ["book_id"],
+    "same_category_peer_counts": ["book_id"],
+}
+
 
 @pytest.fixture(scope="module")
 def skewed(spark, small, tmp_path_factory) -> str:
@@ -78,6 +86,33 @@ def test_every_join_on_a_busy_key_is_split(spark, skewed, name, columns):
         assert {mark for mark, key in joins if key == column} == {"(skew=true)"}
 
 
+@pytest.mark.parametrize("name, columns", WRITTEN_JOINS.items())
+def test_busy_keys_are_split_within_written_tables_too(spark, skewed, name, columns):
+    with configured(spark, CLUSTER_LIKE), written_plans(executed=True) as plans:
+        jobs()[name](spark, skewed)
+    split = re.findall(r"SortMergeJoin\(skew=true\) \[(?:coalesce\()?(\w+)", "".join(plans))
+    assert set(columns) <= set(split)
+
+
+@pytest.mark.parametrize(
+    "name, key",
+    [
+        ("member_rank_in_type", "membership_type"),
+        ("member_activity_tiles", "membership_type"),
+        ("members_above_type_average", "membership_type"),
+        ("same_category_peer_counts", "category"),
+    ],
+)
+def test_rows_are_not_shuffled_to_meet_the_totals_of_their_type(spark, small, name, key):
+    assert f"BroadcastHashJoin [coalesce({key}" in executed_plan(spark, name, small)
+
+
+def test_status_changes_read_the_loans_once(spark, small):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}), written_plans() as plans:
+        jobs()["apply_status_changes"](spark, small)
+    assert "".join(plans).count("/loans.parquet") == 1
+
+
 @pytest.mark.parametrize("name", ["book_loan_counts", "member_fine_totals", "reconcile_fines"])
 def test_loans_are_aggregated_before_their_first_shuffle(spark, skewed, name):
     stages = executed_plan(spark, name, skewed).split("Exchange ")
