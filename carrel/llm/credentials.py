@@ -18,8 +18,12 @@ from carrel.sources.scratch import materialize
 IDENTIFIER, SECRET, ENDPOINT = ROLES = ("identifier", "secret", "endpoint")
 
 
-def _assignment(kind: str, names: str, value: str) -> Detector:
-    return Detector(kind, rf"""(?i:{names})["']? *+[:=] *+["']?{value}""", marks=[":", "="])
+def _assignment(kind: str, names: str, characters: str, least: int) -> Detector:
+    """One of the names, given a value of at `least` so many of the characters."""
+    opening = rf"""(?i:{names})["']? *+[:=] *+["']?{characters}"""
+    return Detector(
+        kind, f"{opening}+", [":", "="], lambda found: found.rlike(f"^{opening}{{{least}}}")
+    )
 
 
 def _looks_random(value: Column) -> Column:
@@ -28,18 +32,18 @@ def _looks_random(value: Column) -> Column:
 
 # The spellings of parts, each with its role. Strong ones are reported wherever they stand.
 STRONG = (
-    (SECRET, _assignment("assign", "password|passwd|secret|token|api_?key", r"[\w+/.=-]{8,}")),
+    (SECRET, _assignment("assign", "password|passwd|secret|token|api_?key", r"[\w+/.=-]", 8)),
     (IDENTIFIER, Detector("access", "AKIA[A-Z0-9]{12,}", marks=["AKIA"])),
     (SECRET, Detector("hex", "[0-9a-f]{32,}")),
 )
 WEAK = (
-    (IDENTIFIER, _assignment("user", "user(?:name)?|login|account|client_?id", r"[\w@.-]{2,}")),
+    (IDENTIFIER, _assignment("user", "user(?:name)?|login|account|client_?id", r"[\w@.-]", 2)),
     (IDENTIFIER, Detector("url_user", r"(?<=://)[^\s:/@]++(?=:[^\s:/@]++@)", marks=["://"])),
-    (SECRET, _assignment("passphrase", r"pass(?:word|wd)?|pwd|secret|token", r"""[^\s"']{4,}""")),
+    (SECRET, _assignment("passphrase", r"pass(?:word|wd)?|pwd|secret|token", r"""[^\s"']""", 4)),
     (SECRET, Detector("url_password", r"(?<=\w:)(?<!mailto:)[^\s:/@]++(?=@\w)", marks=["://"])),
     (SECRET, Detector("opaque", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}", accepts=_looks_random)),
     (ENDPOINT, Detector("url", r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", marks=["://"])),
-    (ENDPOINT, _assignment("host", "host(?:name)?|server|endpoint", r"[\w.-]{3,}+(?!://)")),
+    (ENDPOINT, _assignment("host", "host(?:name)?|server|endpoint", r"[\w.:/-]", 3)),
 )
 
 SCOPE_BREAKS = Detector("break", r"\n[ \t\r]*+\n")
