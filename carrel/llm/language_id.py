@@ -191,8 +191,8 @@ def _train_machines(
 
     def train(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by([("digest", "ascending"), ("label", "ascending")])
-        buckets, values, signs = (examples[name].to_numpy() for name in ("buckets", "values", "sign"))
-        machine = _support_vector_machine(buckets, values * signs).astype(np.float32)
+        signed = examples["values"].to_numpy() * examples["sign"].to_numpy()
+        machine = _support_vector_machine(examples["buckets"].to_numpy(), signed).astype(np.float32)
         return pa.table({"contest": examples["contest"][:1], "machine": [machine.tobytes()]})
 
     schema = "label string, digest bigint, buckets array<smallint>, values array<float>"

@@ -50,8 +50,8 @@ def near_duplicate_groups(
     """Each document's `doc_id`, `fingerprint` and `component_id`.
 
     Fingerprints link if they differ in at most `max_distance` bits, and a component is named after
-    the smallest id that links lead to. Null, empty and blank texts share the fingerprint zero, which
-    links like any other. Null or repeated ids, long texts, other columns and empty tables are
+    the smallest id that links lead to. Null, empty and blank texts share the fingerprint zero,
+    which links like any other. Null or repeated ids, long texts, other columns and empty tables are
     treated as `carrel.llm.corpus` says.
     """
     if not 0 <= max_distance <= LARGEST_DISTANCE:
@@ -69,7 +69,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
-    """The document with the smallest id of each of the `near_duplicate_groups`, all columns kept."""
+    """With all its columns, the smallest id of each of the `near_duplicate_groups`."""
     groups = near_duplicate_groups(docs, **settings)
     spare = materialize(groups.where("doc_id <> component_id").select("doc_id"))
     docs = identified(docs)

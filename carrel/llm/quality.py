@@ -175,7 +175,7 @@ def _statistics(text: bytes, word_counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.append(np.sqrt(kinds / size), structure), 1)
 
 
-def _descend(inputs: Sequence[Features], labels: Sequence[int], rank: int, steps: int) -> np.ndarray:
+def _descend(inputs: list[Features], labels: list[int], rank: int, steps: int) -> np.ndarray:
     """Parameters of low logistic loss, by stochastic gradient descent with AdaGrad's step sizes."""
     random = np.random.default_rng(0)
     parameters = random.normal(0, 0.01, (FEATURES, 1 + rank)).astype(np.float32)

@@ -1,8 +1,8 @@
 """Each operator applied to a whole table of a folder, with compact results that can be compared.
 
-The folder holds `documents`, `embeddings`, `benchmark` and `labels`, each as `<name>.parquet`. Texts
-and lists of spans are given as digests; call the operators for the things themselves. Where plain
-SQL can state a result, a DuckDB statement of the query's name lies beside this module.
+The folder holds `documents`, `embeddings`, `benchmark` and `labels`, each as `<name>.parquet`.
+Texts and lists of spans are given as digests; call the operators for the things themselves. Where
+plain SQL can state a result, a DuckDB statement of the query's name lies beside this module.
 """
 
 from collections.abc import Callable, Sequence

@@ -79,7 +79,8 @@ def kept_text(text: Column, flips: Column) -> Column:
     """The lines of a text that a bitmap keeps, joined again. A null bitmap keeps all."""
 
     def kept(lines: Column) -> Column:
-        return pick(lines, _every_other_run(F.array_append(F.array_prepend(flips, 0), F.size(lines))))
+        bounds = F.array_append(F.array_prepend(flips, 0), F.size(lines))
+        return pick(lines, _every_other_run(bounds))
 
     joined = F.array_join(let(F.split(text, "\n"), kept), "\n")
     return F.when(flips.isNull(), text).otherwise(joined)
