@@ -41,7 +41,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that three or more documents share, from all but the one of largest id.
 
-    No document goes, even if it is left empty. `n_chars` is counted anew, and is null for null text.
+    No document goes, even if it is left empty. `n_chars` is counted anew, as null for null text.
     """
     shortened = drop_repeated_lines(docs)
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
