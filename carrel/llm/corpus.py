@@ -66,6 +66,6 @@ def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
                 yield batch.slice(start, stop - start)
 
 
-def as_bytes(strings: pa.Array) -> list[bytes]:
+def as_bytes(strings: pa.Array) -> np.ndarray:
     """The strings in UTF-8, in which `lower`, `split` and `strip` know only ASCII."""
-    return strings.cast(pa.large_binary()).to_pylist()
+    return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

@@ -76,16 +76,16 @@ def score_documents(
     learn_from: Column,
     *,
     prior: PitmanYor = PitmanYor(),
-    shard_bytes: int = 16 << 20,
+    shard_bytes: int = 12 << 20,
 ) -> DataFrame:
     """Learn from all documents for which `learn_from` is true, and score every document.
 
     Tokens are the words between ASCII white space, A to Z lower-cased, and one end for each text;
-    words are told apart by a 64-bit hash. The columns are `doc_id`, `learned`, `n_tokens`, `n_known`
-    (tokens seen in learning), `train_tokens`, `base_score` (log10 probability by smoothed unigram
-    counts), `score` (log10 probability by the model) and `perplexity`. Every unknown word has the
-    probability of one more word in the vocabulary. A task works on about `shard_bytes` of text or
-    its share of the model, and needs some fifteen times that in memory.
+    words are told apart by a 64-bit hash. The columns are `doc_id`, `learned`, `n_tokens`,
+    `n_known` (tokens seen in learning), `train_tokens`, `base_score` (log10 probability by smoothed
+    unigram counts), `score` (log10 probability by the model) and `perplexity`. Every unknown word
+    has the probability of one more word in the vocabulary. A task works on about `shard_bytes` of
+    text or its share of the model, and needs some fifteen times that in memory.
 
     A null or empty text is its end alone, and a null `learn_from` is false. With nothing to learn
     from, both scores are 0. Equal texts score the same. Null or repeated ids, long texts, other
@@ -166,6 +166,25 @@ def _sum_by(groups: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray
     return np.bincount(groups, values, size).astype(np.int64)
 
 
+def _different(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of some non-negative integers, sorted, and the place of each among them.
+
+    Where there is room, positions ride in the low bits, as plain numbers sort several times faster.
+    """
+    bits = len(values).bit_length()
+    if int(values.max()).bit_length() + bits > 63:
+        return np.unique(values, return_inverse=True)
+    ordered = values << bits
+    ordered |= np.arange(len(values), dtype=np.int32)
+    ordered.sort()
+    positions = ordered.astype(np.int32) & (1 << bits) - 1
+    ordered >>= bits
+    is_new = np.r_[True, ordered[1:] != ordered[:-1]]
+    places = np.empty(len(values), np.int32)
+    places[positions] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], places
+
+
 def _split_block(shards: int, address: int, block: pa.RecordBatch) -> pa.Table:
     """Keep a block's tokens under numbers of its own, and send its words' counts to the shards."""
     # With one space after its last word, a text ends in an empty word, which serves as its end.
@@ -222,21 +241,27 @@ class _Pairs:
     of: np.ndarray
 
     @classmethod
-    def among(cls, contexts: np.ndarray, dishes: np.ndarray) -> "_Pairs":
-        places, words = pd.factorize(np.concatenate([contexts, dishes]), sort=True)
-        keys = places[: len(contexts)] * len(words) + places[len(contexts) :]
-        different, of = np.unique(keys, return_inverse=True)
-        return cls(words, *np.divmod(different, len(words)), of)
+    def named(cls, by_blocks: Inbox) -> "_Pairs":
+        words, places = _different(np.concatenate([by_blocks["context"], by_blocks["dish"]]))
+        return cls._among(words, *np.split(places, 2))
 
     @classmethod
     def in_block(cls, block: Inbox) -> "_Pairs":
         """Every text closes with an end, which is also the context of the next one's first word."""
-        return cls.among(np.roll(block["tokens"], 1), block["tokens"])
+        words, places = _different(block["tokens"])
+        return cls._among(words, np.roll(places, 1), places)
+
+    @classmethod
+    def _among(cls, words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> "_Pairs":
+        bits = len(words).bit_length()
+        keys, of = _different(contexts.astype(np.int64) << bits | dishes)
+        return cls(words, np.int32(keys >> bits), np.int32(keys & (1 << bits) - 1), of)
 
     def homes(self, shards: int) -> np.ndarray:
-        mixed = pd.util.hash_array(self.words)
-        spread = pd.util.hash_array((mixed[self.context] >> np.uint64(1)) + mixed[self.dish])
-        return spread % np.uint64(shards)
+        """Each pair's shard. The pairs of any one word are spread evenly over all of them."""
+        first = pd.util.hash_array(self.words)
+        as_context, as_dish = np.int32(first % shards), np.int32(pd.util.hash_array(first) % shards)
+        return (as_context[self.context] + as_dish[self.dish]) % shards
 
 
 def _name_pairs(shards: int, block: Inbox) -> pa.Table:
@@ -253,7 +278,7 @@ def _name_pairs(shards: int, block: Inbox) -> pa.Table:
 
 def _open_restaurants(prior: PitmanYor, named: Inbox) -> pa.Table:
     """Seat a shard's customers at about as many tables as the prior expects."""
-    pairs = _Pairs.among(named["context"], named["dish"])
+    pairs = _Pairs.named(named)
     customers = _sum_by(pairs.of, named["count"])
     return keep(
         named.address,
@@ -335,7 +360,7 @@ def _reseat_contexts(
 
 
 def _look_up(shard: Inbox, named: Inbox) -> pa.Table:
-    pairs = _Pairs.among(named["context"], named["dish"])
+    pairs = _Pairs.named(named)
     return named.reply(probability=shard["probability"][pairs.of])
 
 

@@ -27,16 +27,15 @@ def pack(arrays: Arrays) -> bytes:
         if values.dtype.kind == "i" and values.min(initial=0) >= 0:
             narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
         by_byte = np.ascontiguousarray(narrow).view(np.uint8).reshape(-1, narrow.itemsize).T
-        planes[name] = (values.dtype.str, narrow.dtype.str, [plane.tobytes() for plane in by_byte])
-    return zstandard.compress(pickle.dumps(planes), 1)
+        planes[name] = (values.dtype.str, narrow.dtype.str, [each.copy() for each in by_byte])
+    return zstandard.compress(pickle.dumps(planes, protocol=5), 1)
 
 
 def unpack(parcel: bytes) -> Arrays:
     """The arrays that were packed."""
     arrays = {}
     for name, (kind, narrow, planes) in pickle.loads(zstandard.decompress(parcel)).items():
-        by_element = np.stack([np.frombuffer(plane, np.uint8) for plane in planes], axis=1)
-        arrays[name] = by_element.view(narrow).ravel().astype(kind, copy=False)
+        arrays[name] = np.stack(planes, axis=1).view(narrow).ravel().astype(kind, copy=False)
     return arrays
 
 

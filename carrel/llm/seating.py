@@ -27,16 +27,18 @@ def draw_tables(
 ) -> np.ndarray:
     """Draw the number of tables of each dish, given its customers and a new table's weight."""
     tables = np.minimum(customers, 1)
-    weights = np.maximum(weights, np.finfo(float).tiny)
+    shared = np.flatnonzero(customers > 1)
+    customers, weights = customers[shared], np.maximum(weights[shared], np.finfo(float).tiny)
     stirling = log_stirling(TABULATED, discount)
     for most in (1 << bit for bit in range(1, TABULATED.bit_length())):
         dishes = np.flatnonzero((customers > most // 2) & (customers <= most))
         odds = stirling[customers[dishes], : most + 1]
         odds += np.log(weights[dishes])[:, None] * np.arange(most + 1)
         below = np.cumsum(np.exp(odds - odds.max(axis=1, keepdims=True)), axis=1)
-        tables[dishes] = (below <= random.random((len(dishes), 1)) * below[:, -1:]).sum(axis=1)
+        drawn = random.random((len(dishes), 1)) * below[:, -1:]
+        tables[shared[dishes]] = (below <= drawn).sum(axis=1)
     crowded = customers > TABULATED
-    tables[crowded] = _draw_crowded(customers[crowded], weights[crowded], discount, random)
+    tables[shared[crowded]] = _draw_crowded(customers[crowded], weights[crowded], discount, random)
     return tables
 
 
@@ -54,7 +56,7 @@ def log_stirling(most: int, discount: float) -> np.ndarray:
 def _draw_crowded(
     customers: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """Draw from a binomial with the mean and variance that the distribution has at its saddle point.
+    """Draw from a binomial with the mean and variance found at the saddle point.
 
     The tables besides the first customer's are Poisson in number, given that all sizes add up to
     the customers. Sizes are tilted by z^size until they do so on average, which bisection finds.
@@ -69,5 +71,5 @@ def _draw_crowded(
     mean = weights / discount * -np.expm1(-discount * np.log1p(odds))
     spread = at_others * (1 + (1 - discount) * odds) + (1 - discount) * odds * (1 + odds)
     chance = np.maximum(at_others / spread * at_others / mean, 1e-6)
-    trials = np.ceil(mean / chance)
+    trials = np.maximum(np.round(mean / chance), np.ceil(mean))
     return np.minimum(1 + random.binomial(trials.astype(np.int64), mean / trials), customers)
