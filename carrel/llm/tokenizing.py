@@ -1,6 +1,7 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -12,18 +13,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from carrel.llm.corpus import in_blocks, texts
+from carrel.llm.corpus import as_bytes, in_blocks, texts
 
 SEQUENCE_TOKENS = 2048
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 36 << 20
 CALL_BYTES = 256 << 10
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 # Words of Latin-1 letters, perhaps before punctuation, which Unicode normalisation leaves alone.
-_PLAIN_WORD = r"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)$"
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[!#$%&*,.:;?]*$"
+_LOWER_CASE_WORD = "^[a-zß-öø-ÿ]+$"
+
+# Byte-level vocabularies write the bytes that are no visible Latin-1 character from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_NAMES = [
+    256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)
+]
 
 # A tokenizer that encodes this the same word by word, in lower case, is used in that way.
 _PROBE = " The  Élan,\tof it's WORDS.\n\nAnd; 42 e\u0301-Straße!? 東京 x.y \r\n"
@@ -62,14 +70,28 @@ def tokenize(
 
 def _quickest_encoding(tokenizer: Tokenizer) -> Encode:
     """Most words of a block are repeats, so each is encoded once if the tokenizer allows that."""
-    whole = partial(_encode_whole, tokenizer)
-    by_words = partial(_encode_by_words, lambda words: _encode_by_words(whole, _respelled(words)))
+    whole, different = partial(_encode_whole, tokenizer), partial(_encode_words, tokenizer)
+    by_words = partial(_by_words, lambda words: _by_words(different, _respelled(words)))
     probe = pa.array([_PROBE])
     return by_words if by_words(probe).equals(whole(probe)) else whole
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Plain lower-case words need no normalising or splitting, and go straight to the model."""
+    is_plain = pc.match_substring_regex(words, _LOWER_CASE_WORD)
+    lengths, ids, split = [0], array("I"), tokenizer.model.tokenize
+    for word in as_bytes(words.filter(is_plain)):
+        tokens = split(word.decode("latin-1").translate(_BYTE_NAMES))
+        lengths.append(len(tokens))
+        ids.extend([token.id for token in tokens])
+    plain = pa.ListArray.from_arrays(np.cumsum(lengths), np.asarray(ids, np.uint32))
+    others = _encode_whole(tokenizer, words.filter(pc.invert(is_plain)))
+    plain_first = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
+    return pa.concat_arrays([plain, others]).take(np.argsort(plain_first))
+
+
 def _encode_whole(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
-    lengths, ids = [0], []
+    lengths, ids = [0], [np.empty(0, np.uint32)]
     for block in in_blocks([pa.record_batch({"text": strings})], CALL_BYTES):
         found = tokenizer.encode_batch_fast(block["text"].to_pylist(), add_special_tokens=False)
         lengths += map(len, found)
@@ -77,7 +99,7 @@ def _encode_whole(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.cumsum(lengths), np.concatenate(ids))
 
 
-def _encode_by_words(encode: Encode, strings: pa.Array) -> pa.ListArray:
+def _by_words(encode: Encode, strings: pa.Array) -> pa.ListArray:
     words = pc.ascii_split_whitespace(strings)
     coded = words.flatten().dictionary_encode()
     ids = encode(coded.dictionary).take(coded.indices)
@@ -86,7 +108,7 @@ def _encode_by_words(encode: Encode, strings: pa.Array) -> pa.ListArray:
 
 def _respelled(words: pa.Array) -> pa.Array:
     """Plain words in lower case and apart from their punctuation, so that more of them coincide."""
-    apart = pc.replace_substring_regex(pc.utf8_lower(words), "[.,;:!?]+$", r" \0")
+    apart = pc.replace_substring_regex(pc.utf8_lower(words), "[[:punct:]]+$", r" \0")
     return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words)
 
 
