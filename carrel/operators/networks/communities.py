@@ -8,6 +8,7 @@ whole communities merge where that raises modularity too. Members are never pair
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -20,27 +21,40 @@ from carrel.sources.scratch import materialize, release
 TIE_BREAK = 1e-9
 
 
+@dataclass(frozen=True)
+class Partition:
+    """The `label` of each of the `readers` and `books`, and the `modularity` of that choice."""
+
+    modularity: float
+    readers: DataFrame
+    books: DataFrame
+
+
 def reading_communities(loans: DataFrame, members: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """The community of every member who has borrowed a book.
 
     `community_id` is the community's lowest member id and `community_size` its number of members.
-    Rounds of merging and relabelling go on until one raises the modularity, which is at most 1, by
-    no more than `tolerance`. The same loans always give the same communities.
+    Rounds of merging and relabelling go on until one raises the modularity by no more than the
+    share `tolerance`. The same loans always give the same communities.
     """
-    for (modularity, readers), (following, _) in pairwise(partitions(loans, members)):
-        if following <= modularity + tolerance:
-            break
-        release(readers)
-
+    readers = settled_partition(reading_ties(loans, members), tolerance).readers
     communities = readers.groupBy("label").agg(
         F.min("member_id").alias("community_id"), F.count("*").alias("community_size")
     )
     return lookup(readers, communities, ["label"]).drop("label", "degree", "merit")
 
 
-def partitions(loans: DataFrame, members: DataFrame) -> Iterator[tuple[float, DataFrame]]:
-    """Without end, the modularity and each member's `label` after one more round."""
-    ties = _ties(loans, members)
+def settled_partition(ties: DataFrame, tolerance: float, merging: bool = True) -> Partition:
+    """The first of the `partitions` on which one more round gains at most the share `tolerance`."""
+    for reached, following in pairwise(partitions(ties, merging)):
+        if following.modularity - reached.modularity <= tolerance * abs(reached.modularity):
+            release(following.readers, following.books)
+            return reached
+        release(reached.readers, reached.books)
+
+
+def partitions(ties: DataFrame, merging: bool = True) -> Iterator[Partition]:
+    """The partition after each round, endlessly. Without `merging`, communities stay small."""
     total = float(ties.agg(F.sum("weight")).first()[0] or 1)
 
     # Each book starts with the label of its keenest reader. A tie counts the less the more its
@@ -49,23 +63,23 @@ def partitions(loans: DataFrame, members: DataFrame) -> Iterator[tuple[float, Da
     books = _choose(ties.withColumnRenamed("member_id", "label"), "book", keenness)
     while True:
         readers = _relabel(ties, books, "book", "member", total)
-        yield (readers.agg(F.sum("merit")).first()[0] or 0) / total, readers
-        merged = _merge(ties, readers, books, total)
-        release(books)
+        yield Partition((readers.agg(F.sum("merit")).first()[0] or 0) / total, readers, books)
+        merged = _merge(ties, readers, books, total) if merging else readers.drop("merit")
         books = _relabel(ties, merged, "member", "book", total)
         release(merged)
 
 
-def _ties(loans: DataFrame, members: DataFrame) -> DataFrame:
-    """The `weight` between each member and book, and the summed weights, or degree, of both."""
+def reading_ties(loans: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """The `weight` between each member and book, and the summed weights, or degree, of both.
+
+    If `members` are given, other borrowers are left out.
+    """
     # Coming back to a book strengthens the tie, but by less each time.
     weight = (F.floor(F.log2(F.count("*") + 0.5)) + 1).alias("weight")
-    ties = described = materialize(
-        loans.dropna(subset=["member_id", "book_id"])
-        .groupBy("member_id", "book_id")
-        .agg(weight)
-        .join(members, "member_id", "left_semi")
-    )
+    ties = loans.dropna(subset=["member_id", "book_id"]).groupBy("member_id", "book_id").agg(weight)
+    if members is not None:
+        ties = ties.join(members, "member_id", "left_semi")
+    ties = described = materialize(ties)
     for side in ("member", "book"):
         degrees = ties.groupBy(f"{side}_id").agg(F.sum("weight").alias(f"{side}_degree"))
         described = described.join(materialize(degrees), f"{side}_id")

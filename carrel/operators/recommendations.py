@@ -1,25 +1,26 @@
-"""Offering members books: by rule, and from what readers of the same books went on to borrow."""
+"""Offering members books: by rule, and from the books that are read together."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.books import available_books, with_borrow_count
-from carrel.operators.core.joins import lookup, shuffle_partitions, top_per_group, union_all
+from carrel.operators.core.joins import lookup, shuffle_partitions, top_per_group
 from carrel.operators.core.ordered import OrderedGroups
 from carrel.operators.members import NAMES
-from carrel.operators.networks.coborrowing import also_borrowed_books
+from carrel.operators.networks.communities import reading_ties, settled_partition
 from carrel.sources.scratch import materialize
 
 # The matrix of members and books is formed in square tiles of this side.
 TILE_ROWS = 1_024
 
-# Added to a book's number of readers, so that one reader's choices count for little.
-READER_SMOOTHING = 5
+# Added to a shelf's number of readers, so that a shelf that few have read from counts for little.
+READER_SMOOTHING = 20
 
-# Chances are whole numbers of this many parts, so that a sum does not depend on its order.
-CHANCE_PARTS = 10**9
+# What a book's share of all readers adds to its score, whatever the member's own tastes.
+POPULARITY_WEIGHT = 0.1
 
 
 def member_book_candidates(members: DataFrame, books: DataFrame, n: int | None) -> DataFrame:
@@ -57,23 +58,25 @@ def member_book_candidates(members: DataFrame, books: DataFrame, n: int | None)
     return cells.select("member.*", "book.*")
 
 
-def _first_unread(readers: DataFrame, read_ranks: DataFrame, k: int) -> DataFrame:
-    """For each of the `readers`, the `k` lowest ranks from 1 that are not in their `read_ranks`.
+def _first_unread(
+    readers: DataFrame, read_ranks: DataFrame, k: int, keys: Sequence[str] = ("member_id",)
+) -> DataFrame:
+    """For the `keys` of each of the `readers`, the `k` lowest ranks from 1 not in `read_ranks`.
 
     Each of those lies at most `k` past rank 0 or past a rank already read, so nobody is paired
-    with the whole ranking. `read_ranks` also has `loan_count`, at least the member's number of
-    rows in it; ranks beyond that plus `k` cannot matter.
+    with the whole ranking. `read_ranks` also has `loan_count`, at least the keys' number of rows in
+    it; ranks beyond that plus `k` cannot matter.
     """
     near_top = read_ranks.where(F.col("rank") <= F.col("loan_count") + k)
     unread = (
-        near_top.select("member_id", "rank")
-        .unionByName(readers.select("member_id", F.lit(0).alias("rank")))
+        near_top.select(*keys, "rank")
+        .unionByName(readers.select(*keys, F.lit(0).alias("rank")))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(k))))
-        .groupBy("member_id", (F.col("rank") + F.col("offset")).alias("rank"))
+        .groupBy(*keys, (F.col("rank") + F.col("offset")).alias("rank"))
         .agg(F.min("offset").alias("offset"))
         .where(F.col("offset") > 0)
     )
-    return top_per_group(unread.drop("offset"), ["member_id"], ["rank"], k)
+    return top_per_group(unread.drop("offset"), keys, ["rank"], k)
 
 
 def recommend_unread_books(
@@ -111,64 +114,48 @@ def recommend_unread_books(
 
 
 def recommend_books_learned(
-    loans: DataFrame, before: date, k: int = 10, neighbours: int = 10
+    loans: DataFrame, before: date, k: int = 10, tolerance: float = 0.03
 ) -> DataFrame:
-    """`k` unread books for every member, learned from the loans issued `before` a date.
+    """`k` unread books for every member, learned from all loans issued `before` a date.
 
-    The model is that of nearest neighbours between books. Shared readers are counted exactly over
-    whole histories, and give for each book the chance that its reader also takes each of its
-    `neighbours`. A book's `score` for a member sums those chances over everything the member has
-    read, weighing more what they came back to. The most read books that are new to the member enter
-    too, with their share of all readers, which also fills the list where the history says little.
+    Books that have the same readers are gathered on shelves, by relabelling until the modularity
+    gains at most the share `tolerance`. A book's `score` is the member's liking for its shelf times
+    its share of the shelf's readers, plus a little for its share of all readers. Every loan counts
+    and no books are paired, so the work is linear in the loans. Within a shelf the score follows
+    popularity, so the best `k` of the whole catalogue are among the first unread of each ranking.
     """
-    read = materialize(
-        loans.where(F.col("issue_date") < F.lit(before))
-        .dropna(subset=["member_id", "book_id"])
-        .groupBy("member_id", "book_id")
-        .agg(F.max("issue_date").alias("last_read"), (1 + F.ln(F.count("*"))).alias("liking"))
-    )
-    popularity = materialize(read.groupBy("book_id").agg(F.count("*").alias("readers")))
-    suggested = (
-        read.join(_related_books(read, popularity, neighbours), "book_id")
-        .select("member_id", "liking", F.inline("related"))
-        .select("member_id", "book_id", (F.col("liking") * F.col("chance")).alias("chance"))
-    )
-    already_read = read.select("member_id", "book_id", F.lit(None).alias("chance"))
-    parts = (F.col("chance") * CHANCE_PARTS).cast("bigint")
+    ties = reading_ties(loans.where(F.col("issue_date") < F.lit(before)))
+    shelves = settled_partition(ties, tolerance, merging=False).books.select("book_id", "label")
+    popularity = ties.groupBy("book_id").agg(F.count("*").alias("readers"))
+    books = materialize(popularity.join(shelves, "book_id"))
+
+    shelf_sizes = books.groupBy("label").agg((F.sum("readers") + READER_SMOOTHING).alias("size"))
+    liked = lookup(_most_read_unread(ties, books, ["label"], k), shelf_sizes, ["label"])
+    liking = F.col("loan_count") / F.col("size")
+    popular = POPULARITY_WEIGHT / ties.agg(F.count_distinct("member_id")).scalar()
     scored = (
-        union_all([suggested, _popular_unread(read, popularity, k), already_read])
+        liked.unionByName(_most_read_unread(ties, books, [], k), allowMissingColumns=True)
+        .withColumn("score", F.col("readers") * (F.coalesce(liking, F.lit(0)) + popular))
         .groupBy("member_id", "book_id")
-        .agg((F.sum(parts) / CHANCE_PARTS).alias("score"), F.bool_or(parts.isNull()).alias("read"))
-        .where(~F.col("read"))
+        .agg(F.max("score").alias("score"))
     )
     best = top_per_group(scored, ["member_id"], [F.desc("score"), "book_id"], k)
     return best.select("member_id", "position", "book_id", "score")
 
 
-def _related_books(read: DataFrame, popularity: DataFrame, neighbours: int) -> DataFrame:
-    """For each book, an array of `related` books, each with its `chance`."""
-    # One shared reader may be coincidence, and counts for half.
-    chance = (F.col("shared_borrowers") - 0.5) / (F.col("readers") + READER_SMOOTHING)
-    related = F.struct(F.col("other_book_id").alias("book_id"), chance.alias("chance"))
-    return materialize(
-        also_borrowed_books(read, neighbours)
-        .join(popularity, "book_id")
-        .groupBy("book_id")
-        .agg(F.collect_list(related).alias("related"))
-    )
-
+def _most_read_unread(ties: DataFrame, books: DataFrame, group: list[str], k: int) -> DataFrame:
+    """In each `group` of books that a member has read from, the `k` most read that are new to them.
 
-def _popular_unread(read: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
-    """Each member's `k` most read unread books, with their share of all readers as `chance`."""
+    Each comes with its `readers`, and the weight of the member's ties to the group as `loan_count`.
+    """
+    keys = ["member_id", *group]
     by_readers = OrderedGroups.of(
-        popularity.withColumn("most_first", -F.col("readers")), [], ["most_first", "book_id"]
+        books.select("book_id", "readers", *group, (-F.col("readers")).alias("most_first")),
+        group,
+        ["most_first", "book_id"],
     )
     ranking = materialize(by_readers.numbered("rank").rows.drop("most_first"))
-    readers = materialize(read.groupBy("member_id").agg(F.count("*").alias("loan_count")))
-    read_ranks = read.join(ranking, "book_id").join(readers, "member_id")
-    share = F.col("readers") / readers.agg(F.count("*")).scalar()
-    return (
-        _first_unread(readers, read_ranks, k)
-        .join(ranking, "rank")
-        .select("member_id", "book_id", share.alias("chance"))
-    )
+    read = ties.join(ranking, "book_id")
+    readers = materialize(read.groupBy(*keys).agg(F.sum("weight").alias("loan_count")))
+    unread = _first_unread(readers, read.join(readers, keys), k, keys).drop("position")
+    return lookup(unread, readers, keys).join(ranking, [*group, "rank"])

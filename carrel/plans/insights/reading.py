@@ -26,11 +26,15 @@ def recommend_unread_books(spark: SparkSession, folder: str, k: int = 3) -> Data
 
 
 def recommend_books_learned(
-    spark: SparkSession, folder: str, before: date = TERM_START, k: int = 10, neighbours: int = 10
+    spark: SparkSession,
+    folder: str,
+    before: date = TERM_START,
+    k: int = 10,
+    tolerance: float = 0.03,
 ) -> DataFrame:
-    """Pick for each member k new books, from what readers of the same books borrowed."""
+    """Pick for each member k new books, from those that are read together with theirs."""
     loans = Library.open(spark, folder).loans
-    return recommendations.recommend_books_learned(loans, before, k, neighbours)
+    return recommendations.recommend_books_learned(loans, before, k, tolerance)
 
 
 def also_borrowed_books(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

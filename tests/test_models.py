@@ -125,11 +125,17 @@ def test_recommendations_run_short_only_when_the_books_do(spark, library_of):
     assert checked_recommendations(spark, folder)[2] == {57, 58, 59}
 
 
+def test_an_account_with_very_many_books_gets_recommendations_like_any_other(spark, library_of):
+    lists = {1: range(50_000), 2: range(49_990, 50_020), 3: [0]}
+    folder = library_of(loans=loans_of(lists, issue_date=date(2024, 1, 1)))
+    assert checked_recommendations(spark, folder)[1] == set(range(50_000, 50_010))
+
+
 def test_books_far_apart_in_long_histories_are_related(spark, library_of):
-    # Members 1 to 3 begin with book 1 and end, 60 books of their own later, with book 9000.
-    # Ten other books have more readers than that one, and one account has 5,000 books.
-    lists = {member: [1, *range(100 * member, 100 * member + 60), 9_000] for member in (1, 2, 3)}
-    lists |= {4: [1], 5: range(1_000, 6_000)} | {10 + n: [2 + n // 4] for n in range(40)}
+    # Members 10 to 15 begin with book 1 and end with book 9000, after 40 books that far more
+    # members read. Member 4 has read only book 1.
+    lists = {member: [1, *range(100, 140), 9_000] for member in range(10, 16)}
+    lists |= {4: [1]} | dict.fromkeys(range(20, 60), range(100, 140))
     folder = library_of(loans=loans_of(lists, issue_date=date(2024, 1, 1)))
     found = reading.recommend_books_learned(spark, folder, k=1).where("member_id = 4")
     assert rows(found, "book_id") == [(9_000,)]

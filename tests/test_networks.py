@@ -154,12 +154,11 @@ def test_an_account_that_borrows_everything_does_not_merge_the_circles(spark, li
 
 def test_communities_are_those_of_the_last_round_that_gained_modularity(spark, small):
     library = Library.open(spark, small)
-    for rounds, ((reached, labels), (following, _)) in enumerate(
-        pairwise(communities.partitions(library.loans, library.members))
-    ):
-        if following <= reached + 1e-4:
+    rounds = communities.partitions(communities.reading_ties(library.loans, library.members))
+    for number, (reached, following) in enumerate(pairwise(rounds)):
+        if following.modularity <= reached.modularity * 1.0001:
             break
-    assert rounds > 2 and reached > 0.3
-    found = reading.reading_communities(spark, small).join(labels, "member_id")
+    assert number > 2 and reached.modularity > 0.3
+    found = reading.reading_communities(spark, small).join(reached.readers, "member_id")
     pairs = bag(found, "community_id", "label")
     assert len(pairs) == len(dict(pairs.keys())) == len({label for _, label in pairs})
