@@ -23,8 +23,9 @@ from carrel.llm.stable_hashing import HashTables
 from carrel.operators.core.joins import lookup
 from carrel.sources.scratch import materialize, release
 
-# A task holds about this many components of vectors, and a side of a tile an eighth of that.
-TASK_NUMBERS = 4_000_000
+# A task holds about this many numbers, of vectors and their buckets, and a tile this many a side.
+TASK_NUMBERS = 5_000_000
+TILE_ROWS = 1_500
 HASHED_AT_ONCE = 512
 MERGED_AT_ONCE = 256
 
@@ -141,13 +142,14 @@ def _search(
     entries = _in_buckets(vectors, lambda rows: index.buckets(space.vector_points(rows)))
     visits = _in_buckets(queries, lambda rows: index.probed_buckets(space.query_points(rows)))
 
-    task_rows = max(TASK_NUMBERS // space.dimensions, 8)
+    task_rows = ceil(TASK_NUMBERS / (space.dimensions + 16))
+    tile_rows = min(TILE_ROWS, ceil(task_rows / 4))
     sizes = [
         rows.groupBy("bucket").agg(F.count("*").alias(name))
         for name, rows in (("entries", entries), ("visits", visits))
     ]
     load = materialize(sizes[0].join(sizes[1], "bucket"))
-    down, across = (F.ceil(F.col(name) / (task_rows // 8)) for name in ("entries", "visits"))
+    down, across = (F.ceil(F.col(name) / tile_rows) for name in ("entries", "visits"))
     rows_sent = load.agg(F.sum(F.col("entries") * across + F.col("visits") * down)).first()[0]
     tasks = ceil((rows_sent or 1) / task_rows)
 
@@ -188,32 +190,51 @@ def _in_buckets(rows: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray]) -
 
 
 def _rerank(space: Space, k: int, rows: pa.Table) -> pa.Table:
-    """For each query of a task, merge the candidates of its tiles and keep the exactly best."""
-    stored = rows.filter(pc.invert(rows["asks"])).sort_by("id")
-    asking = rows.filter(rows["asks"])
-    ids, matrix = stored["id"].to_numpy(), space.matrix(stored["embedding"])
-    tiles = pc.list_flatten(stored["tiles"]).to_numpy()
-    order = np.argsort(tiles)
-    names, starts = np.unique(tiles[order], return_index=True)
-    owners = pc.list_parent_indices(stored["tiles"].combine_chunks()).to_numpy()[order]
-    members = dict(zip(names.tolist(), np.split(owners, starts[1:])))
-
-    found = []
-    questions = asking["id"].to_numpy(), asking["tiles"].to_pylist()
-    for query_id, visited, query in zip(*questions, space.matrix(asking["embedding"])):
-        merged = np.sort(np.concatenate([members.get(tile, owners[:0]) for tile in visited]))
-        candidates = merged[(np.diff(merged, prepend=-1) > 0) & (ids[merged] != query_id)]
-        # Unlike a matrix product, this rounds the same in every row, so that equal vectors tie.
-        costs = 0 - np.einsum("ij,j->i", matrix.take(candidates, axis=0), query)
-        worst = np.partition(costs, k)[k] if len(costs) > k else np.inf
-        close = np.flatnonzero(costs <= worst)
-        best = close[np.argsort(costs[close], kind="stable")[:k]]
-        found.append(list(zip(costs[best].tolist(), ids[candidates[best]].tolist())))
-    entry = pa.struct({"cost": pa.float64(), "vec_id": pa.int64()})
-    return pa.table(
-        [asking["id"], asking["task"], pa.array(found, pa.list_(entry))],
-        ["query_id", "task", "found"],
+    """Score each tile of a task exactly, and merge each query's candidates from all of them."""
+    stored, asking = rows.filter(pc.invert(rows["asks"])).sort_by("id"), rows.filter(rows["asks"])
+    vectors, queries = space.matrix(stored["embedding"]), space.matrix(asking["embedding"])
+    vec_ids, members = stored["id"].to_numpy(), _by_tile(stored)
+
+    # A query's bar is a cost that k + 1 vectors are known to meet, one of which may be its own.
+    bars = np.full(len(asking), np.inf)
+    candidates = [(np.empty(0, np.int64), np.empty(0), vec_ids[:0])]
+    for tile, askers in _by_tile(asking).items():
+        inside = members.get(tile, askers[:0])
+        # Unlike a matrix product, this rounds the same everywhere, so that equal vectors tie.
+        costs = 0 - np.einsum("qd,vd->qv", queries[askers], vectors[inside])
+        if len(inside) > k:
+            bars[askers] = np.minimum(bars[askers], np.partition(costs, k, axis=1)[:, k])
+        row, column = np.nonzero(costs <= bars[askers, None])
+        met = askers[row], costs[row, column], vec_ids[inside[column]]
+        has_ties = len(row) > (k + 1) * len(askers)
+        candidates.append(_cheapest(k + 1, *met) if has_ties else met)
+
+    query, cost, vec_id = map(np.concatenate, zip(*candidates))
+    good = (cost <= bars[query]) & (vec_id != asking["id"].to_numpy()[query])
+    query, cost, vec_id = _cheapest(k, query[good], cost[good], vec_id[good])
+    found = pa.ListArray.from_arrays(
+        np.searchsorted(query, np.arange(len(asking) + 1)),
+        pa.StructArray.from_arrays([cost, vec_id], ["cost", "vec_id"]),
     )
+    return pa.table({"query_id": asking["id"], "task": asking["task"], "found": found})
+
+
+def _by_tile(rows: pa.Table) -> dict[int, np.ndarray]:
+    """The numbers of the rows in each tile."""
+    tiles = rows["tiles"].combine_chunks()
+    order = np.argsort(tiles.flatten().to_numpy(), kind="stable")
+    names, starts = np.unique(tiles.flatten().to_numpy()[order], return_index=True)
+    owners = pc.list_parent_indices(tiles).to_numpy()[order]
+    return dict(zip(names.tolist(), np.split(owners, starts[1:])))
+
+
+def _cheapest(k: int, query: np.ndarray, cost: np.ndarray, vec_id: np.ndarray) -> list[np.ndarray]:
+    """Each query's first `k` different candidates, by query, cost and id."""
+    order = np.lexsort((vec_id, cost, query))
+    is_repeat = (np.diff(query[order]) == 0) & (np.diff(vec_id[order]) == 0)
+    order = np.delete(order, np.flatnonzero(is_repeat) + 1)
+    ahead = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    return [column[order[ahead < k]] for column in (query, cost, vec_id)]
 
 
 def _merged(found: DataFrame, tasks: int, k: int) -> DataFrame:
