@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.core.joins import top_per_group
+from carrel.operators.core.joins import small_side, top_per_group
+from carrel.sources.scratch import materialize
 
 
 def identified(rows: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -50,7 +51,12 @@ def labelled_sample(
     different = digests.join(labels, "doc_id").groupBy("label", "digest")
     pool = different.agg(F.min("doc_id").alias("doc_id"))
     if per_label:
-        chosen = top_per_group(pool, ["label"], ["digest"], size)
+        # Hashes are spread evenly, so only a label's lowest few need come together to be ranked.
+        pool = materialize(pool)
+        sized = pool.join(small_side(pool.groupBy("label").count()), "label")
+        expected_rank = (F.col("digest") / 2.0**64 + 0.5) * F.col("count")
+        lowest = sized.where(expected_rank <= 2 * size + 100)
+        chosen = top_per_group(lowest, ["label"], ["digest"], size)
     else:
         chosen = pool.orderBy("digest", "label").limit(size)
     return corpus.join(F.broadcast(chosen.select("doc_id", "label", "digest")), "doc_id")
