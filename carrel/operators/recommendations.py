@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.operators.books import available_books, with_borrow_count
@@ -31,14 +31,14 @@ def member_book_candidates(members: DataFrame, books: DataFrame, n: int | None)
     """
 
     def blocks(rows: DataFrame, side: str) -> DataFrame:
-        key, block = f"{side}_id", F.lit(0)
+        key = f"{side}_id"
         if n is not None and n <= TILE_ROWS:
-            numbered = rows.orderBy(key).limit(n)
+            number = F.row_number().over(Window.orderBy(key)) - 1
+            numbered = rows.orderBy(key).limit(n).withColumn("number", number)
         else:
             numbered = OrderedGroups.of(rows, [], [key]).count_before("number").rows
-            block = F.expr(f"number div {TILE_ROWS}")
         gathered = F.sort_array(F.collect_list(F.struct(*rows.columns))).alias(f"{side}s")
-        return numbered.groupBy(block.cast("bigint").alias(f"{side}_block")).agg(gathered)
+        return numbered.groupBy(F.expr(f"number div {TILE_ROWS} AS {side}_block")).agg(gathered)
 
     book_blocks = blocks(books.select("book_id", "title", "category"), "book")
     width = book_blocks.agg(F.sum(F.size("books"))).first()[0] or 1

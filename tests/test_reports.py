@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from carrel import Library
-from carrel.operators import search
+from carrel.operators import recommendations, search
 from carrel.operators.enquiries import of_kind
 from carrel.plans import expected_sql, jobs
 from carrel.plans.insights import reading
@@ -108,6 +108,15 @@ def test_candidates_run_on_to_the_next_members(spark, library_of, n):
     assert rows(found, "member_id", "book_id") == matrix[:n]
 
 
+@pytest.mark.parametrize("n", [None, 23])
+def test_candidates_are_whole_across_tiles(spark, library_of, monkeypatch, n):
+    monkeypatch.setattr(recommendations, "TILE_ROWS", 2)
+    folder = library_of(books=map(book, range(5)), members=members(*[None] * 7))
+    matrix = [(member, book_id) for member in range(1, 8) for book_id in range(5)]
+    found = reading.member_book_candidates(spark, folder, n)
+    assert sorted(rows(found, "member_id", "book_id")) == matrix[:n]
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_the_standard_set_publishes_each_report_once(spark, request, output, tables):
     folder = request.getfixturevalue(tables)
