@@ -2,9 +2,8 @@
 
 import os
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +17,8 @@ from carrel.llm.corpus import as_bytes, in_blocks, texts
 SEQUENCE_TOKENS = 2048
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-BLOCK_BYTES = 36 << 20
-CALL_BYTES = 256 << 10
+# Texts are split and their ids gathered in blocks of this size, which bounds a task's memory.
+BLOCK_BYTES = 1 << 20
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -36,7 +35,7 @@ _BYTE_NAMES = [
 # A tokenizer that encodes this the same word by word, in lower case, is used in that way.
 _PROBE = " The  Élan,\tof it's WORDS.\n\nAnd; 42 e\u0301-Straße!? 東京 x.y \r\n"
 
-Encode = Callable[[pa.Array], pa.ListArray]
+Encode = Callable[[Iterable[pa.Array]], Iterator[pa.ListArray]]
 
 
 def tokenize(
@@ -61,49 +60,67 @@ def tokenize(
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = _quickest_encoding(Tokenizer.from_str(definition.value))
-        for block in in_blocks(batches, BLOCK_BYTES):
-            yield _cut(block["doc_id"], encode(block["text"]), max_tokens, end_id)
+        return _tokenize_batches(Tokenizer.from_str(definition.value), max_tokens, end_id, batches)
 
     return texts(docs).mapInArrow(pieces, _PIECES)
 
 
+def _tokenize_batches(
+    tokenizer: Tokenizer, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    encode = _quickest_encoding(tokenizer)
+    for batch in batches:
+        blocks = list(in_blocks([batch], BLOCK_BYTES))
+        for ids, block in zip(encode(block["text"] for block in blocks), blocks):
+            yield _cut(block["doc_id"], ids, max_tokens, end_id)
+        pa.default_memory_pool().release_unused()
+
+
 def _quickest_encoding(tokenizer: Tokenizer) -> Encode:
-    """Most words of a block are repeats, so each is encoded once if the tokenizer allows that."""
-    whole, different = partial(_encode_whole, tokenizer), partial(_encode_words, tokenizer)
-    by_words = partial(_by_words, lambda words: _by_words(different, _respelled(words)))
-    probe = pa.array([_PROBE])
-    return by_words if by_words(probe).equals(whole(probe)) else whole
+    """Most words of a batch are repeats, so each is encoded once if the tokenizer allows that."""
+    whole = partial(map, partial(_encode_whole, tokenizer))
+    different = partial(map, partial(_encode_words, tokenizer))
+    by_words = partial(_by_words, lambda words: _by_words(different, map(_respelled, words)))
+    probe = [pa.array([_PROBE])]
+    return by_words if next(by_words(probe)).equals(next(whole(probe))) else whole
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """Plain lower-case words need no normalising or splitting, and go straight to the model."""
     is_plain = pc.match_substring_regex(words, _LOWER_CASE_WORD)
-    lengths, ids, split = [0], array("I"), tokenizer.model.tokenize
-    for word in as_bytes(words.filter(is_plain)):
-        tokens = split(word.decode("latin-1").translate(_BYTE_NAMES))
-        lengths.append(len(tokens))
-        ids.extend([token.id for token in tokens])
-    plain = pa.ListArray.from_arrays(np.cumsum(lengths), np.asarray(ids, np.uint32))
+    split, plain_words = tokenizer.model.tokenize, as_bytes(words.filter(is_plain))
+    named = (word.decode("latin-1").translate(_BYTE_NAMES) for word in plain_words)
+    plain = _id_lists([token.id for token in split(word)] for word in named)
     others = _encode_whole(tokenizer, words.filter(pc.invert(is_plain)))
     plain_first = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
     return pa.concat_arrays([plain, others]).take(np.argsort(plain_first))
 
 
 def _encode_whole(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
-    lengths, ids = [0], [np.empty(0, np.uint32)]
-    for block in in_blocks([pa.record_batch({"text": strings})], CALL_BYTES):
-        found = tokenizer.encode_batch_fast(block["text"].to_pylist(), add_special_tokens=False)
-        lengths += map(len, found)
-        ids.append(np.fromiter(chain.from_iterable(each.ids for each in found), np.uint32))
-    return pa.ListArray.from_arrays(np.cumsum(lengths), np.concatenate(ids))
-
-
-def _by_words(encode: Encode, strings: pa.Array) -> pa.ListArray:
-    words = pc.ascii_split_whitespace(strings)
-    coded = words.flatten().dictionary_encode()
-    ids = encode(coded.dictionary).take(coded.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+    encoded = (tokenizer.encode(each, add_special_tokens=False) for each in strings.to_pylist())
+    return _id_lists(each.ids for each in encoded)
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    bounds, ids = array("i", [0]), array("I")
+    for each in lists:
+        ids.extend(each)
+        bounds.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
+
+
+def _by_words(encode: Encode, blocks: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+    """The ids of each block's strings, from those of the different words of all blocks."""
+    bounds, coded = [], []
+    for words in map(pc.ascii_split_whitespace, blocks):
+        bounds.append(words.offsets)
+        coded.append(words.flatten().dictionary_encode())
+    coded = pa.chunked_array(coded).unify_dictionaries().chunks
+    vocabulary = in_blocks([pa.record_batch({"text": coded[0].dictionary})], BLOCK_BYTES)
+    by_word = pa.concat_arrays(list(encode(block["text"] for block in vocabulary)))
+    for starts, words in zip(bounds, coded):
+        ids = by_word.take(words.indices)
+        yield pa.ListArray.from_arrays(ids.offsets.take(starts), ids.values)
 
 
 def _respelled(words: pa.Array) -> pa.Array:
