@@ -1,14 +1,9 @@
-"""Scoring documents with a hierarchical Pitman-Yor language model (Teh, 2006).
+"""Scoring documents with a hierarchical Pitman-Yor language model of word pairs.
 
-Every word is the context of a restaurant, whose customers are the tokens that follow it. Each of
-its tables sends one customer to the parent restaurant that all contexts share, and whose own
-tables draw from a uniform distribution. Gibbs sweeps reseat both levels, and a token's probability
-is the mean of its predictive probabilities over the sweeps after burn-in.
-
-The model keeps every word and word pair, and no part of it is collected or broadcast. Words and
-pairs lie in shards by hash. A block of documents names each of its different words or pairs to a
-shard once, and a shard of pairs each of its words, so a frequent one loads no shard more than
-another.
+The model keeps every word and pair, and no part of it is collected or broadcast. Words and pairs
+lie in shards by hash. A block of documents names each of its different words or pairs to a shard
+once, and a shard of pairs each of its words, so a frequent one loads no shard more than another.
+This module does the counting and adds up the scores; `restaurants` does the sampling.
 """
 
 from collections.abc import Iterator
@@ -27,50 +22,19 @@ from xxhash import xxh3_64_intdigest
 
 from carrel.llm import parcels
 from carrel.llm.corpus import as_bytes, in_blocks, texts
-from carrel.llm.parcels import Inbox, deliver, deliver_to, for_each, keep, scatter
-from carrel.llm.seating import draw_tables, table_weight
+from carrel.llm.parcels import Inbox, deliver, deliver_to, for_each, keep, scatter, sum_by
+from carrel.llm.restaurants import PitmanYor, mean_probabilities
 from carrel.sources.scratch import materialize, release, short_lived_shuffles
 
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 
-_WITH_TOTALS = f"{parcels.SCHEMA}, customers bigint, tables bigint"
 _SCORES = (
     "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, log_counts double,"
     " score double"
 )
 
 
-@dataclass(frozen=True)
-class PitmanYor:
-    """The prior of the context restaurants and of their parent, and how long to sample.
-
-    Discounts lie strictly between 0 and 1, and strengths are positive.
-    """
-
-    discount: float = 0.8
-    strength: float = 10.0
-    parent_discount: float = 0.7
-    parent_strength: float = 100.0
-    burn_in: int = 4
-    samples: int = 4
-    seed: int = 0
-
-
-@dataclass(frozen=True)
-class _Sweep:
-    """One Gibbs sweep over a model with so many `dishes`: the known words, and any other."""
-
-    prior: PitmanYor
-    number: int
-    shards: int
-    dishes: int
-
-    def random(self, level: int, shard: int = 0) -> np.random.Generator:
-        """Seeded, so that a task that is run again draws the same."""
-        return np.random.default_rng([self.prior.seed, self.number, level, shard])
-
-
 def score_documents(
     docs: DataFrame,
     learn_from: Column,
@@ -96,7 +60,9 @@ def score_documents(
     with short_lived_shuffles(docs.sparkSession):
         blocks, train_tokens, vocabulary = _encode(corpus, shards, shard_bytes)
         pairs = for_each(blocks, partial(_name_pairs, shards))
-        model = _sample(pairs, shards, prior, vocabulary + 1)
+        counted = materialize(deliver(pairs, _count_pairs))
+        model = mean_probabilities(counted, shards, vocabulary + 1, prior)
+        release(counted)
         probabilities = materialize(deliver_to(model, pairs, _look_up))
         scores = materialize(deliver_to(blocks, probabilities, partial(_add_up, shards), _SCORES))
     release(blocks, model, probabilities)
@@ -118,54 +84,19 @@ def _encode(corpus: DataFrame, shards: int, block_bytes: int) -> tuple[DataFrame
     """The corpus as blocks of word ids, and its numbers of training tokens and of their words."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Blocks take the addresses after those of the shards.
-        first = shards + (TaskContext.get().partitionId() << 32)
+        first = TaskContext.get().partitionId() << 32
         for address, block in enumerate(in_blocks(batches, block_bytes), first):
             yield from _split_block(shards, address, block).to_batches()
 
     sent = materialize(corpus.mapInArrow(split, parcels.SCHEMA))
-    is_block = F.col("address") >= shards
-    ids = materialize(deliver(sent.where(~is_block), partial(_number_words, shards), _WITH_TOTALS))
-    blocks = materialize(deliver_to(sent.where(is_block), ids, _apply_ids))
-    train_tokens, vocabulary = _totals(ids)
+    number_words = partial(_number_words, shards)
+    ids = materialize(deliver(sent.where("NOT kept"), number_words, parcels.TALLIED))
+    blocks = materialize(deliver_to(sent.where("kept"), ids, _apply_ids))
+    train_tokens, vocabulary = parcels.tally(ids, 2)
     release(sent, ids)
     return blocks, train_tokens, vocabulary
 
 
-def _sample(pairs: DataFrame, shards: int, prior: PitmanYor, dishes: int) -> DataFrame:
-    """The shards of pairs, each with its pairs' mean predictive `probability`."""
-    model = materialize(deliver(pairs, partial(_open_restaurants, prior)))
-    parent_tables = dishes
-    for number in range(prior.burn_in + prior.samples):
-        sweep = _Sweep(prior, number, shards, dishes)
-        weight = table_weight(
-            parent_tables, prior.parent_discount, prior.parent_strength, sweep.random(0)
-        )
-        reports = for_each(model, partial(_report_seating, shards))
-        words = materialize(deliver(reports, partial(_reseat_parent, sweep, weight), _WITH_TOTALS))
-        parent_customers, parent_tables = _totals(words)
-        reseat = partial(_reseat_contexts, sweep, parent_customers, parent_tables)
-        before, model = model, materialize(deliver_to(model, words, reseat))
-        release(before, words)
-    return model
-
-
-def _with_totals(replies: pa.Table, customers: int, tables: int) -> pa.Table:
-    """A shard's replies, the first of which carries the shard's share of two grand totals."""
-    first = np.arange(len(replies)) == 0
-    replies = replies.append_column("customers", pa.array(first * int(customers)))
-    return replies.append_column("tables", pa.array(first * int(tables)))
-
-
-def _totals(replies: DataFrame) -> tuple[int, int]:
-    customers, tables = replies.agg(F.sum("customers"), F.sum("tables")).first()
-    return customers or 0, tables or 0
-
-
-def _sum_by(groups: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
-    return np.bincount(groups, values, size).astype(np.int64)
-
-
 def _different(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ones of some non-negative integers, sorted, and the place of each among them.
 
@@ -199,7 +130,7 @@ def _split_block(shards: int, address: int, block: pa.RecordBatch) -> pa.Table:
     # Small numbers for frequent words make the parcels compress well, here and in `_number_words`.
     order = np.argsort(-np.bincount(codes), kind="stable")
     hashes = np.fromiter(map(xxh3_64_intdigest, as_bytes(coded.dictionary)), np.uint64)[order]
-    counts = _sum_by(codes, np.repeat(learned, lengths))[order]
+    counts = sum_by(codes, np.repeat(learned, lengths))[order]
     homes = (hashes % np.uint64(shards)).astype(np.int64)
     documents = {"doc_id": block["doc_id"].to_numpy(), "learned": learned, "n_tokens": lengths}
     kept = keep(address, **documents, tokens=np.argsort(order)[codes], homes=homes)
@@ -209,11 +140,11 @@ def _split_block(shards: int, address: int, block: pa.RecordBatch) -> pa.Table:
 def _number_words(shards: int, asked: Inbox) -> pa.Table:
     """Tell the blocks each word's count and its id, whose remainder names the word's shard."""
     word, hashes = pd.factorize(asked["hash"], sort=True)
-    counts = _sum_by(word, asked["count"])
+    counts = sum_by(word, asked["count"])
     ids = np.empty(len(hashes), np.int64)
     ids[np.argsort(-counts, kind="stable")] = np.arange(len(hashes)) * shards + asked.address
     replies = asked.reply(id=ids[word], count=counts[word])
-    return _with_totals(replies, counts.sum(), np.count_nonzero(counts))
+    return parcels.tallied(replies, counts.sum(), np.count_nonzero(counts))
 
 
 def _apply_ids(block: Inbox, replies: Inbox) -> pa.Table:
@@ -272,91 +203,19 @@ def _name_pairs(shards: int, block: Inbox) -> pa.Table:
         pairs.homes(shards),
         context=pairs.words[pairs.context],
         dish=pairs.words[pairs.dish],
-        count=_sum_by(pairs.of, np.repeat(block["learned"], block["n_tokens"])),
+        count=sum_by(pairs.of, np.repeat(block["learned"], block["n_tokens"])),
     )
 
 
-def _open_restaurants(prior: PitmanYor, named: Inbox) -> pa.Table:
-    """Seat a shard's customers at about as many tables as the prior expects."""
+def _count_pairs(named: Inbox) -> pa.Table:
     pairs = _Pairs.named(named)
-    customers = _sum_by(pairs.of, named["count"])
     return keep(
         named.address,
         words=pairs.words,
         context=pairs.context,
         dish=pairs.dish,
-        customers=customers,
-        tables=(customers**prior.discount).astype(np.int64),
-        probability=np.zeros(len(customers), np.float32),
-    )
-
-
-def _report_seating(shards: int, shard: Inbox) -> pa.Table:
-    """Send each word this shard's part of its own restaurant, and the tables that serve it."""
-    words = shard["words"]
-    return scatter(
-        shard.address,
-        words % shards,
-        word=words // shards,
-        customers=_sum_by(shard["context"], shard["customers"], len(words)),
-        tables=_sum_by(shard["context"], shard["tables"], len(words)),
-        served=_sum_by(shard["dish"], shard["tables"], len(words)),
-        movable=(_sum_by(shard["context"], shard["customers"] > 1, len(words)) > 0)
-        | (_sum_by(shard["dish"], shard["customers"] > 1, len(words)) > 0),
-    )
-
-
-def _reseat_parent(sweep: _Sweep, weight: float, reports: Inbox) -> pa.Table:
-    """Total a shard's words, reseat them in the parent, and draw what the contexts depend on.
-
-    That is the weight of a new table in each word's restaurant, and each word's `share` of the
-    parent's distribution. The mass at the parent's empty tables is taken to be spread evenly.
-    """
-    prior, word, random = sweep.prior, reports["word"], sweep.random(1, reports.address)
-    customers, tables, served = (
-        _sum_by(word, reports[name]) for name in ("customers", "tables", "served")
-    )
-    unseated = np.full(len(served), weight / sweep.dishes)
-    parent_tables = draw_tables(served, unseated, prior.parent_discount, random)
-    drawn = {
-        "weight": table_weight(tables, prior.discount, prior.strength, random),
-        "share": random.gamma(served - prior.parent_discount * parent_tables + unseated),
-    }
-    replies = reports.reply(
-        customers=customers[word],
-        tables=tables[word],
-        served=served[word],
-        parent_tables=parent_tables[word],
-        # A lone customer cannot move, so most words need no draws, and zeros take no space.
-        **{name: np.float32(values[word] * reports["movable"]) for name, values in drawn.items()},
+        customers=sum_by(pairs.of, named["count"]),
     )
-    return _with_totals(replies, served.sum(), parent_tables.sum())
-
-
-def _reseat_contexts(
-    sweep: _Sweep, parent_customers: int, parent_tables: int, shard: Inbox, replies: Inbox
-) -> pa.Table:
-    """Add the present seating's predictions to their mean, and draw the next seating."""
-    prior, state = sweep.prior, dict(shard.columns)
-    context, dish = state["context"], state["dish"]
-    words = replies.as_asked(state["words"] % sweep.shards)
-    parent_mass = prior.parent_strength + parent_customers
-
-    if sweep.number >= prior.burn_in:
-        unseated = (prior.parent_strength + prior.parent_discount * parent_tables) / sweep.dishes
-        seated = words["served"] - prior.parent_discount * words["parent_tables"]
-        inherited = ((seated + unseated) / parent_mass)[dish]
-        mass = state["customers"] - prior.discount * state["tables"]
-        mass += (prior.strength + prior.discount * words["tables"])[context] * inherited
-        predicted = mass / (prior.strength + words["customers"])[context]
-        state["probability"] = np.float32(state["probability"] + predicted / prior.samples)
-    if sweep.number == prior.burn_in + prior.samples - 1:
-        return keep(shard.address, probability=state["probability"])
-
-    weights = words["weight"].astype(float)[context] * words["share"][dish] / parent_mass
-    random = sweep.random(2, shard.address)
-    state["tables"] = draw_tables(state["customers"], weights, prior.discount, random)
-    return keep(shard.address, **state)
 
 
 def _look_up(shard: Inbox, named: Inbox) -> pa.Table:

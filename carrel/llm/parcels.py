@@ -5,16 +5,19 @@ a task splits its arrays by the shard that each element belongs to, and sends ea
 """
 
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-SCHEMA = "address bigint, sender bigint, parcel binary"
+SCHEMA = "address bigint, sender bigint, kept boolean, parcel binary"
+TALLIED = f"{SCHEMA}, tally array<bigint>"
 
 Arrays = dict[str, np.ndarray]
 
@@ -40,8 +43,8 @@ def unpack(parcel: bytes) -> Arrays:
 
 
 def keep(address: int, **arrays: np.ndarray) -> pa.Table:
-    """One parcel, to be opened at the same address later. The arrays may differ in length."""
-    return _rows([address], address, [arrays])
+    """One parcel, `kept` to be opened at the same address. Its arrays may differ in length."""
+    return _rows([address], address, [arrays], kept=True)
 
 
 def scatter(sender: int, addresses: np.ndarray, **columns: np.ndarray) -> pa.Table:
@@ -54,34 +57,57 @@ def scatter(sender: int, addresses: np.ndarray, **columns: np.ndarray) -> pa.Tab
 
 @dataclass(frozen=True)
 class Inbox:
-    """The parcels at one address, with their arrays joined in the order of their senders."""
+    """The parcels at one address, with their arrays joined in the order of their senders.
 
-    address: int
+    Where no parcel came, every array is empty.
+    """
+
+    address: int | None
     senders: np.ndarray
-    bounds: np.ndarray
+    bounds: list[int]
     columns: Arrays
 
     @classmethod
     def open(cls, rows: pa.Table | pa.RecordBatch) -> "Inbox":
         senders = rows["sender"].to_numpy()
-        parts = [unpack(rows["parcel"][at].as_py()) for at in np.argsort(senders)]
-        sizes = [len(next(iter(part.values()))) for part in parts]
-        names = list(parts[0])
-        columns = {name: np.concatenate([part.pop(name) for part in parts]) for name in names}
-        return cls(rows["address"][0].as_py(), np.sort(senders), np.cumsum([0, *sizes]), columns)
+        bounds, parts = [0], defaultdict(list)
+        for at in np.argsort(senders):
+            for name, values in unpack(rows["parcel"][at].as_py()).items():
+                parts[name].append(values)
+            bounds.append(bounds[-1] + len(values))
+        columns = {name: np.concatenate(parts.pop(name)) for name in list(parts)}
+        address = rows["address"][0].as_py() if len(rows) else None
+        return cls(address, np.sort(senders), bounds, columns)
 
     def __getitem__(self, name: str) -> np.ndarray:
-        return self.columns[name]
+        return self.columns[name] if self.columns else np.empty(0, np.int64)
 
     def reply(self, **columns: np.ndarray) -> pa.Table:
         """Send one value for each element received back to where it came from."""
         return _rows(self.senders, self.address, _slices(columns, self.bounds))
 
-    def as_asked(self, addresses: np.ndarray) -> Arrays:
+    def as_asked(self, addresses: np.ndarray) -> "Inbox":
         """The replies to a `scatter` to these addresses, in the order of the elements sent."""
         places = np.empty(len(addresses), np.int64)
         places[_by_address(addresses)] = np.arange(len(addresses))
-        return {name: values[places] for name, values in self.columns.items()}
+        return replace(self, columns={name: self[name][places] for name in self.columns})
+
+
+def sum_by(groups: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
+    """The sum of the whole numbers in each group, for groups numbered from 0."""
+    return np.bincount(groups, values, size).astype(np.int64)
+
+
+def tallied(parcels: pa.Table, *numbers: int) -> pa.Table:
+    """A task's parcels, the first of which carries the task's part of some grand totals."""
+    parts = [list(numbers), *[None] * (len(parcels) - 1)]
+    return parcels.append_column("tally", pa.array(parts, pa.list_(pa.int64())))
+
+
+def tally(parcels: DataFrame, count: int) -> list[int]:
+    """The grand totals of parcels that were `tallied` with so many numbers."""
+    totals = parcels.agg(*[F.sum(F.col("tally")[place]) for place in range(count)]).first()
+    return [total or 0 for total in totals]
 
 
 def for_each(parcels: DataFrame, work: Callable[[Inbox], pa.Table]) -> DataFrame:
@@ -114,7 +140,8 @@ def deliver_to(
 
 
 def _by_address(addresses: np.ndarray) -> np.ndarray:
-    return np.argsort(addresses.astype(np.min_scalar_type(addresses.max())), kind="stable")
+    narrowest = np.min_scalar_type(addresses.max(initial=0))
+    return np.argsort(addresses.astype(narrowest), kind="stable")
 
 
 def _slices(columns: Arrays, bounds: Iterable[int]) -> Iterator[Arrays]:
@@ -122,8 +149,15 @@ def _slices(columns: Arrays, bounds: Iterable[int]) -> Iterator[Arrays]:
         yield {name: values[start:stop] for name, values in columns.items()}
 
 
-def _rows(addresses: Iterable[int], sender: int, contents: Iterable[Arrays]) -> pa.Table:
+def _rows(
+    addresses: Iterable[int], sender: int, contents: Iterable[Arrays], kept: bool = False
+) -> pa.Table:
     addresses = np.asarray(addresses, np.int64)
-    parcels = pa.array([pack(arrays) for arrays in contents], pa.binary())
-    senders = np.full_like(addresses, sender)
-    return pa.table({"address": addresses, "sender": senders, "parcel": parcels})
+    return pa.table(
+        {
+            "address": addresses,
+            "sender": np.full_like(addresses, sender or 0),
+            "kept": np.full(len(addresses), kept),
+            "parcel": pa.array([pack(arrays) for arrays in contents], pa.binary()),
+        }
+    )

@@ -1,0 +1,204 @@
+"""Gibbs sampling of a hierarchical Pitman-Yor model whose counts lie in shards (Teh, 2006).
+
+Every word is the context of a restaurant, whose customers are the tokens that follow it. Each of
+its tables sends one customer to the parent restaurant that all contexts share, and whose own
+tables draw from a uniform distribution.
+
+A sweep has two halves. The shards of words add up each restaurant, reseat the parent and draw what
+the contexts depend on; the shards of pairs then reseat the contexts. A dish's lone customer always
+has one table, so only the pairs that occur repeatedly take part.
+"""
+
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from carrel.llm.parcels import (
+    TALLIED,
+    Inbox,
+    deliver,
+    deliver_to,
+    for_each,
+    keep,
+    scatter,
+    sum_by,
+    tallied,
+    tally,
+)
+from carrel.llm.seating import draw_tables, table_weight
+from carrel.sources.scratch import materialize, release
+
+
+@dataclass(frozen=True)
+class PitmanYor:
+    """The prior of the context restaurants and of their parent, and how long to sample.
+
+    Discounts lie strictly between 0 and 1, and strengths and `samples` are positive.
+    """
+
+    discount: float = 0.8
+    strength: float = 10.0
+    parent_discount: float = 0.7
+    parent_strength: float = 100.0
+    burn_in: int = 4
+    samples: int = 4
+    seed: int = 0
+
+    def random(self, sweep: int, level: int, shard: int = 0) -> np.random.Generator:
+        """Seeded, so that a task that is run again draws the same."""
+        return np.random.default_rng([self.seed, sweep, level, shard])
+
+
+def mean_probabilities(counted: DataFrame, shards: int, dishes: int, prior: PitmanYor) -> DataFrame:
+    """For each shard, its pairs' predictive `probability`, averaged over the sweeps after burn-in.
+
+    A parcel of `counted` has the `customers` of pairs of a `context` and a `dish`, which are places
+    in its ids of `words`. An id's remainder names the word's shard. There are so many `dishes`.
+    """
+    stored = materialize(deliver(for_each(counted, partial(_report_counts, shards)), _total_counts))
+    seats = materialize(for_each(counted, partial(_first_seating, prior)))
+    parent_tables, parent_sizes = dishes, {}
+    for sweep in range(prior.burn_in + prior.samples):
+        weight = table_weight(
+            parent_tables, prior.parent_discount, prior.parent_strength, prior.random(sweep, 0)
+        )
+        reports = for_each(seats, partial(_report_tables, shards))
+        reseat_parent = partial(_reseat_parent, prior, sweep, weight / dishes)
+        answered = materialize(deliver_to(stored.where("kept"), reports, reseat_parent, TALLIED))
+        parent_customers, parent_tables = tally(answered, 2)
+        if sweep >= prior.burn_in:
+            parent_sizes[sweep] = parent_customers, parent_tables
+
+        reseat_contexts = partial(_reseat_contexts, prior, sweep, shards, parent_customers)
+        reseated = materialize(deliver_to(seats, answered.where("NOT kept"), reseat_contexts))
+        release(stored, seats)
+        stored, seats = answered, reseated
+
+    asked = for_each(counted, lambda shard: _to_words(shards, shard))
+    told = deliver_to(stored.where("kept"), asked, _tell_samples)
+    predict = partial(_predict, prior, shards, dishes, parent_sizes)
+    predicted = materialize(deliver_to(counted.union(seats), told, predict))
+    release(stored, seats)
+    return predicted
+
+
+def _to_words(shards: int, shard: Inbox, **columns: np.ndarray) -> pa.Table:
+    place, home = np.divmod(shard["words"], shards)
+    return scatter(shard.address, home, word=place, **columns)
+
+
+def _by_word(shard: Inbox, role: str, values: np.ndarray) -> np.ndarray:
+    return sum_by(shard[role], values, len(shard["words"]))
+
+
+def _report_counts(shards: int, shard: Inbox) -> pa.Table:
+    """Send each word what no sweep changes: its customers, and the tables of the lone ones."""
+    is_lone = shard["customers"] == 1
+    return _to_words(
+        shards,
+        shard,
+        customers=_by_word(shard, "context", shard["customers"]),
+        lone_tables=_by_word(shard, "context", is_lone),
+        lone_served=_by_word(shard, "dish", is_lone),
+    )
+
+
+def _total_counts(reports: Inbox) -> pa.Table:
+    names = ("customers", "lone_tables", "lone_served")
+    return keep(reports.address, **{name: sum_by(reports["word"], reports[name]) for name in names})
+
+
+def _first_seating(prior: PitmanYor, shard: Inbox) -> pa.Table:
+    """Seat the repeated pairs of a shard at about as many tables as the prior expects."""
+    repeated = shard["customers"] > 1
+    ends = np.concatenate([shard["context"][repeated], shard["dish"][repeated]])
+    used, places = np.unique(ends, return_inverse=True)
+    context, dish = np.split(places, 2)
+    customers = shard["customers"][repeated]
+    return keep(
+        shard.address,
+        words=shard["words"][used],
+        context=context,
+        dish=dish,
+        customers=customers,
+        tables=(customers**prior.discount).astype(np.int64),
+    )
+
+
+def _report_tables(shards: int, seats: Inbox) -> pa.Table:
+    """Send each word the tables in its own restaurant, and those at which it is served."""
+    tables, served = (_by_word(seats, role, seats["tables"]) for role in ("context", "dish"))
+    return _to_words(shards, seats, tables=tables, served=served)
+
+
+def _reseat_parent(
+    prior: PitmanYor, sweep: int, new_table: float, words: Inbox, reports: Inbox
+) -> pa.Table:
+    """Reseat a shard's words in the parent, and reply with what the contexts depend on.
+
+    That is the `weight` of a new table in each word's restaurant, and each word's `share` of the
+    parent's distribution. The mass at the parent's empty tables is taken to be spread evenly.
+    """
+    word, random = reports["word"], prior.random(sweep, 1, words.address)
+    tables, served = (
+        words[f"lone_{name}"] + sum_by(word, reports[name], len(words["customers"]))
+        for name in ("tables", "served")
+    )
+    in_parent = draw_tables(served, np.full(len(served), new_table), prior.parent_discount, random)
+    weight = table_weight(tables, prior.discount, prior.strength, random)
+    share = random.gamma(served - prior.parent_discount * in_parent + new_table)
+
+    sample = {f"tables{sweep}": tables, f"served{sweep}": served, f"in_parent{sweep}": in_parent}
+    kept = keep(words.address, **words.columns, **(sample if sweep >= prior.burn_in else {}))
+    replies = reports.reply(weight=np.float32(weight[word]), share=np.float32(share[word]))
+    return tallied(pa.concat_tables([kept, replies]), served.sum(), in_parent.sum())
+
+
+def _reseat_contexts(
+    prior: PitmanYor, sweep: int, shards: int, parent_customers: int, seats: Inbox, replies: Inbox
+) -> pa.Table:
+    """Note the present seating as a sample and draw the next. In the end, only samples stay."""
+    state = dict(seats.columns)
+    if sweep >= prior.burn_in:
+        state[f"tables{sweep}"] = seats["tables"]
+    if sweep == prior.burn_in + prior.samples - 1:
+        names = (f"tables{sampled}" for sampled in range(prior.burn_in, sweep + 1))
+        return keep(seats.address, **{name: state[name] for name in names})
+
+    drawn = replies.as_asked(seats["words"] % shards)
+    shares = drawn["share"].astype(float) / (prior.parent_strength + parent_customers)
+    weights = drawn["weight"][seats["context"]] * shares[seats["dish"]]
+    random = prior.random(sweep, 2, seats.address)
+    state["tables"] = draw_tables(seats["customers"], weights, prior.discount, random)
+    return keep(seats.address, **state)
+
+
+def _tell_samples(words: Inbox, asked: Inbox) -> pa.Table:
+    names = (name for name in words.columns if not name.startswith("lone_"))
+    return asked.reply(**{name: words[name][asked["word"]] for name in names})
+
+
+def _predict(
+    prior: PitmanYor,
+    shards: int,
+    dishes: int,
+    parent_sizes: dict[int, tuple[int, int]],
+    shard: Inbox,
+    replies: Inbox,
+) -> pa.Table:
+    words = replies.as_asked(shard["words"] % shards)
+    context, dish, customers = shard["context"], shard["dish"], shard["customers"]
+    repeated, mass = np.flatnonzero(customers > 1), np.zeros(len(customers))
+    for sweep, (parent_customers, parent_tables) in parent_sizes.items():
+        unseated = (prior.parent_strength + prior.parent_discount * parent_tables) / dishes
+        seated = words[f"served{sweep}"] - prior.parent_discount * words[f"in_parent{sweep}"]
+        by_parent = (seated + unseated) / (prior.parent_strength + parent_customers)
+        passed_on = prior.strength + prior.discount * words[f"tables{sweep}"]
+        mass += passed_on[context] * by_parent[dish]
+        mass[repeated] -= prior.discount * shard[f"tables{sweep}"]
+    mass = mass / prior.samples + customers - prior.discount * (customers == 1)
+    probability = mass / (prior.strength + words["customers"])[context]
+    return keep(shard.address, probability=np.float32(probability))

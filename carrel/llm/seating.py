@@ -49,7 +49,8 @@ def log_stirling(most: int, discount: float) -> np.ndarray:
     for seated in range(1, most):
         occupied = np.arange(1, seated + 1)
         table[seated + 1, occupied] = table[seated, occupied] + np.log(seated - discount * occupied)
-        table[seated + 1, 1:] = np.logaddexp(table[seated + 1, 1:], table[seated, :-1])
+        joined, alone = table[seated + 1, occupied + 1], table[seated, occupied]
+        table[seated + 1, occupied + 1] = np.logaddexp(joined, alone)
     return table
 
 
