@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.llm.tokenizing import SEQUENCE_TOKENS
-from carrel.operators.core.joins import small_side
 from carrel.sources.scratch import materialize
 
 # There are about capacity² / 12 patterns: 350,000 for 2,048 tokens, and 5.6 million for this many.
@@ -70,7 +69,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     ranked = _ranked_by_length(pieces, max(MIN_LANES, int(histogram.max()) // LANE_PIECES))
     places = ranked.mapInArrow(place, "doc_id bigint, piece int, sequence_id bigint, offset bigint")
-    return pieces.join(small_side(materialize(places)), ["doc_id", "piece"])
+    # There is a place for every piece, so they are never broadcast. Hashing spares sorting the ids.
+    return pieces.join(places.hint("shuffle_hash"), ["doc_id", "piece"])
 
 
 def assemble(packed: DataFrame) -> DataFrame:

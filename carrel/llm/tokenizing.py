@@ -116,6 +116,8 @@ def _by_words(encode: Encode, blocks: Iterable[pa.Array]) -> Iterator[pa.ListArr
         bounds.append(words.offsets)
         coded.append(words.flatten().dictionary_encode())
     coded = pa.chunked_array(coded).unify_dictionaries().chunks
+    # Arrow would keep the freed hash tables for itself, beside what the tokenizer needs next.
+    pa.default_memory_pool().release_unused()
     vocabulary = in_blocks([pa.record_batch({"text": coded[0].dictionary})], BLOCK_BYTES)
     by_word = pa.concat_arrays(list(encode(block["text"] for block in vocabulary)))
     for starts, words in zip(bounds, coded):
