@@ -12,8 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carrel.llm import parcels, queries, seating
-from carrel.llm.language_model import score_documents
-from carrel.llm.restaurants import PitmanYor
+from carrel.llm.language_model import PitmanYor, score_documents
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 END = ""

@@ -10,14 +10,13 @@ import corpus_pipeline
 from carrel.llm.credentials import find_credentials
 from carrel.llm.decontamination import find_overlaps
 from carrel.llm.language_id import LanguageIdentifier
-from carrel.llm.language_model import score_documents
+from carrel.llm.language_model import PitmanYor, score_documents
 from carrel.llm.near_duplicates import near_duplicate_groups
 from carrel.llm.packing import pack
 from carrel.llm.personal_data import sanitise
 from carrel.llm.quality import QualityModel
 from carrel.llm.queries import read_table
 from carrel.llm.repeated_lines import drop_repeated_lines
-from carrel.llm.restaurants import PitmanYor
 from carrel.llm.tokenizing import tokenize
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose
 
