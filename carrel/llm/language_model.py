@@ -27,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 
 from carrel.llm import parcels
 from carrel.llm.corpus import as_bytes, in_blocks, texts
-from carrel.llm.parcels import Inbox, deliver, deliver_to, for_each, keep, scatter
+from carrel.llm.parcels import Inbox, Routes, deliver, deliver_to, for_each, keep
 from carrel.llm.seating import draw_tables, table_weight
 from carrel.sources.scratch import materialize, release, short_lived_shuffles
 
@@ -63,7 +63,7 @@ class _Sweep:
 
     prior: PitmanYor
     number: int
-    shards: int
+    routes: Routes
     dishes: int
 
     def random(self, level: int, shard: int = 0) -> np.random.Generator:
@@ -77,6 +77,7 @@ def score_documents(
     *,
     prior: PitmanYor = PitmanYor(),
     shard_bytes: int = 12 << 20,
+    direct_shards: int = parcels.DIRECT_SHARDS,
 ) -> DataFrame:
     """Learn from all documents for which `learn_from` is true, and score every document.
 
@@ -85,7 +86,8 @@ def score_documents(
     `n_known` (tokens seen in learning), `train_tokens`, `base_score` (log10 probability by smoothed
     unigram counts), `score` (log10 probability by the model) and `perplexity`. Every unknown word
     has the probability of one more word in the vocabulary. A task works on about `shard_bytes` of
-    text or its share of the model, and needs some fifteen times that in memory.
+    text or its share of the model, and needs some fifteen times that in memory. More than
+    `direct_shards` shards exchange their counts through hubs, which changes no result.
 
     A null or empty text is its end alone, and a null `learn_from` is false. With nothing to learn
     from, both scores are 0. Equal texts score the same. Null or repeated ids, long texts, other
@@ -93,12 +95,14 @@ def score_documents(
     """
     corpus = texts(docs, learned=F.coalesce(learn_from, F.lit(False)))
     shards = ceil((corpus.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / shard_bytes)
+    routes = Routes(shards, relayed=shards > direct_shards)
     with short_lived_shuffles(docs.sparkSession):
-        blocks, train_tokens, vocabulary = _encode(corpus, shards, shard_bytes)
-        pairs = for_each(blocks, partial(_name_pairs, shards))
-        model = _sample(pairs, shards, prior, vocabulary + 1)
-        probabilities = materialize(deliver_to(model, pairs, _look_up))
-        scores = materialize(deliver_to(blocks, probabilities, partial(_add_up, shards), _SCORES))
+        blocks, train_tokens, vocabulary = _encode(corpus, routes, shard_bytes)
+        pairs = routes.forward(for_each(blocks, partial(_name_pairs, routes)))
+        model = _sample(pairs, routes, prior, vocabulary + 1)
+        probabilities = materialize(deliver_to(model, pairs, partial(_look_up, routes)))
+        answers = routes.forward(probabilities)
+        scores = materialize(deliver_to(blocks, answers, partial(_add_up, shards), _SCORES))
     release(blocks, model, probabilities)
 
     base_total = log10(train_tokens + BASE_SMOOTHING * (vocabulary + 1))
@@ -114,38 +118,39 @@ def score_documents(
     )
 
 
-def _encode(corpus: DataFrame, shards: int, block_bytes: int) -> tuple[DataFrame, int, int]:
+def _encode(corpus: DataFrame, routes: Routes, block_bytes: int) -> tuple[DataFrame, int, int]:
     """The corpus as blocks of word ids, and its numbers of training tokens and of their words."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Blocks take the addresses after those of the shards.
-        first = shards + (TaskContext.get().partitionId() << 32)
+        first = routes.shards + (TaskContext.get().partitionId() << 32)
         for address, block in enumerate(in_blocks(batches, block_bytes), first):
-            yield from _split_block(shards, address, block).to_batches()
+            yield from _split_block(routes, address, block).to_batches()
 
     sent = materialize(corpus.mapInArrow(split, parcels.SCHEMA))
-    is_block = F.col("address") >= shards
-    ids = materialize(deliver(sent.where(~is_block), partial(_number_words, shards), _WITH_TOTALS))
-    blocks = materialize(deliver_to(sent.where(is_block), ids, _apply_ids))
+    is_block = F.col("address") >= routes.shards
+    asked = routes.forward(sent.where(~is_block))
+    ids = materialize(deliver(asked, partial(_number_words, routes), _WITH_TOTALS))
+    blocks = materialize(deliver_to(sent.where(is_block), routes.forward(ids), _apply_ids))
     train_tokens, vocabulary = _totals(ids)
     release(sent, ids)
     return blocks, train_tokens, vocabulary
 
 
-def _sample(pairs: DataFrame, shards: int, prior: PitmanYor, dishes: int) -> DataFrame:
+def _sample(pairs: DataFrame, routes: Routes, prior: PitmanYor, dishes: int) -> DataFrame:
     """The shards of pairs, each with its pairs' mean predictive `probability`."""
     model = materialize(deliver(pairs, partial(_open_restaurants, prior)))
     parent_tables = dishes
     for number in range(prior.burn_in + prior.samples):
-        sweep = _Sweep(prior, number, shards, dishes)
+        sweep = _Sweep(prior, number, routes, dishes)
         weight = table_weight(
             parent_tables, prior.parent_discount, prior.parent_strength, sweep.random(0)
         )
-        reports = for_each(model, partial(_report_seating, shards))
+        reports = routes.forward(for_each(model, partial(_report_seating, routes)))
         words = materialize(deliver(reports, partial(_reseat_parent, sweep, weight), _WITH_TOTALS))
         parent_customers, parent_tables = _totals(words)
         reseat = partial(_reseat_contexts, sweep, parent_customers, parent_tables)
-        before, model = model, materialize(deliver_to(model, words, reseat))
+        before, model = model, materialize(deliver_to(model, routes.forward(words), reseat))
         release(before, words)
     return model
 
@@ -185,7 +190,7 @@ def _different(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[is_new], places
 
 
-def _split_block(shards: int, address: int, block: pa.RecordBatch) -> pa.Table:
+def _split_block(routes: Routes, address: int, block: pa.RecordBatch) -> pa.Table:
     """Keep a block's tokens under numbers of its own, and send its words' counts to the shards."""
     # With one space after its last word, a text ends in an empty word, which serves as its end.
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(block["text"]))
@@ -200,19 +205,19 @@ def _split_block(shards: int, address: int, block: pa.RecordBatch) -> pa.Table:
     order = np.argsort(-np.bincount(codes), kind="stable")
     hashes = np.fromiter(map(xxh3_64_intdigest, as_bytes(coded.dictionary)), np.uint64)[order]
     counts = _sum_by(codes, np.repeat(learned, lengths))[order]
-    homes = (hashes % np.uint64(shards)).astype(np.int64)
+    homes = (hashes % np.uint64(routes.shards)).astype(np.int64)
     documents = {"doc_id": block["doc_id"].to_numpy(), "learned": learned, "n_tokens": lengths}
     kept = keep(address, **documents, tokens=np.argsort(order)[codes], homes=homes)
-    return pa.concat_tables([kept, scatter(address, homes, hash=hashes, count=counts)])
+    return pa.concat_tables([kept, routes.send(address, homes, hash=hashes, count=counts)])
 
 
-def _number_words(shards: int, asked: Inbox) -> pa.Table:
+def _number_words(routes: Routes, asked: Inbox) -> pa.Table:
     """Tell the blocks each word's count and its id, whose remainder names the word's shard."""
     word, hashes = pd.factorize(asked["hash"], sort=True)
     counts = _sum_by(word, asked["count"])
     ids = np.empty(len(hashes), np.int64)
-    ids[np.argsort(-counts, kind="stable")] = np.arange(len(hashes)) * shards + asked.address
-    replies = asked.reply(id=ids[word], count=counts[word])
+    ids[np.argsort(-counts, kind="stable")] = np.arange(len(hashes)) * routes.shards
+    replies = routes.reply(asked, id=(ids + asked.address)[word], count=counts[word])
     return _with_totals(replies, counts.sum(), np.count_nonzero(counts))
 
 
@@ -264,12 +269,12 @@ class _Pairs:
         return (as_context[self.context] + as_dish[self.dish]) % shards
 
 
-def _name_pairs(shards: int, block: Inbox) -> pa.Table:
+def _name_pairs(routes: Routes, block: Inbox) -> pa.Table:
     """Send a block's different pairs to their shards, with how often each is learned from."""
     pairs = _Pairs.in_block(block)
-    return scatter(
+    return routes.send(
         block.address,
-        pairs.homes(shards),
+        pairs.homes(routes.shards),
         context=pairs.words[pairs.context],
         dish=pairs.words[pairs.dish],
         count=_sum_by(pairs.of, np.repeat(block["learned"], block["n_tokens"])),
@@ -291,13 +296,13 @@ def _open_restaurants(prior: PitmanYor, named: Inbox) -> pa.Table:
     )
 
 
-def _report_seating(shards: int, shard: Inbox) -> pa.Table:
+def _report_seating(routes: Routes, shard: Inbox) -> pa.Table:
     """Send each word this shard's part of its own restaurant, and the tables that serve it."""
     words = shard["words"]
-    return scatter(
+    return routes.send(
         shard.address,
-        words % shards,
-        word=words // shards,
+        words % routes.shards,
+        word=words // routes.shards,
         customers=_sum_by(shard["context"], shard["customers"], len(words)),
         tables=_sum_by(shard["context"], shard["tables"], len(words)),
         served=_sum_by(shard["dish"], shard["tables"], len(words)),
@@ -322,7 +327,8 @@ def _reseat_parent(sweep: _Sweep, weight: float, reports: Inbox) -> pa.Table:
         "weight": table_weight(tables, prior.discount, prior.strength, random),
         "share": random.gamma(served - prior.parent_discount * parent_tables + unseated),
     }
-    replies = reports.reply(
+    replies = sweep.routes.reply(
+        reports,
         customers=customers[word],
         tables=tables[word],
         served=served[word],
@@ -339,7 +345,7 @@ def _reseat_contexts(
     """Add the present seating's predictions to their mean, and draw the next seating."""
     prior, state = sweep.prior, dict(shard.columns)
     context, dish = state["context"], state["dish"]
-    words = replies.as_asked(state["words"] % sweep.shards)
+    words = replies.as_asked(state["words"] % sweep.routes.shards)
     parent_mass = prior.parent_strength + parent_customers
 
     if sweep.number >= prior.burn_in:
@@ -359,9 +365,9 @@ def _reseat_contexts(
     return keep(shard.address, **state)
 
 
-def _look_up(shard: Inbox, named: Inbox) -> pa.Table:
+def _look_up(routes: Routes, shard: Inbox, named: Inbox) -> pa.Table:
     pairs = _Pairs.named(named)
-    return named.reply(probability=shard["probability"][pairs.of])
+    return routes.reply(named, probability=shard["probability"][pairs.of])
 
 
 def _add_up(shards: int, block: Inbox, replies: Inbox) -> pa.Table:

@@ -2,20 +2,29 @@
 
 A row for every token of a corpus would take several times the space of its text in a shuffle. So
 a task splits its arrays by the shard that each element belongs to, and sends each shard one row.
+Among very many shards such rows would hold next to nothing, so there they are bundled by `Routes`.
 """
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
 SCHEMA = "address bigint, sender bigint, parcel binary"
 
+# Up to this many shards, a parcel from every sender to every address is worth its overhead.
+DIRECT_SHARDS = 1024
+
+# The columns in which an element carries its address to a hub, and its sender from there on.
+_TO, _FROM = "_to", "_from"
+
 Arrays = dict[str, np.ndarray]
 
 
@@ -46,10 +55,8 @@ def keep(address: int, **arrays: np.ndarray) -> pa.Table:
 
 def scatter(sender: int, addresses: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One parcel for each address, with the elements that go there in their present order."""
-    order = _by_address(addresses)
-    different, starts = np.unique(addresses[order], return_index=True)
-    columns = {name: values[order] for name, values in columns.items()}
-    return _rows(different, sender, _slices(columns, [*starts, len(order)]))
+    different, bounds, columns = _grouped(addresses, columns)
+    return _rows(different, sender, _slices(columns, bounds))
 
 
 @dataclass(frozen=True)
@@ -63,19 +70,21 @@ class Inbox:
 
     @classmethod
     def open(cls, rows: pa.Table | pa.RecordBatch) -> "Inbox":
-        senders = rows["sender"].to_numpy()
+        address, senders = rows["address"][0].as_py(), rows["sender"].to_numpy()
         parts = [unpack(rows["parcel"][at].as_py()) for at in np.argsort(senders)]
         sizes = [len(next(iter(part.values()))) for part in parts]
         names = list(parts[0])
         columns = {name: np.concatenate([part.pop(name) for part in parts]) for name in names}
-        return cls(rows["address"][0].as_py(), np.sort(senders), np.cumsum([0, *sizes]), columns)
+        if _FROM in columns:
+            return cls(address, *_grouped(columns.pop(_FROM), columns))
+        return cls(address, np.sort(senders), np.cumsum([0, *sizes]), columns)
 
     def __getitem__(self, name: str) -> np.ndarray:
         return self.columns[name]
 
-    def reply(self, **columns: np.ndarray) -> pa.Table:
-        """Send one value for each element received back to where it came from."""
-        return _rows(self.senders, self.address, _slices(columns, self.bounds))
+    def origins(self) -> np.ndarray:
+        """The sender of each element."""
+        return np.repeat(self.senders, np.diff(self.bounds))
 
     def as_asked(self, addresses: np.ndarray) -> Arrays:
         """The replies to a `scatter` to these addresses, in the order of the elements sent."""
@@ -84,6 +93,38 @@ class Inbox:
         return {name: values[places] for name, values in self.columns.items()}
 
 
+@dataclass(frozen=True)
+class Routes:
+    """How parcels travel to and from so many `shards`: straight, or through hubs if `relayed`.
+
+    Straight, an exchange takes shards² parcels. Relayed, senders and addresses are each hashed into
+    √shards lanes, with a hub for every pair of lanes. A hub then holds about as much as a shard,
+    and everyone sends and opens about √shards parcels, for the price of a second shuffle. The same
+    `Inbox` arrives either way.
+    """
+
+    shards: int
+    relayed: bool
+
+    def send(self, sender: int, addresses: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        """Start each element on the way to its address. The rows must then go through `forward`."""
+        if not self.relayed:
+            return scatter(sender, addresses, **columns)
+        lanes = isqrt(self.shards)
+        lane = (pd.util.hash_array(np.append(addresses, np.int64(sender))) % lanes).astype(np.int64)
+        return scatter(sender, lane[-1] * lanes + lane[:-1], **columns, **{_TO: addresses})
+
+    def reply(self, received: Inbox, **columns: np.ndarray) -> pa.Table:
+        """`send` one value for each element received back to where it came from."""
+        if self.relayed:
+            return self.send(received.address, received.origins(), **columns)
+        return _rows(received.senders, received.address, _slices(columns, received.bounds))
+
+    def forward(self, sent: DataFrame) -> DataFrame:
+        """The parcels that were sent, under the addresses at which they are to be opened."""
+        return deliver(sent, _pass_on) if self.relayed else sent
+
+
 def for_each(parcels: DataFrame, work: Callable[[Inbox], pa.Table]) -> DataFrame:
     """The parcels that `work` makes from each kept parcel, where it lies."""
 
@@ -113,6 +154,19 @@ def deliver_to(
     return both.applyInArrow(lambda own, sent: work(Inbox.open(own), Inbox.open(sent)), schema)
 
 
+def _pass_on(hub: Inbox) -> pa.Table:
+    columns = hub.columns | {_FROM: hub.origins()}
+    return scatter(hub.address, columns.pop(_TO), **columns)
+
+
+def _grouped(addresses: np.ndarray, columns: Arrays) -> tuple[np.ndarray, np.ndarray, Arrays]:
+    """The different addresses, the bounds of their elements, and the columns in that order."""
+    order = _by_address(addresses)
+    different, starts = np.unique(addresses[order], return_index=True)
+    ordered = {name: values[order] for name, values in columns.items()}
+    return different, np.append(starts, len(order)), ordered
+
+
 def _by_address(addresses: np.ndarray) -> np.ndarray:
     return np.argsort(addresses.astype(np.min_scalar_type(addresses.max())), kind="stable")
 
