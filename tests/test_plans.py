@@ -1,10 +1,18 @@
 """Physical plans: scans read little, and a busy key is never left to one task."""
 
 import re
+from collections import Counter
+from datetime import date
+from itertools import islice
 
 import pytest
 
 from carrel import Library
+from carrel.operators.networks.communities import partitions, reading_ties
+from carrel.operators.networks.referrals import referral_distance
+from carrel.operators.networks.similarity import similar_members
+from carrel.operators.recommendations import recommend_books_learned
+from carrel.operators.registration import duplicate_member_groups
 from carrel.plans import jobs
 from tests.support import configured, final_plan, written_plans
 
@@ -23,8 +31,10 @@ CLUSTER_LIKE = {
 # Jobs that join every loan or call, and the columns on which they do so.
 ROW_LEVEL_JOINS = {
     "active_loans": ["member_id", "book_id"],
+    "borrowing_rollup": ["book_id"],
     "daily_loans_out": ["book_id"],
     "distinct_borrowers_approx": ["book_id"],
+    "late_return_risk": ["member_id", "book_id"],
     "loan_length_quantiles": ["member_id", "book_id"],
     "loan_status_feed": ["transaction_id"],
     "member_history": ["member_id", "book_id"],
@@ -71,6 +81,29 @@ def skewed(spark, small, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def set_text(spark):
+    """Loans in which every member has read one and the same book, and two others."""
+    book = "if(id % 3 = 0, 0, pmod(xxhash64(id), 2000)) AS book_id"
+    columns = "xxhash64(id DIV 3) AS member_id", book, "DATE '2024-01-01' AS issue_date"
+    return spark.range(0, 9_000, 1, 8).selectExpr(*columns)
+
+
+def joins_of(spark, job) -> tuple[Counter, Counter]:
+    """How many joins on each key are split, and how many are not, in all that a job runs.
+
+    Anti joins count apart, as `anti <key>`: those here meet rows that are already one to a key.
+    """
+    with configured(spark, CLUSTER_LIKE), written_plans(executed=True) as plans:
+        result = job()
+        result.toArrow()
+        plans.append(final_plan(result))
+    found = re.findall(r"SortMergeJoin(\S*) \[(?:coalesce\()?(\w+)(.*LeftAnti)?", "".join(plans))
+    joins = [(mark, f"anti {key}" if anti else key) for mark, key, anti in found]
+    split = Counter(key for mark, key in joins if mark)
+    return split, Counter(key for _, key in joins) - split
+
+
 def executed_plan(spark, name: str, folder: str) -> str:
     with configured(spark, CLUSTER_LIKE | {"spark.sql.maxMetadataStringLength": "1000"}):
         result = jobs()[name](spark, folder)
@@ -94,6 +127,44 @@ def test_busy_keys_are_split_within_written_tables_too(spark, skewed, name, colu
     assert set(columns) <= set(split)
 
 
+def test_similar_members_split_the_book_that_all_have_read(spark, set_text):
+    split, _ = joins_of(spark, lambda: similar_members(set_text, 0.9, min_books=3))
+    assert split["book_id"]
+
+
+def test_referrals_split_the_book_that_all_have_read(spark, set_text):
+    members, leaders = set_text.where("book_id = 0"), set_text.where("book_id = 1")
+    split, whole = joins_of(spark, lambda: referral_distance(members.distinct(), set_text, leaders))
+    assert split["book_id"] and not whole["book_id"]
+
+
+def test_communities_split_the_book_that_all_have_read(spark, set_text):
+    def second_partition():
+        return next(islice(partitions(reading_ties(set_text)), 1, None)).readers
+
+    split, whole = joins_of(spark, second_partition)
+    assert split["book_id"] and not whole["book_id"]
+
+
+def test_learned_recommendations_split_the_book_that_all_have_read(spark, set_text):
+    split, whole = joins_of(
+        spark, lambda: recommend_books_learned(set_text, date(2025, 1, 1), k=1, tolerance=10)
+    )
+    # Books meet their shelves with one row each, so that join has nothing to split.
+    assert split["book_id"] and whole["book_id"] == 1
+
+
+def test_duplicate_groups_split_the_phone_that_a_third_have_given(spark):
+    people = spark.range(0, 9_000, 1, 8).selectExpr(
+        "xxhash64(id) AS member_id",
+        "string(id DIV 2) AS email",
+        "string(if(id % 3 = 0, 0, id)) AS phone",
+    )
+    applications = people.withColumnRenamed("member_id", "seq").limit(0)
+    split, whole = joins_of(spark, lambda: duplicate_member_groups(people, applications))
+    assert split["token"] and split["component"] and not whole["token"] + whole["component"]
+
+
 @pytest.mark.parametrize(
     "name, key",
     [
