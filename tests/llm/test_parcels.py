@@ -49,3 +49,15 @@ def test_hubs_change_no_score(spark, small):
     )
     assert len(straight) == docs.count()
     assert sorted(straight) == sorted(relayed)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " ", "a a a", "a a a", "b " * 40]])
+def test_hubs_cope_with_shards_that_receive_nothing(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    settings = {"prior": PitmanYor(burn_in=0, samples=1), "shard_bytes": 8}
+    straight, relayed = (
+        sorted(score_documents(docs, F.lit(True), direct_shards=most, **settings).collect())
+        for most in (1_000, 0)
+    )
+    assert len(straight) == len(texts)
+    assert straight == relayed
