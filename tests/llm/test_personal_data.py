@@ -4,6 +4,7 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from carrel.llm import queries
@@ -81,6 +82,21 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     assert by_id(sanitise(docs, strictness=2), "text")[0] == "qu*  of harbour0 : [email]"
 
 
+@pytest.mark.parametrize("gaps", [(9, 9, 50, 2_000), (0, 0, 9, 300)])
+def test_a_name_discloses_its_address_at_any_distance(spark, gaps):
+    # The made-up name and address share all their 4 documents of 64: 4 bits, against 3.2.
+    named = ["Quillon" + " of" * gap + " q@example.test" for gap in gaps]
+    found = by_id(sanitise(documents(spark, named + ["quiet of"] * 60)), "text")
+    assert [found[n] for n in range(4)] == ["qu*" + " of" * gap + " [email]" for gap in gaps]
+
+
+def test_a_name_within_its_address_counts_as_occurring_with_it(spark):
+    # The made-up name is in the same 4 documents as the address, twice only as a part of it.
+    named = ["Quillon of quillon@example.test"] * 2 + ["of quillon@example.test"] * 2
+    found = by_id(sanitise(documents(spark, named + ["quiet of"] * 60)), "text")
+    assert [found[n] for n in range(4)] == ["qu* of [email]"] * 2 + ["of [email]"] * 2
+
+
 def test_overlapping_spans_are_masked_as_one(spark):
     found = by_id(sanitise(documents(spark, ["😀 192.0.2.1@example.test!"])), "text", "spans")
     assert found[0][0] == "😀 [email]!"
