@@ -61,25 +61,26 @@ def test_entities_equal_the_plain_patterns(spark, tmp_path):
 def test_long_runs_and_thousands_of_mentions_are_handled(spark):
     texts = ["7" * 200_000, "a" * 200_000 + "@", "a@b" + ".c" * 50_000, "by 192.0.2.1, " * 5_000]
     found = by_id(sanitise(documents(spark, texts)), "text")
-    assert found == {0: texts[0], 1: texts[1], 2: "[email]", 3: "by [ip], " * 5_000}
+    # "by" occurs only with the address, so it is generalised each time.
+    assert found == {0: texts[0], 1: texts[1], 2: "[email]", 3: "* [ip], " * 5_000}
 
 
 def test_disclosing_terms_are_generalised_or_removed(spark):
     # Of 64 documents, 4 name the made-up address, which so holds 4 bits; the threshold is 3.2.
     # "Quillon" and "Zyx" occur only beside it (4 bits), and "harbour" in 8 documents (3 bits).
-    # "qu*" is everywhere, but "zy*" still tells all.
+    # "qu*" is everywhere, but "zy*" still tells all. So does "harbour0", but not "ha*" (3 bits).
     named = [f"Quillon Zyx of harbour{n} harbour: Q@example.test" for n in range(3)]
     named.append("Quillon Zyx harbour q@example.test" + " of" * 20 + " QUILLON")
     others = ["quiet harbour of"] * 4 + ["quiet of"] * 56
     docs = documents(spark, named + others)
 
     found = by_id(sanitise(docs), "text", "spans")
-    assert found[0][0] == "qu*  of harbour0 harbour: [email]"
+    assert found[0][0] == "qu*  of ha* harbour: [email]"
     spans = [span[:3] for span in found[0][1]]
-    assert spans == [(0, 7, "term"), (8, 11, "term"), (33, 47, "email")]
+    assert spans == [(0, 7, "term"), (8, 11, "term"), (15, 23, "term"), (33, 47, "email")]
     assert found[3][0] == "qu*  harbour [email]" + " of" * 20 + " qu*"
     assert [found[4 + n] for n in range(60)] == [(text, []) for text in others]
-    assert by_id(sanitise(docs, strictness=2), "text")[0] == "qu*  of harbour0 : [email]"
+    assert by_id(sanitise(docs, strictness=2), "text")[0] == "qu*  of  : [email]"
 
 
 @pytest.mark.parametrize("gaps", [(9, 9, 50, 2_000), (0, 0, 9, 300)])
@@ -97,6 +98,21 @@ def test_a_name_within_its_address_counts_as_occurring_with_it(spark):
     assert [found[n] for n in range(4)] == ["qu* of [email]"] * 2 + ["of [email]"] * 2
 
 
+def test_an_address_in_one_document_is_disclosed_like_any_other(spark):
+    # The made-up address holds 6 bits, for a threshold of 4.8. "Quillon" has 6, "harbour" in two
+    # documents 5, and "hall" in three 4.4.
+    texts = ["Quillon of harbour hall q@example.test", "harbour hall", "hall"] + ["quiet of"] * 61
+    found = by_id(sanitise(documents(spark, texts)), "text")
+    assert found == dict(enumerate(["qu* of ha* hall [email]", *texts[1:]]))
+
+
+def test_every_name_of_a_long_directory_is_found(spark):
+    # Made-up names and addresses, which would form 400 million pairs if taken one by one.
+    directory = "".join(f"Quillon{n} q{n}@example.test\n" for n in range(14_200))
+    found = by_id(sanitise(documents(spark, [directory] + ["quiet of"] * 63)), "text")
+    assert found[0].splitlines() == ["qu* [email]"] * 14_200
+
+
 def test_overlapping_spans_are_masked_as_one(spark):
     found = by_id(sanitise(documents(spark, ["😀 192.0.2.1@example.test!"])), "text", "spans")
     assert found[0][0] == "😀 [email]!"
