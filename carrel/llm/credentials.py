@@ -2,12 +2,12 @@
 
 A credential has up to three parts: an identifier, a secret and the endpoint that they open. Some
 spellings are telling enough by themselves. The weak ones, such as a user name, a short password or
-a URL, are reported only where a complementary part lies close by in the same paragraph.
+a URL, are reported only where a complementary part lies in the same paragraph.
 """
 
 import operator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carrel.llm.corpus import texts
@@ -49,20 +49,21 @@ WEAK = (
 SCOPE_BREAKS = Detector("break", r"\n[ \t\r]*+\n")
 
 
-def find_credentials(docs: DataFrame, *, reach: int = 256) -> DataFrame:
+def find_credentials(docs: DataFrame) -> DataFrame:
     """Each document's `doc_id`, its `spans`, and its `text` with all but the endpoints masked.
 
     A span is (start, end, kind, role, partners). Two parts complement each other if exactly one is
-    a secret, they do not overlap, and at most `reach` code points and no blank line lie between
-    them. `partners` holds the nearest such part of each role as (start, end, kind), the earlier one
-    on a tie. A weak part is reported if it has a partner and overlaps no strong part of its role.
+    a secret, they do not overlap, and no blank line lies between them, however far apart they are.
+    `partners` holds the nearest such part of each role as (start, end, kind); a tie goes to a
+    strong part, then to the earlier one. A weak part is reported if it has a partner and overlaps
+    no strong part of its role.
 
     Spans are ordered by start, end and kind; null and empty texts have none. Null or repeated ids,
     long texts, other columns and empty tables are treated as `carrel.llm.corpus` says.
     """
     corpus = texts(docs)
     parts = materialize(_scoped_parts(corpus))
-    reported = _linked(parts, reach).where("strong OR (size(partners) > 0 AND NOT overshadowed)")
+    reported = _linked(parts).where("strong OR (size(partners) > 0 AND NOT overshadowed)")
     span = F.struct("start", "end", "kind", "role", "partners")
     found = reported.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
@@ -97,37 +98,42 @@ def _scoped_parts(corpus: DataFrame) -> DataFrame:
     )
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
+def _linked(parts: DataFrame) -> DataFrame:
     """The parts with their `partners`, and whether a strong part has `overshadowed` them.
 
-    This is an interval join on cells of about `reach` code points. Parts of one kind never
-    overlap, so a cell holds few of them however many the document has.
+    The starts and ends in a paragraph are swept once in each direction. A part meets at its start
+    the last of each role to have ended, and at its end the next to start, so no pairs are formed.
     """
-
-    def in_cells(margin: int) -> DataFrame:
-        first, last = (F.col("start") - margin) / (reach + 1), (F.col("end") + margin) / (reach + 1)
-        return parts.withColumn("cell", F.explode(F.sequence(F.floor(first), F.floor(last))))
-
-    keys = ["doc_id", "scope", "cell"]
-    described = F.struct("start", "end", "kind", "role", "strong")
-    others = in_cells(0).select(*keys, described.alias("other"))
-    other, role = F.col("other"), F.col("role")
-    gap = F.greatest("start", other.start) - F.least("end", other.end)
-    complements = (gap >= 0) & ((role == SECRET) != (other.role == SECRET))
-    nearest = [
-        F.min_by(
-            other.dropFields("role", "strong"),
-            F.when(complements & (other.role == wanted), F.struct(gap, ~other.strong, other)),
-        )
-        for wanted in ROLES
-    ]
-    return (
-        in_cells(reach)
-        .join(others, keys)
-        .where(gap <= reach)
-        .groupBy("doc_id", "start", "end", "kind", "role", "strong")
-        .agg(
-            F.array_compact(F.array(*nearest)).alias("partners"),
-            F.bool_or((gap < 0) & other.strong & (other.role == role)).alias("overshadowed"),
-        )
+    start, end, role, strong, opens = map(F.col, ("start", "end", "role", "strong", "opens"))
+    edges = parts.withColumn("opens", F.explode(F.lit([True, False])))
+    edges = edges.withColumn("at", F.when(opens, start).otherwise(end))
+
+    # At one offset ends come before starts, as parts that only touch do not overlap.
+    so_far = Window.partitionBy("doc_id", "scope").rowsBetween(Window.unboundedPreceding, 0)
+    forwards = so_far.orderBy("at", "opens")
+    backwards = so_far.orderBy(F.desc("at"), F.desc("opens"))
+
+    def nearest(wanted: str) -> Column:
+        def met(sweep: WindowSpec, faces: Column, place: Column) -> Column:
+            part = F.struct("start", "end", "kind").alias("part")
+            offer = F.struct(place.alias("gap"), (~strong).alias("weak"), part)
+            best = F.min(F.when(faces & (role == wanted), offer)).over(sweep)
+            return best.withField("gap", best.gap - place)
+
+        behind, ahead = met(forwards, ~opens, -F.col("at")), met(backwards, opens, F.col("at"))
+        complements = (role == SECRET) != F.lit(wanted == SECRET)
+        return F.when(complements, F.when(opens, behind).otherwise(ahead))
+
+    def covered_to(own: str) -> Column:
+        ends = F.when(opens & strong & (role == own), end)
+        return F.when(role == own, F.max(ends).over(forwards))
+
+    swept = edges.select(
+        "*",
+        *[nearest(wanted).alias(wanted) for wanted in ROLES],
+        F.coalesce(*map(covered_to, ROLES), F.lit(0)).alias("covered_to"),
+    )
+    return swept.groupBy("doc_id", "scope", "start", "end", "kind", "role", "strong").agg(
+        F.array_compact(F.array(*[F.min(wanted).part for wanted in ROLES])).alias("partners"),
+        F.bool_or(F.col("covered_to") > start).alias("overshadowed"),
     )

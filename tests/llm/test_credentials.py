@@ -54,7 +54,7 @@ def test_weak_parts_count_only_beside_a_complement(spark):
         f"{ACCESS_KEY} and {OPAQUE}": ["access", "opaque"],
         f"{ACCESS_KEY} and {OPAQUE.lower()}": ["access"],
         "user=ann" + " " * 256 + "pwd=tiny": ["user", "passphrase"],
-        "user=ann" + " " * 257 + "pwd=tiny": [],
+        "user=ann" + " " * 257 + "pwd=tiny": ["user", "passphrase"],
         "see https://db.example.test/a password=madeup123": ["url", "assign"],
         "postgres://ann:tiny@db.example.test/a": ["url_user", "url_password"],
     }
@@ -69,3 +69,13 @@ def test_parts_are_linked_to_their_nearest_partners_and_masked(spark):
     assert [tuple(partner) for partner in secret.partners] == [(0, 8, "user"), (27, 47, "host")]
     assert found[0][1] == "[identifier] [secret] [identifier] host=db.example.test"
     assert found[1][1] == "[identifier] [secret] " * 3_000
+
+
+def test_parts_are_linked_across_a_paragraph_of_any_length(spark):
+    # A made-up profile, in which a long session token stands between the id and its key.
+    profile = f"id {ACCESS_KEY}\nsession_token = {'x' * 900}\nsecret_access_key = {OPAQUE}"
+    texts = [profile, profile.replace("\nsecret", "\n\nsecret")]
+    found = by_id(find_credentials(documents(spark, texts)), "spans", "text")
+    assert found[0][1] == "id [identifier]\nsession_[secret]\nsecret_access_key = [secret]"
+    assert [tuple(partner) for partner in found[0][0][-1].partners] == [(3, 23, "access")]
+    assert found[1][1].endswith(OPAQUE)
