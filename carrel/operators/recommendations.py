@@ -114,7 +114,7 @@ def recommend_unread_books(
 
 
 def recommend_books_learned(
-    loans: DataFrame, before: date, k: int = 10, tolerance: float = 0.03
+    loans: DataFrame, before: date, k: int = 10, tolerance: float = 1e-4
 ) -> DataFrame:
     """`k` unread books for every member, learned from all loans issued `before` a date.
 
@@ -125,6 +125,7 @@ def recommend_books_learned(
     popularity, so the best `k` of the whole catalogue are among the first unread of each ranking.
     """
     ties = reading_ties(loans.where(F.col("issue_date") < F.lit(before)))
+    # Merged shelves would be too broad to tell one member's taste from another's.
     shelves = settled_partition(ties, tolerance, merging=False).books.select("book_id", "label")
     popularity = ties.groupBy("book_id").agg(F.count("*").alias("readers"))
     books = materialize(popularity.join(shelves, "book_id"))

@@ -30,7 +30,7 @@ def recommend_books_learned(
     folder: str,
     before: date = TERM_START,
     k: int = 10,
-    tolerance: float = 0.03,
+    tolerance: float = 1e-4,
 ) -> DataFrame:
     """Pick for each member k new books, from those that are read together with theirs."""
     loans = Library.open(spark, folder).loans

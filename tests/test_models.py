@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carrel import Library
 from carrel.operators import peers
 from carrel.operators.models import demand, risk
+from carrel.operators.networks import communities
 from carrel.plans.insights import predictions, reading
 from carrel.plans.reports import lending
 from carrel.policy import TERM_END, TERM_START
@@ -114,6 +115,19 @@ def test_learned_recommendations_beat_the_most_read_books(spark, medium):
     assert hits(checked_recommendations(spark, medium)) > 2 * hits(popular) > 200
 
 
+def test_shelves_are_relabelled_until_they_settle(spark, medium, monkeypatch):
+    modularities, partitions = [], communities.partitions
+
+    def watched(*args):
+        for partition in partitions(*args):
+            modularities.append(partition.modularity)
+            yield partition
+
+    monkeypatch.setattr(communities, "partitions", watched)
+    reading.recommend_books_learned(spark, medium)
+    assert modularities[-1] - modularities[-2] <= 1e-4 * modularities[-2]
+
+
 @pytest.mark.usefixtures("thin_slices")
 def test_recommendations_are_whole_on_awkward_rows(spark, awkward):
     assert checked_recommendations(spark, awkward)
