@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carrel.llm import credentials, personal_data, repeated_lines
 from carrel.llm.corpus import texts
 from carrel.llm.decontamination import find_overlaps
+from carrel.llm.exact_search import top_vectors
 from carrel.llm.language_id import LanguageIdentifier
 from carrel.llm.language_model import score_documents
 from carrel.llm.near_duplicates import near_duplicate_groups
@@ -40,6 +41,12 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact 5 best integer scores of each vector whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     pieces = tokenize(read_table(spark, folder, "documents"))
