@@ -28,6 +28,9 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 PROBES_PER_SLICE = 32
 
+# At most this many tasks thin out the probes, each to the size of the sketch, before they meet.
+SKETCH_TASKS = 64
+
 
 @dataclass(frozen=True)
 class Cuts:
@@ -51,27 +54,41 @@ class Cuts:
 
 
 def find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_rows: int | None = None,
+    least_rows: int | None = None,
 ) -> Cuts | None:
     """Place cuts so that no slice holds much over `slice_rows` rows; None if no group needs one.
 
     `order` names ascending columns, nulls first, that tell the rows of a group apart. By default
-    a slice is a fraction of a shuffle partition. As in range partitioning, the places are read off
-    a bounded number of probes; a group too small to collect a slice's worth of them is not cut.
+    a slice is a fraction of a shuffle partition, but has at least about `least_rows`.
+
+    The places are read off a sketch that takes a single pass: rows are probed at the rate that the
+    smallest slices need, and only so many probes of lowest hash are kept as the most slices need.
+    A larger table thins its probes out by itself, so it need not be counted first. A group too
+    small to collect a slice's worth of them is not cut.
     """
-    total = rows.count()
-    slice_rows = max(slice_rows or _default_slice_rows(rows, total), total // MAX_SLICES, 1)
-    if total <= slice_rows:
-        return None
+    slices = MAX_SLICES
+    if not slice_rows:
+        slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
+        default = str(least_rows or DEFAULT_MIN_SLICE_ROWS)
+        slice_rows = max(int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, default)), 1)
+    stride = max(slice_rows // PROBES_PER_SLICE, 1)
+    per_slice = slice_rows // stride
 
     group = F.xxhash64(*keys) if keys else F.lit(0)
     place = F.struct(group.alias("_group"), *order)
     places = rows.select(place.alias("place"))
-    stride = max(slice_rows // PROBES_PER_SLICE, 1)
-    probes = F.sort_array(F.collect_set("place"))
-    spaced_out = F.filter(probes, lambda _, index: (index + 1) % (slice_rows // stride) == 0)
+    probes = F.sort_array(F.collect_list("place"))
+    spaced_out = F.filter(probes, lambda _, index: (index + 1) % per_slice == 0)
     cut_groups = sorted(
         places.where(f"pmod(xxhash64(place), {stride}) = 0")
+        .distinct()
+        .coalesce(SKETCH_TASKS)
+        .orderBy(F.xxhash64("place"))
+        .limit(slices * per_slice)
         .groupBy("place._group")
         .agg(spaced_out.alias("cuts"))
         .where("size(cuts) > 0")
@@ -89,11 +106,6 @@ def find_cuts(
     return Cuts(place, as_array.scalar(), len(cuts), in_cut_group)
 
 
-def _default_slice_rows(rows: DataFrame, total: int) -> int:
-    share = total // (SLICES_PER_PARTITION * shuffle_partitions(rows))
-    return max(share, int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))))
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in order within groups. Each method adds columns about the rows before each row."""
@@ -111,13 +123,15 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         like: DataFrame | None = None,
+        least_rows: int | None = None,
     ) -> "OrderedGroups":
         """Group `rows` by `keys` (none for the whole table) in the order of the `order` columns.
 
-        Placing the cuts reads the rows twice. If they are costly to compute, pass as `like` a
-        cheaper frame in which the same columns are spread in about the same way.
+        Placing the cuts reads the rows once. If they are costly to compute, pass as `like` a
+        cheaper frame in which the same columns are spread in about the same way. `least_rows` is
+        the size from which a group is worth cutting, unless the session sets one.
         """
-        cuts = find_cuts(rows if like is None else like, keys, order)
+        cuts = find_cuts(rows if like is None else like, keys, order, least_rows=least_rows)
         return cls(cuts.number_slices(rows) if cuts else rows, keys, order, cuts)
 
     @property
