@@ -12,6 +12,9 @@ MAX_BROADCAST_HASHES = 1_000_000
 # A side of a join is broadcast up to this size, measured as JSON text.
 MAX_BROADCAST_BYTES = 10 << 20
 
+# The column that says how many times a row was added, or removed if it is negative.
+NET = "_net"
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle before coalescing it."""
@@ -25,6 +28,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def signed(gone: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of both frames, with a `NET` of -1 and 1."""
+    return gone.withColumn(NET, F.lit(-1)).unionByName(new.withColumn(NET, F.lit(1)))
+
+
+def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Once each, the rows that the two frames do not hold equally often, with the `NET` gain."""
+    gains = signed(before, after).groupBy(before.columns).agg(F.sum(NET).alias(NET))
+    return gains.where(F.col(NET) != 0)
+
+
 def small_side(rows: DataFrame) -> DataFrame:
     """The smaller side of a join: broadcast if it measures small enough, else hashed by partition.
 

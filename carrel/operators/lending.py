@@ -1,9 +1,9 @@
 """Serving requests and loan updates together, where an update may name a loan just opened.
 
 A loan's number depends on the grants before it, those on the returns before them, and a return on
-which book its loan was for. Every such link points back in time. So the returns are guessed, at
-first as those of the stored loans, and the calls are settled again until the guess holds. That
-takes one pass unless loans are opened and returned among the same calls.
+which book its loan was for. The calls are settled once with the updates of the stored loans alone.
+Only if an update then reaches a new loan does `relending` find the further grants, after which the
+calls are settled a second and last time.
 """
 
 from dataclasses import dataclass
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from carrel.functions.loans import is_restock
 from carrel.operators import desk
+from carrel.operators.arrivals import sort_arrivals
+from carrel.operators.relending import relent_requests
 from carrel.policy import ISSUE, LOAN_DAYS, RETURN
-from carrel.sources.scratch import materialize, release
+from carrel.sources.scratch import materialize
 
 UPDATE = "update"
 
@@ -28,11 +30,15 @@ UPDATED = "updated"
 
 @dataclass(frozen=True)
 class Served:
-    """The `loans` opened or updated and the `books` called for, as they end up, and `outcomes`."""
+    """The `loans` opened or updated and the `books` called for, as they end up.
+
+    `outcomes` has a row for each call, and `history` the rows to add to the status history.
+    """
 
     loans: DataFrame
     books: DataFrame
     outcomes: DataFrame
+    history: DataFrame
 
 
 def lending_calls(circulation: DataFrame, updates: DataFrame) -> DataFrame:
@@ -50,38 +56,53 @@ def serve(
     last_loans: DataFrame,
     as_of: date,
     loan_days: int = LOAN_DAYS,
+    history: DataFrame | None = None,
 ) -> Served:
     """Handle the calls as if one at a time in `seq` order, updates first on a tie.
 
     `loans` has at least the stored loans that the updates name, and `last_loans` at least the one
-    with the highest id. An outcome shows the call's loan and book, and the stock that it left.
+    with the highest id. An outcome shows the call's loan and book, and the stock that it left. An
+    update that is older than its loan's `history` corrects the stock but not the loan.
     """
     requests = requests.select(*desk.CALL_COLUMNS)
     updates = updates.select("seq", "transaction_id", "new_status", "new_return_date")
     stored = materialize(loans.join(updates.select("transaction_id").distinct(), "transaction_id"))
-    of_stored = materialize(desk.loan_status_feed(updates, stored))
-
-    of_new = of_stored.limit(0)
-    while True:
-        feed = of_stored.unionByName(of_new)
-        ledger = desk.settle_in_order(requests, _as_calls(feed), books, members)
-        granted = ledger.where(F.col("outcome") == desk.ISSUED)
-        grants = materialize(desk.assign_transaction_ids(last_loans, granted))
-        opened = desk.new_loans(grants, as_of, loan_days)
+    arrivals = sort_arrivals(updates, stored, history)
+    feed = materialize(desk.loan_status_feed(arrivals.timely, stored).unionByName(arrivals.late))
+
+    def settle(statuses: DataFrame) -> DataFrame:
+        others = _as_calls(statuses).union(arrivals.returns)
+        return desk.settle_in_order(requests, others, arrivals.recalls, books, members)
+
+    def number(granted: DataFrame) -> DataFrame:
+        calls = granted.select(requests.columns)
+        return materialize(desk.assign_transaction_ids(last_loans, calls))
+
+    def reaching(grants: DataFrame) -> DataFrame:
         openings = grants.selectExpr("transaction_id", "seq AS opened_at")
-        in_time = updates.join(openings, "transaction_id").where("seq > opened_at")
-        guess, of_new = of_new, materialize(desk.loan_status_feed(in_time, opened))
-        if of_new.exceptAll(guess).union(guess.exceptAll(of_new)).isEmpty():
-            break
-        release(guess, ledger, grants)
-
-    changed = desk.updated_loans(desk.with_last_updates(stored, updates)).unionByName(
-        desk.updated_loans(desk.with_last_updates(opened, in_time))
-    )
+        return updates.join(openings, "transaction_id").where("seq > opened_at")
+
+    ledger = settle(feed)
+    granted = ledger.where(F.col("outcome") == desk.ISSUED)
+    grants = number(granted)
+    opened = desk.new_loans(grants, as_of, loan_days)
+    if not reaching(grants).isEmpty():
+        last_id = grants.agg(F.min("transaction_id") - 1).first()[0]
+        relent = ledger.where(F.col("kind") == ISSUE).join(
+            relent_requests(ledger, updates, last_id), "seq", "left_semi"
+        )
+        grants = number(granted.unionByName(relent))
+        opened, in_time = desk.new_loans(grants, as_of, loan_days), reaching(grants)
+        feed = feed.unionByName(materialize(desk.loan_status_feed(in_time, opened)))
+        ledger = settle(feed)
+        opened = desk.updated_loans(desk.with_last_updates(opened, in_time))
+
+    updated = desk.updated_loans(desk.with_last_updates(stored, arrivals.timely))
     return Served(
-        loans=materialize(changed),
+        loans=materialize(updated.unionByName(opened)),
         books=materialize(desk.with_stock_moves(books, ledger, "inner").select(books.columns)),
         outcomes=_outcomes(ledger, grants, updates),
+        history=arrivals.history(feed),
     )
 
 
@@ -93,9 +114,10 @@ def _as_calls(feed: DataFrame) -> DataFrame:
 
 def _outcomes(ledger: DataFrame, grants: DataFrame, updates: DataFrame) -> DataFrame:
     kind = F.col("kind")
-    refusals = ledger.where((kind == ISSUE) & (F.col("outcome") != desk.ISSUED))
-    answered = grants.unionByName(
-        refusals.withColumn("outcome", F.lit(REFUSED)), allowMissingColumns=True
+    answered = (
+        ledger.where(kind == ISSUE)
+        .join(grants.select("seq", "transaction_id"), "seq", "left")
+        .withColumn("outcome", F.nvl2("transaction_id", F.lit(desk.ISSUED), F.lit(REFUSED)))
     )
     effect = F.when(kind == RETURN, RETURNED).when(kind == UPDATE, UPDATED).otherwise(UNKNOWN_LOAN)
     applied = (

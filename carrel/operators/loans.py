@@ -14,9 +14,16 @@ from carrel.operators.core.joins import lookup
 from carrel.operators.core.ordered import OrderedGroups
 from carrel.operators.members import NAMES
 from carrel.policy import OVERDUE
+from carrel.sources.schemas import LOAN_IMAGE
 
 OLDEST_FIRST = ("issue_date", "transaction_id")
 
+# For each kind of ledger: the columns of its owner's id, name and group, and of the other party.
+LEDGERS = {
+    "member": ("member_id", "last_name", "membership_type", "book_id"),
+    "book": ("book_id", "title", "category", "member_id"),
+}
+
 
 def overdue_members(members: DataFrame, loans: DataFrame, as_of: date) -> DataFrame:
     """One row per loan that is labelled overdue and was due before `as_of`, with its member."""
@@ -52,6 +59,20 @@ def member_history(loans: DataFrame, books: DataFrame, asked: DataFrame) -> Data
     )
 
 
+def loan_ledger(kind: str, owners: DataFrame, loans: DataFrame, how: str = "left") -> DataFrame:
+    """Every loan of each member or book, by `kind`. `how` is "inner" to omit those with none."""
+    owner_id, name, group, other_id = LEDGERS[kind]
+    return owners.join(loans, owner_id, how).select(
+        F.lit(kind).alias("ledger"),
+        F.col(owner_id).alias("owner_id"),
+        F.col(name).alias("owner_name"),
+        F.col(group).alias("owner_group"),
+        "transaction_id",
+        F.col(other_id).alias("other_id"),
+        *LOAN_IMAGE,
+    )
+
+
 def previous_loan_date(loans: DataFrame) -> DataFrame:
     """Every loan with the issue date of the same member's loan before it, by member and date.
 

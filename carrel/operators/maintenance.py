@@ -23,15 +23,24 @@ def recomputed_fine(rate: int = FINE_PER_DAY) -> Column:
     return F.when(returned_late(), by_rule).otherwise(F.col("fine_amount"))
 
 
+def is_mispriced(rate: int = FINE_PER_DAY) -> Column:
+    """Whether recomputing changes a loan's fine."""
+    return ~F.col("fine_amount").eqNullSafe(recomputed_fine(rate))
+
+
 def recompute_fines(loans: DataFrame, rate: int = FINE_PER_DAY) -> DataFrame:
     """Overwrite the fine of every late return. Loans that are still out keep theirs."""
     return loans.withColumn("fine_amount", recomputed_fine(rate))
 
 
+def has_lapsed(as_of: date) -> Column:
+    """Whether a loan is pending, still out, and was due before `as_of`."""
+    return (F.col("status") == PENDING) & past_due(as_of)
+
+
 def mark_overdue_loans(loans: DataFrame, as_of: date) -> DataFrame:
-    """Label as overdue the pending loans that are still out and were due before `as_of`."""
-    lapsed = (F.col("status") == PENDING) & past_due(as_of)
-    return loans.withColumn("status", F.when(lapsed, OVERDUE).otherwise(F.col("status")))
+    """Label the loans that have lapsed as overdue."""
+    return loans.withColumn("status", F.when(has_lapsed(as_of), OVERDUE).otherwise(F.col("status")))
 
 
 def publication_era(bounds: tuple[int, int] = ERA_BOUNDS) -> Column:
@@ -46,7 +55,7 @@ def recategorize_books(books: DataFrame, bounds: tuple[int, int] = ERA_BOUNDS) -
     return books.withColumn("category", publication_era(bounds))
 
 
-def _expired(as_of: date, years: int) -> Column:
+def is_expired(as_of: date, years: int) -> Column:
     """Never null, so that a loan with a missing status or date falls on one side: it stays."""
     cutoff = F.add_months(F.lit(as_of), -12 * years)
     returned_before_cutoff = F.col("return_date").isNotNull() & (F.col("return_date") < cutoff)
@@ -55,7 +64,7 @@ def _expired(as_of: date, years: int) -> Column:
 
 def expired_loans(loans: DataFrame, as_of: date, years: int = RETENTION_YEARS) -> DataFrame:
     """The loans due for the archive: labelled returned, more than `years` before `as_of`."""
-    return loans.where(_expired(as_of, years))
+    return loans.where(is_expired(as_of, years))
 
 
 def archive_loans(
@@ -67,4 +76,4 @@ def archive_loans(
 
 def purge_archived_loans(loans: DataFrame, as_of: date, years: int = RETENTION_YEARS) -> DataFrame:
     """The loans that stay: exactly those that `expired_loans` leaves out."""
-    return loans.where(~_expired(as_of, years))
+    return loans.where(~is_expired(as_of, years))

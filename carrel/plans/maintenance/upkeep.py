@@ -90,16 +90,17 @@ def run_maintenance(
     repriced = maintenance.recompute_fines(before.loans)
     applications = before.table("member_applications")
     admitted = registration.register_members(applications, before.members, as_of).new_members
+    archive = maintenance.archive_loans(repriced, before.loan_archive, as_of)
     after = before.publish(
         "run_maintenance",
         output,
         loans=Replace(maintenance.purge_archived_loans(repriced, as_of), in_place=True),
-        loan_archive=Replace(maintenance.archive_loans(repriced, before.loan_archive, as_of)),
+        loan_archive=Replace(archive, in_place=True, by="return_date"),
         members=Replace(before.members.unionByName(admitted)),
         books=Replace(maintenance.recategorize_books(before.books), in_place=True),
     )
     updated = {
-        "loans": ~F.col("fine_amount").eqNullSafe(maintenance.recomputed_fine()),
+        "loans": maintenance.is_mispriced(),
         "books": ~F.col("category").eqNullSafe(maintenance.publication_era()),
     }
     return union_all(

@@ -4,61 +4,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel.operators import members, peers
 from carrel.operators.enquiries import of_kind
+from carrel.sources import clustered
 from carrel.sources.library import Library
 
 
 def late_returners(spark: SparkSession, folder: str) -> DataFrame:
     """List the members with at least one late return."""
-    library = Library.open(spark, folder)
-    return members.late_returners(library.members, library.loans)
+    return members.late_returners(*_members_and_loans(spark, folder))
 
 
 def never_on_time_members(spark: SparkSession, folder: str) -> DataFrame:
     """List the members whose every return was late."""
-    library = Library.open(spark, folder)
-    return members.never_on_time_members(library.members, library.loans)
+    return members.never_on_time_members(*_members_and_loans(spark, folder))
 
 
 def member_fine_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Add up each borrower's stored fines."""
     library = Library.open(spark, folder)
-    return members.member_fine_totals(library.members, library.loans)
+    return clustered.per_owner(library, "loans_by_member", members.member_fine_totals)
 
 
 def members_with_fines(spark: SparkSession, folder: str) -> DataFrame:
     """List the members with a positive total of stored fines."""
     library = Library.open(spark, folder)
-    return members.members_with_fines(library.members, library.loans)
+    return clustered.per_owner(library, "loans_by_member", members.members_with_fines)
 
 
 def members_above_type_average(spark: SparkSession, folder: str) -> DataFrame:
     """Find the members fined more than the average borrower of their type."""
-    library = Library.open(spark, folder)
-    return members.members_above_type_average(library.members, library.loans)
+    return members.members_above_type_average(*_members_and_loans(spark, folder))
 
 
 def member_rank_in_type(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the members of each type by their number of loans."""
-    library = Library.open(spark, folder)
-    return members.member_rank_in_type(library.members, library.loans)
+    return members.member_rank_in_type(*_members_and_loans(spark, folder))
 
 
 def member_activity_tiles(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
     """Divide the members of each type into n equal bands, most active first."""
-    library = Library.open(spark, folder)
-    return members.member_activity_tiles(library.members, library.loans, n)
+    return members.member_activity_tiles(*_members_and_loans(spark, folder), n)
 
 
 def most_active_members(spark: SparkSession, folder: str) -> DataFrame:
     """Find the members with the most loans, keeping ties."""
-    library = Library.open(spark, folder)
-    return members.most_active_members(library.members, library.loans)
+    return members.most_active_members(*_members_and_loans(spark, folder))
 
 
 def nth_most_active_members(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     """Find the members in nth place by number of loans, keeping ties."""
-    library = Library.open(spark, folder)
-    return members.nth_most_active_members(library.members, library.loans, n)
+    return members.nth_most_active_members(*_members_and_loans(spark, folder), n)
 
 
 def same_category_pairs(spark: SparkSession, folder: str, everyone: bool = False) -> DataFrame:
@@ -78,3 +72,8 @@ def peer_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each member's number of different peers over all their categories."""
     library = Library.open(spark, folder)
     return peers.peer_reach_approx(library.loans, library.members, library.books)
+
+
+def _members_and_loans(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    library = Library.open(spark, folder)
+    return library.members, clustered.whole(library, "loans_by_member")

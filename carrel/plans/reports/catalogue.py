@@ -34,47 +34,44 @@ def available_books(spark: SparkSession, folder: str) -> DataFrame:
 
 def book_loan_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each book's loans, zero included, highest first."""
-    library = Library.open(spark, folder)
-    return books.book_loan_counts(library.books, library.loans)
+    return books.book_loan_counts(*_books_and_loans(spark, folder))
 
 
 def top_borrowed_books(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Find the k books with the most loans."""
-    library = Library.open(spark, folder)
-    return books.top_borrowed_books(library.books, library.loans, k)
+    return books.top_borrowed_books(*_books_and_loans(spark, folder), k)
 
 
 def least_borrowed_books(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Find the k books with the fewest loans, as candidates for weeding."""
-    library = Library.open(spark, folder)
-    return books.least_borrowed_books(library.books, library.loans, k)
+    return books.least_borrowed_books(*_books_and_loans(spark, folder), k)
 
 
 def books_above_average(spark: SparkSession, folder: str) -> DataFrame:
     """Find the books with more loans than a borrowed book has on average."""
-    library = Library.open(spark, folder)
-    return books.books_above_average(library.books, library.loans)
+    return books.books_above_average(*_books_and_loans(spark, folder))
 
 
 def available_in_top_category(spark: SparkSession, folder: str) -> DataFrame:
     """List what is on the shelf in the most borrowed category."""
-    library = Library.open(spark, folder)
-    return books.available_in_top_category(library.books, library.loans)
+    return books.available_in_top_category(*_books_and_loans(spark, folder))
 
 
 def available_like_top_book(spark: SparkSession, folder: str) -> DataFrame:
     """List what is on the shelf in the most borrowed book's category."""
-    library = Library.open(spark, folder)
-    return books.available_like_top_book(library.books, library.loans)
+    return books.available_like_top_book(*_books_and_loans(spark, folder))
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
     """Show what percentage of all loans each category accounts for."""
-    library = Library.open(spark, folder)
-    return books.category_share(library.books, library.loans)
+    return books.category_share(*_books_and_loans(spark, folder))
 
 
 def top_books_per_category(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Chart each category's k most borrowed books, month by month."""
+    return books.top_books_per_category(*_books_and_loans(spark, folder), k)
+
+
+def _books_and_loans(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     library = Library.open(spark, folder)
-    return books.top_books_per_category(library.books, library.loans, k)
+    return library.books, clustered.whole(library, "loans_by_book")

@@ -1,6 +1,8 @@
 """Reports on loans and fines."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,20 +15,18 @@ from carrel.sources.library import Library
 
 def overdue_members(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
     """List who holds which book among the loans that are labelled overdue and past due."""
-    library = Library.open(spark, folder)
-    return loans.overdue_members(library.members, library.loans, as_of)
+    report = partial(loans.overdue_members, as_of=as_of)
+    return clustered.per_owner(Library.open(spark, folder), "loans_by_member", report)
 
 
 def overdue_loan_details(spark: SparkSession, folder: str) -> DataFrame:
     """Detail the loans labelled overdue, with member and book."""
-    library = Library.open(spark, folder)
-    return loans.overdue_loan_details(library.loans, library.members, library.books)
+    return _with_member_and_book(Library.open(spark, folder), loans.overdue_loan_details)
 
 
 def active_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Detail the loans labelled pending or overdue, with member and book."""
-    library = Library.open(spark, folder)
-    return loans.active_loans(library.loans, library.members, library.books)
+    return _with_member_and_book(Library.open(spark, folder), loans.active_loans)
 
 
 def member_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +87,9 @@ def loan_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Show how long books are kept, as three percentiles per membership type and category."""
     library = Library.open(spark, folder)
     return history.loan_length_quantiles(library.loans, library.members, library.books)
+
+
+def _with_member_and_book(library: Library, report: Callable[..., DataFrame]) -> DataFrame:
+    return clustered.per_owner(
+        library, "loans_by_member", lambda members, lent: report(lent, members, library.books)
+    )

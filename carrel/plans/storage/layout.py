@@ -1,6 +1,7 @@
 """Reading the stored tables, and laying them out for reading."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from carrel.operators import changes, search
 from carrel.operators.core.joins import union_all
 from carrel.operators.enquiries import of_kind
+from carrel.operators.loans import LEDGERS, loan_ledger
 from carrel.sources import clustered
-from carrel.sources.clustered import KEY, LAYOUTS
+from carrel.sources.copies import KEY, LAYOUTS
 from carrel.sources.library import Library
 from carrel.sources.schemas import LOAN
 from carrel.sources.scratch import materialize
+from carrel.sources.tables import Replace
 
 # What a scan shows if no table is named: the loans, as the desk follows them up.
 DESK_COLUMNS = ("transaction_id", "book_id", "due_date", "fine_amount", "status")
@@ -22,21 +25,36 @@ LOOKUP_COLUMNS = ("due_date", "return_date", "fine_amount", "status")
 
 
 def scan_table(
-    spark: SparkSession, folder: str, table: str | None = None, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    columns: Sequence[str] | None = None,
+    return_year: int | None = None,
 ) -> DataFrame:
-    """Read any table of a folder, whole or as chosen columns. Unknown names are refused."""
+    """Read any table of a folder, whole or as chosen columns. Unknown names are refused.
+
+    A `return_year` chooses the loans returned then, and opens no other year of the archive.
+    """
     if table is None:
         table, columns = "loans", columns or DESK_COLUMNS
-    return Library.open(spark, folder).table(table, columns)
+    library = Library.open(spark, folder)
+    rows = library.table(table, columns)
+    if return_year is None:
+        return rows
+    stored = library.locate(table)
+    if stored.range_column == "return_date":
+        stored = stored.in_ranges([return_year])
+    return stored.read(spark).where(F.year("return_date") == return_year).select(rows.columns)
 
 
 def write_clustered(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish copies for fast lookups: books by author and by title, loans by member and by book.
 
-    Returns, read back from the copies, each key value with its number and range of rows.
+    From then on every job keeps them current. Returns, read back from the copies, each key value
+    with its number and range of rows.
     """
     library = Library.open(spark, folder)
-    copies = _with_copies(library, "write_clustered", output)
+    copies = library.publish("write_clustered", output, **clustered.copies(library, LAYOUTS))
     return union_all(
         copies.table(name)
         .groupBy(F.lit(name).alias("layout"), F.col(KEY).alias("key_value"))
@@ -56,12 +74,10 @@ def lookups_after_changes(spark: SparkSession, folder: str, output: str | None =
     Returns, for each copy, the rows that the enquiries lead to: the books searched for, all books
     of their titles, their loans, and the loans of the members whose history is asked for.
     """
-    before = _with_copies(Library.open(spark, folder), "lookups_after_changes", output)
+    before = _with_copies(Library.open(spark, folder), "lookups_after_changes", output, LAYOUTS)
     log = before.table("loan_changes")
     loans = before.touched("loans", log.select("transaction_id"))
-    merged = materialize(changes.merge_loan_changes(loans.rows, log))
-    renewed = clustered.copies(loans=merged.unionByName(loans.rest.read(spark)))
-    after = before.advance(None, loans=loans.overwrite(merged), **renewed)
+    after = before.advance(None, loans=loans.overwrite(changes.merge_loan_changes(loans.rows, log)))
 
     enquiries = after.table("enquiries")
     searches = of_kind(enquiries, "search")
@@ -77,9 +93,25 @@ def lookups_after_changes(spark: SparkSession, folder: str, output: str | None =
     return union_all(_as_lookups(name, rows) for name, rows in found.items())
 
 
-def _with_copies(library: Library, job: str, output: str | None) -> Library:
-    copies = clustered.copies(books=library.books, loans=library.loans)
-    return library.publish(job, output, **copies)
+def indexed_loan_ledgers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish `member_ledger` and `book_ledger`: every owner's loans, joined through the copies.
+
+    The two loan copies are stored first if the library lacks them; after that no loan is shuffled.
+    An owner without loans has one row without a loan. Returns both ledgers.
+    """
+    source, copies = Library.open(spark, folder), {kind: f"loans_by_{kind}" for kind in LEDGERS}
+    library = _with_copies(source, "indexed_loan_ledgers", output, copies.values())
+    ledgers = {}
+    for kind, copy in copies.items():
+        ledger = partial(loan_ledger, kind)
+        rows = clustered.per_owner(library, copy, ledger, with_loans=partial(ledger, how="inner"))
+        ledgers[f"{kind}_ledger"] = Replace(rows)
+    return union_all(map(library.advance(None, **ledgers).table, ledgers))
+
+
+def _with_copies(library: Library, job: str, output: str | None, names: Iterable[str]) -> Library:
+    missing = (name for name in names if name not in library.published)
+    return library.publish(job, output, **clustered.copies(library, missing))
 
 
 def _as_lookups(name: str, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 from uuid import NAMESPACE_URL, uuid5
 
 from carrel.sources.library import Library
-from carrel.sources.schemas import STORED, ddl
+from carrel.sources.schemas import STORED, ddl, sql_text
 
 # The view behind the four names of a database that follows a library.
 _STATE = "library_state"
@@ -24,7 +24,7 @@ def create_library(library: Library, database: str) -> None:
     _prepare(library, database, "EXTERNAL")
     for name in STORED:
         table = library.locate(name)
-        (location,) = map(_literal, table.folders)
+        (location,) = map(sql_text, table.folders)
         sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{name} ({table.schema})"
             f" USING parquet LOCATION {location}"
@@ -39,10 +39,10 @@ def register_database(library: Library, database: str) -> None:
     of one further view, and replacing that moves all four at once. Each reads only its own files.
     """
     sql = library.spark.sql
-    _prepare(library, database, "VIEW")
+    absent = _prepare(library, database, "VIEW")
     branches = (branch for name in STORED for branch in _branches(library, name))
     sql(f"CREATE OR REPLACE VIEW {database}.{_STATE} AS {' UNION ALL '.join(branches)}")
-    for name in STORED:
+    for name in absent:
         sql(
             f"CREATE VIEW IF NOT EXISTS {database}.{name} AS"
             f" SELECT {name}.* FROM {database}.{_STATE} WHERE table_name = '{name}'"
@@ -55,22 +55,27 @@ def register_views(library: Library) -> None:
         library.table(name).createOrReplaceTempView(name)
 
 
-def _prepare(library: Library, database: str, wanted_type: str) -> None:
-    """Create the database if absent, and free the four names of entries of another type."""
+def _prepare(library: Library, database: str, wanted_type: str) -> list[str]:
+    """Create the database if absent, drop entries of another type, and say which names are free."""
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
         raise ValueError(f"{database!r} is not a plain SQL name")
     spark = library.spark
     # The database gets a folder of its own, because dropping a database removes its folder.
-    home = _literal(f"{library.folder}/_database")
+    home = sql_text(f"{library.folder}/_database")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
 
-    names = filter(spark.catalog.tableExists, (f"{database}.{name}" for name in STORED))
-    types = {name: spark.catalog.getTable(name).tableType for name in names}
+    # Looking a view up by name would open all the files behind it.
+    shown = spark.sql(f"SHOW VIEWS IN {database}").collect()
+    types = {view.viewName: "VIEW" for view in shown if not view.isTemporary}
+    for name in STORED.keys() - types.keys():
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            types[name] = spark.catalog.getTable(f"{database}.{name}").tableType
     if "MANAGED" in types.values():
         raise ValueError(f"{database} has managed tables of these names, which hold their own data")
-    for name, found in types.items():
-        if found != wanted_type:
-            spark.sql(f"DROP {'VIEW' if found == 'VIEW' else 'TABLE'} {name}")
+    free = [name for name in STORED if types.get(name) != wanted_type]
+    for name in types.keys() & free:
+        spark.sql(f"DROP {'VIEW' if types[name] == 'VIEW' else 'TABLE'} {database}.{name}")
+    return free
 
 
 def _branches(library: Library, name: str) -> list[str]:
@@ -91,7 +96,3 @@ def _branches(library: Library, name: str) -> list[str]:
     row = f"struct({', '.join(STORED[name])})"
     stored = [select(row, f"FROM parquet.`{each.replace('`', '``')}`") for each in patterns]
     return stored or [select("NULL", "WHERE false")]
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

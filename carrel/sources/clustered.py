@@ -1,83 +1,42 @@
-"""Copies of a table laid out for lookups by one key: what an index is to a database.
+"""Looking rows up, and joining loans to their members or books, through the stored copies.
 
-A copy has one folder per hash bucket of the key, and is sorted by the key within each. A lookup
-opens one folder and skips within it by Parquet's statistics. Files are cut by key and row id, so a
-busy key is spread over as many files and tasks as it needs.
-
-A state never has an outdated copy: a job that changes a table either writes its copies anew or
-loses them, and lookups then read the table itself.
+A state never has an outdated copy, as every change of a table is published together with that of
+its copies. In a state without copies, everything here reads the tables and gives the same rows.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.core.joins import lookup
+from carrel.sources.copies import KEY, LAYOUTS, Copy
 from carrel.sources.library import Library
-from carrel.sources.schemas import CONSTRAINTS, STORED, ddl
-from carrel.sources.tables import TableFiles
-
-BUCKETS = 16
-KEY = "lookup_key"
-BUCKET = "lookup_bucket"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A table and the column that it is looked up by."""
-
-    table: str
-    column: str
-
-    @property
-    def row_id(self) -> str:
-        return CONSTRAINTS[self.table].key
-
-    def key(self, value: Column) -> Column:
-        """Text is stored in lower case, as Parquet can skip only by plain comparisons."""
-        kind = STORED[self.table][self.column]
-        return F.lower(value) if kind == "string" else value.cast(kind)
-
-    def keyed(self, rows: DataFrame) -> DataFrame:
-        """The rows with their key."""
-        return rows.withColumn(KEY, self.key(F.col(self.column)))
+from carrel.sources.schemas import CONSTRAINTS
 
+# From members or books, and their loans, to rows that each depend on one owner alone.
+Report = Callable[[DataFrame, DataFrame], DataFrame]
 
-LAYOUTS = {
-    "books_by_author": Layout("books", "author"),
-    "books_by_title": Layout("books", "title"),
-    "loans_by_member": Layout("loans", "member_id"),
-    "loans_by_book": Layout("loans", "book_id"),
-}
 
+def copies(library: Library, names: Iterable[str]) -> dict[str, Copy]:
+    """The changes that lay the named copies out anew."""
+    return {name: Copy(LAYOUTS[name], library.table(LAYOUTS[name].table)) for name in names}
 
-@dataclass(frozen=True)
-class Copy:
-    """The change that stores all the `rows` of a table in one layout."""
 
-    layout: Layout
-    rows: DataFrame
-
-    def write(self, before: TableFiles | None, path: str) -> TableFiles:
-        order = (BUCKET, KEY, self.layout.row_id)
-        rows = self.layout.keyed(self.rows).withColumn(BUCKET, _bucket(F.col(KEY)))
-        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        clustered.write.parquet(path, partitionBy=BUCKET)
-        return TableFiles(ddl(dict(rows.dtypes)), [path], copy_of=self.layout.table)
-
-
-def copies(**tables: DataFrame) -> dict[str, Copy]:
-    """Every layout of the named tables, to be published with or after these rows."""
-    layouts = {name: layout for name, layout in LAYOUTS.items() if layout.table in tables}
-    return {name: Copy(layout, tables[layout.table]) for name, layout in layouts.items()}
+def whole(library: Library, name: str) -> DataFrame:
+    """All of a table, with each key's rows together, so that totals per key shuffle few rows."""
+    return library.table(name if name in library.published else LAYOUTS[name].table).drop(KEY)
 
 
 def find(library: Library, name: str, value: str | int | None) -> DataFrame:
-    """The rows with one key value, from the named copy if the state has it."""
-    key = LAYOUTS[name].key(F.lit(value))
-    return _in_buckets(library, name, [_bucket(key)]).where(F.col(KEY).eqNullSafe(key)).drop(KEY)
+    """The rows with one key value."""
+    layout = LAYOUTS[name]
+    key = layout.key(F.lit(value))
+    if name in library.published:
+        rows, _ = _buckets_of(library, name, library.spark.range(0, 1, 1, 1).select(key.alias(KEY)))
+    else:
+        rows = layout.keyed(library.table(layout.table))
+    return rows.where(F.col(KEY).eqNullSafe(key)).drop(KEY)
 
 
 def around(library: Library, name: str, wanted: DataFrame) -> DataFrame:
@@ -88,10 +47,8 @@ def around(library: Library, name: str, wanted: DataFrame) -> DataFrame:
     layout = LAYOUTS[name]
     if name not in library.published:
         return library.table(layout.table)
-    keys = layout.keyed(wanted).dropna(subset=[KEY])
-    reach = keys.agg(F.collect_set(_bucket(F.col(KEY))), F.min(KEY), F.max(KEY))
-    buckets, low, high = reach.first()
-    return _in_buckets(library, name, buckets).where(F.col(KEY).between(low, high)).drop(KEY)
+    rows, in_range = _buckets_of(library, name, layout.keyed(wanted).dropna(subset=[KEY]))
+    return rows.where(in_range).drop(KEY)
 
 
 def find_all(library: Library, name: str, wanted: DataFrame) -> DataFrame:
@@ -101,11 +58,32 @@ def find_all(library: Library, name: str, wanted: DataFrame) -> DataFrame:
     return lookup(layout.keyed(around(library, name, wanted)), keys, [KEY], "left_semi")
 
 
-def _bucket(key: Column) -> Column:
-    return F.pmod(F.hash(key), F.lit(BUCKETS))
+def per_owner(
+    library: Library, name: str, report: Report, with_loans: Report | None = None
+) -> DataFrame:
+    """A report on each member or book that the named copy of the loans is keyed by.
 
-
-def _in_buckets(library: Library, name: str, buckets: Iterable[Column | int]) -> DataFrame:
+    The loans stay where they lie: ordinary owners are shuffled to their buckets, and the few busy
+    ones are broadcast to theirs. Spark cannot broadcast the side that an outer join keeps, so such
+    a report also passes its form for owners `with_loans`, which all busy ones are.
+    """
+    layout = LAYOUTS[name]
+    owners = library.table(CONSTRAINTS[layout.table].parents[layout.column])
     if name not in library.published:
-        return LAYOUTS[name].keyed(library.table(LAYOUTS[name].table))
-    return library.table(name).where(F.col(BUCKET).isin(list(buckets))).drop(BUCKET)
+        return report(owners, library.table(layout.table))
+
+    copy, spark = library.published[name], library.spark
+    is_busy = copy.is_busy(F.col(layout.column))
+    bucketed = copy.ordinary_rows(spark).withColumn(layout.column, F.col(KEY)).drop(KEY)
+    ordinary = report(owners.where(~is_busy), bucketed)
+    busy_owners, busy_loans = F.broadcast(owners.where(is_busy)), copy.busy_rows(spark).drop(KEY)
+    return ordinary.unionByName((with_loans or report)(busy_owners, busy_loans))
+
+
+def _buckets_of(library: Library, name: str, keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows in the buckets of some keys, and a test for the keys' range that Parquet can use."""
+    copy = library.published[name]
+    spans = F.collect_set(F.array(*copy.span(F.col(KEY))))
+    spans, low, high = keys.agg(spans, F.min(KEY), F.max(KEY)).first()
+    numbers = {first + step for first, size in spans for step in range(size)}
+    return copy.in_buckets(numbers).read(library.spark), F.col(KEY).between(low, high)

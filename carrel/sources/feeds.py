@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from carrel.operators.core.joins import lookup
 from carrel.sources.library import Library
-from carrel.sources.tables import Change
+from carrel.sources.schemas import STATUS_HISTORY
+from carrel.sources.tables import Append, Change
 
 
 @dataclass(frozen=True)
@@ -26,4 +27,9 @@ def take_new(library: Library, log: str, rows: DataFrame) -> Intake:
     """Check rows against the named log, of which only their ranges of `seq` are read."""
     known = library.touched(log, rows.select("seq"))
     new = lookup(rows, known.rows, ["seq"], "left_anti")
-    return Intake(new, {log: known.add(new.select("seq").distinct())})
+    return Intake(new, {log: Append(new.select("seq").distinct(), by="seq")})
+
+
+def status_history(library: Library, updates: DataFrame) -> DataFrame:
+    """The partitions of the status history that hold the loans which some updates name."""
+    return library.touched(STATUS_HISTORY, updates.select("transaction_id")).rows

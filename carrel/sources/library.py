@@ -4,25 +4,31 @@ A plain folder holds each table as `<name>.parquet`. A job never writes to the f
 puts what it changed into a fresh subfolder of its output and then adds one small file,
 `_versions/<n>.json`, that says where every table now lies. Readers follow the newest such file,
 so they see all of a job's changes or none. A stopped job leaves only files that no version names,
-and running it again starts from the same input and gives the same tables.
+and running it again starts from the same input and gives the same tables. The lookup copies of a
+table, if the state has any, are brought up to date within the same version.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.sources import files
+from carrel.sources.copies import LAYOUTS, CopyFiles, Follow
 from carrel.sources.schemas import RECORDS, SCHEMAS, ddl
-from carrel.sources.scratch import trial_folder
-from carrel.sources.tables import Change, TableFiles, Touched
+from carrel.sources.scratch import materialize, release, trial_folder
+from carrel.sources.tables import Change, Replace, TableFiles, Touched, partition_rows
 
 # Tables of one version that are written side by side, so that small ones don't idle the cluster.
-CONCURRENT_WRITES = 6
+CONCURRENT_WRITES = 8
+
+T = TypeVar("T")
 
 
 @dataclass(frozen=True)
@@ -52,7 +58,10 @@ class Library:
         if not version:
             return cls(spark, folder, origin=folder)
         noted = json.loads(files.read_text(spark, _version_file(folder, version)))
-        published = {name: TableFiles(**entry) for name, entry in noted["tables"].items()}
+        published = {
+            name: (CopyFiles if name in LAYOUTS else TableFiles)(**entry)
+            for name, entry in noted["tables"].items()
+        }
         origin, writer, batch_id = noted["origin"], noted["writer"], noted["batch_id"]
         return cls(spark, folder, origin, published, version, writer, batch_id)
 
@@ -104,6 +113,15 @@ class Library:
         """As few of a table's rows as are sure to include the greatest value of a column."""
         return self.locate(name).highest(self.spark, column)
 
+    def partitioned(self, **columns: str) -> dict[str, Change]:
+        """The changes after which a lookup by its column reads only part of each named table."""
+        return {
+            name: Replace(self.table(name), by=column)
+            for name, column in columns.items()
+            if not self.locate(name).range_column
+            and self.table(name).count() > partition_rows(self.spark)
+        }
+
     def earlier_run(self, job: str, output: str | None) -> "Library":
         """What a job on this state has so far published in `output`; version 0 if nothing.
 
@@ -135,19 +153,10 @@ class Library:
     def _write(self, batch_id: int | None, changes: Mapping[str, Change]) -> "Library":
         version = self.version + 1
         attempt = f"{self.folder}/v{version}-{uuid4().hex[:8]}"
-
-        def write(name: str) -> TableFiles:
-            before = self.locate(name) if name in {*self.published, *SCHEMAS, *RECORDS} else None
-            return changes[name].write(before, f"{attempt}/{name}.parquet")
-
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(write), name)
-                for name in changes
-            }
-        # A copy of a table that changes would be out of date, unless it is written anew as well.
-        kept = {name: old for name, old in self.published.items() if old.copy_of not in changes}
-        published = kept | {name: done.result() for name, done in writes.items()}
+        written = side_by_side(self.spark, partial(self._store, changes, attempt), changes)
+        published = dict(self.published)
+        for tables in written.values():
+            published |= tables
         noted = {
             "origin": self.origin,
             "writer": self.writer,
@@ -158,6 +167,35 @@ class Library:
         files.create_text(self.spark, _version_file(self.folder, version), text)
         return replace(self, published=published, version=version, batch_id=batch_id)
 
+    def _store(
+        self, changes: Mapping[str, Change], folder: str, name: str
+    ) -> dict[str, TableFiles]:
+        """Write the change of one table, and then make any copies of it follow."""
+
+        def write(table: str, change: Change) -> TableFiles:
+            before = self.locate(table) if table in {*self.published, *SCHEMAS, *RECORDS} else None
+            return change.write(before, f"{folder}/{table}.{change.file_extension}")
+
+        after = write(name, changes[name])
+        kept = (self.published.keys() & LAYOUTS.keys()) - changes.keys()
+        if not (copies := [copy for copy in sorted(kept) if LAYOUTS[copy].table == name]):
+            return {name: after}
+        moves = materialize(changes[name].moves(self.spark, self.locate(name), after))
+        followed = side_by_side(
+            self.spark, lambda copy: write(copy, Follow(LAYOUTS[copy], after, moves)), copies
+        )
+        release(moves)
+        return {name: after, **followed}
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[str], T], names: Iterable[str]
+) -> dict[str, T]:
+    """The result of some Spark work for each name. All of it ends before any error is raised."""
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        started = {n: pool.submit(inheritable_thread_target(spark)(work), n) for n in names}
+    return {name: done.result() for name, done in started.items()}
+
 
 def _version_file(folder: str, version: int) -> str:
     return f"{folder}/_versions/{version}.json"

@@ -41,6 +41,11 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def sql_text(text: str) -> str:
+    """A text as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _exported(columns: Mapping[str, str]) -> dict[str, str]:
     """A table as a branch exports it: numbered rows whose dates and amounts are still text."""
     untyped = {name: kind if kind.endswith("int") else "string" for name, kind in columns.items()}
@@ -82,13 +87,23 @@ DELIVERED = {
 SCHEMAS = {**STORED, **DELIVERED}
 
 # The desk's own records, which are empty until a job writes them: the requests and updates that
-# loans and books reflect, and the loans to which a stream gave a status without restocking.
+# loans and books reflect, the status that each of those updates replaced, and the loans to which a
+# stream gave a status without restocking.
 APPLIED_REQUESTS = "applied_requests"
 APPLIED_UPDATES = "applied_updates"
+STATUS_HISTORY = "status_history"
 UPDATE_MARKS = "loan_update_marks"
 RECORDS = {
     APPLIED_REQUESTS: {"seq": "bigint"},
     APPLIED_UPDATES: {"seq": "bigint"},
+    STATUS_HISTORY: {
+        "seq": "bigint",
+        "transaction_id": "bigint",
+        "book_id": "bigint",
+        "old_status": "string",
+        "new_status": "string",
+        "revision": "int",
+    },
     UPDATE_MARKS: {"transaction_id": "bigint", "last_seq": "bigint", "settled_status": "string"},
 }
 

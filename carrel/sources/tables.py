@@ -1,24 +1,31 @@
 """Where the rows of a table lie, and the ways in which a job can change it.
 
 A table is a list of plain Parquet folders. Files cannot be updated, so a table in which single
-rows change is partitioned by ranges of an id, or by day, and a change rewrites the partitions that
-it touches and no others.
+rows change is partitioned, by ranges of an id once it outgrows one partition, or by day or year.
+A change rewrites the partitions that it touches and no others, and new rows go into new files.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel.operators.core.joins import net_changes, signed
 from carrel.sources import files
 from carrel.sources.schemas import ddl
 
-# Session setting: about how many rows a range of ids is made to hold.
+# Session setting: about how many rows a range of ids, or a bucket of a copy, is made to hold.
 PARTITION_ROWS = "spark.carrel.partitionRows"
 DEFAULT_PARTITION_ROWS = 2_000_000
 
+# Appended folders are merged once a partition has this many of the same tier.
+MERGED_AT_ONCE = 8
+
 _RANGE = "range"
 _SECONDS_PER_DAY = 86_400
 
@@ -28,50 +35,93 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
+def partition_rows(spark: SparkSession) -> int:
+    """The number of rows that the session wants in a partition."""
+    return int(spark.conf.get(PARTITION_ROWS, str(DEFAULT_PARTITION_ROWS)))
+
+
 @dataclass(frozen=True)
 class TableFiles:
-    """The `folders` of a table.
+    """The `folders` of a table, any of which may be a single file.
 
-    If it is partitioned, each holds one range of `range_width` values of the `range_column`. If it
-    repeats the rows of another table, it is a `copy_of` that.
+    If it is partitioned, a folder named after a range holds `range_width` values of the
+    `range_column`, or one year of it if there is no width; any other may hold all values. `tiers`
+    says of each appended folder how often its rows have been merged.
     """
 
     schema: str
     folders: Sequence[str] = ()
     range_column: str | None = None
     range_width: int | None = None
-    copy_of: str | None = None
+    tiers: Mapping[str, int] = field(default_factory=dict)
+    file_format: str = "parquet"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
         if not self.folders:
             return empty_table(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*self.folders)
+        return spark.read.load(list(self.folders), self.file_format, self.schema)
+
+    def only(self, folders: Collection[str]) -> Self:
+        """The part of the table that lies in the given ones of its folders."""
+        wanted = set(folders)
+        tiers = {folder: tier for folder, tier in self.tiers.items() if folder in wanted}
+        return replace(self, folders=[f for f in self.folders if f in wanted], tiers=tiers)
+
+    def without(self, folders: Collection[str]) -> Self:
+        """The part of the table that lies in its other folders."""
+        return self.only(set(self.folders) - set(folders))
+
+    def in_ranges(self, numbers: Collection[int]) -> Self:
+        """The part of the table that can hold rows of the given ranges or years."""
+        wanted = {None, *numbers}
+        return self.only([folder for folder in self.folders if _range_of(folder) in wanted])
 
     def touched_by(self, keys: DataFrame) -> "Touched":
         """The partitions for the values in the one column of `keys`.
 
         Unless the table is already cut into several ranges of that column, that is all of it.
         """
-        if [self.range_column] != keys.columns or len(self.folders) < 2:
+        if [self.range_column] != keys.columns or len(self._ranges) < 2:
             return Touched(self.read(keys.sparkSession), TableFiles(self.schema), keys)
-        stored = ", ".join(str(_range_of(folder)) for folder in self.folders)
-        numbers = keys.select(self.range_number().alias(_RANGE)).where(f"{_RANGE} IN ({stored})")
-        wanted = {number for (number,) in numbers.distinct().collect()}
-        touched = replace(self, folders=[f for f in self.folders if _range_of(f) in wanted])
-        rest = replace(self, folders=[f for f in self.folders if _range_of(f) not in wanted])
-        return Touched(touched.read(keys.sparkSession), rest, keys)
+        touched = self._holding_keys(keys)
+        return Touched(touched.read(keys.sparkSession), self.without(touched.folders), keys)
 
     def highest(self, spark: SparkSession, column: str) -> DataFrame:
         """Rows among which is the greatest value of a column: its last range, if there are any."""
-        if self.range_column != column:
-            return self.read(spark)
-        return replace(self, folders=sorted(self.folders, key=_range_of)[-1:]).read(spark)
+        last = self.in_ranges(self._ranges[-1:]) if self.range_column == column else self
+        return last.read(spark)
+
+    def split(self, spark: SparkSession, condition: Column) -> tuple[Self, Self]:
+        """The partitions, or else files, in which some row may meet a condition; and the others."""
+        rows = self.read(spark)
+        if self.range_column:
+            met = self._holding_keys(rows.where(condition))
+            return met, self.without(met.folders)
+        stored, listed = sorted(map(_as_path, rows.inputFiles())), set(self.folders)
+        # A file in a subfolder may get some of its columns from the subfolder's name.
+        is_flat = all(listed & {file, file.rpartition("/")[0]} for file in stored)
+        if len(stored) < 2 or not is_flat:
+            return self, self.only([])
+        found = rows.where(condition).select(F.input_file_name()).distinct().collect()
+        by_file, met = replace(self, folders=stored), [_as_path(file) for (file,) in found]
+        return by_file.only(met), by_file.without(met)
 
     def range_number(self) -> Column:
-        """The partition in which a row belongs."""
+        """The partition in which a row belongs. Rows without a date count as of the year 0."""
+        if not self.range_width:
+            return F.coalesce(F.year(self.range_column), F.lit(0))
         return F.expr(f"bigint({self.range_column}) div {self.range_width}")
 
+    @property
+    def _ranges(self) -> list[int]:
+        return sorted(set(map(_range_of, self.folders)) - {None})
+
+    def _holding_keys(self, rows: DataFrame) -> Self:
+        stored = ", ".join(map(str, self._ranges)) or "NULL"
+        numbers = rows.select(self.range_number().alias(_RANGE)).where(f"{_RANGE} IN ({stored})")
+        return self.in_ranges([number for (number,) in numbers.distinct().collect()])
+
 
 @dataclass(frozen=True)
 class Touched:
@@ -85,25 +135,29 @@ class Touched:
         """The change in which these rows become the content of the partitions."""
         return _Overwrite(self, rows)
 
-    def add(self, rows: DataFrame) -> "Change":
-        """The change in which these rows join the partitions."""
-        return self.overwrite(self.rows.unionByName(rows))
-
     def replace_keys(self, rows: DataFrame) -> "Change":
         """The change in which these rows take the place of all rows that have one of the keys."""
         others = self.rows.join(self.keys.distinct(), self.keys.columns, "left_anti")
         return self.overwrite(others.unionByName(rows))
 
 
-class Change(Protocol):
+class Change(ABC):
     """What a job does to one table."""
 
+    file_extension = "parquet"
+
+    @abstractmethod
     def write(self, before: TableFiles | None, path: str) -> TableFiles:
         """Write any new files to the fresh `path`, and say where the table lies then."""
 
+    def moves(self, spark: SparkSession, before: TableFiles, after: TableFiles) -> DataFrame:
+        """The `net_changes` that were written, from only the folders that went and came."""
+        gone, new = before.without(after.folders), after.without(before.folders)
+        return net_changes(gone.read(spark), new.read(spark))
+
 
 @dataclass(frozen=True)
-class Create:
+class Create(Change):
     """The table starts empty, with this schema."""
 
     schema: str
@@ -113,77 +167,143 @@ class Create:
 
 
 @dataclass(frozen=True)
-class Replace:
-    """These rows become the whole table, which need not exist yet. It keeps any partitioning.
+class Replace(Change):
+    """These rows become the whole table, which need not exist yet.
 
-    Rows that were changed `in_place`, as they were read, return to it without a shuffle.
+    It keeps any partitioning, or gets one `by` a column. Rows that were changed `in_place`, as they
+    were read, return to it without a shuffle.
     """
 
     rows: DataFrame
     in_place: bool = False
+    by: str | None = None
 
     def write(self, before: TableFiles | None, path: str) -> TableFiles:
+        table = TableFiles(ddl(dict(self.rows.dtypes)))
         if before and before.range_column:
-            return _write_ranges(replace(before, folders=()), self.rows, path, self.in_place)
-        self.rows.write.parquet(path)
-        return TableFiles(ddl(dict(self.rows.dtypes)), [path])
+            table = before.only([])
+        elif self.by:
+            table = _partitioned(table, self.rows.select(self.by))
+        return _extended(table, self.rows, path, self.in_place)
 
 
 @dataclass(frozen=True)
-class Append:
-    """These rows are added: to their partitions if the table has any, else as one more folder."""
+class Append(Change):
+    """These rows are added in files of their own, so what is written follows their number.
+
+    Lest a stream pile up small files, they take along any `MERGED_AT_ONCE` appended folders of one
+    partition and tier, which moves a row a logarithmic number of times in all. A table is
+    partitioned `by` a date from now on, and by an id, as a whole, once it has outgrown a partition.
+    """
 
     rows: DataFrame
+    by: str | None = None
 
     def write(self, before: TableFiles, path: str) -> TableFiles:
-        if before.range_column:
-            touched = before.touched_by(self.rows.select(before.range_column))
-            return touched.add(self.rows).write(before, path)
-        _as_declared(before, self.rows).write.parquet(path)
-        return replace(before, folders=[*before.folders, path])
+        spark = self.rows.sparkSession
+        if dict(self.rows.dtypes).get(self.by) == "date":
+            before = replace(before, range_column=self.by)
+        elif self.by and before.folders and not before.range_column:
+            stored = before.read(spark)
+            if stored.count() > partition_rows(spark):
+                return Replace(stored.unionByName(self.rows), by=self.by).write(before, path)
+
+        alike = defaultdict(list)
+        for folder, tier in sorted(before.tiers.items(), key=lambda entry: entry[1]):
+            alike[_range_of(folder), tier].append(folder)
+        due = [place for place, folders in alike.items() if len(folders) >= MERGED_AT_ONCE]
+        merged = [folder for place in due for folder in alike[place]]
+        rest, next_tier = before.without(merged), {number: tier + 1 for number, tier in due}
+
+        # Years are few, so their rows need not be brought together.
+        rows = before.only(merged).read(spark).unionByName(self.rows) if merged else self.rows
+        after = _extended(rest, rows, path, in_place=not rest.range_width)
+        tiers = {f: next_tier.get(_range_of(f), 0) for f in after.without(rest.folders).folders}
+        return replace(after, tiers={**rest.tiers, **tiers})
 
 
 @dataclass(frozen=True)
-class _Overwrite:
+class Amend(Change):
+    """An `edit` alters or drops those of a table's `rows` that meet a `condition`, and no others.
+
+    Only the partitions or files that hold such a row are written again, and nothing is shuffled.
+    """
+
+    rows: DataFrame
+    condition: Column
+    edit: Callable[[DataFrame], DataFrame]
+
+    def write(self, before: TableFiles, path: str) -> TableFiles:
+        spark = self.rows.sparkSession
+        affected, rest = before.split(spark, self.condition)
+        if not affected.folders:
+            return before
+        return _extended(rest, self.edit(affected.read(spark)), path, in_place=True)
+
+    def moves(self, spark: SparkSession, before: TableFiles, after: TableFiles) -> DataFrame:
+        affected = self.rows.where(self.condition)
+        return signed(affected, self.edit(affected))
+
+
+@dataclass(frozen=True)
+class _Overwrite(Change):
     touched: Touched
     rows: DataFrame
 
     def write(self, before: TableFiles | None, path: str) -> TableFiles:
         rest, keys = self.touched.rest, self.touched.keys
         if not rest.range_column:
-            width = _range_width(self.touched.rows.select(keys.columns).union(keys))
-            rest = replace(rest, range_column=keys.columns[0], range_width=width)
-        return _write_ranges(rest, self.rows, path, in_place=False)
+            rest = _partitioned(rest, self.touched.rows.select(keys.columns).union(keys))
+        after = _extended(rest, self.rows, path, in_place=False)
+        if set(rest._ranges) & set(after.without(rest.folders)._ranges):
+            raise ValueError("some rows belong in a partition that their keys did not touch")
+        return after
+
 
+def _partitioned(table: TableFiles, keys: DataFrame) -> TableFiles:
+    """An empty table, set up for rows with the values in the one column of `keys`.
 
-def _range_width(keys: DataFrame) -> int:
-    """A day for times. For ids, the width that holds the wanted rows where the ids are typical."""
+    Dates go by year and times by day. Ids that need several partitions get the width that holds
+    the wanted rows where they are typical.
+    """
     ((column, kind),) = keys.dtypes
+    if kind == "date":
+        return replace(table, range_column=column)
     if kind == "timestamp":
-        return _SECONDS_PER_DAY
-    wanted = int(keys.sparkSession.conf.get(PARTITION_ROWS, str(DEFAULT_PARTITION_ROWS)))
-    spread = keys.agg(F.count(column), F.percentile_approx(column, [0.25, 0.75], 100))
-    count, quartiles = spread.first()
-    gap = 2 * (quartiles[1] - quartiles[0]) / count if count else 0
-    return min(round(wanted * (gap or 1)) or 1, 1 << 62)
-
-
-def _write_ranges(rest: TableFiles, rows: DataFrame, path: str, in_place: bool) -> TableFiles:
-    ranged = _as_declared(rest, rows).withColumn(_RANGE, rest.range_number())
+        return replace(table, range_column=column, range_width=_SECONDS_PER_DAY)
+    wanted, count = partition_rows(keys.sparkSession), keys.count()
+    if count <= wanted:
+        return table
+    low, high = keys.agg(F.percentile_approx(column, [0.25, 0.75], 100)).first()[0] or (0, 0)
+    width = round(wanted * (2 * (high - low) / count or 1)) or 1
+    return replace(table, range_column=column, range_width=min(width, 1 << 62))
+
+
+def _extended(table: TableFiles, rows: DataFrame, path: str, in_place: bool) -> TableFiles:
+    """The table with further rows, which are written to a fresh path."""
+    rows = _as_declared(table, rows)
+    if not table.range_column:
+        rows.write.parquet(path)
+        return replace(table, folders=[*table.folders, path])
+    ranged = rows.withColumn(_RANGE, table.range_number())
     gathered = ranged if in_place else ranged.hint("rebalance", _RANGE)
     gathered.write.parquet(path, partitionBy=_RANGE)
-    folders = [*rest.folders, *files.subfolders(rows.sparkSession, path)]
-    if len(set(map(_range_of, folders))) < len(folders):
-        raise ValueError("some rows belong in a partition that their keys did not touch")
-    return replace(rest, folders=folders)
+    return replace(table, folders=[*table.folders, *files.subfolders(rows.sparkSession, path)])
+
+
+def _range_of(folder: str) -> int | None:
+    name, _, number = folder.rpartition("/")[2].partition("=")
+    return int(number) if name == _RANGE else None
 
 
-def _range_of(folder: str) -> int:
-    return int(folder.rpartition(f"{_RANGE}=")[2])
+def _as_path(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)
 
 
 def _as_declared(table: TableFiles, rows: DataFrame) -> DataFrame:
     """The rows in the table's column order. Files of wider types could not be read back."""
+    if ddl(dict(rows.dtypes)) == table.schema:
+        return rows
     declared = empty_table(rows.sparkSession, table.schema)
     fitted = declared.unionByName(rows)
     if fitted.dtypes != declared.dtypes:

@@ -4,26 +4,34 @@ A job publishes one step by itself; `keep_database_current` publishes several, o
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators import desk, loading, maintenance, registration
 from carrel.policy import FINE_PER_DAY, ISSUE, LOAN_DAYS, RETENTION_YEARS
-from carrel.sources.feeds import Intake, take_new
+from carrel.sources.feeds import Intake, status_history, take_new
 from carrel.sources.library import Library
 from carrel.sources.schemas import (
     APPLIED_REQUESTS,
     APPLIED_UPDATES,
     CONSTRAINTS,
     IMPORTS,
+    STATUS_HISTORY,
+    STORED,
     UPDATE_MARKS,
 )
-from carrel.sources.tables import Append, Change, Create, Replace
+from carrel.sources.tables import Amend, Append, Change, Create, Replace
 
 Step = dict[str, Change]
 
 
+def store_afresh(library: Library) -> Step:
+    """Write the four tables as they are, so that they share no files with the input."""
+    return {name: Replace(library.table(name), in_place=True) for name in STORED}
+
+
 def check_import(library: Library, table: str) -> loading.Load:
     """The export for a stored table, judged against that table and those it refers to."""
     parents = {parent: library.table(parent) for parent in CONSTRAINTS[table].parents.values()}
@@ -35,6 +43,11 @@ def store_import(table: str, load: loading.Load) -> Step:
     return {table: Append(load.accepted), f"rejected_{table}": Replace(load.rejected)}
 
 
+def load_table(library: Library, table: str) -> Step:
+    """Check the export for a stored table, and store it."""
+    return store_import(table, check_import(library, table))
+
+
 def register_members(library: Library, as_of: date) -> Step:
     """Append the admitted applicants, and record the `application_decisions`."""
     applications = library.table("member_applications")
@@ -64,13 +77,14 @@ def apply_status_changes(library: Library) -> Step:
     """Apply the new loan updates and restock, and record `status_feed` and `stock_moves`."""
     updates = _new_updates(library)
     loans = library.touched("loans", updates.rows.select("transaction_id"))
-    settled = _as_settled(library, loans.rows)
-    changes = desk.apply_status_changes(updates.rows, settled, library.books)
+    settled, history = _as_settled(library, loans.rows), status_history(library, updates.rows)
+    changes = desk.apply_status_changes(updates.rows, settled, library.books, history)
     return {
         "loans": loans.overwrite(changes.loans),
         "books": Replace(changes.books),
         "status_feed": Replace(changes.feed),
         "stock_moves": Replace(changes.stock_moves),
+        STATUS_HISTORY: Append(changes.history, by="transaction_id"),
         **updates.logged,
     }
 
@@ -89,11 +103,13 @@ def close_desk_period(library: Library, as_of: date, loan_days: int = LOAN_DAYS)
         _as_settled(library, loans.rows),
         as_of,
         loan_days,
+        status_history(library, updates.rows),
     )
     return {
         "loans": loans.overwrite(closed.loans),
         "books": Replace(closed.books),
         "stock_moves": Replace(closed.stock_moves),
+        STATUS_HISTORY: Append(closed.history, by="transaction_id"),
         **requests.logged,
         **updates.logged,
     }
@@ -101,20 +117,23 @@ def close_desk_period(library: Library, as_of: date, loan_days: int = LOAN_DAYS)
 
 def mark_overdue_loans(library: Library, as_of: date) -> Step:
     """Relabel the pending loans that have lapsed."""
-    return {"loans": Replace(maintenance.mark_overdue_loans(library.loans, as_of), in_place=True)}
+    relabel = partial(maintenance.mark_overdue_loans, as_of=as_of)
+    return {"loans": Amend(library.loans, maintenance.has_lapsed(as_of), relabel)}
 
 
 def recompute_fines(library: Library, rate: int = FINE_PER_DAY) -> Step:
     """Reprice the late returns."""
-    return {"loans": Replace(maintenance.recompute_fines(library.loans, rate), in_place=True)}
+    reprice = partial(maintenance.recompute_fines, rate=rate)
+    return {"loans": Amend(library.loans, maintenance.is_mispriced(rate), reprice)}
 
 
 def archive_loans(library: Library, as_of: date, years: int = RETENTION_YEARS) -> Step:
-    """Move the loans returned before the retention period to the archive."""
-    staying = maintenance.purge_archived_loans(library.loans, as_of, years)
+    """Move the loans returned before the retention period to the archive, by year of return."""
+    expired = maintenance.expired_loans(library.loans, as_of, years)
+    purge = partial(maintenance.purge_archived_loans, as_of=as_of, years=years)
     return {
-        "loans": Replace(staying, in_place=True),
-        "loan_archive": Append(maintenance.expired_loans(library.loans, as_of, years)),
+        "loans": Amend(library.loans, maintenance.is_expired(as_of, years), purge),
+        "loan_archive": Append(expired, by="return_date"),
     }
 
 

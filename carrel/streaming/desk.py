@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from carrel.operators import lending
 from carrel.policy import ISSUE, LOAN_DAYS
-from carrel.sources.feeds import take_new
+from carrel.sources.feeds import status_history, take_new
 from carrel.sources.library import Library
-from carrel.sources.schemas import APPLIED_REQUESTS, APPLIED_UPDATES, UPDATE_MARKS
+from carrel.sources.schemas import APPLIED_REQUESTS, APPLIED_UPDATES, STATUS_HISTORY, UPDATE_MARKS
 from carrel.sources.scratch import materialize
-from carrel.sources.tables import Change, Create, Replace
+from carrel.sources.tables import Append, Change, Create, Replace
 from carrel.streaming.runner import StreamJob, read_feed
 
 _FEEDS = ("circulation", "loan_updates")
@@ -37,7 +37,11 @@ class LendingDesk(StreamJob):
     def opening_tables(self, library: Library) -> dict[str, Change]:
         if not library.table(UPDATE_MARKS).isEmpty():
             raise ValueError("streamed returns await restocking: run apply_status_changes")
-        return {"desk_outcomes": Create(_OUTCOMES), "desk_progress": Create("seq bigint")}
+        return {
+            "desk_outcomes": Create(_OUTCOMES),
+            "desk_progress": Create("seq bigint"),
+            **library.partitioned(books="book_id", members="member_id"),
+        }
 
     def read(self, library: Library, files_per_batch: int | None) -> DataFrame:
         feeds = (read_feed(library, name, files_per_batch) for name in _FEEDS)
@@ -53,23 +57,28 @@ class LendingDesk(StreamJob):
         is_request = F.col("kind") == ISSUE
         requests = take_new(library, APPLIED_REQUESTS, arrived.where(is_request))
         updates = take_new(library, APPLIED_UPDATES, arrived.where(~is_request))
+        named = updates.rows.select("transaction_id")
+        stored, history = library.touched("loans", named).rows, status_history(library, named)
+        lent = stored.unionByName(history, allowMissingColumns=True)
+        called_for = lent.join(named, "transaction_id", "left_semi").select("book_id")
         served = lending.serve(
             requests.rows,
             updates.rows,
-            library.books,
-            library.members,
-            library.touched("loans", updates.rows.select("transaction_id")).rows,
+            library.touched("books", called_for.union(arrived.select("book_id"))).rows,
+            library.touched("members", arrived.select("member_id")).rows,
+            stored,
             library.highest("loans", "transaction_id"),
             self.as_of,
             self.loan_days,
+            history,
         )
         loans = library.touched("loans", served.loans.select("transaction_id"))
         books = library.touched("books", served.books.select("book_id"))
-        outcomes = library.touched("desk_outcomes", arrived.select("seq"))
         return {
             "loans": loans.replace_keys(served.loans),
             "books": books.replace_keys(served.books),
-            "desk_outcomes": outcomes.add(served.outcomes),
+            "desk_outcomes": Append(served.outcomes, by="seq"),
+            STATUS_HISTORY: Append(served.history, by="transaction_id"),
             "desk_progress": Replace(library.spark.sql("SELECT bigint(?) AS seq", [reached])),
             **requests.logged,
             **updates.logged,

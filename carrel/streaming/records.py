@@ -6,13 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.operators.arrivals import with_lateness
 from carrel.operators.desk import last_updates, updated_loans, with_last_updates
 from carrel.operators.registration import identity_tokens, register_members
-from carrel.sources.feeds import take_new
+from carrel.sources.feeds import status_history, take_new
 from carrel.sources.library import Library
 from carrel.sources.schemas import APPLIED_UPDATES, UPDATE_MARKS
 from carrel.sources.scratch import materialize
-from carrel.sources.tables import Change, Replace
+from carrel.sources.tables import Append, Change, Create, Replace, partition_rows
 from carrel.streaming.runner import StreamJob
 
 
@@ -20,8 +21,9 @@ class LoanUpdates(StreamJob):
     """Applies status updates to `loans`, rewriting only the partitions that a batch touches.
 
     Spark's state holds each loan's update with the highest `seq`, so a lower one never overwrites
-    it. Nothing is restocked. `loan_update_marks` keeps that `last_seq` and the status that the loan
-    had before, from which `apply_status_changes` can later count its returns.
+    it, nor one that an earlier job applied. Nothing is restocked. `loan_update_marks` keeps that
+    `last_seq` and the status that the loan had before, from which `apply_status_changes` can later
+    count its returns.
     """
 
     feed = "loan_updates"
@@ -30,7 +32,8 @@ class LoanUpdates(StreamJob):
         return last_updates(feed).select("transaction_id", "last.*")
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        updates = take_new(library, APPLIED_UPDATES, batch).rows
+        new = take_new(library, APPLIED_UPDATES, batch).rows
+        updates = with_lateness(new, status_history(library, batch)).where("NOT is_late")
         loans = library.touched("loans", updates.select("transaction_id"))
         joined = materialize(with_last_updates(loans.rows, updates))
         named = joined.where(F.col("last").isNotNull())
@@ -52,23 +55,29 @@ class Registration(StreamJob):
     """Appends to `members` the applicants whose id, email and phone nobody has taken so far.
 
     What is taken is kept in `member_tokens`, by ranges of a hash, so that a batch looks only where
-    its own values would be.
+    its own values would be. Tokens are only ever added, and no batch rewrites them. As a few would
+    make a tiny file in each range, they gather in `recent_tokens` until they fill a partition.
     """
 
     as_of: date
     feed = "member_applications"
 
     def opening_tables(self, library: Library) -> dict[str, Change]:
-        return {"member_tokens": Replace(_hashed_tokens(library.members))}
+        return {
+            "member_tokens": Replace(_hashed_tokens(library.members), by="token_hash"),
+            "recent_tokens": Create("token string, token_hash bigint"),
+        }
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        tokens = library.touched("member_tokens", _hashed_tokens(batch).select("token_hash"))
-        intake = register_members(batch, library.members, self.as_of, held=tokens.rows)
+        filed = library.touched("member_tokens", _hashed_tokens(batch).select("token_hash")).rows
+        recent = library.table("recent_tokens")
+        intake = register_members(batch, library.members, self.as_of, held=filed.union(recent))
         admitted = materialize(intake.new_members)
-        return {
-            "members": library.touched("members", admitted.select("member_id")).add(admitted),
-            "member_tokens": tokens.add(_hashed_tokens(admitted)),
-        }
+        changes = {"members": Append(admitted), "recent_tokens": Append(_hashed_tokens(admitted))}
+        if recent.count() >= partition_rows(library.spark):
+            changes["member_tokens"] = Append(recent, by="token_hash")
+            changes["recent_tokens"] = Replace(_hashed_tokens(admitted))
+        return changes
 
 
 def _hashed_tokens(people: DataFrame) -> DataFrame:

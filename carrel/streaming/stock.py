@@ -1,4 +1,8 @@
-"""Streams that keep stock counters current, in tables of their own: `books` stays as it is."""
+"""Streams that keep stock counters current, in tables of their own: no book changes.
+
+Large `books` and `members` are partitioned by id when a stream opens, so that a batch reads only
+the partitions of the ids that it names.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from carrel.sources.feeds import take_new
 from carrel.sources.library import Library
 from carrel.sources.schemas import APPLIED_REQUESTS
 from carrel.sources.scratch import materialize
-from carrel.sources.tables import Change, Create
+from carrel.sources.tables import Append, Change, Create
 from carrel.streaming.runner import StreamJob
 
 
@@ -21,7 +25,8 @@ class Restock(StreamJob):
     once_per_seq = True
 
     def opening_tables(self, library: Library) -> dict[str, Change]:
-        return {"restocked_books": Create("book_id bigint, restocked bigint, available_copies int")}
+        restocked = Create("book_id bigint, restocked bigint, available_copies int")
+        return {"restocked_books": restocked, **library.partitioned(books="book_id")}
 
     def transform(self, feed: DataFrame) -> DataFrame:
         is_return = (F.col("op") == UPDATE) & is_restock("old_row.status", "new_row.status")
@@ -29,15 +34,17 @@ class Restock(StreamJob):
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
         so_far = library.touched("restocked_books", batch.select("book_id"))
+        books = library.touched("books", batch.select("book_id")).rows
+        restocked = F.col("count") + F.coalesce("restocked", F.lit(0))
         rows = (
-            batch.select("book_id", F.lit(1).alias("restocked"))
-            .unionByName(so_far.rows.drop("available_copies"))
-            .groupBy("book_id")
-            .agg(F.sum("restocked").alias("restocked"))
-            .join(library.books.select("book_id", "available_copies"), "book_id")
+            batch.groupBy("book_id")
+            .count()
+            .join(so_far.rows.drop("available_copies"), "book_id", "left")
+            .select("book_id", restocked.alias("restocked"))
+            .join(books.select("book_id", "available_copies"), "book_id")
             .withColumn("available_copies", F.expr("int(available_copies + restocked)"))
         )
-        return {"restocked_books": so_far.overwrite(rows)}
+        return {"restocked_books": so_far.replace_keys(rows)}
 
 
 class Circulation(StreamJob):
@@ -54,7 +61,8 @@ class Circulation(StreamJob):
     def opening_tables(self, library: Library) -> dict[str, Change]:
         outcomes = "seq bigint, book_id bigint, kind string, outcome string, available_after int"
         stock = "book_id bigint, available_copies int"
-        return {"call_outcomes": Create(outcomes), "live_stock": Create(stock)}
+        snapshots = library.partitioned(books="book_id", members="member_id")
+        return {"call_outcomes": Create(outcomes), "live_stock": Create(stock), **snapshots}
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return desk_calls(feed)
@@ -62,11 +70,10 @@ class Circulation(StreamJob):
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
         calls = take_new(library, APPLIED_REQUESTS, batch).rows
         live = library.touched("live_stock", calls.select("book_id"))
-        unmoved = library.books.select(live.rows.columns).join(live.rows, "book_id", "left_anti")
+        books = library.touched("books", calls.select("book_id")).rows
+        members = library.touched("members", calls.select("member_id")).rows
+        unmoved = books.select(live.rows.columns).join(live.rows, "book_id", "left_anti")
         stock = live.rows.unionByName(unmoved)
-        outcomes = materialize(replay_circulation(calls, stock, library.members))
+        outcomes = materialize(replay_circulation(calls, stock, members))
         moved = with_stock_moves(stock, outcomes, "inner").select(stock.columns)
-        return {
-            "call_outcomes": library.touched("call_outcomes", outcomes.select("seq")).add(outcomes),
-            "live_stock": live.replace_keys(moved),
-        }
+        return {"call_outcomes": Append(outcomes, by="seq"), "live_stock": live.replace_keys(moved)}

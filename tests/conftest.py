@@ -1,12 +1,14 @@
 """Fixtures: one Spark session, the sample tables, and libraries that the tests build."""
 
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
-from carrel import build_session
+from carrel import Library, build_session
 from carrel.operators.core.ordered import MIN_SLICE_ROWS
+from carrel.plans import jobs
 from carrel.sources.tables import PARTITION_ROWS
 from tests.awkward import awkward_tables, hollow_tables
 from tests.support import configured, write_library
@@ -76,6 +78,20 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def chain(spark, tmp_path):
+    """Run jobs, each on the output of the one before, and return the last state."""
+    numbers = count()
+
+    def run(folder: str, *names: str) -> Library:
+        for name in names:
+            source, folder = folder, str(tmp_path / f"state{next(numbers)}")
+            jobs()[name](spark, source, folder)
+        return Library.open(spark, folder)
+
+    return run
+
+
 @pytest.fixture
 def thin_slices(spark):
     """Make even small groups get cut into slices."""

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from carrel import Library
 from carrel.plans import expected_sql
 from carrel.sources.schemas import LOAN_IMAGE, SCHEMAS
 
@@ -89,6 +90,11 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
     return Counter(rows(frame, *columns))
 
 
+def rows_written(before: Library, after: Library, name: str) -> int:
+    """How many rows of a table lie in folders that an earlier state did not have."""
+    return after.locate(name).without(before.locate(name).folders).read(after.spark).count()
+
+
 def _execute(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -3,14 +3,15 @@
 import random
 from collections import Counter
 from datetime import date
-from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from carrel import Library
+from carrel.operators import desk, relending
 from carrel.plans import jobs
-from carrel.sources.schemas import STORED
+from carrel.sources.schemas import STATUS_HISTORY, STORED
+from tests.awkward import awkward_tables
 from tests.support import bag, book, deliver, rows
 
 JOBS = jobs()
@@ -25,20 +26,6 @@ def update(seq: int, loan_id: int | None, status: str | None) -> dict:
     return {"seq": seq, "transaction_id": loan_id, "new_status": status}
 
 
-@pytest.fixture
-def chain(spark, tmp_path):
-    """Run jobs, each on the output of the one before, and return the last state."""
-    numbers = count()
-
-    def run(folder: str, *names: str) -> Library:
-        for name in names:
-            source, folder = folder, str(tmp_path / f"state{next(numbers)}")
-            JOBS[name](spark, source, folder)
-        return Library.open(spark, folder)
-
-    return run
-
-
 @pytest.mark.parametrize(
     "names",
     [
@@ -92,6 +79,58 @@ def test_a_request_that_arrives_after_a_later_one_is_still_served(library_of, ch
     assert sorted(rows(replies, "seq", "transaction_id")) == [(20, 3), (40, 4)]
 
 
+def one_loan(library_of, **tables) -> str:
+    loans = [{"transaction_id": 1, "book_id": 1, "status": "Pending"}]
+    return library_of(books=[book(1, available_copies=0)], loans=loans, loan_updates=None, **tables)
+
+
+@pytest.mark.parametrize(
+    "first, second",
+    [
+        ("apply_status_changes", "apply_status_changes"),
+        ("stream_lending_desk", "close_desk_period"),
+        ("close_desk_period", "stream_lending_desk"),
+        ("apply_status_changes", "stream_loan_updates"),
+    ],
+)
+def test_an_older_update_neither_overwrites_nor_restocks_again(library_of, chain, first, second):
+    folder = one_loan(library_of)
+    deliver(folder, "loan_updates", [update(30, 1, "Returned")])
+    state = chain(folder, first)
+    deliver(folder, "loan_updates", [update(20, 1, "Overdue"), update(25, 1, "Returned")])
+    state = chain(state.folder, second)
+    assert rows(state.loans, "status") == [("Returned",)]
+    assert rows(state.books, "available_copies") == [(1,)]
+
+
+def test_requests_see_the_stock_that_late_updates_leave(library_of, chain):
+    folder = one_loan(library_of, circulation=None)
+    deliver(folder, "circulation", [])
+    deliver(folder, "loan_updates", [update(30, 1, "Returned"), update(60, 1, "Returned")])
+    state = chain(folder, "close_desk_period")
+    # The first scan now follows a null status and is no return, but the second has become one.
+    deliver(folder, "loan_updates", [update(20, 1, None), update(50, 1, "Overdue")])
+    deliver(folder, "circulation", [request(40), request(70), request(80)])
+    state = chain(state.folder, "close_desk_period")
+    assert rows(state.table("stock_moves")) == [(1, 1, 2, 0, 0)]
+    assert dict(rows(state.loans, "transaction_id", "status")) == {1: "Returned", 2: "Pending"}
+
+
+@pytest.mark.usefixtures("thin_partitions", "thin_slices")
+def test_any_split_and_order_of_the_updates_gives_the_tables_of_one_run(library_of, chain):
+    tables = awkward_tables(seed=4)
+    folder = state = library_of(**tables | {"loan_updates": None})
+    for part in range(3):
+        deliver(folder, "loan_updates", tables["loan_updates"][part::3])
+        state = chain(state, "apply_status_changes").folder
+    chained, at_once = chain(state), chain(folder, "apply_status_changes")
+    assert bag(chained.loans) == bag(at_once.loans) and bag(chained.books) == bag(at_once.books)
+
+    history = sorted(rows(chained.table(STATUS_HISTORY)), key=lambda entry: entry[-1])
+    current = {entry[0]: entry[:-1] for entry in history}
+    assert Counter(current.values()) == bag(at_once.table("status_feed")) and history[-1][-1] == 2
+
+
 def serial_desk(calls: list[dict], stock: dict, loans: dict) -> list[tuple]:
     """Each call's outcome. `stock` and `loans`, of (book, status) by id, are changed in place."""
     outcomes = []
@@ -156,6 +195,72 @@ def test_the_live_desk_equals_a_serial_one_over_uneven_files_and_a_stop(
     assert stored == Counter((loan_id, *state) for loan_id, state in loans.items())
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """How often a batch is settled as a whole, and how many rows each walk gives to its task."""
+    settle, walk, seen = desk.settle_in_order, relending._walk, {"settled": 0, "walked": []}
+
+    def counted_settle(*arguments):
+        seen["settled"] += 1
+        return settle(*arguments)
+
+    def counted_walk(calls):
+        seen["walked"].append(calls.count())
+        return walk(calls)
+
+    monkeypatch.setattr(desk, "settle_in_order", counted_settle)
+    monkeypatch.setattr(relending, "_walk", counted_walk)
+    return seen
+
+
+def assert_serves_like_a_serial_desk(library_of, chain, stock, requests, updates) -> list[tuple]:
+    folder = library_of(
+        books=[book(book_id, available_copies=copies) for book_id, copies in stock.items()],
+        loans=[{"transaction_id": 0}],
+        circulation=requests,
+        loan_updates=updates,
+    )
+    state, loans = chain(folder, "stream_lending_desk"), {0: (None, None)}
+    expected = serial_desk(requests + updates, stock, loans)
+    assert bag(state.table("desk_outcomes")) == Counter(expected)
+    assert dict(rows(state.books, "book_id", "available_copies")) == stock
+    stored = bag(state.loans, "transaction_id", "book_id", "status")
+    assert stored == Counter((loan_id, *values) for loan_id, values in loans.items())
+    return expected
+
+
+def test_a_chain_of_a_thousand_loans_of_one_copy_takes_few_bounded_passes(
+    library_of, chain, passes, monkeypatch
+):
+    monkeypatch.setattr(relending, "BLOCK_CALLS", 800)
+    requests = [request(2 * n) for n in range(1000)]
+    updates = [update(2 * n + 1, n + 1, "Returned") for n in range(1000)]
+    expected = assert_serves_like_a_serial_desk(library_of, chain, {1: 1}, requests, updates)
+    assert Counter(outcome[4] for outcome in expected) == {"issued": 1000, "returned": 1000}
+    assert passes["settled"] == 2 and 2 <= len(passes["walked"]) <= 4
+    assert max(passes["walked"]) < 1200
+
+
+def test_tangled_chains_are_exact_and_quiet_stretches_are_not_walked(
+    library_of, chain, passes, monkeypatch
+):
+    monkeypatch.setattr(relending, "BLOCK_CALLS", 120)
+    rng, stock = random.Random(6), {1: 1, 2: 2, 3: -1, 4: None, 5: 9999}
+    requests, updates, statuses = [], [], ["Returned"] * 4 + ["Pending", "Pending", None]
+    for seq in range(900):
+        if 120 <= seq < 780:
+            requests.append(request(seq, 5))
+            continue
+        loans = {0: (None, None)}
+        serial_desk(requests + updates, dict(stock), loans)
+        scarce = [n for n, (book_id, _) in loans.items() if book_id in (1, 2)]
+        named = rng.choice([max(loans) + rng.randint(-1, 2), *scarce[-3:], *scarce[:1]])
+        updates.append(update(seq, named, rng.choice(statuses)))
+        requests.append(request(seq, rng.choice([1, 2, *stock]), rng.choice([None] * 6 + [7])))
+    assert_serves_like_a_serial_desk(library_of, chain, stock, requests, updates)
+    assert len(passes["walked"]) > 2 and sum(passes["walked"]) < len(requests + updates) - 300
+
+
 @pytest.mark.usefixtures("thin_partitions")
 def test_the_live_desk_leaves_the_tables_that_closing_the_period_does(awkward, chain):
     partitioned = chain(awkward, "merge_loan_changes")

@@ -1,7 +1,6 @@
 """Tables change together or not at all, and a job can be run again after a stop."""
 
-import re
-from collections import Counter
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,10 +11,19 @@ from carrel import Library
 from carrel.plans import jobs
 from carrel.plans.desk import circulation
 from carrel.plans.storage import layout
-from carrel.sources import catalog, clustered, files, scratch
+from carrel.sources import catalog, files, scratch, tables
 from carrel.sources.schemas import STORED
-from carrel.sources.tables import Append, Replace
-from tests.support import assert_matches_sql, bag, configured, final_plan, rows
+from carrel.sources.tables import Append, Create, Replace
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    configured,
+    deliver,
+    final_plan,
+    rows,
+    rows_written,
+    write_library,
+)
 
 
 def published_tables(spark, folder) -> dict:
@@ -83,13 +91,13 @@ def test_an_output_belongs_to_one_job_on_one_input(spark, awkward, empty, output
 @pytest.mark.usefixtures("thin_partitions")
 def test_a_change_rewrites_only_the_partitions_that_it_touches(spark, awkward, output):
     state = Library.open(spark, awkward).publish("a test", output, log=Replace(spark.range(200)))
-    state = state.advance(0, log=state.touched("log", spark.range(0)).add(spark.range(0)))
+    state = state.advance(0, log=state.touched("log", spark.range(0)).replace_keys(spark.range(0)))
     before = set(state.locate("log").folders)
 
     touched = state.touched("log", spark.range(100, 102))
     assert 2 <= touched.rows.count() <= 35
     with pytest.raises(ValueError, match="did not touch"):
-        state.advance(1, log=touched.add(spark.range(1)))
+        state.advance(1, log=touched.replace_keys(spark.range(1)))
     with pytest.raises(TypeError):
         state.advance(1, log=Append(spark.sql("SELECT 0.5 AS id")))
     state = state.advance(1, log=touched.replace_keys(spark.range(101, 102)))
@@ -143,46 +151,59 @@ def test_scanning_refuses_unknown_names(spark, awkward):
         layout.scan_table(spark, awkward, "books", ["title", "colour"])
 
 
-def test_clustered_copies_are_whole_and_a_lookup_opens_one_folder(spark, awkward, output):
-    layout.write_clustered(spark, awkward, output)
-    layout.write_clustered(spark, awkward, output)
-    library = Library.open(spark, output)
-    for name, copy in clustered.LAYOUTS.items():
-        original = library.table(copy.table)
-        assert bag(library.table(name), *original.columns) == bag(original)
-        assert len(list(Path(output).glob(f"v2-*/{name}.parquet/{clustered.BUCKET}=*"))) > 1
-
-    lookups = [
-        ("books_by_author", "ÉMILE", library.books.where("lower(author) = 'émile'")),
-        ("loans_by_book", 7, library.loans.where("book_id = 7")),
-        ("loans_by_member", None, library.loans.where("member_id IS NULL")),
-    ]
-    for name, value, expected in lookups:
-        found = clustered.find(library, name, value)
-        assert bag(found) == bag(expected) != Counter()
-        assert "PartitionFilters: []" not in final_plan(found)
-        assert "PushedFilters: []" not in final_plan(found)
-
-
-@pytest.mark.parametrize("name", ["search_books", "member_history"])
-def test_reports_read_a_current_copy_and_only_part_of_it(spark, awkward, output, name):
-    layout.write_clustered(spark, awkward, output)
-    found = jobs()[name](spark, output)
-    assert_matches_sql(found, name, awkward)
-    assert re.search(rf"PartitionFilters: \[[^]]*{clustered.BUCKET}", final_plan(found))
-    assert re.search(rf"PushedFilters: \[[^]]*{clustered.KEY}", final_plan(found))
-
-
-def test_a_changed_table_is_never_read_through_an_old_copy(spark, awkward, tmp_path):
-    copied, issued, renewed = (str(tmp_path / name) for name in ("a", "b", "c"))
-    layout.write_clustered(spark, awkward, copied)
-    circulation.issue_books(spark, copied, issued)
-    layout.lookups_after_changes(spark, issued, renewed)
-    for folder, has_copies in ((issued, False), (renewed, True)):
-        state = Library.open(spark, folder)
-        assert ("loans_by_book" in state.published) == has_copies
-        found = clustered.find(state, "loans_by_book", 7)
-        assert bag(found) == bag(state.loans.where("book_id = 7"))
+@pytest.mark.usefixtures("thin_partitions")
+def test_appends_are_merged_in_tiers_and_partitioned_once_they_are_many(
+    spark, empty, output, monkeypatch
+):
+    monkeypatch.setattr(tables, "MERGED_AT_ONCE", 2)
+    state = Library.open(spark, empty).publish("a test", output, log=Create("id bigint"))
+    written = []
+    for n in range(9):
+        before, state = state, state.advance(n, log=Append(spark.range(n, n + 1), by="id"))
+        written.append(rows_written(before, state, "log"))
+    assert written == [1, 1, 3, 1, 1, 3, 7, 1, 1]
+
+    for n, ids in enumerate([spark.range(9, 120), spark.range(120, 121), spark.range(121, 122)], 9):
+        before, state = state, state.advance(n, log=Append(ids, by="id"))
+    assert set(before.locate("log").folders) < set(state.locate("log").folders)
+    assert sorted(rows(state.table("log"))) == [(n,) for n in range(122)]
+    assert 2 <= state.highest("log", "id").count() < 40 > state.touched("log", ids).rows.count()
+
+
+@pytest.mark.usefixtures("thin_partitions")
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_archiving_files_loans_by_year_and_leaves_clean_parts_alone(
+    spark, tmp_path, output, partitioned
+):
+    def loan(n: int) -> dict:
+        returned = date(2021 + n % 2 if n < 20 else 2025, 1, 1)
+        return {"transaction_id": n, "status": "Returned", "return_date": returned}
+
+    folder = tmp_path / "a branch"
+    folder.mkdir()
+    write_library(folder, loans=None, loan_archive=None)
+    for start in range(0, 150, 30):
+        deliver(folder, "loans", [loan(n) for n in range(start, start + 30)])
+    deliver(folder, "loan_archive", [loan(-2), {"transaction_id": -1}])
+    before = Library.open(spark, folder)
+    if partitioned:
+        before = before.publish("a test", None, **before.partitioned(loans="transaction_id"))
+
+    jobs()["archive_loans"](spark, before.folder, output)
+    after = Library.open(spark, output)
+    rewritten = set(before.loans.inputFiles()) - set(after.loans.inputFiles())
+    assert len(rewritten) == 1 and len(before.loans.inputFiles()) >= 5
+    assert sorted(rows(after.loans, "transaction_id")) == [(n,) for n in range(20, 150)]
+    catalog.register_database(after, "purged")
+    assert bag(spark.table("purged.loans")) == bag(after.loans)
+    assert bag(spark.table("purged.loan_archive")) == bag(after.loan_archive)
+
+    one_year = layout.scan_table(spark, output, "loan_archive", ["transaction_id"], 2021)
+    assert sorted(rows(one_year)) == [(n,) for n in range(-2, 20, 2)]
+    assert len(one_year.inputFiles()) == len(after.loan_archive.inputFiles()) - 1
+
+    jobs()["archive_loans"](spark, output, f"{output}-again")
+    assert Library.open(spark, f"{output}-again").published == after.published
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):

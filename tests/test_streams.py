@@ -2,6 +2,7 @@
 
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +11,19 @@ from carrel import Library
 from carrel.plans import jobs
 from carrel.plans.streams import feeds
 from carrel.policy import RUN_DATE
-from carrel.sources.tables import TableFiles
+from carrel.sources.tables import PARTITION_ROWS, TableFiles
 from carrel.streaming import runner
 from carrel.streaming.stock import Circulation, Restock
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, book, configured, deliver, numbered, rows
+from tests.support import (
+    assert_matches_sql,
+    book,
+    configured,
+    deliver,
+    numbered,
+    rows,
+    rows_written,
+)
 
 FEEDS = {
     "stream_circulation": "circulation",
@@ -114,6 +123,58 @@ def test_a_batch_of_one_row_reads_and_writes_one_partition(
     assert {folder for own in opened if own != now for folder in own.folders} & before == replaced
 
 
+@pytest.mark.usefixtures("thin_partitions")
+@pytest.mark.parametrize(
+    "name, feed, tables",
+    [
+        ("stream_restock", "loan_changes", ["books"]),
+        ("stream_circulation", "circulation", ["books", "members"]),
+        ("stream_lending_desk", "circulation", ["books", "members"]),
+    ],
+)
+def test_a_batch_of_one_row_opens_one_partition_of_books_and_members(
+    spark, library_of, output, monkeypatch, name, feed, tables
+):
+    folder = library_of(
+        books=[book(n, available_copies=1) for n in range(150)],
+        members=numbered("member_id", [{}] * 150),
+        **{feed: None},
+    )
+    statuses = {"old_row": {"status": "Pending"}, "new_row": {"status": "Returned"}}
+    call = {"seq": 1, "op": "update", "kind": "issue", "book_id": 75, "member_id": 140}
+    deliver(folder, feed, [call | statuses])
+
+    opened, read = set(), TableFiles.read
+    monkeypatch.setattr(TableFiles, "read", lambda t, at: opened.update(t.folders) or read(t, at))
+    (result,) = rows(jobs()[name](spark, folder, output))
+    assert result[-1] == (2 if name == "stream_restock" else 0)
+    for table in tables:
+        assert len(Library.open(spark, output).locate(table).folders) > 4
+        assert len([folder for folder in opened if f"/{table}.parquet/" in folder]) == 1
+
+
+def test_the_rows_that_registration_writes_follow_the_batch(spark, library_of, output):
+    def person(n: int) -> dict:
+        # Made-up contact details.
+        return {"seq": n, "member_id": n, "email": f"{n}@example.test", "phone": f"00{n}"}
+
+    folder = library_of(members=map(person, range(0, 4000, 2)), member_applications=None)
+    first, second = ([person(n) for n in range(start, 4000, 40)] for start in (1, 3))
+    clashing = [person(n) | {"seq": 5000 + n, "member_id": -n} for n in (1, 2, 3)]
+    states = []
+    with configured(spark, {PARTITION_ROWS: "500"}):
+        for batch in (first, second, [person(4001)], clashing):
+            deliver(folder, "member_applications", batch)
+            feeds.stream_register_members(spark, folder, output)
+            states.append(Library.open(spark, output))
+
+    names = ("members", "recent_tokens", "member_tokens")
+    written = [[rows_written(*pair, name) for name in names] for pair in pairwise(states)]
+    assert written == [[100, 300, 0], [1, 3, 600], [0, 0, 0]]
+    assert len(states[0].locate("member_tokens").folders) > 10
+    assert states[-1].members.count() == 2201
+
+
 def test_balances_move_on_when_the_stream_resumes_on_a_later_day(spark, library_of, output):
     due = ({"member_id": 1, "due_date": RUN_DATE + timedelta(days)} for days in (-1, 1))
     folder = library_of(loans=numbered("transaction_id", due))
