@@ -1,6 +1,10 @@
-"""A whole period's work on one database."""
+"""A whole period's work on one database.
 
-from collections.abc import Callable
+Each step is published by itself, and a journal then gets what the job observes. Run again with the
+same output, a job goes on after the last step that it finished.
+"""
+
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -9,16 +13,17 @@ from pyspark.sql import functions as F
 
 from carrel import steps
 from carrel.functions.loans import TOTAL_TYPE
-from carrel.policy import OVERDUE, PENDING, RUN_DATE
+from carrel.operators.core.joins import union_all
+from carrel.operators.enquiries import of_kind
+from carrel.policy import OVERDUE, PENDING, RETURNED, RUN_DATE
+from carrel.sources import clustered
 from carrel.sources.catalog import default_database, register_database
-from carrel.sources.library import Library
-from carrel.sources.schemas import IMPORTS, STORED
-from carrel.sources.scratch import short_lived_scratch
+from carrel.sources.copies import KEY, LAYOUTS
+from carrel.sources.library import Library, side_by_side
+from carrel.sources.schemas import IMPORTS
+from carrel.sources.scratch import materialize, short_lived_scratch
 from carrel.sources.tables import Append, Replace
 
-_JOB = "keep_database_current"
-_JOURNAL = "period_journal"
-
 
 def keep_database_current(
     spark: SparkSession,
@@ -29,50 +34,78 @@ def keep_database_current(
 ) -> DataFrame:
     """Run a period's loads, registrations, desk work and upkeep, showing each result to SQL.
 
-    Each step is published by itself, the database moves on to it, and `period_journal` gets a row
-    of what SQL then sees; that is also what is returned. Run again with the same `output`, the job
-    goes on after the last step that it finished. The database is named after the output folder
-    unless a name is given.
+    After each step the database moves on, and `period_journal` gets a row of what SQL then sees;
+    that is also what is returned. The database is named after the output folder unless a name is
+    given.
     """
-    source = Library.open(spark, folder)
-    state = source.earlier_run(_JOB, output)
-    database = database or default_database(state)
-
-    # A step takes two versions, its tables and then its row of the journal, counted as batches.
-    for number, (job, step) in enumerate(_steps(as_of).items()):
-        with short_lived_scratch(spark):
-            if not state.version:
-                state = source.publish(_JOB, state.folder)
-            if state.batch_id is None or state.batch_id < 2 * number:
-                state = state.advance(2 * number, **step(state))
-            if state.batch_id == 2 * number:
-                register_database(state, database)
-                seen = _seen_by_sql(spark, database, number, job)
-                entry = Append(seen) if number else Replace(seen)
-                state = state.advance(2 * number + 1, **{_JOURNAL: entry})
-    register_database(state, database)
-    return state.table(_JOURNAL)
+    job, journal, source = "keep_database_current", "period_journal", Library.open(spark, folder)
+    earlier = source.earlier_run(job, output)
+    database = database or default_database(earlier)
+    period = {
+        "open": steps.store_afresh,
+        **{f"load_{table}": partial(steps.load_table, table=table) for table in IMPORTS},
+        "register_members": partial(steps.register_members, as_of=as_of),
+        "close_desk_period": partial(steps.close_desk_period, as_of=as_of),
+        "mark_overdue_loans": partial(steps.mark_overdue_loans, as_of=as_of),
+        "recompute_fines": steps.recompute_fines,
+        "archive_loans": partial(steps.archive_loans, as_of=as_of),
+    }
 
+    def observe(state: Library, name: str) -> DataFrame:
+        register_database(state, database)
+        return _seen_by_sql(spark, database).select(F.lit(name).alias("job"), "*")
 
-def _steps(as_of: date) -> dict[str, Callable[[Library], steps.Step]]:
-    def copy(library: Library) -> steps.Step:
-        return {name: Replace(library.table(name), in_place=True) for name in STORED}
+    state = _run_in_steps(source, job, earlier.folder, period, journal, observe)
+    register_database(state, database)
+    return state.table(journal)
 
-    def load(table: str, library: Library) -> steps.Step:
-        return steps.store_import(table, steps.check_import(library, table))
 
-    return {
-        "open": copy,
-        **{f"load_{table}": partial(load, table) for table in IMPORTS},
-        "register_members": partial(steps.register_members, as_of=as_of),
-        "close_desk_period": partial(steps.close_desk_period, as_of=as_of),
-        "mark_overdue_loans": partial(steps.mark_overdue_loans, as_of=as_of),
+def keep_indexes_current(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: date = RUN_DATE
+) -> DataFrame:
+    """Run a book load, desk work and upkeep on a library whose four lookup copies stay current.
+
+    After each step the enquiries are looked up in the copies: the authors searched for, the titles
+    and the loans of their books, and the loans of the members asked about. `lookup_journal` gets
+    the totals of each key found, and is returned.
+    """
+    period = {
+        "open": lambda library: steps.store_afresh(library) | clustered.copies(library, LAYOUTS),
+        "load_books": partial(steps.load_table, table="books"),
+        "issue_books": partial(steps.issue_books, as_of=as_of),
+        "apply_status_changes": steps.apply_status_changes,
         "recompute_fines": steps.recompute_fines,
         "archive_loans": partial(steps.archive_loans, as_of=as_of),
     }
+    job, journal, source = "keep_indexes_current", "lookup_journal", Library.open(spark, folder)
+    state = _run_in_steps(source, job, output, period, journal, lambda at, _: _looked_up(at))
+    return state.table(journal)
+
+
+def _run_in_steps(
+    source: Library,
+    job: str,
+    output: str | None,
+    period: Mapping[str, Callable[[Library], steps.Step]],
+    journal: str,
+    observe: Callable[[Library, str], DataFrame],
+) -> Library:
+    """A step takes two versions, its tables and then its journal entry, counted as batches."""
+    state = source.earlier_run(job, output)
+    if not state.version:
+        state = source.publish(job, state.folder)
+    for number, (name, step) in enumerate(period.items()):
+        with short_lived_scratch(source.spark):
+            if state.batch_id is None or state.batch_id < 2 * number:
+                state = state.advance(2 * number, **step(state))
+            if state.batch_id == 2 * number:
+                seen = observe(state, name).select(F.lit(number).alias("step"), "*")
+                entry = Append(seen) if number else Replace(seen)
+                state = state.advance(2 * number + 1, **{journal: entry})
+    return state
 
 
-def _seen_by_sql(spark: SparkSession, database: str, number: int, job: str) -> DataFrame:
+def _seen_by_sql(spark: SparkSession, database: str) -> DataFrame:
     rows = spark.sql(
         f"""
         SELECT 'loan' AS kind, NULL AS copies, transaction_id, status, fine_amount
@@ -84,8 +117,6 @@ def _seen_by_sql(spark: SparkSession, database: str, number: int, job: str) -> D
     )
     kinds = ("book", "member", "loan", "archive")
     return rows.agg(
-        F.lit(number).alias("step"),
-        F.lit(job).alias("job"),
         *[F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in kinds],
         F.sum("copies").alias("copies_available"),
         F.max("transaction_id").alias("last_transaction_id"),
@@ -93,3 +124,31 @@ def _seen_by_sql(spark: SparkSession, database: str, number: int, job: str) -> D
         F.count_if(F.col("status") == OVERDUE).alias("overdue_loans"),
         F.sum("fine_amount").cast(TOTAL_TYPE).alias("fine_total"),
     )
+
+
+def _looked_up(state: Library) -> DataFrame:
+    enquiries = state.table("enquiries")
+    books = materialize(clustered.find_all(state, "books_by_author", of_kind(enquiries, "search")))
+    wanted = {
+        "books_by_title": books,
+        "loans_by_book": books,
+        "loans_by_member": of_kind(enquiries, "history"),
+    }
+    found = side_by_side(state.spark, lambda n: clustered.find_all(state, n, wanted[n]), wanted)
+    found["books_by_author"] = books
+    return union_all(_key_totals(name, rows) for name, rows in found.items())
+
+
+def _key_totals(name: str, rows: DataFrame) -> DataFrame:
+    none = F.lit(None).cast("bigint")
+    if LAYOUTS[name].table == "books":
+        copies, returned, fines = F.sum("available_copies"), none, none
+    else:
+        copies, returned, fines = none, F.count_if(rows.status == RETURNED), F.sum("fine_amount")
+    key_value = F.col(KEY).cast("string").alias("key_value")
+    return rows.groupBy(F.lit(name).alias("layout"), key_value).agg(
+        F.count("*").alias("row_count"),
+        copies.alias("copies_available"),
+        returned.alias("returned_loans"),
+        fines.cast(TOTAL_TYPE).alias("fine_total"),
+    )
