@@ -14,6 +14,9 @@ WITH_SQL = sorted(expected_sql())
 # These have a row for each of their parts, whatever the tables hold.
 SUMMARIES = ("run_reports", "keep_database_current")
 
+# This one reads scripts instead of tables.
+RESTORE = "restore_library"
+
 # Steps that don't scale: all pairs of two inputs, and Python called row by row.
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -52,6 +55,6 @@ def test_no_scratch_or_published_table_takes_a_forbidden_step(comparisons):
     assert not [plan for plan in plans for step in FORBIDDEN_STEPS if step in plan]
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*WITH_SQL, *SUMMARIES}))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*WITH_SQL, *SUMMARIES, RESTORE}))
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty, name):
     assert JOBS[name](spark, empty).collect() == []
