@@ -59,7 +59,8 @@ def labelled_sample(
         chosen = top_per_group(lowest, ["label"], ["digest"], size)
     else:
         chosen = pool.orderBy("digest", "label").limit(size)
-    return corpus.join(F.broadcast(chosen.select("doc_id", "label", "digest")), "doc_id")
+    chosen = materialize(chosen.select("doc_id", "label", "digest"))
+    return corpus.join(small_side(chosen), "doc_id")
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -1,22 +1,26 @@
 """Telling languages apart: first the family, then its members from each other.
 
-Both steps are tournaments of linear support vector machines, one for each pair of contestants, on
-hashed byte n-grams of the whole text. A machine for two close languages sees only those two, and so
+Both steps use linear support vector machines on hashed byte n-grams of the whole text. Each family
+has one against all the rest, so the model grows only linearly with their number. Within a family
+there is a tournament, with a machine for each pair: that sees only those two languages, and so
 spends all its weight on what separates them.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.llm.corpus import labelled_sample, texts
+from carrel.operators.core.joins import union_all
+from carrel.operators.core.ordered import OrderedGroups
+from carrel.sources.scratch import materialize, release
 
 UNDETERMINED = "und"
 
@@ -37,8 +41,10 @@ FAMILIES = {
 BUCKET_BITS = 14
 LONGEST_GRAM = 4
 
-# A machine takes 64 KiB, so this bounds the model that is broadcast.
-MAX_MACHINES = 1024
+# So many families are trained by one task. A machine takes 64 KiB, and the machines of so many
+# families are broadcast at a time; any more take further scans of the corpus.
+FAMILIES_PER_TASK = 16
+FAMILIES_PER_SCAN = 512
 
 PENALTY = 10.0
 MAX_EPOCHS = 30
@@ -50,13 +56,20 @@ SHARPNESS = 10.0
 # ASCII characters other than letters read as spaces.
 _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
+# A machine within a family is for its `first` and `second` member; the family's own has neither.
+_MACHINES = "family bigint, first bigint, second bigint, weights binary"
+_VERDICTS = "doc_id bigint, margin double, lang_pred string, of_member double, odds double"
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Languages by family, and a column of `weights` for each of their `_contests`."""
+    """So many `families`, and a table with each `family`'s `members` and `machines`.
+
+    The first machine is the family's own, and those for the pairs of its members follow in order.
+    """
 
-    families: Sequence[Sequence[str]]
-    weights: np.ndarray
+    families: int
+    model: DataFrame
 
     @classmethod
     def fit(
@@ -66,47 +79,66 @@ class LanguageIdentifier:
         sample_size: int = 4000,
         families: Mapping[str, Sequence[str]] = FAMILIES,
     ) -> "LanguageIdentifier":
-        """Learn from `text` and `lang`, leaving out documents with a null lang or no letter.
+        """Learn any number of languages from `text` and `lang`, unless null or without a letter.
 
-        At most `sample_size` different texts are used, in equal shares for the languages and at
-        least one of each. Every machine is trained by a task of its own.
+        At most `sample_size` different texts are used, in equal shares for the languages, but at
+        least one of each. No task gets more than that, besides the texts of its own few families.
         """
         corpus = texts(docs, label=F.col("lang").cast("string"))
         corpus = corpus.where(F.col("label").isNotNull() & has_letter(F.col("text")))
-        known = corpus.select("label").distinct().limit(MAX_MACHINES + 2).collect()
-        grouped = _by_family(sorted(row.label for row in known), families)
-        contests = _contests(grouped)
-        if len(contests) > MAX_MACHINES:
-            raise ValueError(f"these languages and families need over {MAX_MACHINES} machines")
-
-        weights = np.zeros((1 << BUCKET_BITS, len(contests)), np.float32)
-        if contests:
-            share = max(sample_size // len(known), 1)
-            labels = corpus.select("doc_id", "label")
-            sample = labelled_sample(corpus.drop("label"), labels, share, per_label=True)
-            for contest, machine in _train_machines(sample, contests).collect():
-                weights[:, contest] = np.frombuffer(machine, np.float32)
-        return cls(grouped, weights)
+        labels = materialize(corpus.select("doc_id", "label"))
+        grouped = materialize(_by_family(labels, families))
+        count, langs = grouped.agg(F.count("*"), F.sum(F.size("members"))).first()
+
+        share = max(sample_size // (langs or 1), 1)
+        sample = labelled_sample(corpus.drop("label"), labels, share, per_label=True)
+        places = grouped.select("*", F.posexplode("members").alias("member", "label"))
+        examples = materialize(_profiles(sample).join(places, "label"))
+        trained = _train_families(examples, count, sample_size).union(_train_members(examples))
+        in_order = F.sort_array(F.collect_list(F.struct("first", "second", "weights"))).weights
+        machines = trained.groupBy("family").agg(in_order.alias("machines"))
+        model = materialize(grouped.join(machines, "family"))
+        release(labels, grouped, examples)
+        return cls(count, model)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Each document's `doc_id`, its `lang_pred` and a `score` from 0 to 1, from `text` alone.
 
         A text that is null or has no letter is `und` with score 0, as all are if no language was
-        learned. A tied vote goes by the sum of margins, and then to the first code. Null or
-        repeated ids, long texts, other columns and empty tables are treated as `carrel.llm.corpus`
-        says.
+        learned. A tied vote goes by the sum of margins; that, like a tie between families, goes to
+        the first code. Null or repeated ids, long texts, other columns and empty tables are treated
+        as `carrel.llm.corpus` says.
         """
-        families, weights = self.families, docs.sparkSession.sparkContext.broadcast(self.weights)
-
-        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            identify = partial(_identify, families, weights.value)
-            for batch in batches:
-                langs, scores = zip(*(identify(text.as_py()) for text in batch["text"]))
-                yield pa.record_batch(
-                    {"doc_id": batch["doc_id"], "lang_pred": list(langs), "score": list(scores)}
-                )
-
-        return texts(docs).mapInArrow(compute, "doc_id bigint, lang_pred string, score double")
+        corpus, context = texts(docs), docs.sparkSession.sparkContext
+        if self.families <= FAMILIES_PER_SCAN:
+            found = _scan(corpus, context.broadcast(self._panel(0)))
+            score = (F.col("of_member") / F.col("odds")).alias("score")
+            return found.select("doc_id", "lang_pred", score)
+
+        scans = []
+        for first in range(0, self.families, FAMILIES_PER_SCAN):
+            panel = context.broadcast(self._panel(first))
+            scans.append(materialize(_scan(corpus, panel).withColumn("earliest", F.lit(-first))))
+            panel.destroy()
+        verdict = F.struct("margin", "earliest", "lang_pred", "of_member", "odds")
+        found = union_all(scans).groupBy("doc_id").agg(F.collect_list(verdict).alias("verdicts"))
+        best = F.col("best")
+
+        def add_odds(total: Column, each: Column) -> Column:
+            return total + each.odds * F.exp(SHARPNESS * (each.margin - best.margin))
+
+        score = (best.of_member / F.aggregate("verdicts", F.lit(0.0), add_odds)).alias("score")
+        found = found.withColumn("best", F.array_max("verdicts"))
+        return found.select("doc_id", "best.lang_pred", score)
+
+    def _panel(self, first: int) -> "_Panel":
+        chosen = F.col("family").between(first, first + FAMILIES_PER_SCAN - 1)
+        rows = sorted(self.model.where(chosen).collect())
+        flat = (np.frombuffer(b"".join(row.machines), np.float32) for row in rows)
+        machines = [weights.reshape(-1, 1 << BUCKET_BITS).T for weights in flat]
+        between = np.stack([own[:, 0] for own in machines], 1) if rows else None
+        within = [own[:, 1:].copy() for own in machines]
+        return _Panel([row.members for row in rows], between, within)
 
 
 def has_letter(text: Column) -> Column:
@@ -114,35 +146,55 @@ def has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _by_family(langs: Sequence[str], families: Mapping[str, Sequence[str]]) -> list[list[str]]:
-    relatives = {lang: tuple(members) for members in families.values() for lang in members}
-    grouped = defaultdict(list)
-    for lang in langs:
-        grouped[relatives.get(lang, (lang,))].append(lang)
-    return list(grouped.values())
+@dataclass(frozen=True)
+class _Panel:
+    """Some families' `members`, and columns of weights to decide `between` and `within` them."""
 
+    members: Sequence[Sequence[str]]
+    between: np.ndarray | None
+    within: Sequence[np.ndarray]
 
-def _contests(families: Sequence[Sequence[str]]) -> list[tuple[Sequence[str], Sequence[str]]]:
-    """The languages on either side of each machine: between families, then within each."""
-    within = [([a], [b]) for members in families for a, b in combinations(members, 2)]
-    return [*combinations(families, 2), *within]
+    def identify(self, text: str) -> tuple[float, str, float, float]:
+        """The best margin, its language, that one's probability in its family, and the odds.
 
+        The odds are the weight of all these families as a multiple of the best one's.
+        """
+        if not self.members or not any(map(str.isalpha, text)):
+            return 0.0, UNDETERMINED, 0.0, 1.0
+        buckets, values = _profile(text)
+        margins = (values @ self.between.take(buckets, axis=0)).astype(float)
+        family = margins.argmax()
+        odds = np.exp(SHARPNESS * (margins - margins[family])).sum()
+        leads = (values @ self.within[family].take(buckets, axis=0)).tolist()
+        member, of_member = _tournament(len(self.members[family]), leads)
+        return margins[family], self.members[family][member], of_member, odds
+
+
+def _scan(corpus: DataFrame, panel: Broadcast) -> DataFrame:
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            verdicts = zip(*(panel.value.identify(text.as_py()) for text in batch["text"]))
+            names = ["doc_id", "margin", "lang_pred", "of_member", "odds"]
+            yield pa.record_batch([batch["doc_id"], *map(pa.array, verdicts)], names)
+
+    return corpus.mapInArrow(compute, _VERDICTS)
 
-def _identify(
-    families: Sequence[Sequence[str]], weights: np.ndarray, text: str
-) -> tuple[str, float]:
-    """The language of one text, and the confidence in it."""
-    if not families or not any(map(str.isalpha, text)):
-        return UNDETERMINED, 0.0
-    buckets, values = _profile(text)
-    margins = iter((values @ weights.take(buckets, axis=0)).tolist())
-    family, of_family = _tournament(len(families), margins)
-    member, of_member = [_tournament(len(members), margins) for members in families][family]
-    return families[family][member], of_family * of_member
 
+def _by_family(labels: DataFrame, families: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The sorted `members` of each `family` that occurs, numbered from 0 by their first."""
+    label = F.col("label")
+    listed = [F.when(label.isin(*members), min(members)) for members in families.values()]
+    grouped = materialize(
+        labels.groupBy(F.coalesce(*listed, label))
+        .agg(F.sort_array(F.collect_set(label)).alias("members"), F.min(label).alias("first"))
+        .select("members", "first")
+    )
+    numbered = OrderedGroups.of(grouped, [], ["first"]).count_before("family")
+    return numbered.rows.select("family", "members")
 
-def _tournament(size: int, margins: Iterator[float]) -> tuple[int, float]:
-    """Who wins most of the next pairings, and the probability that the margins give them."""
+
+def _tournament(size: int, margins: Iterable[float]) -> tuple[int, float]:
+    """Who wins most of the pairings, and the probability that the margins give them."""
     leads = [[] for _ in range(size)]
     for (first, second), margin in zip(combinations(range(size), 2), margins):
         leads[first].append(margin)
@@ -167,20 +219,8 @@ def _profile(text: str) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
-def _train_machines(
-    sample: DataFrame, contests: Sequence[tuple[Sequence[str], Sequence[str]]]
-) -> DataFrame:
-    """Each `contest` and its `machine`, as the bytes of its weights."""
-    entries = [
-        (lang, contest, sign)
-        for contest, sides in enumerate(contests)
-        for side, sign in zip(sides, (1, -1))
-        for lang in side
-    ]
-    columns = dict(zip(("label", "contest", "sign"), map(list, zip(*entries))))
-    sides = sample.sparkSession.createDataFrame(pa.table(columns))
-
-    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profiles(sample: DataFrame) -> DataFrame:
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buckets, values = zip(*(_profile(text.as_py()) for text in batch["text"]))
             yield (
@@ -189,32 +229,71 @@ def _train_machines(
                 .append_column("values", pa.array(values, pa.list_(pa.float32())))
             )
 
-    def train(examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by([("digest", "ascending"), ("label", "ascending")])
-        signed = examples["values"].to_numpy() * examples["sign"].to_numpy()
-        machine = _support_vector_machine(examples["buckets"].to_numpy(), signed).astype(np.float32)
-        return pa.table({"contest": examples["contest"][:1], "machine": [machine.tobytes()]})
-
     schema = "label string, digest bigint, buckets array<smallint>, values array<float>"
-    examples = sample.mapInArrow(profiles, schema).join(F.broadcast(sides), "label")
-    return examples.groupBy("contest").applyInArrow(train, "contest bigint, machine binary")
+    return sample.mapInArrow(compute, schema)
+
+
+def _train_families(examples: DataFrame, families: int, rivals: int) -> DataFrame:
+    """Each family's machine. Every task gets the same `rivals` examples, and those of its own."""
+    per_task = FAMILIES_PER_TASK
+
+    def train(rows: pa.Table) -> pa.Table:
+        first = rows["task"][0].as_py() * per_task
+        own = np.arange(first, min(first + per_task, families))
+        nobody, weights = pa.nulls(len(own), pa.int64()), _machines(rows, "family", own)
+        return pa.table({"family": own, "first": nobody, "second": nobody, "weights": weights})
+
+    last_rival = examples.select("digest").orderBy("digest").limit(rivals).agg(F.max("digest"))
+    everywhere = F.sequence(F.lit(0), F.lit(ceil(families / per_task) - 1))
+    at_home = F.array(F.expr(f"int(family div {per_task})"))
+    tasks = F.when(F.col("digest") <= last_rival.first()[0], everywhere).otherwise(at_home)
+    dealt = examples.drop("members").withColumn("task", F.explode(tasks))
+    return dealt.groupBy("task").applyInArrow(train, _MACHINES)
+
+
+def _train_members(examples: DataFrame) -> DataFrame:
+    """The machine for each pair of relatives, from the examples of those two."""
+    pair = ["family", "first", "second"]
+
+    def train(rows: pa.Table) -> pa.Table:
+        weights = _machines(rows, "member", rows["first"][:1].to_numpy())
+        return rows.select(pair).slice(0, 1).append_column("weights", [weights])
+
+    dealt = (
+        examples.withColumn("rival", F.explode(F.sequence(F.lit(0), F.size("members") - 1)))
+        .where(F.col("rival") != F.col("member"))
+        .withColumn("first", F.least("member", "rival").cast("bigint"))
+        .withColumn("second", F.greatest("member", "rival").cast("bigint"))
+    )
+    return dealt.drop("members").groupBy(pair).applyInArrow(train, _MACHINES)
+
+
+def _machines(examples: pa.Table, column: str, targets: np.ndarray) -> list[bytes]:
+    """For each target, the weights that tell examples with it in a column from the others."""
+    examples = examples.sort_by([("digest", "ascending"), ("label", "ascending")])
+    signs = np.where(examples[column].to_numpy()[:, None] == targets, 1.0, -1.0)
+    buckets, values = (examples[name].to_numpy() for name in ("buckets", "values"))
+    weights = _support_vector_machines(buckets, values, signs).astype(np.float32)
+    return [machine.tobytes() for machine in weights.T]
 
 
-def _support_vector_machine(buckets: np.ndarray, signed_values: np.ndarray) -> np.ndarray:
-    """Hinge-loss weights for examples of length one, each multiplied by the sign of its side.
+def _support_vector_machines(
+    buckets: np.ndarray, values: np.ndarray, signs: np.ndarray
+) -> np.ndarray:
+    """Hinge-loss weights for examples of length one: a column for each column of their `signs`.
 
     This is dual coordinate descent (Hsieh, Chang, Lin, Keerthi and Sundararajan, 2008).
     """
-    weights, support = np.zeros(1 << BUCKET_BITS), np.zeros(len(buckets))
+    weights, support = np.zeros((1 << BUCKET_BITS, signs.shape[1])), np.zeros(signs.shape)
     random = np.random.default_rng(0)
     for _ in range(MAX_EPOCHS):
         before = support.copy()
         for row in random.permutation(len(buckets)):
-            slack = 1 - weights[buckets[row]] @ signed_values[row]
-            moved = min(max(support[row] + slack, 0), PENALTY)
-            if moved != support[row]:
-                weights[buckets[row]] += (moved - support[row]) * signed_values[row]
-                support[row] = moved
+            slack = 1 - signs[row] * (values[row] @ weights.take(buckets[row], axis=0))
+            moved = np.minimum(np.maximum(support[row] + slack, 0), PENALTY)
+            steps, support[row] = (moved - support[row]) * signs[row], moved
+            for machine in steps.nonzero()[0]:
+                weights[:, machine][buckets[row]] += steps[machine] * values[row]
         if np.abs(support - before).max() < TOLERANCE:
             break
     return weights

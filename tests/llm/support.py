@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable, Mapping
+from string import ascii_lowercase
 
 import duckdb
 import pyarrow as pa
@@ -63,6 +64,11 @@ def prose(rng: random.Random, words: int, syllables: str = "ta ko mi ren sul va
     return " ".join("".join(rng.choices(parts, k=rng.randint(2, 3))) for _ in range(words))
 
 
+def invented_syllables(rng: random.Random) -> str:
+    """Five random syllables, which make a language for `prose`."""
+    return " ".join("".join(rng.choices(ascii_lowercase, k=3)) for _ in range(5))
+
+
 def by_id(frame: DataFrame, *columns: str) -> dict:
     """One column, or a tuple of several, by `doc_id`, which must not repeat."""
     found = frame.select("doc_id", *columns).collect()

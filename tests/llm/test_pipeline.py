@@ -2,11 +2,21 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
+from carrel.llm.language_id import BUCKET_BITS, LanguageIdentifier
 from carrel.llm.queries import read_table
-from tests.llm.support import by_id, document_table, prose, write_tables
+from tests.llm.support import (
+    by_id,
+    document_table,
+    documents,
+    invented_syllables,
+    prose,
+    write_tables,
+)
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
@@ -34,3 +44,24 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     packed = corpus_pipeline.run(spark, folder)
     assert by_id(packed.where("piece = 0"), "start") == dict.fromkeys(texts, 0)
     assert packed.where("length(ids) <> 4 * length OR offset + length > 2048").isEmpty()
+
+
+def test_two_hundred_languages_are_kept_and_an_unlearned_one_is_rejected(spark, tmp_path):
+    rng = random.Random(19)
+    languages = {f"x{n}": invented_syllables(rng) for n in range(200)}
+    texts = [prose(rng, 20, syllables) for syllables in [*languages.values(), "жи ра ну"]]
+    folder = write_tables(
+        tmp_path,
+        documents=document_table(texts, [*languages, None]),
+        benchmark=pa.table({"item_id": [1], "text": [prose(rng, 15)]}),
+    )
+    assert by_id(corpus_pipeline.run(spark, folder), "piece") == dict.fromkeys(range(200), 0)
+
+
+@pytest.mark.parametrize("families, kept", [(2, 1), (3, 0)])
+def test_a_language_score_of_exactly_one_half_stays(spark, monkeypatch, families, kept):
+    undecided = [np.zeros(1 << BUCKET_BITS, np.float32).tobytes()]
+    rows = [(n, [f"x{n}"], undecided) for n in range(families)]
+    model = spark.createDataFrame(rows, ["family", "members", "machines"])
+    monkeypatch.setattr(LanguageIdentifier, "fit", lambda _: LanguageIdentifier(families, model))
+    assert corpus_pipeline.keep_known_languages(spark, documents(spark, ["a"]), "").count() == kept
