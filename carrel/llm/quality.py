@@ -68,14 +68,16 @@ class QualityModel:
         metadata: Sequence[Column] = (),
         sample_size: int = 8000,
         rank: int = 8,
-        steps: int = 16_000,
+        passes: int = 2,
+        min_steps: int = 16_000,
     ) -> "QualityModel":
         """Learn from `labels` of (doc_id, label), in which 1 is good and 0 is bad.
 
         Other labels, nulls among them, and labels of unknown documents are ignored. At most
-        `sample_size` different labelled texts are used, for `steps` gradient steps of one example
-        each. `metadata` are expressions on `docs`, whose values, null too, count as categories.
-        Without any example, every document scores 0.5.
+        `sample_size` different labelled texts are used. Each gives one gradient step in each of the
+        `passes`, which go on until there have been `min_steps`. `metadata` are expressions on
+        `docs`, whose values, null too, count as categories. Without any example, every document
+        scores 0.5.
         """
         usable = labels.where(F.col("label").isin(0, 1))
         usable = usable.select("doc_id", F.col("label").cast("int").alias("label"))
@@ -93,6 +95,7 @@ class QualityModel:
         def train(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by([("digest", "ascending"), ("label", "ascending")])
             inputs = list(zip(rows["features"].to_numpy(), rows["values"].to_numpy()))
+            steps = max(passes * len(inputs), min_steps)
             parameters = _descend(inputs, rows["label"].to_pylist(), rank, steps)
             return pa.table({"parameters": [parameters.tobytes()]})
 

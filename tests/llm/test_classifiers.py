@@ -1,7 +1,11 @@
 """The language and quality classifiers on documents that they have not seen."""
 
 import random
+import re
+from collections import Counter
 from itertools import combinations
+from math import exp, sqrt
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 from carrel.llm import language_id, quality, queries
 from carrel.llm.language_id import LanguageIdentifier
 from carrel.llm.quality import QualityModel
-from tests.llm.support import by_id, documents, prose, write_tables
+from tests.llm.support import ODD_TEXTS, by_id, documents, invented_syllables, prose, write_tables
 
 
 def with_fold_blanked(folder: str, name: str, column: str, fold: int, of: int, value) -> pa.Table:
@@ -43,7 +47,8 @@ def test_close_relatives_are_told_apart_within_their_family(spark):
     langs = [*syllables] * 40
     docs = documents(spark, [prose(rng, 40, syllables[lang]) for lang in langs], langs)
     model = LanguageIdentifier.fit(docs.where("doc_id < 120"), sample_size=100)
-    assert model.families == [["da", "no", "sv"], ["zz"]] and model.weights.shape[1] == 1 + 3
+    sizes = [(row.members, len(row.machines)) for row in sorted(model.model.collect())]
+    assert sizes == [(["da", "no", "sv"], 1 + 3), (["zz"], 1)]
     assert by_id(model.predict(docs.drop("lang")), "lang_pred") == dict(enumerate(langs))
 
     letterless = model.predict(documents(spark, [None, "", "12 ² 😀 _"]))
@@ -57,10 +62,62 @@ def test_no_language_or_a_single_one(spark, lang, expected):
     assert found == {0: expected, 1: ("und", 0)}
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(language_id, "MAX_MACHINES", 2)
-    with pytest.raises(ValueError, match="machines"):
-        LanguageIdentifier.fit(documents(spark, "abc", ["l1", "l2", "l3"]))
+def plain_prediction(model: list, text: str | None) -> tuple[str, float]:
+    """The language and score that a model's rows give a text, one n-gram and one vote at a time."""
+    if not any(map(str.isalpha, text or "")):
+        return "und", 0
+    spaced = b" %s " % b" ".join(re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+    grams = [spaced[at : at + n] for n in (2, 3, 4) for at in range(len(spaced) - n + 1)]
+    buckets = Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 18 for gram in grams)
+
+    def margin(machine: bytes) -> float:
+        weights = memoryview(machine).cast("f")
+        return sum(weights[bucket] * sqrt(n / len(grams)) for bucket, n in buckets.items())
+
+    margins = [margin(row.machines[0]) for row in model]
+    family = model[margins.index(max(margins))]
+    leads = {lang: [] for lang in family.members}
+    for (first, second), machine in zip(combinations(family.members, 2), family.machines[1:]):
+        leads[first].append(margin(machine))
+        leads[second].append(-margin(machine))
+    lang = max(leads, key=lambda own: (sum(lead > 0 for lead in leads[own]), sum(leads[own])))
+    against_family = sum(exp(10 * (each - max(margins))) for each in margins)
+    return lang, 1 / against_family / (1 + sum(exp(-10 * lead) for lead in leads[lang]))
+
+
+def test_two_hundred_languages_equal_a_plain_vote_in_one_scan_or_several(spark, monkeypatch):
+    rng = random.Random(18)
+    codes = ["da", "de", "en", "nl", "es", "fr", *(f"x{n}" for n in range(194))]
+    syllables = [invented_syllables(rng) for _ in codes]
+    texts = [prose(rng, 12, own) for _ in range(4) for own in syllables]
+    model = LanguageIdentifier.fit(documents(spark, texts[:600], codes * 3), sample_size=600)
+    unseen, stored = [*texts[600:], *ODD_TEXTS], sorted(model.model.collect())
+    expected = {n: plain_prediction(stored, text) for n, text in enumerate(unseen)}
+    assert model.families == 196 and [expected[n][0] for n in range(200)] == codes
+
+    for per_scan in (196, 70):
+        monkeypatch.setattr(language_id, "FAMILIES_PER_SCAN", per_scan)
+        found = by_id(model.predict(documents(spark, unseen)), "lang_pred", "score")
+        assert found == {n: (lang, pytest.approx(p, abs=1e-4)) for n, (lang, p) in expected.items()}
+
+
+def test_more_languages_than_the_sample_has_room_for_are_all_learned(spark):
+    letters = list(ascii_lowercase[:20])
+    docs = documents(spark, [letter * 9 for letter in letters], letters)
+    model = LanguageIdentifier.fit(docs, sample_size=5)
+    assert by_id(model.predict(docs), "lang_pred") == dict(enumerate(letters))
+
+
+@pytest.mark.parametrize("margins, winner", [((1, -4, 2), "sv"), ((1, -1, 1), "da")])
+def test_a_tied_vote_goes_by_margins_and_then_to_the_first_code(spark, margins, winner):
+    def machines(*weights: int) -> list[bytes]:
+        return [np.full(1 << language_id.BUCKET_BITS, w, np.float32).tobytes() for w in weights]
+
+    # The two families tie as well, and each of the three relatives wins one pairing.
+    families = [(0, ["da", "no", "sv"], machines(1, *margins)), (1, ["zz"], machines(1))]
+    model = spark.createDataFrame(families, ["family", "members", "machines"])
+    predicted = LanguageIdentifier(2, model).predict(documents(spark, ["a"]))
+    assert by_id(predicted, "lang_pred") == {0: winner}
 
 
 def test_quality_is_right_without_seeing_the_held_out_labels(spark, medium, tmp_path):
@@ -87,6 +144,31 @@ def test_the_linear_time_score_equals_the_sum_over_pairs():
     assert quality.log_odds(parameters, values) == pytest.approx(parameters[:, 0] @ values + pairs)
 
 
+def test_quality_scores_equal_a_sum_over_all_pairs_of_features(spark):
+    rng = random.Random(17)
+    texts = [*ODD_TEXTS, *(prose(rng, 30, ("ta ko mi", "su! VA 9")[n % 2]) for n in range(31))]
+    docs = documents(spark, texts)
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS label")
+    model = QualityModel.fit(docs, labels, passes=1, min_steps=0)
+    found = by_id(model.predict(docs), "score")
+    for doc_id, text in enumerate(texts):
+        raw = (text or "").encode()
+        features, values = quality._features(raw, np.empty(0, int))
+        present = dict(zip(features.tolist(), values.tolist()))
+        words = Counter(crc32(word) % quality.WORD_BUCKETS for word in raw.lower().split())
+        first_word = quality.FEATURES - quality.WORD_BUCKETS
+        shares = {first_word + word: sqrt(n / words.total()) for word, n in words.items()}
+        assert {f: x for f, x in present.items() if f >= first_word} == pytest.approx(shares)
+
+        weights, vectors = model.parameters[:, 0], model.parameters[:, 1:]
+        odds = sum(weights[f] * x for f, x in present.items()) + sum(
+            vectors[f] @ vectors[g] * x * y for (f, x), (g, y) in combinations(present.items(), 2)
+        )
+        assert found[doc_id] == pytest.approx(1 / (1 + exp(-odds)), abs=1e-5)
+        # One pass reaches every example, so each of its words has been given a weight.
+        assert all(weights[f] for f in shares)
+
+
 def test_a_word_can_count_differently_by_metadata(spark):
     # No linear model can learn this: a text is good if its word agrees with its section.
     docs = documents(spark, [f"{('salt', 'rope')[n % 2]} " * 9 + f"{n:04}" for n in range(400)])

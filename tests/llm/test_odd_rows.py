@@ -31,7 +31,7 @@ CLASHING = """count row label digest score spans mentions flips fingerprint comp
 
 def quality(spark, docs, folder):
     labels = spark.range(len(TEXTS)).selectExpr("id AS doc_id", "nullif(id % 3, 2) AS label")
-    return QualityModel.fit(docs, labels, metadata=[F.col("source")], steps=20).predict(docs)
+    return QualityModel.fit(docs, labels, metadata=[F.col("source")], min_steps=20).predict(docs)
 
 
 OPERATORS = {
