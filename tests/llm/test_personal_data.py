@@ -2,12 +2,14 @@
 
 import random
 import re
+from collections import Counter
 from hashlib import sha256
+from math import log2
 
 import pytest
 from pyspark.sql import functions as F
 
-from carrel.llm import queries
+from carrel.llm import personal_data, queries
 from carrel.llm.personal_data import sanitise
 from tests.llm.support import ODD_TEXTS, by_id, document_table, documents, write_tables
 
@@ -113,6 +115,75 @@ def test_every_name_of_a_long_directory_is_found(spark):
     assert found[0].splitlines() == ["qu* [email]"] * 14_200
 
 
+def test_a_directory_whose_addresses_all_recur_takes_linear_work(spark, monkeypatch):
+    # Made-up people, each also in a document of their own. A surname is shared by too many for one
+    # meeting to be telling, so it is counted; the directory, which has a copy, is not paired.
+    people = [f"Quillon{n} Family{n // 6} q{n}@example.test" for n in range(14_202)]
+    sizes, store = [], personal_data.materialize
+
+    def measured(rows):
+        sizes.append((stored := store(rows)).count())
+        return stored
+
+    monkeypatch.setattr(personal_data, "materialize", measured)
+    found = by_id(sanitise(documents(spark, ["\n".join(people)] * 2 + people)), "text")
+    assert found[0].splitlines() == [found[n + 2] for n in range(14_202)]
+    assert found[0] == found[1] and set(found[0].splitlines()) == {"qu* fa* [email]"}
+    assert max(sizes) < 10 * len(people)
+
+
+def brute_force_terms(texts: list[str], strictness: float) -> list[list[tuple]]:
+    """The term spans of texts whose entities are all emails, from a count of every pair."""
+
+    def broader(term: str) -> str:
+        return term[:2] * (len(term) > 2) + "*"
+
+    mentions = [list(re.finditer(DEFINITIONS["email"][0], text.lower())) for text in texts]
+    terms = [list(re.finditer("[a-z0-9]+", text.lower())) for text in texts]
+    entities = [{match[0] for match in own} for own in mentions]
+    forms = [{form for match in own for form in (match[0], broader(match[0]))} for own in terms]
+    alone = Counter(each for own in entities + forms for each in own)
+    both = Counter((e, f) for own, others in zip(entities, forms) for e in own for f in others)
+
+    def discloses(entity: str, form: str) -> bool:
+        information = log2(len(texts) / alone[entity])
+        pmi = information + log2(both[entity, form] / alone[form])
+        return pmi > 0 and pmi >= information / strictness
+
+    spans = []
+    for doc_id, own in enumerate(entities):
+        telling = {form for form in forms[doc_id] if any(discloses(e, form) for e in own)}
+        masked = {at for match in mentions[doc_id] for at in range(*match.span())}
+        found = [m for m in terms[doc_id] if m[0] in telling and m.start() not in masked]
+        spans.append([(*m.span(), broader(m[0]) * (broader(m[0]) not in telling)) for m in found])
+    return spans
+
+
+@pytest.mark.parametrize("strictness", [1, 1.25, 1.7])
+def test_term_spans_equal_a_count_of_every_pair(spark, monkeypatch, strictness):
+    monkeypatch.setattr(personal_data, "LANE_ENTITIES", 2)
+    rng, texts = random.Random(20), []
+    for _ in range(250):
+        # Made-up circles of people, each with words that go with it more often than not.
+        circles = [int(rng.paretovariate(0.6)) % 60 for _ in range(rng.choice([1, 1, 2, 9]))]
+        words = [f"{circle}w{rng.randrange(4)}" for circle in circles + [rng.randrange(60)]]
+        emails = [f"p{circle}@h{rng.randrange(2)}.test" for circle in circles if rng.random() < 0.8]
+        texts += [" ".join(words + emails)] * rng.choice([1, 1, 1, 1, 2, 5])
+    found = by_id(sanitise(documents(spark, texts), strictness=strictness), "spans")
+    terms = [
+        [(span.start, span.end, span.replacement) for span in found[n] if span.kind == "term"]
+        for n in range(len(texts))
+    ]
+    assert terms == brute_force_terms(texts, strictness) and any(terms) and not all(terms)
+
+
+def test_a_term_exactly_at_the_threshold_discloses(spark):
+    # The made-up address holds 2 bits, for a threshold of 1. "edge" has exactly 1, "under" 0.4.
+    texts = ["edge under q@example.test", "edge under", "under", "other"]
+    found = by_id(sanitise(documents(spark, texts), strictness=2), "text")
+    assert found[0] == " under [email]"
+
+
 def test_overlapping_spans_are_masked_as_one(spark):
     found = by_id(sanitise(documents(spark, ["😀 192.0.2.1@example.test!"])), "text", "spans")
     assert found[0][0] == "😀 [email]!"
