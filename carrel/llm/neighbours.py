@@ -1,15 +1,17 @@
 """Nearest neighbours by inner product, through multiprobe hashing and exact reranking.
 
 Vectors are scaled into the unit ball and lifted onto the sphere by one more coordinate, where the
-largest inner product with a query is the shortest distance. Vectors go to their bucket in each
-table and queries to the buckets that they probe, and only there do they meet. A crowded bucket is
-cut into tiles of bounded size, every one of which is searched.
+largest inner product with a query is the shortest distance. Short vectors would all crowd at the
+pole of the sphere, so each band of norms is scaled and indexed by itself (Yan, Li, Dai, Chen and
+Cheng, "Norm-ranging LSH for maximum inner product search", 2018).
+
+Vectors go to their bucket in each table and queries to the buckets that they probe, and only there
+do they meet. A crowded bucket is cut into tiles of bounded size, every one of which is searched.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from math import ceil, sqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,16 @@ MERGED_AT_ONCE = 256
 MAX_HASHES = 24
 RELATIVE_WIDTH = 3.0
 
-_FOUND = "query_id bigint, task bigint, found array<struct<cost: double, vec_id: bigint>>"
+# Norms are counted in steps of this ratio. A band spans at most the next ratio, and ends early
+# before a step with so many times its own vectors, lest a few long ones set the scale for many.
+NORM_STEP = 1.02
+BAND_RATIO = 1.25
+OUTNUMBERED = 8
+
+_FOUND = (
+    "query_id bigint, task bigint, n_scored bigint,"
+    " found array<struct<cost: double, vec_id: bigint>>"
+)
 
 
 @dataclass(frozen=True)
@@ -60,6 +71,20 @@ class Space:
         return np.c_[rows / np.linalg.norm(rows, axis=1, keepdims=True), np.zeros(len(rows))]
 
 
+@dataclass(frozen=True)
+class Band:
+    """The `space` of some vectors of similar norm, and the `tables` that index them."""
+
+    space: Space
+    tables: HashTables = HashTables()
+
+    def buckets(self, embeddings: pa.Array) -> np.ndarray:
+        return self.tables.buckets(self.space.vector_points(embeddings))
+
+    def probed_buckets(self, embeddings: pa.Array) -> np.ndarray:
+        return self.tables.probed_buckets(self.space.query_points(embeddings))
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -74,50 +99,86 @@ def nearest_neighbours(
 
     Both frames have `vec_id` and `embedding`; a query never finds its own id. The score is the
     inner product in double precision, and ties go to the smaller id. Every vector is indexed in
-    `tables` tables, in each of which a query visits `probes` buckets. The buckets are made as fine
-    as still reaches `recall` against brute force for a sample of at most `tuning_queries`. A query
-    that finds fewer than `k` vectors is searched exactly, and gets all if there are no more.
+    `tables` tables of its band, in each of which a query visits `probes` buckets. The buckets are
+    made as fine as still reaches `recall` against brute force for a sample of at most
+    `tuning_queries`; if none do, the band is one bucket and is searched exactly. The longer vectors
+    go first, and a query skips the bands that are too short to beat what it has then found. One
+    that finds fewer than `k` vectors is searched exactly, and gets all if there are no more. A
+    further column, `n_scored`, says how many scores each query took.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, take no part.
     Shorter ones count as ending in zeros. Null or repeated ids, other columns and empty tables are
     treated as `carrel.llm.corpus` says.
     """
-    vectors, queries = _usable(vectors), materialize(_usable(queries))
-    space = _measure(vectors, queries)
-    search = partial(_search, space, k, vectors)
+    vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
+    spaces = _spaces(vectors, queries)
+    radii = F.lit([space.radius for space in spaces])
+    vectors = vectors.withColumn("band", F.size(F.filter(radii, lambda r: r >= F.col("norm"))) - 1)
+
+    def exactly(asking: DataFrame) -> DataFrame:
+        one_band = vectors.withColumn("band", F.lit(0)), asking.withColumn("bands", F.lit([0]))
+        return _search([Band(spaces[0])], k, *one_band)
 
     sample = materialize(queries.orderBy(F.xxhash64("id")).limit(tuning_queries))
-    truth = search(sample, HashTables()).select("query_id", F.explode("found.vec_id").alias("id"))
-    asked = truth.join(sample.toDF("query_id", "query"), "query_id")
-    pairs = vectors.join(F.broadcast(asked), "id").select("query", "embedding").toArrow()
-    index = _tune(space, pairs, tables, probes, recall)
+    truth = exactly(sample).select("query_id", F.explode("found.vec_id").alias("id"))
+    asked = truth.join(sample.selectExpr("id AS query_id", "embedding AS query"), "query_id")
+    pairs = vectors.join(F.broadcast(asked), "id").select("band", "query", "embedding").toArrow()
+    shares = np.bincount(pairs["band"].to_numpy(), minlength=len(spaces))
+    tuned = [
+        _tune(space, pairs.filter(pc.equal(pairs["band"], number)), tables, probes, recall)
+        for number, space in enumerate(spaces)
+    ]
+    # A band in which the sample has no neighbour takes the tables of the one in which it has most.
+    tuned = [own if share else tuned[shares.argmax()] for own, share in zip(tuned, shares)]
+    bands = list(map(Band, spaces, tuned))
+
+    # The leading bands are those that hold the first half of the sample's neighbours.
+    leading = int(np.searchsorted(shares.cumsum(), shares.sum() / 2)) + 1
+    found = _search(bands, k, vectors, queries.withColumn("bands", F.lit(list(range(leading)))))
+    if leading < len(bands):
+        bar = -F.get("found", k - 1).cost
+        in_reach = F.filter(
+            F.lit(list(range(leading, len(bands)))),
+            lambda band: F.isnull(bar) | (radii[band] * F.col("norm") * (1 + 1e-9) >= bar),
+        )
+        hopeful = queries.join(found, F.col("id") == F.col("query_id"), "left")
+        hopeful = materialize(hopeful.select(*queries.columns, in_reach.alias("bands")))
+        both = found.union(_search(bands, k, vectors, hopeful))
+        found = materialize(_merged(both.withColumn("task", F.lit(0)), 2, k))
 
-    found = search(queries, index).where(F.size("found") == k)
+    found = found.where(F.size("found") == k)
     short = queries.join(found.select(F.col("query_id").alias("id")), "id", "left_anti")
     if not short.isEmpty():
-        found = found.unionByName(search(materialize(short), HashTables()))
-    return found.select("query_id", F.posexplode("found").alias("place", "near")).select(
+        found = found.unionByName(exactly(materialize(short)))
+    return found.select("*", F.posexplode("found").alias("place", "near")).select(
         "query_id",
         (F.col("place") + 1).alias("rank"),
         "near.vec_id",
         (0 - F.col("near.cost")).alias("score"),
+        "n_scored",
     )
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda part: F.abs(part) < float("inf"))
+    norm = F.aggregate("embedding", F.lit(0.0), lambda so_far, part: F.hypot(so_far, part))
     return (
         identified(rows, "vec_id")
         .where(is_finite & F.exists("embedding", lambda part: part != 0))
-        .select(F.col("vec_id").cast("bigint").alias("id"), "embedding")
+        .select(F.col("vec_id").cast("bigint").alias("id"), "embedding", norm.alias("norm"))
     )
 
 
-def _measure(vectors: DataFrame, queries: DataFrame) -> Space:
-    square = F.aggregate("embedding", F.lit(0.0), lambda total, part: total + F.pow(part, 2))
-    widest = F.max(F.size("embedding"))
-    size, longest = vectors.agg(widest, F.max(square)).first()
-    return Space(max(size or 1, queries.agg(widest).first()[0] or 1), sqrt(longest or 1))
+def _spaces(vectors: DataFrame, queries: DataFrame) -> list[Space]:
+    """The space of each band, longest first. Doubles span only some 70,000 steps of norm."""
+    dimensions = vectors.union(queries).agg(F.max(F.size("embedding"))).first()[0] or 1
+    steps = vectors.groupBy(F.round(F.log(NORM_STEP, "norm"))).agg(F.max("norm"), F.count("*"))
+    radii, size = [], 0
+    for _, longest, count in sorted(steps.collect(), reverse=True):
+        if count > OUTNUMBERED * size or longest * BAND_RATIO < radii[-1]:
+            radii, size = [*radii, longest], 0
+        size += count
+    return [Space(dimensions, radius) for radius in radii or [1.0]]
 
 
 def _tune(space: Space, pairs: pa.Table, tables: int, probes: int, recall: float) -> HashTables:
@@ -135,12 +196,15 @@ def _tune(space: Space, pairs: pa.Table, tables: int, probes: int, recall: float
     return HashTables()
 
 
-def _search(
-    space: Space, k: int, vectors: DataFrame, queries: DataFrame, index: HashTables
-) -> DataFrame:
-    """Each `query_id` with the best `k` that it has `found`, as (cost, vec_id), if it found any."""
-    entries = _in_buckets(vectors, lambda rows: index.buckets(space.vector_points(rows)))
-    visits = _in_buckets(queries, lambda rows: index.probed_buckets(space.query_points(rows)))
+def _search(bands: Sequence[Band], k: int, vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """Each `query_id` with the best `k` that it has `found`, as (cost, vec_id), if it found any.
+
+    A vector has the number of its `band`, and a query those of the `bands` that it is to search.
+    """
+    space, asks = bands[0].space, queries.withColumn("band", F.explode("bands"))
+    searched = F.col("band").isin(asks.agg(F.collect_set("band")).first()[0])
+    entries = _in_buckets(vectors.where(searched), [band.buckets for band in bands])
+    visits = _in_buckets(asks, [band.probed_buckets for band in bands])
 
     task_rows = ceil(TASK_NUMBERS / (space.dimensions + 16))
     tile_rows = min(TILE_ROWS, ceil(task_rows / 4))
@@ -162,11 +226,11 @@ def _search(
             tiled.select("id", F.xxhash64("bucket", *tile).alias("tile"))
             .groupBy("id", F.pmod("tile", F.lit(tasks)).alias("task"))
             .agg(F.collect_list("tile").alias("tiles"))
-            .join(rows, "id")
+            .join(rows.select("id", "embedding"), "id")
         )
 
     spread, copy = F.xxhash64("id"), F.col("copy")
-    stored = dealt(entries, vectors, across, F.pmod(spread, down), copy)
+    stored = dealt(entries, vectors.where(searched), across, F.pmod(spread, down), copy)
     asking = dealt(visits, queries, down, copy, F.pmod(spread, across))
     both = stored.withColumn("asks", F.lit(False)).union(asking.withColumn("asks", F.lit(True)))
     found = both.groupBy("task").applyInArrow(lambda rows: _rerank(space, k, rows), _FOUND)
@@ -175,18 +239,21 @@ def _search(
     return found
 
 
-def _in_buckets(rows: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """One stored row of (id, bucket) for each bucket that a row goes to."""
+def _in_buckets(rows: DataFrame, by_band: Sequence[Callable[[pa.Array], np.ndarray]]) -> DataFrame:
+    """One stored row of (id, bucket) for each bucket that a row goes to in its `band`."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), HASHED_AT_ONCE):
-                part = batch.slice(start, HASHED_AT_ONCE)
-                buckets = buckets_of(part["embedding"])
-                ids = np.repeat(part["id"].to_numpy(), buckets[0].size)
-                yield pa.record_batch({"id": ids, "bucket": buckets.ravel()})
+            for band in batch["band"].unique().to_pylist():
+                own = batch.filter(pc.equal(batch["band"], band))
+                for start in range(0, len(own), HASHED_AT_ONCE):
+                    part = own.slice(start, HASHED_AT_ONCE)
+                    buckets = by_band[band](part["embedding"]) ^ band
+                    ids = np.repeat(part["id"].to_numpy(), buckets[0].size)
+                    yield pa.record_batch({"id": ids, "bucket": buckets.ravel()})
 
-    return materialize(rows.mapInArrow(compute, "id bigint, bucket bigint"))
+    placed = rows.select("id", "band", "embedding").mapInArrow(compute, "id bigint, bucket bigint")
+    return materialize(placed)
 
 
 def _rerank(space: Space, k: int, rows: pa.Table) -> pa.Table:
@@ -196,10 +263,11 @@ def _rerank(space: Space, k: int, rows: pa.Table) -> pa.Table:
     vec_ids, members = stored["id"].to_numpy(), _by_tile(stored)
 
     # A query's bar is a cost that k + 1 vectors are known to meet, one of which may be its own.
-    bars = np.full(len(asking), np.inf)
+    bars, scored = np.full(len(asking), np.inf), np.zeros(len(asking), np.int64)
     candidates = [(np.empty(0, np.int64), np.empty(0), vec_ids[:0])]
     for tile, askers in _by_tile(asking).items():
         inside = members.get(tile, askers[:0])
+        scored[askers] += len(inside)
         # Unlike a matrix product, this rounds the same everywhere, so that equal vectors tie.
         costs = 0 - np.einsum("qd,vd->qv", queries[askers], vectors[inside])
         if len(inside) > k:
@@ -216,7 +284,8 @@ def _rerank(space: Space, k: int, rows: pa.Table) -> pa.Table:
         np.searchsorted(query, np.arange(len(asking) + 1)),
         pa.StructArray.from_arrays([cost, vec_id], ["cost", "vec_id"]),
     )
-    return pa.table({"query_id": asking["id"], "task": asking["task"], "found": found})
+    columns = {"query_id": asking["id"], "task": asking["task"], "n_scored": scored, "found": found}
+    return pa.table(columns)
 
 
 def _by_tile(rows: pa.Table) -> dict[int, np.ndarray]:
@@ -252,6 +321,8 @@ def _merged(found: DataFrame, tasks: int, k: int) -> DataFrame:
     together = let(F.sort_array(F.flatten(F.collect_list("found"))), best)
     while tasks > 1:
         parent = F.floor(F.col("task") / MERGED_AT_ONCE).alias("task")
-        found = found.groupBy("query_id", parent).agg(together.alias("found"))
+        found = found.groupBy("query_id", parent).agg(
+            F.sum("n_scored").alias("n_scored"), together.alias("found")
+        )
         tasks = ceil(tasks / MERGED_AT_ONCE)
     return found.drop("task")

@@ -15,7 +15,7 @@ from tests.support import rows
 def recall(found, vectors: dict[int, np.ndarray], asked: list[int], k: int) -> float:
     """The share of true neighbours found, once lists are known to be whole, exact and in order."""
     lists, scores = defaultdict(list), {}
-    for query_id, rank, vec_id, score in sorted(rows(found)):
+    for query_id, rank, vec_id, score, _ in sorted(rows(found)):
         assert rank == len(lists[query_id]) + 1 and vec_id != query_id
         assert score == pytest.approx(vectors[query_id] @ vectors[vec_id], abs=1e-12)
         assert score == scores.setdefault((query_id, vectors[vec_id].tobytes()), score)
@@ -50,6 +50,19 @@ def test_recall_beyond_the_tuning_sample_with_uneven_norms_and_a_crowd(spark, mo
     assert recall(found, dict(enumerate(points)), list(range(0, 1500, 10)), 10) >= 0.9
 
 
+@pytest.mark.parametrize("lengths", [[10], [1.2, 3, 0.01]])
+def test_a_few_stray_norms_leave_recall_high_and_the_search_narrow(spark, lengths):
+    random = np.random.default_rng(21)
+    points = random.normal(size=(100, 32))[random.integers(100, size=8000)]
+    points += random.normal(0, 0.15, points.shape)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[1 : 1 + len(lengths)] *= np.c_[lengths]
+    frame = spark.createDataFrame(pa.table({"vec_id": range(8000), "embedding": list(points)}))
+    found = neighbours.nearest_neighbours(frame, frame.where("vec_id % 80 = 0"), tuning_queries=50)
+    assert recall(found, dict(enumerate(points)), list(range(0, 8000, 80)), 20) >= 0.9
+    assert np.mean(rows(found, "n_scored")) < 8000 / 10
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (5, [3.0]), (4, [1.0, 1.0]), (6, [-1.0, 0.0])]
     odd = enumerate([None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0]], 10)
@@ -57,7 +70,7 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
         [*usable, *odd, (None, [9.0, 9.0])], "vec_id bigint, embedding array<float>"
     ).selectExpr("*", "'own' AS id", "'own' AS bucket", "'own' AS query_id")
     found = neighbours.nearest_neighbours(frame, frame.where("vec_id = 0 OR vec_id >= 10"))
-    assert sorted(rows(found)) == [(0, 1, 4, 3.0), (0, 2, 5, 3.0), (0, 3, 6, -1.0)]
+    assert sorted(rows(found.drop("n_scored"))) == [(0, 1, 4, 3.0), (0, 2, 5, 3.0), (0, 3, 6, -1.0)]
 
     nothing = neighbours.nearest_neighbours(frame.limit(0), frame.limit(0))
     assert nothing.dtypes == found.dtypes and nothing.isEmpty()
