@@ -26,6 +26,12 @@ def _assignment(kind: str, names: str, characters: str, least: int) -> Detector:
     )
 
 
+def _weak_assignment(kind: str, names: str, characters: str, least: int) -> Detector:
+    """The same where the name starts a word: in db_pass and dbPass, but not in compass."""
+    starts_word = r"(?-i:(?<!\p{L})|(?<=\p{Ll})(?=\p{Lu}))"
+    return _assignment(kind, f"(?={names}){starts_word}(?:{names})", characters, least)
+
+
 def _looks_random(value: Column) -> Column:
     return value.rlike("[a-z]") & value.rlike("[A-Z]") & value.rlike("[0-9]")
 
@@ -37,13 +43,13 @@ STRONG = (
     (SECRET, Detector("hex", "[0-9a-f]{32,}")),
 )
 WEAK = (
-    (IDENTIFIER, _assignment("user", "user(?:name)?|login|account|client_?id", r"[\w@.-]", 2)),
+    (IDENTIFIER, _weak_assignment("user", "user(?:name)?|login|account|client_?id", r"[\w@.-]", 2)),
     (IDENTIFIER, Detector("url_user", r"(?<=://)[^\s:/@]++(?=:[^\s:/@]++@)", marks=["://"])),
-    (SECRET, _assignment("passphrase", r"pass(?:word|wd)?|pwd|secret|token", r"""[^\s"']""", 4)),
+    (SECRET, _weak_assignment("passphrase", "pass(?:word|wd)?|pwd|secret|token", r"[^\s\"']", 4)),
     (SECRET, Detector("url_password", r"(?<=\w:)(?<!mailto:)[^\s:/@]++(?=@\w)", marks=["://"])),
     (SECRET, Detector("opaque", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}", accepts=_looks_random)),
     (ENDPOINT, Detector("url", r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", marks=["://"])),
-    (ENDPOINT, _assignment("host", "host(?:name)?|server|endpoint", r"[\w.:/-]", 3)),
+    (ENDPOINT, _weak_assignment("host", "host(?:name)?|server|endpoint", r"[\w.:/-]", 3)),
 )
 
 SCOPE_BREAKS = Detector("break", r"\n[ \t\r]*+\n")

@@ -5,7 +5,7 @@ import re
 from hashlib import sha256
 
 from carrel.llm import queries
-from carrel.llm.credentials import find_credentials
+from carrel.llm.credentials import ROLES, find_credentials
 from tests.llm.support import ODD_TEXTS, by_id, document_table, documents, write_tables
 
 NAMES = "(?ai:(password|passwd|secret|token|api_?key))"
@@ -51,6 +51,10 @@ def test_weak_parts_count_only_beside_a_complement(spark):
         f"pwd=tiny {OPAQUE}": [],
         "user=ann\npwd=tiny": ["user", "passphrase"],
         "user=ann\n \npwd=tiny": [],
+        "Use a compass: north is up. See https://maps.example.test": [],
+        "The bypass: closed. Our account: overdrawn.": [],
+        "the ghost: casper pwd=tiny": [],
+        "DB_USER=ann dbPass=tiny": ["user", "passphrase"],
         f"{ACCESS_KEY} and {OPAQUE}": ["access", "opaque"],
         f"{ACCESS_KEY} and {OPAQUE.lower()}": ["access"],
         "user=ann" + " " * 256 + "pwd=tiny": ["user", "passphrase"],
@@ -71,6 +75,54 @@ def test_parts_are_linked_to_their_nearest_partners_and_masked(spark):
     assert found[1][1] == "[identifier] [secret] " * 3_000
 
 
+def brute_force_links(parts: list[tuple]) -> list[tuple]:
+    """The reported ones of a paragraph's (start, end, kind, role, is_weak), trying every pair."""
+    reported = []
+    for start, end, kind, role, is_weak in parts:
+        offers = {wanted: [] for wanted in ROLES if (wanted == "secret") != (role == "secret")}
+        overshadowed = False
+        for *other, other_role, other_is_weak in parts:
+            gap = max(other[0] - end, start - other[1])
+            overshadowed |= gap < 0 and other_role == role and not other_is_weak
+            if gap >= 0 and other_role in offers:
+                offers[other_role].append((gap, other_is_weak, tuple(other)))
+        partners = [min(own)[-1] for own in offers.values() if own]
+        if not is_weak or partners and not overshadowed:
+            reported.append((start, end, kind, role, partners))
+    return sorted(reported)
+
+
+def test_links_equal_trying_every_pair_of_planted_parts(spark):
+    # Each spelling with its parts. Equal gaps abound, as do a strong and a weak part in one place.
+    planted = {
+        "user=ann": [("user", "identifier", True)],
+        ACCESS_KEY: [("access", "identifier", False)],
+        "pwd=tiny": [("passphrase", "secret", True)],
+        "token=madeup123": [("assign", "secret", False), ("passphrase", "secret", True)],
+        "0123456789abcdef" * 2: [("hex", "secret", False)],
+        OPAQUE: [("opaque", "secret", True)],
+        "host=db.example.test": [("host", "endpoint", True)],
+        "😀 plain": [],
+    }
+    rng, texts, expected = random.Random(22), [], []
+    for _ in range(150):
+        text, spans = "", []
+        for _ in range(rng.randint(1, 3)):
+            parts = []
+            for spelling in rng.choices(list(planted), k=rng.randint(1, 7)):
+                parts += [(len(text), len(text + spelling), *part) for part in planted[spelling]]
+                text += spelling + rng.choice([" ", " ", "\n", " , "])
+            text, spans = text + "\n\n", spans + brute_force_links(parts)
+        texts.append(text)
+        expected.append(spans)
+    assert by_id(find_credentials(documents(spark, texts)), "spans") == dict(enumerate(expected))
+
+
+def test_at_equal_distance_a_strong_partner_goes_before_a_weak_one(spark):
+    found = by_id(find_credentials(documents(spark, [f"user=ann pwd=tiny {ACCESS_KEY}"])), "spans")
+    assert [partner.kind for partner in found[0][1].partners] == ["access"]
+
+
 def test_parts_are_linked_across_a_paragraph_of_any_length(spark):
     # A made-up profile, in which a long session token stands between the id and its key.
     profile = f"id {ACCESS_KEY}\nsession_token = {'x' * 900}\nsecret_access_key = {OPAQUE}"
