@@ -1,9 +1,9 @@
 """The exact highest inner products, with most vectors ruled out by bounds on their distance.
 
-As |q - v|² = |q|² + |v|² - 2 q·v, a vector can enter a query's list only if it lies within a certain
-reach of it. The segment summaries of two vectors are never further apart than the vectors, so a
-pair whose summaries are out of reach, at any resolution, is done with. Only the pairs that survive
-the finest have their distance computed.
+As |q - v|² = |q|² + |v|² - 2 q·v, a vector can enter a query's list only if it lies within a
+certain reach of it. The segment summaries of two vectors are never further apart than the vectors,
+so a pair whose summaries are out of reach, at any resolution, is done with. Only the pairs that
+survive the finest have their distance computed.
 """
 
 from functools import partial

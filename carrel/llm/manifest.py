@@ -188,7 +188,7 @@ def _ascend(nodes: DataFrame, largest: int, fan_out: int) -> list[DataFrame]:
 
 
 def _descend(tiers: Sequence[DataFrame], above: DataFrame, fan_out: int) -> DataFrame:
-    """What lies `above` each node of the first tier's tiles, given that for the last tier's tops."""
+    """What lies `above` each node of the first tier, given that for the tops of the last."""
     width = fan_out**TILE_LEVELS
 
     def hand_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
-"""Line deduplication against SQL, however the sorted stream is cut."""
+"""Line deduplication against SQL and a plain loop, however the sorted stream is cut."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -37,6 +38,30 @@ def test_keys_that_span_batches_and_partitions_equal_sql(spark, tmp_path, batch_
         assert_equals_its_sql(queries.deduplicated_lines, spark, folder, "documents")
 
 
+def test_kept_texts_equal_a_plain_loop_over_all_lines(spark):
+    def key(line: str) -> str:
+        return line.encode().strip().lower().decode()
+
+    rng = random.Random(23)
+    lines = [prose(rng, rng.randint(2, 5)) for _ in range(120)] + ["é" * 20, "É" * 20, "é" * 19, ""]
+    spellings = [*lines, *(f" {line.title()}\r" for line in lines[:30])]
+    texts = [*ODD_TEXTS * 3, *("\n".join(rng.choices(spellings, k=7)) for _ in range(60))]
+    holders = defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        for line in (text or "").split("\n"):
+            holders[key(line)].add(doc_id)
+
+    def stays(doc_id: int, line: str) -> bool:
+        own = holders[key(line)]
+        return len(key(line)) < 20 or len(own) < 3 or doc_id == max(own)
+
+    expected = {
+        doc_id: text and "\n".join(line for line in text.split("\n") if stays(doc_id, line))
+        for doc_id, text in enumerate(texts)
+    }
+    assert by_id(drop_repeated_lines(documents(spark, texts)), "text") == expected
+
+
 def test_the_largest_id_keeps_a_common_line_as_often_as_it_has_it(spark):
     common, pair = "a footer that three documents share", "a line that only two documents share"
     texts = {
