@@ -4,6 +4,7 @@ Each step is published by itself, and a journal then gets what the job observes.
 same output, a job goes on after the last step that it finished.
 """
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
@@ -90,18 +91,25 @@ def _run_in_steps(
     journal: str,
     observe: Callable[[Library, str], DataFrame],
 ) -> Library:
-    """A step takes two versions, its tables and then its journal entry, counted as batches."""
-    state = source.earlier_run(job, output)
+    """Publish one batch for each step, with the journal's entry on the step before, and one more.
+
+    Both only read the state that they start from, so they are worked out side by side.
+    """
+    names, state = list(period), source.earlier_run(job, output)
     if not state.version:
         state = source.publish(job, state.folder)
-    for number, (name, step) in enumerate(period.items()):
+
+    def changes(before: Library, number: int, part: str) -> steps.Step:
+        if part != journal:
+            return period[part](before)
+        seen = observe(before, names[number - 1]).select(F.lit(number - 1).alias("step"), "*")
+        return {journal: Append(seen) if number > 1 else Replace(seen)}
+
+    for number in range(0 if state.batch_id is None else state.batch_id + 1, len(names) + 1):
+        parts = names[number : number + 1] + ([journal] if number else [])
         with short_lived_scratch(source.spark):
-            if state.batch_id is None or state.batch_id < 2 * number:
-                state = state.advance(2 * number, **step(state))
-            if state.batch_id == 2 * number:
-                seen = observe(state, name).select(F.lit(number).alias("step"), "*")
-                entry = Append(seen) if number else Replace(seen)
-                state = state.advance(2 * number + 1, **{journal: entry})
+            worked_out = side_by_side(source.spark, partial(changes, state, number), parts)
+            state = state.advance(number, **ChainMap(*worked_out.values()))
     return state
 
 

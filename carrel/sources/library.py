@@ -11,6 +11,7 @@ table, if the state has any, are brought up to date within the same version.
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import TypeVar
@@ -193,7 +194,10 @@ def side_by_side(
 ) -> dict[str, T]:
     """The result of some Spark work for each name. All of it ends before any error is raised."""
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        started = {n: pool.submit(inheritable_thread_target(spark)(work), n) for n in names}
+        started = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), name)
+            for name in names
+        }
     return {name: done.result() for name, done in started.items()}
 
 

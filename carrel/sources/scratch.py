@@ -94,7 +94,7 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove at the end of the block whatever this thread materializes within it."""
+    """Remove at the end of the block whatever is materialized in its context."""
     folder = files.OwnFolder(spark, _process_folder(spark, shared_folder(spark)).path, "block")
     outer = _short_lived.set(folder)
     try:

@@ -274,7 +274,7 @@ def test_a_period_equals_its_jobs_one_by_one_and_resumes_after_stops(
 ):
     JOBS["setup_library"](spark, awkward, database="town")
     advance = Library.advance
-    for last in (3, 10):
+    for last in (1, 5, 9):
 
         def stop_after(library, batch_id, last=last, **changes):
             published = advance(library, batch_id, **changes)
