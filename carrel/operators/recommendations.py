@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.books import available_books, with_borrow_count
@@ -29,23 +29,23 @@ def member_book_candidates(members: DataFrame, books: DataFrame, n: int | None)
     Both sides are gathered into blocks, and each tile of the matrix that is wanted unfolds where
     its two blocks meet. The whole matrix is not shuffled again, and so comes tile by tile.
     """
+    members, books = members.select(*NAMES), books.select("book_id", "title", "category")
+    if n is not None and n <= TILE_ROWS:
+        first_books = books.orderBy("book_id").limit(n).agg(F.collect_list(F.struct("*")))
+        tile = members.orderBy("member_id").limit(n).withColumn("books", first_books.scalar())
+        return tile.select(*NAMES, F.inline("books")).orderBy("member_id", "book_id").limit(n)
 
     def blocks(rows: DataFrame, side: str) -> DataFrame:
-        key = f"{side}_id"
-        if n is not None and n <= TILE_ROWS:
-            number = F.row_number().over(Window.orderBy(key)) - 1
-            numbered = rows.orderBy(key).limit(n).withColumn("number", number)
-        else:
-            numbered = OrderedGroups.of(rows, [], [key]).count_before("number").rows
+        numbered = OrderedGroups.of(rows, [], [f"{side}_id"]).count_before("number").rows
         gathered = F.sort_array(F.collect_list(F.struct(*rows.columns))).alias(f"{side}s")
         return numbered.groupBy(F.expr(f"number div {TILE_ROWS} AS {side}_block")).agg(gathered)
 
-    book_blocks = blocks(books.select("book_id", "title", "category"), "book")
+    book_blocks = blocks(books, "book")
     width = book_blocks.agg(F.sum(F.size("books"))).first()[0] or 1
     corner = (F.col("member_block") * width + F.col("book_block")) * TILE_ROWS
     place = corner + F.col("down").cast("bigint") * width + F.col("across")
     cells = (
-        blocks(members.select(*NAMES), "member")
+        blocks(members, "member")
         .withColumn("book_block", F.explode(F.sequence(F.lit(0), F.lit((width - 1) // TILE_ROWS))))
         .where(F.lit(True) if n is None else corner < n)
         .join(book_blocks, "book_block")
