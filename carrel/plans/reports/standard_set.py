@@ -1,6 +1,7 @@
 """The standard set of reports, published together."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from carrel.operators import books, fines, loans, members, peers, recommendation
 from carrel.operators.core.joins import union_all
 from carrel.operators.enquiries import of_kind
 from carrel.policy import CANDIDATES_LISTED, RUN_DATE
+from carrel.sources import clustered
 from carrel.sources.library import Library
 from carrel.sources.tables import Replace
 
@@ -23,7 +25,10 @@ def run_reports(
     library = Library.open(spark, folder)
     reports = {name: Replace(rows) for name, rows in _standard_reports(library, as_of).items()}
     # Seven reports start from one of these two counts. Spark puts the cached ones in their plans.
-    counts = [books.loans_per_book(library.loans), members.loans_per_member(library.loans)]
+    counts = [
+        books.loans_per_book(clustered.whole(library, "loans_by_book")),
+        members.loans_per_member(clustered.whole(library, "loans_by_member")),
+    ]
     try:
         for shared in counts:
             shared.persist()
@@ -39,24 +44,28 @@ def run_reports(
 
 def _standard_reports(library: Library, as_of: date) -> dict[str, DataFrame]:
     catalogue, people, lent = library.books, library.members, library.loans
+    by_book, by_member = (clustered.whole(library, f"loans_by_{key}") for key in ("book", "member"))
+    per_member = partial(clustered.per_owner, library, "loans_by_member")
     anchors = of_kind(library.table("enquiries"), "peers")
     return {
         "previous_loan_date": loans.previous_loan_date(lent),
-        "overdue_members": loans.overdue_members(people, lent, as_of),
-        "overdue_loan_details": loans.overdue_loan_details(lent, people, catalogue),
+        "overdue_members": per_member(partial(loans.overdue_members, as_of=as_of)),
+        "overdue_loan_details": per_member(
+            lambda owners, theirs: loans.overdue_loan_details(theirs, owners, catalogue)
+        ),
         "same_category_pairs": peers.same_category_pairs(lent, people, catalogue, anchors),
         "member_book_candidates": recommendations.member_book_candidates(
             people, catalogue, CANDIDATES_LISTED
         ),
-        "late_returners": members.late_returners(people, lent),
-        "member_rank_in_type": members.member_rank_in_type(people, lent),
-        "members_above_type_average": members.members_above_type_average(people, lent),
-        "nth_most_active_members": members.nth_most_active_members(people, lent),
-        "available_in_top_category": books.available_in_top_category(catalogue, lent),
-        "book_loan_counts": books.book_loan_counts(catalogue, lent),
-        "books_above_average": books.books_above_average(catalogue, lent),
+        "late_returners": members.late_returners(people, by_member),
+        "member_rank_in_type": members.member_rank_in_type(people, by_member),
+        "members_above_type_average": members.members_above_type_average(people, by_member),
+        "nth_most_active_members": members.nth_most_active_members(people, by_member),
+        "available_in_top_category": books.available_in_top_category(catalogue, by_book),
+        "book_loan_counts": books.book_loan_counts(catalogue, by_book),
+        "books_above_average": books.books_above_average(catalogue, by_book),
         "books_on_loan": books.books_on_loan(catalogue),
-        "category_share": books.category_share(catalogue, lent),
-        "top_borrowed_books": books.top_borrowed_books(catalogue, lent),
+        "category_share": books.category_share(catalogue, by_book),
+        "top_borrowed_books": books.top_borrowed_books(catalogue, by_book),
         "monthly_fine_running_total": fines.monthly_fine_running_total(lent),
     }

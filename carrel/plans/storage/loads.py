@@ -88,7 +88,7 @@ def merge_loan_changes(spark: SparkSession, folder: str, output: str | None = No
     library = Library.open(spark, folder)
     log = library.table("loan_changes")
     loans = library.touched("loans", log.select("transaction_id"))
-    merged = loans.overwrite(changes.merge_loan_changes(loans.rows, log))
+    merged = loans.update(changes.merge_loan_changes(loans.rows, log))
     return library.publish("merge_loan_changes", output, loans=merged).loans
 
 

@@ -82,21 +82,21 @@ class TableFiles:
 
         Unless the table is already cut into several ranges of that column, that is all of it.
         """
-        if [self.range_column] != keys.columns or len(self._ranges) < 2:
+        if [self.range_column] != keys.columns or len(self.ranges) < 2:
             return Touched(self.read(keys.sparkSession), TableFiles(self.schema), keys)
-        touched = self._holding_keys(keys)
+        touched = self.holding_keys(keys)
         return Touched(touched.read(keys.sparkSession), self.without(touched.folders), keys)
 
     def highest(self, spark: SparkSession, column: str) -> DataFrame:
         """Rows among which is the greatest value of a column: its last range, if there are any."""
-        last = self.in_ranges(self._ranges[-1:]) if self.range_column == column else self
+        last = self.in_ranges(self.ranges[-1:]) if self.range_column == column else self
         return last.read(spark)
 
     def split(self, spark: SparkSession, condition: Column) -> tuple[Self, Self]:
         """The partitions, or else files, in which some row may meet a condition; and the others."""
         rows = self.read(spark)
         if self.range_column:
-            met = self._holding_keys(rows.where(condition))
+            met = self.holding_keys(rows.where(condition))
             return met, self.without(met.folders)
         stored, listed = sorted(map(_as_path, rows.inputFiles())), set(self.folders)
         # A file in a subfolder may get some of its columns from the subfolder's name.
@@ -114,11 +114,13 @@ class TableFiles:
         return F.expr(f"bigint({self.range_column}) div {self.range_width}")
 
     @property
-    def _ranges(self) -> list[int]:
+    def ranges(self) -> list[int]:
+        """The numbers of the partitions that have rows, in order."""
         return sorted(set(map(_range_of, self.folders)) - {None})
 
-    def _holding_keys(self, rows: DataFrame) -> Self:
-        stored = ", ".join(map(str, self._ranges)) or "NULL"
+    def holding_keys(self, rows: DataFrame) -> Self:
+        """The partitions in which some rows would belong."""
+        stored = ", ".join(map(str, self.ranges)) or "NULL"
         numbers = rows.select(self.range_number().alias(_RANGE)).where(f"{_RANGE} IN ({stored})")
         return self.in_ranges([number for (number,) in numbers.distinct().collect()])
 
@@ -135,10 +137,14 @@ class Touched:
         """The change in which these rows become the content of the partitions."""
         return _Overwrite(self, rows)
 
+    def update(self, rows: DataFrame) -> "Change":
+        """The same where only rows with one of the keys differ, so no others are compared."""
+        return _Update(self, rows)
+
     def replace_keys(self, rows: DataFrame) -> "Change":
         """The change in which these rows take the place of all rows that have one of the keys."""
         others = self.rows.join(self.keys.distinct(), self.keys.columns, "left_anti")
-        return self.overwrite(others.unionByName(rows))
+        return self.update(others.unionByName(rows))
 
 
 class Change(ABC):
@@ -171,20 +177,27 @@ class Replace(Change):
     """These rows become the whole table, which need not exist yet.
 
     It keeps any partitioning, or gets one `by` a column. Rows that were changed `in_place`, as they
-    were read, return to it without a shuffle.
+    were read, return to it without a shuffle. If it is known which stored rows have `changed`, and
+    none are new, the partitions without any of those stay as they are.
     """
 
     rows: DataFrame
     in_place: bool = False
     by: str | None = None
+    changed: DataFrame | None = None
 
     def write(self, before: TableFiles | None, path: str) -> TableFiles:
-        table = TableFiles(ddl(dict(self.rows.dtypes)))
-        if before and before.range_column:
-            table = before.only([])
-        elif self.by:
-            table = _partitioned(table, self.rows.select(self.by))
-        return _extended(table, self.rows, path, self.in_place)
+        rows = self.rows
+        if not (before and before.range_column):
+            rest = TableFiles(ddl(dict(rows.dtypes)))
+            rest = _partitioned(rest, rows.select(self.by)) if self.by else rest
+        elif self.changed is None:
+            rest = before.only([])
+        else:
+            touched = before.holding_keys(self.changed)
+            rest = before.without(touched.folders)
+            rows = rows.where(before.range_number().isin(touched.ranges))
+        return _extended(rest, rows, path, self.in_place)
 
 
 @dataclass(frozen=True)
@@ -255,11 +268,18 @@ class _Overwrite(Change):
         if not rest.range_column:
             rest = _partitioned(rest, self.touched.rows.select(keys.columns).union(keys))
         after = _extended(rest, self.rows, path, in_place=False)
-        if set(rest._ranges) & set(after.without(rest.folders)._ranges):
+        if set(rest.ranges) & set(after.without(rest.folders).ranges):
             raise ValueError("some rows belong in a partition that their keys did not touch")
         return after
 
 
+class _Update(_Overwrite):
+    def moves(self, spark: SparkSession, before: TableFiles, after: TableFiles) -> DataFrame:
+        keys = self.touched.keys.distinct()
+        gone, new = self.touched.rows, after.without(before.folders).read(spark)
+        return net_changes(*(rows.join(keys, keys.columns, "left_semi") for rows in (gone, new)))
+
+
 def _partitioned(table: TableFiles, keys: DataFrame) -> TableFiles:
     """An empty table, set up for rows with the values in the one column of `keys`.
 

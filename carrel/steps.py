@@ -62,12 +62,11 @@ def issue_books(library: Library, as_of: date, loan_days: int = LOAN_DAYS) -> St
     """Open loans for the new requests and lower the stock, and record the `issue_replies`."""
     requests = _new_requests(library)
     last_loans = library.highest("loans", "transaction_id")
-    issues = desk.issue_books(
-        requests.rows, library.books, library.members, last_loans, as_of, loan_days
-    )
+    members = library.touched("members", requests.rows.select("member_id")).rows
+    issues = desk.issue_books(requests.rows, library.books, members, last_loans, as_of, loan_days)
     return {
         "loans": Append(issues.new_loans),
-        "books": Replace(issues.books),
+        "books": Replace(issues.books, changed=issues.new_loans),
         "issue_replies": Replace(issues.replies),
         **requests.logged,
     }
@@ -80,8 +79,8 @@ def apply_status_changes(library: Library) -> Step:
     settled, history = _as_settled(library, loans.rows), status_history(library, updates.rows)
     changes = desk.apply_status_changes(updates.rows, settled, library.books, history)
     return {
-        "loans": loans.overwrite(changes.loans),
-        "books": Replace(changes.books),
+        "loans": loans.update(changes.loans),
+        "books": Replace(changes.books, changed=changes.history),
         "status_feed": Replace(changes.feed),
         "stock_moves": Replace(changes.stock_moves),
         STATUS_HISTORY: Append(changes.history, by="transaction_id"),
@@ -107,7 +106,7 @@ def close_desk_period(library: Library, as_of: date, loan_days: int = LOAN_DAYS)
     )
     return {
         "loans": loans.overwrite(closed.loans),
-        "books": Replace(closed.books),
+        "books": Replace(closed.books, changed=closed.stock_moves.where("issued <> restocked")),
         "stock_moves": Replace(closed.stock_moves),
         STATUS_HISTORY: Append(closed.history, by="transaction_id"),
         **requests.logged,

@@ -45,7 +45,7 @@ class LoanUpdates(StreamJob):
             "transaction_id", F.col("last.seq").alias("last_seq"), settled.alias("settled_status")
         )
         return {
-            "loans": loans.overwrite(updated_loans(joined)),
+            "loans": loans.update(updated_loans(joined)),
             UPDATE_MARKS: marks.replace_keys(marked),
         }
 

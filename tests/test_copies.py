@@ -14,7 +14,16 @@ from carrel.sources import clustered, copies
 from carrel.sources.copies import KEY, LAYOUTS
 from carrel.sources.schemas import LOAN
 from carrel.sources.tables import Amend, Append
-from tests.support import assert_matches_sql, bag, configured, final_plan, rows, written_plans
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    book,
+    configured,
+    final_plan,
+    loans_of,
+    rows,
+    written_plans,
+)
 
 JOBS = jobs()
 LARGE_OWNERS = {
@@ -125,6 +134,25 @@ def test_a_changed_row_rewrites_at_most_two_buckets_of_each_copy(indexed, output
         assert 1 <= len(new - old) <= 2 and len(old - new) <= 2 < len(old)
 
 
+@pytest.mark.usefixtures("thin_partitions")
+def test_one_request_or_return_rewrites_one_part_of_each_table_and_copy(spark, library_of, chain):
+    folder = library_of(
+        books=[book(n, author=f"Author {n}", available_copies=1) for n in range(150)],
+        loans=loans_of({n: [n] for n in range(150)}, status="Pending"),
+        circulation=[{"seq": 1, "kind": "issue", "book_id": 75}],
+        loan_updates=[{"seq": 2, "transaction_id": 20, "new_status": "Returned"}],
+    )
+    plain = Library.open(spark, folder)
+    partitioned = plain.partitioned(books="book_id", loans="transaction_id")
+    state = plain.publish("a test", None, **partitioned, **clustered.copies(plain, LAYOUTS))
+    for job in ("issue_books", "apply_status_changes"):
+        before, state = state, chain(state.folder, job)
+        for name in (*partitioned, *LAYOUTS):
+            old, new = (set(each.locate(name).folders) for each in (before, state))
+            assert len(new - old) == 1 and len(old & new) >= 4
+    assert_current(state)
+
+
 def test_a_table_does_not_change_unless_its_copies_do(spark, indexed, output, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
@@ -201,6 +229,11 @@ def test_reports_that_total_the_loans_read_the_copies_with_equal_results(spark,
     assert not [plan for plan in plans if "/loans.parquet" in plan]
 
 
+def test_the_standard_reports_are_the_same_through_the_copies(awkward, indexed, chain):
+    plain, through = (chain(folder, "run_reports") for folder in (awkward, indexed.folder))
+    assert all(bag(through.table(name)) == bag(plain.table(name)) for name in plain.published)
+
+
 def test_a_period_keeps_its_copies_current_and_resumes_after_a_stop(
     spark, awkward, output, monkeypatch
 ):
