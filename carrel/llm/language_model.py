@@ -5,36 +5,45 @@ its tables sends one customer to the parent restaurant that all contexts share,
 tables draw from a uniform distribution. Gibbs sweeps reseat both levels, and a token's probability
 is the mean of its predictive probabilities over the sweeps after burn-in.
 
-The model keeps every word and word pair, and no part of it is collected or broadcast. Words and
-pairs lie in shards by hash. A block of documents names each of its different words or pairs to a
-shard once, and a shard of pairs each of its words, so a frequent one loads no shard more than
-another.
+The model keeps every word and word pair, and no part of it is collected or broadcast: totals are
+groupings and lookups are joins, with the same plan at any size. A lone customer always has a table
+to itself, so the sweeps involve only the words and pairs that are seen more than once.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from math import ceil, log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from carrel.llm import parcels
-from carrel.llm.corpus import as_bytes, in_blocks, texts
-from carrel.llm.parcels import Inbox, Routes, deliver, deliver_to, for_each, keep
+from carrel.llm.corpus import texts
 from carrel.llm.seating import draw_tables, table_weight
+from carrel.llm.token_blocks import Pairs, as_row, from_row, sum_by, token_blocks
+from carrel.operators.core.joins import union_all
 from carrel.sources.scratch import materialize, release, short_lived_shuffles
 
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 
-_WITH_TOTALS = f"{parcels.SCHEMA}, customers bigint, tables bigint"
+# The pairs of a corpus outweigh its text, so they are shuffled in this many waves, one at a time.
+WAVES = 2
+
+_PAIR = ["context", "dish"]
+_USES = "block bigint, place int, context bigint, dish bigint, count int"
+
+# A shard of repeated pairs, whose `context` and `dish` are places in its `words`. It counts the
+# customers who sit with an earlier one: as `guests` by restaurant, and as `sharers` by dish.
+_SHARD = (
+    "shard bigint, words array<bigint>, context array<int>, dish array<int>,"
+    " customers array<bigint>, sampled_tables array<bigint>, guests array<bigint>,"
+    " sharers array<bigint>"
+)
+_SEATED = (
+    "word bigint, tables bigint, served bigint, parent_tables bigint, weight double, share double"
+)
 _SCORES = (
     "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, log_counts double,"
     " score double"
@@ -63,7 +72,6 @@ class _Sweep:
 
     prior: PitmanYor
     number: int
-    routes: Routes
     dishes: int
 
     def random(self, level: int, shard: int = 0) -> np.random.Generator:
@@ -77,7 +85,6 @@ def score_documents(
     *,
     prior: PitmanYor = PitmanYor(),
     shard_bytes: int = 12 << 20,
-    direct_shards: int = parcels.DIRECT_SHARDS,
 ) -> DataFrame:
     """Learn from all documents for which `learn_from` is true, and score every document.
 
@@ -86,24 +93,30 @@ def score_documents(
     `n_known` (tokens seen in learning), `train_tokens`, `base_score` (log10 probability by smoothed
     unigram counts), `score` (log10 probability by the model) and `perplexity`. Every unknown word
     has the probability of one more word in the vocabulary. A task works on about `shard_bytes` of
-    text or its share of the model, and needs some fifteen times that in memory. More than
-    `direct_shards` shards exchange their counts through hubs, which changes no result.
+    text or of the model, and needs some fifteen times that in memory.
 
     A null or empty text is its end alone, and a null `learn_from` is false. With nothing to learn
     from, both scores are 0. Equal texts score the same. Null or repeated ids, long texts, other
     columns and empty tables are treated as `carrel.llm.corpus` says.
     """
-    corpus = texts(docs, learned=F.coalesce(learn_from, F.lit(False)))
-    shards = ceil((corpus.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / shard_bytes)
-    routes = Routes(shards, relayed=shards > direct_shards)
+    corpus, count = texts(docs, learned=F.coalesce(learn_from, F.lit(False))), F.col("count")
     with short_lived_shuffles(docs.sparkSession):
-        blocks, train_tokens, vocabulary = _encode(corpus, routes, shard_bytes)
-        pairs = routes.forward(for_each(blocks, partial(_name_pairs, routes)))
-        model = _sample(pairs, routes, prior, vocabulary + 1)
-        probabilities = materialize(deliver_to(model, pairs, partial(_look_up, routes)))
-        answers = routes.forward(probabilities)
-        scores = materialize(deliver_to(blocks, answers, partial(_add_up, shards), _SCORES))
-    release(blocks, model, probabilities)
+        blocks = materialize(token_blocks(corpus, shard_bytes))
+        used = blocks.select(F.inline(F.arrays_zip("words", "counts")).alias("word", "count"))
+        words = materialize(used.groupBy("word").agg(F.sum(count).alias("count")))
+        sizes = F.coalesce(F.sum(count), F.lit(0)), F.count_if(count > 0), F.count_if(count == 1)
+        train_tokens, vocabulary, lone_words = words.agg(*sizes).first()
+
+        waves = [materialize(_known_uses(blocks, wave)) for wave in range(WAVES)]
+        uses = union_all(waves)
+        repeated = uses.where("is_first AND customers > 1").select(*_PAIR, "customers")
+        pairs, model = _sample(repeated, words, prior, vocabulary + 1, lone_words, shard_bytes)
+        mass = F.col("customers") - prior.discount * F.coalesce("tables", F.lit(1))
+        looked_up = uses.join(pairs.hint("shuffle_hash"), _PAIR, "left")
+        masses = materialize(looked_up.select("block", "place", mass.cast("float").alias("mass")))
+        release(*waves, pairs, words)
+        scores = materialize(_scores(blocks, model, masses, prior))
+    release(blocks, model, masses)
 
     base_total = log10(train_tokens + BASE_SMOOTHING * (vocabulary + 1))
     return scores.select(
@@ -118,261 +131,225 @@ def score_documents(
     )
 
 
-def _encode(corpus: DataFrame, routes: Routes, block_bytes: int) -> tuple[DataFrame, int, int]:
-    """The corpus as blocks of word ids, and its numbers of training tokens and of their words."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Blocks take the addresses after those of the shards.
-        first = routes.shards + (TaskContext.get().partitionId() << 32)
-        for address, block in enumerate(in_blocks(batches, block_bytes), first):
-            yield from _split_block(routes, address, block).to_batches()
-
-    sent = materialize(corpus.mapInArrow(split, parcels.SCHEMA))
-    is_block = F.col("address") >= routes.shards
-    asked = routes.forward(sent.where(~is_block))
-    ids = materialize(deliver(asked, partial(_number_words, routes), _WITH_TOTALS))
-    blocks = materialize(deliver_to(sent.where(is_block), routes.forward(ids), _apply_ids))
-    train_tokens, vocabulary = _totals(ids)
-    release(sent, ids)
-    return blocks, train_tokens, vocabulary
+def _known_uses(blocks: DataFrame, wave: int) -> DataFrame:
+    """The `place` of each pair of a wave in each block, and the pair's `customers` in all of them.
 
+    Most pairs are left out: those never learned, and those learned just once by this very block.
+    One use of each pair `is_first`.
+    """
 
-def _sample(pairs: DataFrame, routes: Routes, prior: PitmanYor, dishes: int) -> DataFrame:
-    """The shards of pairs, each with its pairs' mean predictive `probability`."""
-    model = materialize(deliver(pairs, partial(_open_restaurants, prior)))
-    parent_tables = dishes
-    for number in range(prior.burn_in + prior.samples):
-        sweep = _Sweep(prior, number, routes, dishes)
+    def name_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (from_row(batch, at) for batch in batches for at in range(len(batch))):
+            pairs = Pairs.in_block(block, wave, WAVES)
+            places = np.arange(len(pairs.count), dtype=np.int32) * WAVES + wave
+            uses = {
+                "block": np.full(len(places), block["block"]),
+                "place": places,
+                "context": block["words"][pairs.context],
+                "dish": block["words"][pairs.dish],
+                "count": pairs.count.astype(np.int32),
+            }
+            yield from pa.table(uses).to_batches(max_chunksize=1 << 16)
+
+    # A hash in front tells pairs apart at once, where a frequent context would leave many ties.
+    same_pair = Window.partitionBy(F.xxhash64(*_PAIR), *_PAIR)
+    uses = blocks.drop("doc_ids", "counts").mapInArrow(name_pairs, _USES)
+    totalled = uses.repartition(max(blocks.count(), 1), *_PAIR).select(
+        "*",
+        F.sum("count").over(same_pair).alias("customers"),
+        (F.min("block").over(same_pair) == F.col("block")).alias("is_first"),
+    )
+    return totalled.where("customers > least(count, 1)").drop("count")
+
+
+def _sample(
+    repeated: DataFrame,
+    words: DataFrame,
+    prior: PitmanYor,
+    dishes: int,
+    lone_words: int,
+    shard_bytes: int,
+) -> tuple[DataFrame, DataFrame]:
+    """The mean `tables` of each repeated pair, and the `_word_model`."""
+
+    def shard_of(size: int, *key: str) -> Column:
+        shards = max(ceil(24 * size / shard_bytes), 1)
+        return F.pmod(F.xxhash64(*key), F.lit(shards))
+
+    sweep = _Sweep(prior, 0, dishes)
+    dealt = repeated.withColumn("shard", shard_of(repeated.count(), *_PAIR))
+    shards = materialize(_opened(dealt, sweep))
+    samples, parent_tables = [], dishes
+    while True:
         weight = table_weight(
             parent_tables, prior.parent_discount, prior.parent_strength, sweep.random(0)
         )
-        reports = routes.forward(for_each(model, partial(_report_seating, routes)))
-        words = materialize(deliver(reports, partial(_reseat_parent, sweep, weight), _WITH_TOTALS))
-        parent_customers, parent_tables = _totals(words)
-        reseat = partial(_reseat_contexts, sweep, parent_customers, parent_tables)
-        before, model = model, materialize(deliver_to(model, routes.forward(words), reseat))
-        release(before, words)
-    return model
-
-
-def _with_totals(replies: pa.Table, customers: int, tables: int) -> pa.Table:
-    """A shard's replies, the first of which carries the shard's share of two grand totals."""
-    first = np.arange(len(replies)) == 0
-    replies = replies.append_column("customers", pa.array(first * int(customers)))
-    return replies.append_column("tables", pa.array(first * int(tables)))
-
-
-def _totals(replies: DataFrame) -> tuple[int, int]:
-    customers, tables = replies.agg(F.sum("customers"), F.sum("tables")).first()
-    return customers or 0, tables or 0
-
-
-def _sum_by(groups: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
-    return np.bincount(groups, values, size).astype(np.int64)
+        totals = _word_totals(shards, words).withColumn("shard", shard_of(dishes, "word"))
+        seated = materialize(_parent_reseated(totals, sweep, weight / dishes))
+        sums = seated.agg(F.sum("served"), F.sum("parent_tables")).first()
+        parent_customers, parent_tables = (lone_words + (total or 0) for total in sums)
+        parent_mass = prior.parent_strength + parent_customers
+        if sweep.number >= prior.burn_in:
+            unseated = (prior.parent_strength + prior.parent_discount * parent_tables) / dishes
+            samples.append((seated, unseated, parent_mass))
+        if len(samples) == prior.samples:
+            break
+        before, sweep = shards, _Sweep(prior, sweep.number + 1, dishes)
+        shards = materialize(_contexts_reseated(shards, seated, sweep, parent_mass))
+        release(before, *([] if samples else [seated]))
+
+    listed = shards.select("words", F.inline(F.arrays_zip(*_PAIR, "sampled_tables")))
+    named = [F.get("words", F.col(side)).alias(side) for side in _PAIR]
+    pairs = listed.select(*named, (F.col("sampled_tables") / prior.samples).alias("tables"))
+    results = materialize(pairs), materialize(_word_model(words, samples, prior))
+    release(shards, *(seated for seated, _, _ in samples))
+    return results
+
+
+def _opened(repeated: DataFrame, sweep: _Sweep) -> DataFrame:
+    """Each shard of pairs, seated at about as many tables as the prior expects."""
+
+    def open_shard(pairs: pa.Table) -> pa.Table:
+        named = np.concatenate([pairs[side].to_numpy() for side in _PAIR])
+        words, places = np.unique(named, return_inverse=True)
+        context, dish = np.split(places, 2)
+        order = np.argsort(context * len(words) + dish)
+        customers = pairs["customers"].to_numpy()[order]
+        shard = {
+            "shard": pairs["shard"][0].as_py(),
+            "words": words,
+            "context": context[order].astype(np.int32),
+            "dish": dish[order].astype(np.int32),
+            "customers": customers,
+            "sampled_tables": np.zeros_like(customers),
+        }
+        return _seated_at((customers**sweep.prior.discount).astype(np.int64), shard, sweep)
+
+    return repeated.groupBy("shard").applyInArrow(open_shard, _SHARD)
+
+
+def _seated_at(tables: np.ndarray, shard: dict, sweep: _Sweep) -> pa.Table:
+    sharing, size = shard["customers"] - tables, len(shard["words"])
+    totals = {
+        "sampled_tables": shard["sampled_tables"] + tables * (sweep.number >= sweep.prior.burn_in),
+        "guests": sum_by(shard["context"], sharing, size),
+        "sharers": sum_by(shard["dish"], sharing, size),
+    }
+    return as_row(**shard | totals)
 
 
-def _different(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different ones of some non-negative integers, sorted, and the place of each among them.
+def _word_totals(shards: DataFrame, words: DataFrame) -> DataFrame:
+    """The `tables` in each repeated word's restaurant, and those at which it is `served`.
 
-    Where there is room, positions ride in the low bits, as plain numbers sort several times faster.
+    Each token is once a context and once a dish, so both are its count less those who share.
     """
-    bits = len(values).bit_length()
-    if int(values.max()).bit_length() + bits > 63:
-        return np.unique(values, return_inverse=True)
-    ordered = values << bits
-    ordered |= np.arange(len(values), dtype=np.int32)
-    ordered.sort()
-    positions = ordered.astype(np.int32) & (1 << bits) - 1
-    ordered >>= bits
-    is_new = np.r_[True, ordered[1:] != ordered[:-1]]
-    places = np.empty(len(values), np.int32)
-    places[positions] = np.cumsum(is_new, dtype=np.int32) - 1
-    return ordered[is_new], places
-
-
-def _split_block(routes: Routes, address: int, block: pa.RecordBatch) -> pa.Table:
-    """Keep a block's tokens under numbers of its own, and send its words' counts to the shards."""
-    # With one space after its last word, a text ends in an empty word, which serves as its end.
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(block["text"]))
-    space, nothing = pa.scalar(" ", trimmed.type), pa.scalar("", trimmed.type)
-    ending = pc.if_else(pc.equal(trimmed, nothing), nothing, space)
-    words = pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, ending, nothing))
-    coded = words.flatten().dictionary_encode()
-    codes, lengths = coded.indices.to_numpy(), words.value_lengths().to_numpy().astype(np.int64)
-    learned = block["learned"].to_numpy(zero_copy_only=False)
-
-    # Small numbers for frequent words make the parcels compress well, here and in `_number_words`.
-    order = np.argsort(-np.bincount(codes), kind="stable")
-    hashes = np.fromiter(map(xxh3_64_intdigest, as_bytes(coded.dictionary)), np.uint64)[order]
-    counts = _sum_by(codes, np.repeat(learned, lengths))[order]
-    homes = (hashes % np.uint64(routes.shards)).astype(np.int64)
-    documents = {"doc_id": block["doc_id"].to_numpy(), "learned": learned, "n_tokens": lengths}
-    kept = keep(address, **documents, tokens=np.argsort(order)[codes], homes=homes)
-    return pa.concat_tables([kept, routes.send(address, homes, hash=hashes, count=counts)])
-
-
-def _number_words(routes: Routes, asked: Inbox) -> pa.Table:
-    """Tell the blocks each word's count and its id, whose remainder names the word's shard."""
-    word, hashes = pd.factorize(asked["hash"], sort=True)
-    counts = _sum_by(word, asked["count"])
-    ids = np.empty(len(hashes), np.int64)
-    ids[np.argsort(-counts, kind="stable")] = np.arange(len(hashes)) * routes.shards
-    replies = routes.reply(asked, id=(ids + asked.address)[word], count=counts[word])
-    return _with_totals(replies, counts.sum(), np.count_nonzero(counts))
-
-
-def _apply_ids(block: Inbox, replies: Inbox) -> pa.Table:
-    words, tokens = replies.as_asked(block["homes"]), block["tokens"]
-    starts = np.cumsum(block["n_tokens"]) - block["n_tokens"]
-    return keep(
-        block.address,
-        **{name: block[name] for name in ("doc_id", "learned", "n_tokens")},
-        n_known=np.add.reduceat((words["count"] > 0)[tokens], starts, dtype=np.int64),
-        log_counts=np.add.reduceat(np.log10(words["count"] + BASE_SMOOTHING)[tokens], starts),
-        tokens=words["id"][tokens],
+    parts = shards.select(F.inline(F.arrays_zip(F.col("words").alias("word"), "guests", "sharers")))
+    both = parts.unionByName(words.where("count > 1"), allowMissingColumns=True).fillna(0)
+    return both.groupBy("word").agg(
+        F.sum(F.col("count") - F.col("guests")).alias("tables"),
+        F.sum(F.col("count") - F.col("sharers")).alias("served"),
     )
 
 
-@dataclass(frozen=True)
-class _Pairs:
-    """Different pairs of a `context` and a `dish`, both as places in the sorted ids of `words`.
+def _parent_reseated(totals: DataFrame, sweep: _Sweep, unseated: float) -> DataFrame:
+    """Reseat each word in the parent, and draw what the contexts depend on.
 
-    `of` says which of them each of the given pairs is.
+    That is the `weight` of a new table in the word's restaurant, and its `share` of the parent's
+    distribution. The mass at the parent's empty tables is taken to be spread evenly.
     """
 
-    words: np.ndarray
-    context: np.ndarray
-    dish: np.ndarray
-    of: np.ndarray
-
-    @classmethod
-    def named(cls, by_blocks: Inbox) -> "_Pairs":
-        words, places = _different(np.concatenate([by_blocks["context"], by_blocks["dish"]]))
-        return cls._among(words, *np.split(places, 2))
-
-    @classmethod
-    def in_block(cls, block: Inbox) -> "_Pairs":
-        """Every text closes with an end, which is also the context of the next one's first word."""
-        words, places = _different(block["tokens"])
-        return cls._among(words, np.roll(places, 1), places)
-
-    @classmethod
-    def _among(cls, words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> "_Pairs":
-        bits = len(words).bit_length()
-        keys, of = _different(contexts.astype(np.int64) << bits | dishes)
-        return cls(words, np.int32(keys >> bits), np.int32(keys & (1 << bits) - 1), of)
-
-    def homes(self, shards: int) -> np.ndarray:
-        """Each pair's shard. The pairs of any one word are spread evenly over all of them."""
-        first = pd.util.hash_array(self.words)
-        as_context, as_dish = np.int32(first % shards), np.int32(pd.util.hash_array(first) % shards)
-        return (as_context[self.context] + as_dish[self.dish]) % shards
-
-
-def _name_pairs(routes: Routes, block: Inbox) -> pa.Table:
-    """Send a block's different pairs to their shards, with how often each is learned from."""
-    pairs = _Pairs.in_block(block)
-    return routes.send(
-        block.address,
-        pairs.homes(routes.shards),
-        context=pairs.words[pairs.context],
-        dish=pairs.words[pairs.dish],
-        count=_sum_by(pairs.of, np.repeat(block["learned"], block["n_tokens"])),
-    )
+    def reseat(words: pa.Table) -> pa.Table:
+        words, prior = words.sort_by("word"), sweep.prior
+        random, served = sweep.random(1, words["shard"][0].as_py()), words["served"].to_numpy()
+        tables = draw_tables(served, np.full(len(served), unseated), prior.parent_discount, random)
+        weight = table_weight(words["tables"].to_numpy(), prior.discount, prior.strength, random)
+        share = random.gamma(served - prior.parent_discount * tables + unseated)
+        kept = {name: words[name] for name in ("word", "tables", "served")}
+        return pa.table(kept | {"parent_tables": tables, "weight": weight, "share": share})
 
+    return totals.groupBy("shard").applyInArrow(reseat, _SEATED)
 
-def _open_restaurants(prior: PitmanYor, named: Inbox) -> pa.Table:
-    """Seat a shard's customers at about as many tables as the prior expects."""
-    pairs = _Pairs.named(named)
-    customers = _sum_by(pairs.of, named["count"])
-    return keep(
-        named.address,
-        words=pairs.words,
-        context=pairs.context,
-        dish=pairs.dish,
-        customers=customers,
-        tables=(customers**prior.discount).astype(np.int64),
-        probability=np.zeros(len(customers), np.float32),
-    )
 
+def _contexts_reseated(
+    shards: DataFrame, seated: DataFrame, sweep: _Sweep, parent_mass: float
+) -> DataFrame:
+    """The shards with their next seating."""
 
-def _report_seating(routes: Routes, shard: Inbox) -> pa.Table:
-    """Send each word this shard's part of its own restaurant, and the tables that serve it."""
-    words = shard["words"]
-    return routes.send(
-        shard.address,
-        words % routes.shards,
-        word=words // routes.shards,
-        customers=_sum_by(shard["context"], shard["customers"], len(words)),
-        tables=_sum_by(shard["context"], shard["tables"], len(words)),
-        served=_sum_by(shard["dish"], shard["tables"], len(words)),
-        movable=(_sum_by(shard["context"], shard["customers"] > 1, len(words)) > 0)
-        | (_sum_by(shard["dish"], shard["customers"] > 1, len(words)) > 0),
-    )
+    def reseat(row: pa.Table, words: pa.Table) -> pa.Table:
+        shard, words = from_row(row), words.sort_by("word")
+        weight, share = (words[name].to_numpy() for name in ("weight", "share"))
+        weights = weight[shard["context"]] * share[shard["dish"]] / parent_mass
+        random = sweep.random(2, shard["shard"])
+        tables = draw_tables(shard["customers"], weights, sweep.prior.discount, random)
+        return _seated_at(tables, shard, sweep)
 
+    drawn = seated.select("word", "weight", "share").hint("shuffle_hash")
+    wanted = shards.select(F.col("shard").alias("asker"), F.explode("words").alias("word"))
+    both = shards.groupBy("shard").cogroup(wanted.join(drawn, "word").groupBy("asker"))
+    return both.applyInArrow(reseat, _SHARD)
 
-def _reseat_parent(sweep: _Sweep, weight: float, reports: Inbox) -> pa.Table:
-    """Total a shard's words, reseat them in the parent, and draw what the contexts depend on.
 
-    That is the weight of a new table in each word's restaurant, and each word's `share` of the
-    parent's distribution. The mass at the parent's empty tables is taken to be spread evenly.
-    """
-    prior, word, random = sweep.prior, reports["word"], sweep.random(1, reports.address)
-    customers, tables, served = (
-        _sum_by(word, reports[name]) for name in ("customers", "tables", "served")
+def _word_model(
+    words: DataFrame, samples: list[tuple[DataFrame, float, float]], prior: PitmanYor
+) -> DataFrame:
+    """Each word's `count` and, by sample, its `tables` and its probability `in_parent`."""
+    drawn = (seated.withColumn("sample", F.lit(n)) for n, (seated, _, _) in enumerate(samples))
+
+    def value(name: str, sample: int) -> Column:
+        return F.coalesce(F.max(F.when(F.col("sample") == sample, F.col(name))), F.max("count"))
+
+    in_parent = [
+        (value("served", n) - prior.parent_discount * value("parent_tables", n) + unseated) / mass
+        for n, (_, unseated, mass) in enumerate(samples)
+    ]
+    both = words.unionByName(union_all(drawn), allowMissingColumns=True)
+    return both.groupBy("word").agg(
+        F.max("count").alias("count"),
+        F.array(*[value("tables", n) for n in range(len(samples))]).alias("tables"),
+        F.array(*in_parent).cast("array<float>").alias("in_parent"),
     )
-    unseated = np.full(len(served), weight / sweep.dishes)
-    parent_tables = draw_tables(served, unseated, prior.parent_discount, random)
-    drawn = {
-        "weight": table_weight(tables, prior.discount, prior.strength, random),
-        "share": random.gamma(served - prior.parent_discount * parent_tables + unseated),
-    }
-    replies = sweep.routes.reply(
-        reports,
-        customers=customers[word],
-        tables=tables[word],
-        served=served[word],
-        parent_tables=parent_tables[word],
-        # A lone customer cannot move, so most words need no draws, and zeros take no space.
-        **{name: np.float32(values[word] * reports["movable"]) for name, values in drawn.items()},
+
+
+def _scores(blocks: DataFrame, model: DataFrame, masses: DataFrame, prior: PitmanYor) -> DataFrame:
+    """Bring each block its words and the `masses` of its known pairs, and add its documents up."""
+
+    def score_block(own: pa.Table, known: pa.Table) -> pa.Table:
+        block = from_row(own.filter(own["place"].is_null()))
+        words = own.select(["place", "count", "tables", "in_parent"]).drop_null().sort_by("place")
+        counts, tokens = words["count"].to_numpy(), np.frombuffer(block["tokens"], np.int32)
+        by_token = {
+            "n_known": (counts > 0).astype(np.int64)[tokens],
+            "log_counts": np.log10(counts + BASE_SMOOTHING)[tokens],
+            "score": _log_probabilities(block, words, known, prior),
+        }
+        lengths = block["lengths"]
+        starts = np.cumsum(lengths) - lengths
+        given = {"doc_id": block["doc_ids"], "learned": block["learned"], "n_tokens": lengths}
+        return pa.table(given | {name: np.add.reduceat(v, starts) for name, v in by_token.items()})
+
+    wanted = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    described = wanted.join(model.hint("shuffle_hash"), "word").drop("word")
+    own = blocks.drop("counts").unionByName(described, allowMissingColumns=True)
+    return own.groupBy("block").cogroup(masses.groupBy("block")).applyInArrow(score_block, _SCORES)
+
+
+def _log_probabilities(
+    block: dict, words: pa.Table, known: pa.Table, prior: PitmanYor
+) -> np.ndarray:
+    """Each token's mean predictive probability: its pair's own mass, and what it inherits."""
+    tables, in_parent = (
+        words[name].combine_chunks().flatten().to_numpy().reshape(len(words), -1).T
+        for name in ("tables", "in_parent")
     )
-    return _with_totals(replies, served.sum(), parent_tables.sum())
-
-
-def _reseat_contexts(
-    sweep: _Sweep, parent_customers: int, parent_tables: int, shard: Inbox, replies: Inbox
-) -> pa.Table:
-    """Add the present seating's predictions to their mean, and draw the next seating."""
-    prior, state = sweep.prior, dict(shard.columns)
-    context, dish = state["context"], state["dish"]
-    words = replies.as_asked(state["words"] % sweep.routes.shards)
-    parent_mass = prior.parent_strength + parent_customers
-
-    if sweep.number >= prior.burn_in:
-        unseated = (prior.parent_strength + prior.parent_discount * parent_tables) / sweep.dishes
-        seated = words["served"] - prior.parent_discount * words["parent_tables"]
-        inherited = ((seated + unseated) / parent_mass)[dish]
-        mass = state["customers"] - prior.discount * state["tables"]
-        mass += (prior.strength + prior.discount * words["tables"])[context] * inherited
-        predicted = mass / (prior.strength + words["customers"])[context]
-        state["probability"] = np.float32(state["probability"] + predicted / prior.samples)
-    if sweep.number == prior.burn_in + prior.samples - 1:
-        return keep(shard.address, probability=state["probability"])
-
-    weights = words["weight"].astype(float)[context] * words["share"][dish] / parent_mass
-    random = sweep.random(2, shard.address)
-    state["tables"] = draw_tables(state["customers"], weights, prior.discount, random)
-    return keep(shard.address, **state)
-
-
-def _look_up(routes: Routes, shard: Inbox, named: Inbox) -> pa.Table:
-    pairs = _Pairs.named(named)
-    return routes.reply(named, probability=shard["probability"][pairs.of])
-
-
-def _add_up(shards: int, block: Inbox, replies: Inbox) -> pa.Table:
-    pairs = _Pairs.in_block(block)
-    logs = np.log10(replies.as_asked(pairs.homes(shards))["probability"], dtype=float)
-    starts = np.cumsum(block["n_tokens"]) - block["n_tokens"]
-    documents = {name: values for name, values in block.columns.items() if name != "tokens"}
-    return pa.table({**documents, "score": np.add.reduceat(logs[pairs.of], starts)})
+    passed_on = (prior.strength + prior.discount * tables) / prior.samples
+    room = prior.strength + words["count"].to_numpy()
+    places, waves = np.divmod(known["place"].to_numpy(), WAVES)
+    logs = np.empty(block["lengths"].sum())
+    for wave in range(WAVES):
+        pairs = Pairs.in_block(block, wave, WAVES)
+        mass = pairs.count * float(np.float32(1 - prior.discount))
+        mass[places[waves == wave]] = known["mass"].to_numpy()[waves == wave]
+        for offered, inherited in zip(passed_on, in_parent):
+            mass += offered[pairs.context] * inherited[pairs.dish]
+        logs[pairs.chosen] = np.log10(mass / room[pairs.context])[pairs.of]
+    return logs

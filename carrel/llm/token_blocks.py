@@ -1,0 +1,130 @@
+"""A corpus as blocks of word tokens, from which a task counts before anything is shuffled.
+
+Tokens are the words between ASCII white space, A to Z lower-cased, and one end for each text. A
+word goes by a 64-bit hash. A block names each of its different words and pairs once, so that the
+most frequent one makes no more rows than there are blocks.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from xxhash import xxh3_64_intdigest
+
+from carrel.llm.corpus import as_bytes, in_blocks
+
+# `tokens` are places in `words`, as 32-bit integers. `counts` says how often each word is learned.
+_BLOCK = (
+    "block bigint, doc_ids array<bigint>, learned array<boolean>, lengths array<bigint>,"
+    " tokens binary, words array<bigint>, counts array<bigint>"
+)
+
+
+def token_blocks(corpus: DataFrame, block_bytes: int) -> DataFrame:
+    """One row for about every `block_bytes` of the `text` of documents that may be `learned`."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, documents in enumerate(in_blocks(batches, block_bytes), first):
+            yield from _tokenized(number, documents).to_batches()
+
+    return corpus.mapInArrow(split, _BLOCK)
+
+
+@dataclass(frozen=True)
+class Pairs:
+    """Different pairs of a `context` and a `dish`, both as places in their block's words.
+
+    `of` says which of them each chosen token ends, and `count` how often each is learned.
+    """
+
+    context: np.ndarray
+    dish: np.ndarray
+    count: np.ndarray
+    chosen: np.ndarray
+    of: np.ndarray
+
+    @classmethod
+    def in_block(cls, block: dict, wave: int, waves: int) -> "Pairs":
+        """The pairs of one of so many waves, which part them alike in all blocks.
+
+        Every text closes with an end, which is also the context of the next one's first word.
+        """
+        dishes, bits = np.frombuffer(block["tokens"], np.int32), len(block["words"]).bit_length()
+        contexts, lot = np.roll(dishes, 1), (block["words"] % waves).astype(np.int16)
+        chosen = (lot[contexts] + lot[dishes]) % waves == wave
+        keys, of = _different(contexts[chosen].astype(np.int64) << bits | dishes[chosen])
+        count = sum_by(of, np.repeat(block["learned"], block["lengths"])[chosen])
+        return cls(keys >> bits, keys & (1 << bits) - 1, count, chosen, of)
+
+
+def as_row(**values) -> pa.Table:
+    """A table of one row, in which arrays become lists."""
+
+    def column(value) -> pa.Array:
+        is_list = isinstance(value, np.ndarray)
+        return pa.ListArray.from_arrays([0, len(value)], value) if is_list else pa.array([value])
+
+    return pa.table({name: column(value) for name, value in values.items()})
+
+
+def from_row(rows: pa.Table | pa.RecordBatch, at: int = 0) -> dict:
+    """The values of one row, in which lists become arrays."""
+
+    def value(scalar: pa.Scalar):
+        is_list = isinstance(scalar, pa.ListScalar) and scalar.is_valid
+        return scalar.values.to_numpy(zero_copy_only=False) if is_list else scalar.as_py()
+
+    return {name: value(rows[name][at]) for name in rows.column_names}
+
+
+def sum_by(groups: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
+    """The total of the whole values in each group, for at least `size` groups."""
+    return np.bincount(groups, values, size).astype(np.int64)
+
+
+def _tokenized(number: int, documents: pa.RecordBatch) -> pa.Table:
+    # With one space after its last word, a text ends in an empty word, which serves as its end.
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(documents["text"]))
+    space, nothing = pa.scalar(" ", trimmed.type), pa.scalar("", trimmed.type)
+    ending = pc.if_else(pc.equal(trimmed, nothing), nothing, space)
+    words = pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, ending, nothing))
+    coded = words.flatten().dictionary_encode()
+    codes, lengths = coded.indices.to_numpy(), words.value_lengths().to_numpy().astype(np.int64)
+    learned = documents["learned"].to_numpy(zero_copy_only=False)
+
+    # Small numbers for frequent words make the tokens compress well.
+    order = np.argsort(-np.bincount(codes), kind="stable")
+    hashes = np.fromiter(map(xxh3_64_intdigest, as_bytes(coded.dictionary)), np.uint64)
+    return as_row(
+        block=number,
+        doc_ids=documents["doc_id"].to_numpy(),
+        learned=learned,
+        lengths=lengths,
+        tokens=np.argsort(order).astype(np.int32)[codes].tobytes(),
+        words=hashes[order].view(np.int64),
+        counts=sum_by(codes, np.repeat(learned, lengths))[order],
+    )
+
+
+def _different(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of some non-negative integers, sorted, and the place of each among them.
+
+    Where there is room, positions ride in the low bits, as plain numbers sort several times faster.
+    """
+    bits = len(values).bit_length()
+    if not bits or int(values.max()).bit_length() + bits > 63:
+        return np.unique(values, return_inverse=True)
+    ordered = values << bits
+    ordered |= np.arange(len(values), dtype=np.int32)
+    ordered.sort()
+    positions = ordered.astype(np.int32) & (1 << bits) - 1
+    ordered >>= bits
+    is_new = np.r_[True, ordered[1:] != ordered[:-1]]
+    places = np.empty(len(values), np.int32)
+    places[positions] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], places

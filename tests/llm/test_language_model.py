@@ -11,9 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carrel.llm import parcels, queries, seating
+from carrel.llm import queries, seating
 from carrel.llm.language_model import PitmanYor, score_documents
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from tests.support import written_plans
 
 END = ""
 
@@ -115,6 +116,13 @@ def test_with_nothing_to_learn_from_all_scores_are_zero(spark):
     assert by_id(scores, "n_known", "base_score", "score") == {0: (0, 0, 0), 1: (0, 0, 0)}
 
 
+def test_more_shards_than_there_are_pairs_give_every_text_a_score(spark):
+    docs = documents(spark, [None, "", " ", "a a a", "a a a", "b " * 40])
+    prior = PitmanYor(burn_in=1, samples=1)
+    found = by_id(score_documents(docs, F.lit(True), prior=prior, shard_bytes=8), "score")
+    assert found[5] < found[4] == found[3] < found[2] == found[1] == found[0] < 0
+
+
 def test_stirling_numbers_sum_over_seatings():
     # Three customers: one table of three, three ways of two and one, or three of one.
     assert np.exp(seating.log_stirling(3, 0.25)[3]) == pytest.approx([0, 0.75 * 1.75, 3 * 0.75, 1])
@@ -136,16 +144,15 @@ def test_tables_are_drawn_from_their_conditional_distribution(customers, weight)
     assert drawn.std() == pytest.approx(spread, rel=0.1, abs=0.02)
 
 
-def test_parcels_give_back_their_arrays():
-    arrays = {
-        "small": np.arange(300),
-        "signed": np.array([-(2**63), 2**63 - 1]),
-        "hashes": np.array([2**64 - 1], np.uint64),
-        "flags": np.array([True, False]),
-        "reals": np.array([0.1, -np.inf], np.float32),
-        "none": np.array([], np.int64),
-    }
-    found = parcels.unpack(parcels.pack(arrays))
-    assert list(found) == list(arrays)
-    for name, values in arrays.items():
-        np.testing.assert_array_equal(found[name], values, strict=True)
+def test_scores_do_not_depend_on_partitions_and_nothing_is_broadcast(spark):
+    rng = random.Random(25)
+    docs = documents(spark, [*ODD_TEXTS, *(prose(rng, 40, "ta ko") for _ in range(20))])
+
+    def scores(partitions: int) -> dict:
+        prior, learned = PitmanYor(burn_in=0, samples=2), F.col("doc_id") % 5 != 0
+        dealt = docs.repartition(partitions)
+        return by_id(score_documents(dealt, learned, prior=prior, shard_bytes=999), "score")
+
+    with written_plans() as plans:
+        assert scores(1) == scores(3)
+    assert not [plan for plan in plans if "Broadcast" in plan]
