@@ -93,7 +93,8 @@ class Manifest:
         groups, largest = sizes.agg(F.count("*"), F.max("count")).first()
         trees = OrderedGroups.of(sizes, [], ["group"]).count_before("tree").rows
         trees = trees.select("group", "tree", _height(F.col("count"), fan_out).alias("height"))
-        placed = OrderedGroups.of(hashed, ["group"], ["doc_id"]).count_before("position").rows
+        by_id = OrderedGroups.of(hashed, ["group"], ["doc_id"], least_rows=fan_out**TILE_LEVELS)
+        placed = by_id.count_before("position").rows
         leaves = materialize(lookup(placed, small_side(trees), ["group"]).drop("group"))
         release(hashed, sizes)
 
