@@ -17,9 +17,9 @@ from carrel.llm.vector_blocks import (
     SCALE,
     Leaders,
     Vectors,
+    measure_survivors,
     quantised,
     search_blocks,
-    survivors,
 )
 from carrel.sources.scratch import materialize
 
@@ -43,11 +43,12 @@ def nearest_in_block(k: int, queries: Vectors, runs: list[Vectors]) -> Leaders:
     leaders = Leaders(k, np.full((len(queries.ids), 1), LOWEST))
     query_squares = _squares(queries.components)
     for vectors in runs:
-        vector_squares = _squares(vectors.components)
-        for query, vector in survivors(queries, vectors, _in_reach(queries, vectors, leaders.bars)):
-            distances = _squares(queries.components[query] - vectors.components[vector])
-            scores = (query_squares[query] + vector_squares[vector] - distances) // 2
-            leaders.offer(query, vectors.ids[vector], scores)
+        alive = _in_reach(queries, vectors, leaders.bars)
+        query, vector, distances = measure_survivors(
+            queries, vectors, alive, lambda own, other: _squares(own - other)
+        )
+        scores = (query_squares[query] + _squares(vectors.components)[vector] - distances) // 2
+        leaders.offer(query, vectors.ids[vector], scores)
     return leaders
 
 

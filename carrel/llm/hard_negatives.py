@@ -20,9 +20,9 @@ from carrel.llm.vector_blocks import (
     SCALE,
     Leaders,
     Vectors,
+    measure_survivors,
     quantised,
     search_blocks,
-    survivors,
 )
 from carrel.sources.scratch import materialize
 
@@ -87,24 +87,31 @@ def best_in_bands(k: int, same_label: bool, anchors: Vectors, runs: list[Vectors
     for vectors in runs:
         eligible = (labels[:, None] == vectors.rows["label"].to_numpy()) == same_label
         eligible &= anchors.ids[:, None] != vectors.ids
-        alive = _may_lie_within(anchors, vectors, leaders.bars, highs, eligible)
-        for anchor, vector in survivors(anchors, vectors, alive):
-            scores = np.einsum("pd,pd->p", anchors.components[anchor], vectors.components[vector])
-            inside = (leaders.bars[anchor] <= scores[:, None]) & (scores[:, None] <= highs[anchor])
-            pair, slot = np.nonzero(inside)
-            lists = anchor[pair] * highs.shape[1] + slot
-            leaders.offer(lists, vectors.ids[vector[pair]], scores[pair])
+        low, high = _open_span(leaders.bars, highs)
+        alive = _may_lie_within(anchors, vectors, low[:, None], high[:, None], eligible)
+        anchor, vector, scores = measure_survivors(anchors, vectors, alive, _inner_products)
+        near = np.flatnonzero((low[anchor] <= scores) & (scores <= high[anchor]))
+        pair, slot = np.nonzero(scores[near, None] <= highs[anchor[near]])
+        lists = anchor[near[pair]] * highs.shape[1] + slot
+        leaders.offer(lists, vectors.ids[vector[near[pair]]], scores[near[pair]])
     return leaders
 
 
+def _inner_products(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.einsum("pd,pd->p", own, other)
+
+
+def _open_span(bars: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and the highest score that could still enter one of each anchor's lists."""
+    is_open = bars <= highs
+    high = np.where(is_open, highs, -np.inf).max(axis=1)
+    return np.where(is_open, bars, np.inf).min(axis=1), np.where(high == HIGHEST, np.inf, high)
+
+
 def _may_lie_within(
-    anchors: Vectors, vectors: Vectors, bars: np.ndarray, highs: np.ndarray, alive: np.ndarray
+    anchors: Vectors, vectors: Vectors, low: np.ndarray, high: np.ndarray, alive: np.ndarray
 ) -> np.ndarray:
-    """Those of the pairs whose bounds, at every resolution, reach the bands that are still open."""
-    is_open = bars <= highs
-    low = np.where(is_open, bars, np.inf).min(axis=1, keepdims=True)
-    high = np.where(is_open, highs, -np.inf).max(axis=1, keepdims=True)
-    high[high == HIGHEST] = np.inf
+    """Those of the pairs whose bounds, at every resolution, reach into their anchor's span."""
     slack = np.outer(SLACK * np.sqrt(anchors.squares), np.sqrt(vectors.squares))
     for own, other in zip(anchors.levels, vectors.levels):
         centre = products(own.means, other.means, alive)

@@ -57,7 +57,7 @@ def summaries(vectors: np.ndarray) -> list[Summary]:
 def products(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The inner products of the rows of two matrices, at least where a mask has them `wanted`."""
     if np.count_nonzero(wanted) > SPARSE_SHARE * wanted.size:
-        return left @ right.T
+        return np.dot(left, right.T)
     found, (rows, columns) = np.zeros(wanted.shape), np.nonzero(wanted)
     found[rows, columns] = np.einsum("pd,pd->p", left[rows], right[columns])
     return found

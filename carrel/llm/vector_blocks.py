@@ -2,7 +2,8 @@
 
 Both sides are dealt into blocks by a hash of their ids, so a label or a vector that makes up a
 third of the rows loads no task more than another. A task gets one block of each, keeps the best few
-of every query, and hands on only those. What decides a pair is left to the operator.
+of every query, and hands on only those. The blocks of queries take turns, so the shuffle files
+never hold much more than twice the vectors. What decides a pair is left to the operator.
 
 For every operator that searches this way:
 
@@ -15,7 +16,7 @@ For every operator that searches this way:
 - Null or repeated ids, other columns and empty tables are treated as `carrel.llm.corpus` says.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
 
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 
 from carrel.llm.corpus import identified
 from carrel.llm.segments import Summary, summaries
-from carrel.operators.core.joins import shuffle_partitions, top_per_group
+from carrel.operators.core.joins import shuffle_partitions, top_per_group, union_all
+from carrel.sources.scratch import materialize, short_lived_shuffles
 
 SCALE = 256
 
@@ -41,8 +43,8 @@ LEAST_BLOCK_ROWS = 256
 
 # Within a task, so many queries meet so many vectors at a time, and so many pairs are scored.
 QUERIES_AT_ONCE = 128
-VECTORS_AT_ONCE = 1024
-PAIRS_AT_ONCE = 2048
+VECTORS_AT_ONCE = 256
+PAIRS_AT_ONCE = 512
 
 # A query has one `slot` for each list that it wants.
 _FOUND = "query_id bigint, slot bigint, vec_id bigint, score bigint"
@@ -114,8 +116,8 @@ def quantised(rows: DataFrame, scale: int = SCALE, **more: Column) -> DataFrame:
 def search_blocks(vectors: DataFrame, queries: DataFrame, k: int, search: Search) -> DataFrame:
     """The best `k` of each list: `query_id`, `slot`, `vec_id`, `score` and `rank` from 1.
 
-    Both frames are `quantised`, and are read twice. `search` gets some queries and a block of
-    vectors in runs of ascending ids, and returns leaders with a row of `bars` for each query.
+    Both frames are `quantised`, and are read several times. `search` gets some queries and a block
+    of vectors in runs of ascending ids, and returns leaders with a row of `bars` for each query.
     """
     if k < 1:
         raise ValueError("a list holds at least one vector")
@@ -124,47 +126,52 @@ def search_blocks(vectors: DataFrame, queries: DataFrame, k: int, search: Search
     asking, query_width = queries.agg(*extent).first()
     dimensions = max(width, query_width, 1)
     block_rows = ceil(BLOCK_COMPONENTS / dimensions)
-    across = max(ceil(asking / block_rows), 1)
-    busy = min(ceil(shuffle_partitions(vectors) / across), stored // LEAST_BLOCK_ROWS)
-    down = max(ceil(stored / block_rows), busy, 1)
-
-    def dealt(rows: DataFrame, asks: bool, first: Column, count: int, step: int) -> DataFrame:
-        tiles = F.sequence(first, first + (count - 1) * step, F.lit(step))
-        return rows.select("*", F.lit(asks).alias("asks"), F.explode(tiles).alias("tile"))
+    turns = max(ceil(asking / block_rows), 1)
+    busy = min(shuffle_partitions(vectors), stored // LEAST_BLOCK_ROWS)
+    blocks = max(ceil(stored / block_rows), busy, 1)
 
     def work(rows: pa.Table) -> pa.Table:
-        return _search_tile(rows, dimensions, search)
-
-    spread = F.xxhash64("id")
-    tiled = dealt(vectors, False, F.pmod(spread, F.lit(down)) * across, across, 1).unionByName(
-        dealt(queries, True, F.pmod(spread, F.lit(across)), down, across), allowMissingColumns=True
-    )
-    # A tile is little data but much work, so its task must not be coalesced with others.
-    tiled = tiled.withColumn("tile", F.col("tile").cast("int"))
-    found = tiled.repartitionById(down * across, "tile").groupBy("tile").applyInArrow(work, _FOUND)
-    best = top_per_group(found, ["query_id", "slot"], [F.desc("score"), "vec_id"], k)
-    return best.withColumnRenamed("position", "rank")
-
-
-def survivors(
-    queries: Vectors, vectors: Vectors, alive: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of the query and vector of each pair that is `alive`, a bounded number at once."""
+        return _search_block(rows, dimensions, search)
+
+    def take_turn(turn: int) -> DataFrame:
+        dealt = vectors.selectExpr("*", "false AS asks", f"int(pmod(xxhash64(id), {blocks})) block")
+        asked = queries.where(f"pmod(xxhash64(id), {turns}) = {turn}")
+        asked = asked.selectExpr("*", "true AS asks", f"explode(sequence(0, {blocks - 1})) block")
+        # A block is little data but much work, so its task must not be coalesced with others.
+        both = dealt.unionByName(asked, allowMissingColumns=True).repartitionById(blocks, "block")
+        found = both.groupBy("block").applyInArrow(work, _FOUND)
+        best = top_per_group(found, ["query_id", "slot"], [F.desc("score"), "vec_id"], k)
+        return materialize(best.withColumnRenamed("position", "rank"))
+
+    with short_lived_shuffles(vectors.sparkSession):
+        return union_all(map(take_turn, range(turns)))
+
+
+def measure_survivors(
+    queries: Vectors,
+    vectors: Vectors,
+    alive: np.ndarray,
+    measure: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of the query and the vector of each pair that is `alive`, and their `measure`."""
     rows, columns = np.nonzero(alive)
     if (queries.squares[rows] * vectors.squares[columns] >= float(HIGHEST // 2) ** 2).any():
         raise OverflowError("these vectors are too long for their scores to fit a bigint")
-    for start in range(0, len(rows), PAIRS_AT_ONCE):
-        yield rows[start : start + PAIRS_AT_ONCE], columns[start : start + PAIRS_AT_ONCE]
+    values = np.empty(len(rows), np.int64)
+    for some in (slice(at, at + PAIRS_AT_ONCE) for at in range(0, len(rows), PAIRS_AT_ONCE)):
+        own = queries.components.take(rows[some], axis=0)
+        values[some] = measure(own, vectors.components.take(columns[some], axis=0))
+    return rows, columns, values
 
 
-def _search_tile(rows: pa.Table, dimensions: int, search: Search) -> pa.Table:
+def _search_block(rows: pa.Table, dimensions: int, search: Search) -> pa.Table:
     """Summaries are larger than their vectors, so they are kept here instead of being shuffled."""
     asking, stored = rows.filter(rows["asks"]), rows.filter(pc.invert(rows["asks"])).sort_by("id")
 
     # The first runs are short, so that few pairs are scored before there are bars to filter by.
     runs, start = [], 0
     while start < len(stored):
-        size = min(max(start, VECTORS_AT_ONCE // 32), VECTORS_AT_ONCE)
+        size = min(max(start, VECTORS_AT_ONCE // 8), VECTORS_AT_ONCE)
         runs.append(Vectors.of(stored.slice(start, size), dimensions))
         start += size
 
