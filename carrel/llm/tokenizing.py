@@ -1,6 +1,8 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -32,8 +34,40 @@ _BYTE_NAMES = [
     256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)
 ]
 
-# A tokenizer that encodes this the same word by word, in lower case, is used in that way.
-_PROBE = " The  Élan,\tof it's WORDS.\n\nAnd; 42 e\u0301-Straße!? 東京 x.y \r\n"
+# What a tokenizer's file declares if it lower-cases a text, drops its white space and parts letters
+# from punctuation. Only such a tokenizer is sure to give a word the same ids wherever it stands.
+_WORD_BY_WORD = {
+    "truncation": None,
+    "padding": None,
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {
+                "type": "ByteLevel",
+                "add_prefix_space": False,
+                "trim_offsets": True,
+                "use_regex": False,
+            },
+        ],
+    },
+}
+
+# An added token of this form can neither span two words nor lie within a plain one.
+_MARKER = r"[<\[][!-~]*"
 
 Encode = Callable[[Iterable[pa.Array]], Iterator[pa.ListArray]]
 
@@ -55,20 +89,31 @@ def tokenize(
     columns and empty tables are treated as `carrel.llm.corpus` says.
     """
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = docs.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    declared = file.read_text(encoding="utf-8")
+    definition = docs.sparkSession.sparkContext.broadcast(declared)
+    by_words = encodes_word_by_word(json.loads(declared))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        return _tokenize_batches(Tokenizer.from_str(definition.value), max_tokens, end_id, batches)
+        encode = _encoding(Tokenizer.from_str(definition.value), by_words)
+        return _tokenize_batches(encode, max_tokens, end_id, batches)
 
     return texts(docs).mapInArrow(pieces, _PIECES)
 
 
+def encodes_word_by_word(declared: dict) -> bool:
+    """Whether a tokenizer's file shows that a text's ids are those of its words, one by one."""
+    return (
+        all(declared.get(step) == expected for step, expected in _WORD_BY_WORD.items())
+        and all(re.fullmatch(_MARKER, each["content"]) for each in declared.get("added_tokens", []))
+        and not declared["model"].get("dropout")
+    )
+
+
 def _tokenize_batches(
-    tokenizer: Tokenizer, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    encode: Encode, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode = _quickest_encoding(tokenizer)
     for batch in batches:
         blocks = list(in_blocks([batch], BLOCK_BYTES))
         for ids, block in zip(encode(block["text"] for block in blocks), blocks):
@@ -76,13 +121,12 @@ def _tokenize_batches(
         pa.default_memory_pool().release_unused()
 
 
-def _quickest_encoding(tokenizer: Tokenizer) -> Encode:
+def _encoding(tokenizer: Tokenizer, by_words: bool) -> Encode:
     """Most words of a batch are repeats, so each is encoded once if the tokenizer allows that."""
-    whole = partial(map, partial(_encode_whole, tokenizer))
+    if not by_words:
+        return partial(map, partial(_encode_whole, tokenizer))
     different = partial(map, partial(_encode_words, tokenizer))
-    by_words = partial(_by_words, lambda words: _by_words(different, map(_respelled, words)))
-    probe = [pa.array([_PROBE])]
-    return by_words if next(by_words(probe)).equals(next(whole(probe))) else whole
+    return partial(_by_words, lambda words: _by_words(different, map(_respelled, words)))
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:

@@ -1,5 +1,6 @@
 """Tokens against the tokenizer itself, and packings by round trip and against the lower bound."""
 
+import json
 import os
 import random
 from collections import defaultdict
@@ -10,10 +11,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers
 
 from carrel.llm import packing, queries
-from carrel.llm.tokenizing import tokenize
+from carrel.llm.tokenizing import encodes_word_by_word, tokenize
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 
@@ -61,6 +62,32 @@ def test_sequences_give_back_every_piece(spark, name):
     assert sorted(found) == sorted((doc_id, ids) for (doc_id, _), ids in expected.items())
 
 
+def respell(tokenizer: Tokenizer) -> None:
+    steps = [normalizers.NFC(), normalizers.Lowercase(), normalizers.Replace("our", "or")]
+    tokenizer.normalizer = normalizers.Sequence(steps)
+
+
+@pytest.mark.parametrize(
+    "alter, by_words",
+    [
+        (lambda tokenizer: tokenizer.add_special_tokens(["[MASK]"]), True),
+        (lambda tokenizer: tokenizer.add_tokens(["old town"]), False),
+        (lambda tokenizer: tokenizer.add_tokens([AddedToken("Harbour", normalized=False)]), False),
+        (respell, False),
+    ],
+    ids=["marker", "phrase", "cased word", "normaliser"],
+)
+def test_words_are_encoded_singly_only_where_that_changes_no_id(spark, tmp_path, alter, by_words):
+    tokenizer, file = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), f"{tmp_path}/t.json"
+    alter(tokenizer)
+    tokenizer.save(file)
+    assert encodes_word_by_word(json.loads(tokenizer.to_str())) == by_words
+
+    texts = {0: "The Harbour of the old town, a[MASK] harbour [MASK]."}
+    found = by_id(tokenize(documents(spark, texts), file), "ids")
+    assert found == {0: expected_pieces(texts, file, 2048)[0, 0]}
+
+
 @settings(max_examples=100, deadline=None, derandomize=True, database=None)
 @given(counts=st.lists(st.sampled_from([0, 0, 1, 2, 50, 10**10]), min_size=1, max_size=24))
 def test_a_plan_holds_exactly_the_histogram(counts):
