@@ -132,7 +132,7 @@ def test_a_directory_whose_addresses_all_recur_takes_linear_work(spark, monkeypa
     assert max(sizes) < 10 * len(people)
 
 
-def brute_force_terms(texts: list[str], strictness: float) -> list[list[tuple]]:
+def brute_force_terms(texts: list[str], strictness: float, everywhere: bool) -> list[list[tuple]]:
     """The term spans of texts whose entities are all emails, from a count of every pair."""
 
     def broader(term: str) -> str:
@@ -150,17 +150,20 @@ def brute_force_terms(texts: list[str], strictness: float) -> list[list[tuple]]:
         pmi = information + log2(both[entity, form] / alone[form])
         return pmi > 0 and pmi >= information / strictness
 
-    spans = []
+    spans, anywhere = [], {form for entity, form in both if discloses(entity, form)}
     for doc_id, own in enumerate(entities):
-        telling = {form for form in forms[doc_id] if any(discloses(e, form) for e in own)}
+        here = {form for form in forms[doc_id] if any(discloses(e, form) for e in own)}
+        telling = anywhere if everywhere else here
         masked = {at for match in mentions[doc_id] for at in range(*match.span())}
         found = [m for m in terms[doc_id] if m[0] in telling and m.start() not in masked]
         spans.append([(*m.span(), broader(m[0]) * (broader(m[0]) not in telling)) for m in found])
     return spans
 
 
-@pytest.mark.parametrize("strictness", [1, 1.25, 1.7])
-def test_term_spans_equal_a_count_of_every_pair(spark, monkeypatch, strictness):
+@pytest.mark.parametrize(
+    "strictness, everywhere", [(1, False), (1.25, False), (1.7, False), (1.25, True)]
+)
+def test_term_spans_equal_a_count_of_every_pair(spark, monkeypatch, strictness, everywhere):
     monkeypatch.setattr(personal_data, "LANE_ENTITIES", 2)
     rng, texts = random.Random(20), []
     for _ in range(250):
@@ -169,12 +172,21 @@ def test_term_spans_equal_a_count_of_every_pair(spark, monkeypatch, strictness):
         words = [f"{circle}w{rng.randrange(4)}" for circle in circles + [rng.randrange(60)]]
         emails = [f"p{circle}@h{rng.randrange(2)}.test" for circle in circles if rng.random() < 0.8]
         texts += [" ".join(words + emails)] * rng.choice([1, 1, 1, 1, 2, 5])
-    found = by_id(sanitise(documents(spark, texts), strictness=strictness), "spans")
+    docs = documents(spark, texts)
+    found = by_id(sanitise(docs, strictness=strictness, everywhere=everywhere), "spans")
     terms = [
         [(span.start, span.end, span.replacement) for span in found[n] if span.kind == "term"]
         for n in range(len(texts))
     ]
-    assert terms == brute_force_terms(texts, strictness) and any(terms) and not all(terms)
+    assert terms == brute_force_terms(texts, strictness, everywhere)
+    assert any(terms) and not all(terms)
+
+
+def test_a_disclosing_term_can_be_changed_where_its_entity_is_absent(spark):
+    # The made-up address holds 6 bits, for a threshold of 4.8, and the name in two documents 5.
+    texts = ["Quillon of q@example.test", "of Quillon", None, ""] + ["quiet of"] * 60
+    found = by_id(sanitise(documents(spark, texts), everywhere=True), "text")
+    assert found == dict(enumerate(["qu* of [email]", "of qu*", "", "", *texts[4:]]))
 
 
 def test_a_term_exactly_at_the_threshold_discloses(spark):
