@@ -24,12 +24,11 @@ class Intake:
 
 
 def take_new(library: Library, log: str, rows: DataFrame) -> Intake:
-    """Check rows against the named log, of which only their ranges of `seq` are read."""
-    known = library.touched(log, rows.select("seq"))
-    new = lookup(rows, known.rows, ["seq"], "left_anti")
+    """Check rows against the named log, of which only their stretches of `seq` are read."""
+    new = lookup(rows, library.near(log, rows.select("seq")), ["seq"], "left_anti")
     return Intake(new, {log: Append(new.select("seq").distinct(), by="seq")})
 
 
 def status_history(library: Library, updates: DataFrame) -> DataFrame:
-    """The partitions of the status history that hold the loans which some updates name."""
-    return library.touched(STATUS_HISTORY, updates.select("transaction_id")).rows
+    """The status history of at least the loans which some updates name."""
+    return library.near(STATUS_HISTORY, updates.select("transaction_id"))

@@ -110,6 +110,10 @@ class Library:
         """The partitions of a table for the values in the one column of `keys`."""
         return self.locate(name).touched_by(keys)
 
+    def near(self, name: str, keys: DataFrame) -> DataFrame:
+        """As few of a table's rows as are sure to include those with an id among the `keys`."""
+        return self.locate(name).near(keys)
+
     def highest(self, name: str, column: str) -> DataFrame:
         """As few of a table's rows as are sure to include the greatest value of a column."""
         return self.locate(name).highest(self.spark, column)

@@ -62,7 +62,7 @@ def issue_books(library: Library, as_of: date, loan_days: int = LOAN_DAYS) -> St
     """Open loans for the new requests and lower the stock, and record the `issue_replies`."""
     requests = _new_requests(library)
     last_loans = library.highest("loans", "transaction_id")
-    members = library.touched("members", requests.rows.select("member_id")).rows
+    members = library.near("members", requests.rows.select("member_id"))
     issues = desk.issue_books(requests.rows, library.books, members, last_loans, as_of, loan_days)
     return {
         "loans": Append(issues.new_loans),
@@ -98,7 +98,7 @@ def close_desk_period(library: Library, as_of: date, loan_days: int = LOAN_DAYS)
         requests.rows,
         updates.rows,
         library.books,
-        library.members,
+        library.near("members", requests.rows.select("member_id")),
         _as_settled(library, loans.rows),
         as_of,
         loan_days,

@@ -58,14 +58,14 @@ class LendingDesk(StreamJob):
         requests = take_new(library, APPLIED_REQUESTS, arrived.where(is_request))
         updates = take_new(library, APPLIED_UPDATES, arrived.where(~is_request))
         named = updates.rows.select("transaction_id")
-        stored, history = library.touched("loans", named).rows, status_history(library, named)
+        stored, history = library.near("loans", named), status_history(library, named)
         lent = stored.unionByName(history, allowMissingColumns=True)
         called_for = lent.join(named, "transaction_id", "left_semi").select("book_id")
         served = lending.serve(
             requests.rows,
             updates.rows,
-            library.touched("books", called_for.union(arrived.select("book_id"))).rows,
-            library.touched("members", arrived.select("member_id")).rows,
+            library.near("books", called_for.union(arrived.select("book_id"))),
+            library.near("members", arrived.select("member_id")),
             stored,
             library.highest("loans", "transaction_id"),
             self.as_of,

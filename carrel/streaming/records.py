@@ -54,9 +54,10 @@ class LoanUpdates(StreamJob):
 class Registration(StreamJob):
     """Appends to `members` the applicants whose id, email and phone nobody has taken so far.
 
-    What is taken is kept in `member_tokens`, by ranges of a hash, so that a batch looks only where
-    its own values would be. Tokens are only ever added, and no batch rewrites them. As a few would
-    make a tiny file in each range, they gather in `recent_tokens` until they fill a partition.
+    What is taken is kept in `member_tokens`, sorted by a hash, so that a small batch reads only the
+    pages where its own values would be. Tokens are only ever added, and no batch rewrites them. As
+    a few would make a tiny file in each range, they gather in `recent_tokens` until they fill a
+    partition.
     """
 
     as_of: date
@@ -69,7 +70,7 @@ class Registration(StreamJob):
         }
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
-        filed = library.touched("member_tokens", _hashed_tokens(batch).select("token_hash")).rows
+        filed = library.near("member_tokens", _hashed_tokens(batch).select("token_hash"))
         recent = library.table("recent_tokens")
         intake = register_members(batch, library.members, self.as_of, held=filed.union(recent))
         admitted = materialize(intake.new_members)

@@ -1,7 +1,7 @@
 """Streams that keep stock counters current, in tables of their own: no book changes.
 
 Large `books` and `members` are partitioned by id when a stream opens, so that a batch reads only
-the partitions of the ids that it names.
+the partitions of the ids that it names, and a small batch only their pages.
 """
 
 from pyspark.sql import DataFrame
@@ -34,7 +34,7 @@ class Restock(StreamJob):
 
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
         so_far = library.touched("restocked_books", batch.select("book_id"))
-        books = library.touched("books", batch.select("book_id")).rows
+        books = library.near("books", batch.select("book_id"))
         restocked = F.col("count") + F.coalesce("restocked", F.lit(0))
         rows = (
             batch.groupBy("book_id")
@@ -70,8 +70,8 @@ class Circulation(StreamJob):
     def apply(self, batch: DataFrame, library: Library) -> dict[str, Change]:
         calls = take_new(library, APPLIED_REQUESTS, batch).rows
         live = library.touched("live_stock", calls.select("book_id"))
-        books = library.touched("books", calls.select("book_id")).rows
-        members = library.touched("members", calls.select("member_id")).rows
+        books = library.near("books", calls.select("book_id"))
+        members = library.near("members", calls.select("member_id"))
         unmoved = books.select(live.rows.columns).join(live.rows, "book_id", "left_anti")
         stock = live.rows.unionByName(unmoved)
         outcomes = materialize(replay_circulation(calls, stock, members))
