@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.core.joins import lookup
+from carrel.sources import pages
 from carrel.sources.copies import KEY, LAYOUTS, Copy
 from carrel.sources.library import Library
 from carrel.sources.schemas import CONSTRAINTS
@@ -42,7 +43,8 @@ def find(library: Library, name: str, value: str | int | None) -> DataFrame:
 def around(library: Library, name: str, wanted: DataFrame) -> DataFrame:
     """The table's rows with a key of `wanted`, and as few others as the named copy lets one read.
 
-    `wanted` has the layout's column. Only its buckets and its range of keys are read.
+    `wanted` has the layout's column. Only its buckets and its range of keys are read, and if it has
+    few rows, only the pages of their keys.
     """
     layout = LAYOUTS[name]
     if name not in library.published:
@@ -81,9 +83,13 @@ def per_owner(
 
 
 def _buckets_of(library: Library, name: str, keys: DataFrame) -> tuple[DataFrame, Column]:
-    """The rows in the buckets of some keys, and a test for the keys' range that Parquet can use."""
+    """The rows in the buckets of some keys, and a test for them by which Parquet skips pages."""
     copy = library.published[name]
     spans = F.collect_set(F.array(*copy.span(F.col(KEY))))
-    spans, low, high = keys.agg(spans, F.min(KEY), F.max(KEY)).first()
+    spans, low, high, count = keys.agg(spans, F.min(KEY), F.max(KEY), F.count(KEY)).first()
     numbers = {first + step for first, size in spans for step in range(size)}
-    return copy.in_buckets(numbers).read(library.spark), F.col(KEY).between(low, high)
+    rows = copy.in_buckets(numbers).read(library.spark)
+    # With more keys than the copy has pages, hardly a page could be skipped.
+    if 1 < count <= min(pages.MAX_SPANS, copy.rows // pages.PAGE_ROWS):
+        return rows, pages.within(KEY, {(key, key) for (key,) in keys.select(KEY).collect()})
+    return rows, F.col(KEY).between(low, high)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrel.operators.core.joins import NET
-from carrel.sources import files
+from carrel.sources import files, pages
 from carrel.sources.schemas import CONSTRAINTS, STORED, ddl, sql_text
 from carrel.sources.tables import Change, TableFiles, partition_rows
 
@@ -198,7 +198,7 @@ def _crowded_keys(copy: CopyFiles, rows: DataFrame) -> dict[int, int]:
 def _extended(copy: CopyFiles, rows: DataFrame, path: str) -> CopyFiles:
     """The copy with further buckets. Spark writes those only for a table, which is then dropped."""
     spark, draft = rows.sparkSession, f"carrel_draft_{uuid4().hex}"
-    writer = rows.write.bucketBy(copy.buckets, KEY).sortBy(KEY)
+    writer = pages.writer(rows).bucketBy(copy.buckets, KEY).sortBy(KEY)
     writer.saveAsTable(draft, "parquet", partitionBy=BUCKET, path=path)
     spark.sql(f"DROP TABLE {draft}")
 

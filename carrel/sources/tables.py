@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.operators.core.joins import net_changes, signed
-from carrel.sources import files
+from carrel.sources import files, pages
 from carrel.sources.schemas import ddl
 from carrel.sources.scratch import materialize
 
@@ -28,15 +28,9 @@ DEFAULT_PARTITION_ROWS = 2_000_000
 # Appended folders are merged once a partition has this many of the same tier.
 MERGED_AT_ONCE = 8
 
-# A page of a sorted file has at most this many rows, which is what finding one id in it costs.
-PAGE_ROWS = 4_096
-
 # A lookup asks for one span of ids in each of so many parts of a range that has any of its keys.
 SPANS_PER_RANGE = 128
 
-# More spans than this would not compile as one filter; their partitions are then read whole.
-MAX_SPANS = 400
-
 _RANGE = "range"
 _SECONDS_PER_DAY = 86_400
 
@@ -102,22 +96,22 @@ class TableFiles:
         """All rows with an id in the one column of `keys`, and as few others as can be skipped.
 
         Unlike those of `touched_by`, they are not whole partitions, so they serve only for reading.
+        Ids that are scattered over too many spans have their partitions read whole.
         """
         spark, column = keys.sparkSession, self.range_column
         if not self._is_cut_by(keys):
             return self.read(spark)
         part = F.expr(f"{column} div {self.range_width // SPANS_PER_RANGE + 1}")
         parts = keys.dropna().groupBy(self.range_number(), part)
-        found = parts.agg(F.min(column), F.max(column)).take(MAX_SPANS + 1)
-        if len(found) > MAX_SPANS:
+        found = parts.agg(F.min(column), F.max(column)).take(pages.MAX_SPANS + 1)
+        if len(found) > pages.MAX_SPANS:
             return self.holding_keys(keys).read(spark)
         touched = self.in_ranges([number for number, *_ in found])
         if not (found and touched.folders):
             return empty_table(spark, self.schema)
-        spans = sorted((low, high) for *_, low, high in found)
-        bounds = f"{column} >= {spans[0][0]}L AND {column} <= {spans[-1][1]}L"
+        is_near = pages.within(column, ((low, high) for *_, low, high in found))
         # Stored, so that the optimizer does not copy the long filter across every later join.
-        return materialize(touched.read(spark).where(f"{bounds} AND {_in_no_gap(column, spans)}"))
+        return materialize(touched.read(spark).where(is_near))
 
     def highest(self, spark: SparkSession, column: str) -> DataFrame:
         """Rows among which is the greatest value of a column: its last range, if there are any."""
@@ -344,26 +338,11 @@ def _extended(table: TableFiles, rows: DataFrame, path: str, in_place: bool) ->
     gathered = ranged if in_place else ranged.hint("rebalance", _RANGE)
     writer = gathered.write
     if table.range_width:
-        ordered = gathered.sortWithinPartitions(_RANGE, table.range_column)
-        writer = ordered.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer = pages.writer(gathered.sortWithinPartitions(_RANGE, table.range_column))
     writer.parquet(path, partitionBy=_RANGE)
     return replace(table, folders=[*table.folders, *files.subfolders(rows.sparkSession, path)])
 
 
-def _in_no_gap(column: str, spans: Sequence[tuple[int, int]]) -> str:
-    """The condition that an id lies between no two of some sorted spans, tested by bisection.
-
-    Parquet skips pages by such comparisons, but by an IN list only outside its two extremes.
-    """
-    if len(spans) == 1:
-        return "true"
-    lower, upper = spans[: len(spans) // 2], spans[len(spans) // 2 :]
-    return (
-        f"({column} <= {lower[-1][1]}L AND {_in_no_gap(column, lower)}"
-        f" OR {column} >= {upper[0][0]}L AND {_in_no_gap(column, upper)})"
-    )
-
-
 def _range_of(folder: str) -> int | None:
     name, _, number = folder.rpartition("/")[2].partition("=")
     return int(number) if name == _RANGE else None

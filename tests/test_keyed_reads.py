@@ -1,4 +1,4 @@
-"""Looking up ids in a partitioned table finds all their rows, and decodes few others."""
+"""Looking up keys in a partitioned table or a copy finds all their rows, and decodes few others."""
 
 import random
 
@@ -6,9 +6,9 @@ import pytest
 
 from carrel import Library
 from carrel.plans.streams import feeds
-from carrel.sources import tables
-from carrel.sources.tables import MAX_SPANS, PARTITION_ROWS, Append, Replace
-from tests.support import bag, configured, deliver, rows
+from carrel.sources import clustered, pages, tables
+from carrel.sources.tables import PARTITION_ROWS, Append, Replace
+from tests.support import bag, book, configured, deliver, numbered, rows
 
 PAGE = 100
 EXTREMES = [-(1 << 63), (1 << 63) - 1]
@@ -18,18 +18,23 @@ def ids(spark, values):
     return spark.createDataFrame([(value,) for value in values], "id bigint")
 
 
+def scanned(found) -> int:
+    """How many rows the one scan of a frame hands to Spark."""
+    found.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @pytest.fixture
 def decoded(monkeypatch) -> list[int]:
-    """With small pages: how many rows the scan of each lookup by spans hands to Spark."""
+    """With small pages: how many rows each lookup by spans in a table has `scanned`."""
     counts, store = [], tables.materialize
 
     def measured(found):
-        found.collect()
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        counts.append(scan.metrics().apply("numOutputRows").value())
+        counts.append(scanned(found))
         return store(found)
 
-    monkeypatch.setattr(tables, "PAGE_ROWS", PAGE)
+    monkeypatch.setattr(pages, "PAGE_ROWS", PAGE)
     monkeypatch.setattr(tables, "materialize", measured)
     return counts
 
@@ -43,7 +48,7 @@ def evens(spark, empty, output, decoded) -> Library:
 
 
 def test_ids_scattered_over_all_partitions_cost_a_page_each(spark, evens, decoded):
-    for count in (20, MAX_SPANS):
+    for count in (20, pages.MAX_SPANS):
         wanted = range(0, 400_000, 400_000 // count)
         with configured(spark, {"spark.sql.codegen.fallback": "false"}):
             found = evens.near("log", ids(spark, wanted))
@@ -88,3 +93,25 @@ def test_the_tokens_that_registration_reads_follow_the_batch(spark, library_of,
         feeds.stream_register_members(spark, folder, output)
     assert Library.open(spark, output).members.count() == 30_005
     assert 0 < sum(decoded) <= 30 * PAGE
+
+
+@pytest.mark.usefixtures("decoded")
+def test_a_few_keys_are_found_in_their_pages_of_a_copy(spark, library_of, output):
+    odd = ["", "O'Neill \\", "${x}", "Émile", "\uffee", "😀"]
+    authors = [*odd, *(f"Author {n}" for n in range(20_000))]
+    folder = library_of(
+        books=[book(n, author=name) for n, name in enumerate(authors * 2)],
+        loans=numbered("transaction_id", ({"member_id": n % 20_000} for n in range(40_000))),
+    )
+    asked = {
+        "books_by_author": ("author string", [*odd, "Author 7", "Author 19999"]),
+        "loans_by_member": ("member_id bigint", range(5, 20_000, 2_500)),
+    }
+    plain = Library.open(spark, folder)
+    indexed = plain.publish("a test", output, **clustered.copies(plain, asked))
+    for name, (schema, keys) in asked.items():
+        wanted = spark.createDataFrame([(key,) for key in [*keys, keys[0], None]], schema)
+        found = clustered.around(indexed, name, wanted)
+        assert bag(found, *wanted.columns) == {(key,): 2 for key in keys}
+        # Each of the buckets that are opened is searched for all the keys.
+        assert scanned(found) <= len(keys) ** 2 * PAGE
