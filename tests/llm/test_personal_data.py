@@ -189,6 +189,14 @@ def test_a_disclosing_term_can_be_changed_where_its_entity_is_absent(spark):
     assert found == dict(enumerate(["qu* of [email]", "of qu*", "", "", *texts[4:]]))
 
 
+def test_the_report_has_disclosing_terms_of_documents_without_an_entity(spark, tmp_path):
+    # The made-up address holds 6 bits, for a threshold of 4.8, and the name in two documents 5.
+    texts = ["Quillon of q@example.test", "of Quillon"] + ["quiet of"] * 62
+    folder = write_tables(tmp_path, documents=document_table(texts))
+    found = by_id(queries.personal_data_spans(spark, folder), "spans")
+    assert found == dict(enumerate(["email:11:25,term:0:7", "term:3:10"] + [""] * 62))
+
+
 def test_a_term_exactly_at_the_threshold_discloses(spark):
     # The made-up address holds 2 bits, for a threshold of 1. "edge" has exactly 1, "under" 0.4.
     texts = ["edge under q@example.test", "edge under", "under", "other"]

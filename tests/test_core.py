@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from carrel.operators.core import claims, joins
+from carrel.operators.core import claims, joins, sieve
 from carrel.operators.core.claims import refused_turns
 from carrel.operators.core.components import connected_components
 from carrel.operators.core.ordered import OrderedGroups, find_cuts
@@ -142,3 +142,14 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     expected = [{-2, -1}, set(range(501)), set(range(1_000, 1_400))]
     assert sorted(members.values(), key=min) == expected
     assert all(component in nodes for component, nodes in members.items())
+
+
+@pytest.mark.parametrize("max_words, most_matches", [(1_000, 600), (2, 10_001)])
+def test_a_sieve_parts_the_rows_and_loses_no_key(spark, monkeypatch, max_words, most_matches):
+    monkeypatch.setattr(sieve, "MAX_WORDS", max_words)
+    table = spark.range(-5_000, 5_001).selectExpr("nullif(id, 1) AS id")
+    keys = table.where("id % 25 = 0")
+    wanted = sieve.Sieve.of(keys)
+    matches, others = bag(wanted.matches(table)), bag(wanted.others(table))
+    assert matches + others == bag(table)
+    assert bag(keys) <= matches and matches.total() <= most_matches
