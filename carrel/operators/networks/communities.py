@@ -5,6 +5,9 @@ most raises bipartite modularity (Barber and Clark, "Detecting network communiti
 labels under constraints", 2009). A label is charged for its size, so a book that everyone reads
 does not pull everyone together. Single moves leave a community in fragments, so between sweeps
 whole communities merge where that raises modularity too. Members are never paired.
+
+Each node keeps a tally of the labels around it, which stays where it lies from round to round.
+After the first count, only the ties of nodes that have changed their label are shuffled.
 """
 
 from collections.abc import Iterator
@@ -14,20 +17,31 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.core.joins import lookup
-from carrel.sources.scratch import materialize, release
+from carrel.operators.core.joins import lookup, tasks_for, union_all
+from carrel.sources.scratch import materialize, materialize_in_buckets, release
 
 # Labels of equal merit are told apart by a hash of at most this size, the same in every run.
 TIE_BREAK = 1e-9
 
+# A bucket of tallies stands for at most about this many ties. Nodes of a higher degree are kept
+# out of the buckets, so that their ties are spread over tasks.
+BUCKET_TIES = 2_000_000
+
+# The volumes, merges and changes of labels are broadcast up to this many rows of a few numbers.
+MAX_BROADCAST_LABELS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Partition:
-    """The `label` of each of the `readers` and `books`, and the `modularity` of that choice."""
+    """The `label` of each of the `readers` and `books`, and the `modularity` of that choice.
+
+    The `tables` behind it may be released once the next partition has been reached.
+    """
 
     modularity: float
     readers: DataFrame
     books: DataFrame
+    tables: tuple[DataFrame, ...] = ()
 
 
 def reading_communities(loans: DataFrame, members: DataFrame, tolerance: float = 1e-4) -> DataFrame:
@@ -48,25 +62,32 @@ def settled_partition(ties: DataFrame, tolerance: float, merging: bool = True) -
     """The first of the `partitions` on which one more round gains at most the share `tolerance`."""
     for reached, following in pairwise(partitions(ties, merging)):
         if following.modularity - reached.modularity <= tolerance * abs(reached.modularity):
-            release(following.readers, following.books)
+            release(*following.tables)
             return reached
-        release(reached.readers, reached.books)
+        release(*reached.tables)
 
 
 def partitions(ties: DataFrame, merging: bool = True) -> Iterator[Partition]:
     """The partition after each round, endlessly. Without `merging`, communities stay small."""
     total = float(ties.agg(F.sum("weight")).first()[0] or 1)
+    readers, books = _tallies(ties, "member"), _tallies(ties, "book")
 
     # Each book starts with the label of its keenest reader. A tie counts the less the more its
     # member borrows, or an account that takes everything would start all books alike.
     keenness = F.col("weight") / F.sqrt("member_degree")
-    books = _choose(ties.withColumnRenamed("member_id", "label"), "book", keenness)
+    for tally in books:
+        tally.choose(tally.ties.withColumnRenamed("member_id", "label"), keenness)
+    merges = None
     while True:
-        readers = _relabel(ties, books, "book", "member", total)
-        yield Partition((readers.agg(F.sum("merit")).first()[0] or 0) / total, readers, books)
-        merged = _merge(ties, readers, books, total) if merging else readers.drop("merit")
-        books = _relabel(ties, merged, "member", "book", total)
-        release(merged)
+        _relabel(readers, books, merges, total)
+        labels = [_labels(side).drop("previous") for side in (readers, books)]
+        modularity = (labels[0].agg(F.sum("merit")).first()[0] or 0) / total
+        yield Partition(modularity, *labels, tuple(tally.labels for tally in readers + books))
+        if merging:
+            merges = _merges(readers, books, total)
+            for tally in readers:
+                tally.labels = _merged(tally.labels, "label", merges)
+        _relabel(books, readers, merges, total)
 
 
 def reading_ties(loans: DataFrame, members: DataFrame | None = None) -> DataFrame:
@@ -86,62 +107,136 @@ def reading_ties(loans: DataFrame, members: DataFrame | None = None) -> DataFram
     return materialize(described)
 
 
-def _choose(options: DataFrame, side: str, merit: Column) -> DataFrame:
-    """Each node of a side with its `degree` and its `label` of the highest `merit`."""
-    tie_break = F.xxhash64("label") * (TIE_BREAK / 2**63)
-    nodes = options.groupBy(f"{side}_id", F.col(f"{side}_degree").alias("degree"))
-    best = F.max_by("label", merit + tie_break).alias("label")
-    return materialize(nodes.agg(best, F.max(merit).alias("merit")))
+@dataclass
+class _Tally:
+    """Some nodes of one side, named in the column `node`, with their `ties` and `degree`.
+
+    `votes` has the `weight` of a node's ties to each label, and `labels` its own `label` and the
+    `previous` one. Both are stored in `buckets` by node, unless the nodes are busy ones.
+    """
+
+    node: str
+    ties: DataFrame
+    buckets: int | None
+    votes: DataFrame | None = None
+    labels: DataFrame | None = None
+
+    def count(self, changed: DataFrame, other: str, merges: DataFrame | None) -> None:
+        """Follow the `merges`, and move the votes of the `changed` nodes of the `other` side."""
+        earlier, own = self.votes, [self.node, "degree"]
+        moved = "stack(2, label, weight, previous, -weight) AS (label, weight)"
+        votes = self._gathered(self.ties.join(changed, other).selectExpr(*own, moved).dropna())
+        if earlier is not None:
+            votes = votes.unionByName(_merged(earlier, "label", merges))
+        summed = votes.groupBy(*own, "label").agg(F.sum("weight").alias("weight"))
+        self.votes = self._stored(summed.where(F.col("weight") > 0))
+        if earlier is not None:
+            release(earlier)
+
+    def choose(self, options: DataFrame, merit: Column, in_place: bool = False) -> None:
+        """Give each node its label of the highest `merit`. Options `in_place` lie as the votes."""
+        tie_break = F.xxhash64("label") * (TIE_BREAK / 2**63)
+        nodes = (options if in_place else self._gathered(options)).groupBy(self.node, "degree")
+        best = F.max_by("label", merit + tie_break).alias("label")
+        chosen = nodes.agg(best, F.max(merit).alias("merit"))
+        if self.labels is None:
+            chosen = chosen.withColumn("previous", F.when(F.lit(False), F.col("label")))
+        else:
+            earlier = self.labels.selectExpr(self.node, "label AS previous")
+            chosen = chosen.join(earlier.hint("shuffle_hash"), self.node)
+        self.labels = self._stored(chosen)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, self.node) if self.buckets else rows
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        if not self.buckets:
+            return materialize(rows)
+        return materialize_in_buckets(rows, self.node, self.buckets)
+
+
+def _tallies(ties: DataFrame, side: str) -> list[_Tally]:
+    """The ordinary nodes of a side, and its busy ones if it has any."""
+    ties = ties.withColumnRenamed(f"{side}_degree", "degree")
+    is_busy = F.col("degree") > BUCKET_TIES
+    ordinary = _Tally(f"{side}_id", ties.where(~is_busy), tasks_for(ties, BUCKET_TIES))
+    busy = _Tally(f"{side}_id", ties.where(is_busy), None)
+    return [ordinary] if busy.ties.isEmpty() else [ordinary, busy]
+
+
+def _labels(side: list[_Tally]) -> DataFrame:
+    return union_all(tally.labels for tally in side)
+
+
+def _broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(rows) if count <= MAX_BROADCAST_LABELS else rows
+
+
+def _with_totals(rows: DataFrame, totals: DataFrame, key: str, count: int) -> DataFrame:
+    """The rows with the `totals` of their label, of which there are about `count`."""
+    if count <= MAX_BROADCAST_LABELS:
+        return rows.join(F.broadcast(totals), key)
+    return lookup(rows, totals, [key])
+
+
+def _merged(rows: DataFrame, column: str, merges: DataFrame | None) -> DataFrame:
+    """The rows with each label in a column replaced by the one that it has joined, if any."""
+    if merges is None:
+        return rows
+    moved = rows.join(merges.toDF(column, "joined"), column, "left")
+    return moved.withColumn(column, F.coalesce("joined", column)).select(rows.columns)
 
 
 def _relabel(
-    ties: DataFrame, labels: DataFrame, fixed: str, moving: str, total: float
-) -> DataFrame:
+    moving: list[_Tally], fixed: list[_Tally], merges: DataFrame | None, total: float
+) -> None:
     """Give each `moving` node the label to which its ties most exceed what chance would give."""
-    votes = (
-        ties.join(labels, f"{fixed}_id")
-        .groupBy(f"{moving}_id", f"{moving}_degree", "label")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    gain = F.col("weight") - F.col(f"{moving}_degree") / total * F.col("volume")
-    return _choose(lookup(votes, volumes, ["label"]), moving, gain)
-
-
-def _merge(ties: DataFrame, readers: DataFrame, books: DataFrame, total: float) -> DataFrame:
-    """The members' labels once communities have joined the larger one that suits them best."""
-    flows = materialize(
-        ties.join(readers, "member_id")
-        .join(books.withColumnRenamed("label", "partner"), "book_id")
-        .groupBy("label", "partner")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    # Each flow as both its communities see it: one's members borrowed it, the other lent it.
-    ends = flows.selectExpr(
-        "stack(2, label, partner, weight, 0L, partner, label, 0L, weight)"
-        " AS (label, partner, borrowed, lent)"
-    )
-    volumes = ends.groupBy("label").sum("borrowed", "lent")
-    contacts = (
-        ends.where(F.col("label") != F.col("partner"))
-        .groupBy("label", "partner")
-        .agg(F.sum(F.col("borrowed") + F.col("lent")).alias("weight"))
-    )
-    contacts = lookup(contacts, volumes.toDF("label", "borrowed", "lent"), ["label"])
-    contacts = lookup(contacts, volumes.toDF("partner", "its_borrowed", "its_lent"), ["partner"])
-
+    changed = _merged(_labels(fixed), "previous", merges)
+    differs = F.col("label") != F.col("previous")
+    labels, changes = changed.agg(F.approx_count_distinct("label"), F.count_if(differs)).first()
+    if moving[0].votes is not None:
+        changed = _broadcast_if_few(changed.where(differs), changes)
+
+    volumes = _labels(fixed).groupBy("label").agg(F.sum("degree").alias("volume"))
+    gain = F.col("weight") - F.col("degree") / total * F.col("volume")
+    for tally in moving:
+        tally.count(changed.drop("degree"), fixed[0].node, merges)
+        options = _with_totals(tally.votes, volumes, "label", labels)
+        tally.choose(options, gain, in_place=labels <= MAX_BROADCAST_LABELS)
+
+
+def _merges(readers: list[_Tally], books: list[_Tally], total: float) -> DataFrame:
+    """Each `label` that joins a `partner`: the larger community that suits it best."""
+    borrowed = _labels(readers).selectExpr("label", "degree AS borrowed", "0L AS lent")
+    lent = _labels(books).selectExpr("label", "0L", "degree")
+    volumes = materialize(borrowed.union(lent).groupBy("label").sum("borrowed", "lent"))
+    count = volumes.count()
+
+    def flows(tally: _Tally) -> DataFrame:
+        own = tally.labels.selectExpr(tally.node, "label AS own").hint("shuffle_hash")
+        pair = "least(own, label) AS label", "greatest(own, label) AS partner"
+        return tally.votes.join(own, tally.node).where("own <> label").selectExpr(*pair, "weight")
+
+    pairs = union_all(map(flows, readers)).groupBy("label", "partner")
+    contacts = pairs.agg(F.sum("weight").alias("weight"))
+    for names in (("label", "borrowed", "lent"), ("partner", "its_borrowed", "its_lent")):
+        contacts = _with_totals(contacts, volumes.toDF(*names), names[0], count)
+
+    # Both communities gain the same, so a pair is weighed once and then shown to each.
     by_chance = F.expr("double(borrowed) * its_lent + double(lent) * its_borrowed") / total
     is_larger = F.expr("(its_borrowed + its_lent, partner) > (borrowed + lent, label)")
-    choice = F.struct((F.col("weight") - by_chance).alias("gain"), "partner", is_larger.alias("up"))
+    both_ways = "stack(2, label, partner, up, partner, label, NOT up) AS (label, partner, up)"
     wishes = materialize(
-        contacts.groupBy("label")
-        .agg(F.max(choice).alias("best"))
-        .where((F.col("best.gain") > 0) & F.col("best.up"))
+        contacts.withColumns({"gain": F.col("weight") - by_chance, "up": is_larger})
+        .where(F.col("gain") > 0)
+        .selectExpr("gain", both_ways)
+        .groupBy("label")
+        .agg(F.max(F.struct("gain", "partner", "up")).alias("best"))
+        .where("best.up")
         .select("label", "best.partner")
     )
     # A community that is itself leaving takes nobody in; otherwise merges would chain.
-    moves = wishes.join(wishes.select(F.col("label").alias("partner")), "partner", "left_anti")
-    moved = readers.join(moves, "label", "left")
-    merged = materialize(moved.selectExpr("member_id", "degree", "nvl(partner, label) AS label"))
-    release(flows, wishes)
-    return merged
+    merges = wishes.join(wishes.select(F.col("label").alias("partner")), "partner", "left_anti")
+    merges = materialize(merges.select("label", "partner"))
+    release(volumes, wishes)
+    return _broadcast_if_few(merges, merges.count())

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
@@ -138,6 +139,32 @@ def written_plans(executed: bool = False):
         yield plans
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """About how many rows all the shuffles of a frame carry when it is computed."""
+    frame = frame.select("*")
+    frame.toArrow()
+    plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\dE.+]+)", plan)
+    return round(sum(map(float, counts)))
+
+
+@contextmanager
+def written_shuffles(*methods: str):
+    """Collect the `shuffled_rows` of all that the named methods of a writer store in a block."""
+    counts = []
+
+    def counted(write):
+        def record(writer: DataFrameWriter, *arguments, **options) -> None:
+            counts.append(shuffled_rows(writer._df))
+            write(writer, *arguments, **options)
+
+        return record
+
+    writes = {name: counted(getattr(DataFrameWriter, name)) for name in methods}
+    with patch.multiple(DataFrameWriter, **writes):
+        yield counts
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]):
     """Apply session settings for the length of a block."""
