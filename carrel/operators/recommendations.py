@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.books import available_books, with_borrow_count
-from carrel.operators.core.joins import lookup, shuffle_partitions, top_per_group
+from carrel.operators.core.joins import lookup, shuffle_partitions, small_side, top_per_group
 from carrel.operators.core.ordered import OrderedGroups
 from carrel.operators.members import NAMES
 from carrel.operators.networks.communities import reading_ties, settled_partition
@@ -22,6 +22,9 @@ READER_SMOOTHING = 20
 # What a book's share of all readers adds to its score, whatever the member's own tastes.
 POPULARITY_WEIGHT = 0.1
 
+# Which of so many books at the head of a ranking a member has read fits the bits of one number.
+HEAD_BOOKS = 64
+
 
 def member_book_candidates(members: DataFrame, books: DataFrame, n: int | None) -> DataFrame:
     """The first `n` combinations of a member and a book, in id order; all of them if `n` is None.
@@ -134,13 +137,16 @@ def recommend_books_learned(
     liked = lookup(_most_read_unread(ties, books, ["label"], k), shelf_sizes, ["label"])
     liking = F.col("loan_count") / F.col("size")
     popular = POPULARITY_WEIGHT / ties.agg(F.count_distinct("member_id")).scalar()
-    scored = (
+    offers = (
         liked.unionByName(_most_read_unread(ties, books, [], k), allowMissingColumns=True)
         .withColumn("score", F.col("readers") * (F.coalesce(liking, F.lit(0)) + popular))
-        .groupBy("member_id", "book_id")
-        .agg(F.max("score").alias("score"))
+        .select("member_id", "book_id", "score")
     )
-    best = top_per_group(scored, ["member_id"], [F.desc("score"), "book_id"], k)
+    # A book is offered at most twice, for its shelf and for its popularity.
+    order = [F.desc("score"), "book_id"]
+    shortlist = top_per_group(offers, ["member_id"], order, 2 * k)
+    scored = shortlist.groupBy("member_id", "book_id").agg(F.max("score").alias("score"))
+    best = top_per_group(scored, ["member_id"], order, k)
     return best.select("member_id", "position", "book_id", "score")
 
 
@@ -148,6 +154,7 @@ def _most_read_unread(ties: DataFrame, books: DataFrame, group: list[str], k: in
     """In each `group` of books that a member has read from, the `k` most read that are new to them.
 
     Each comes with its `readers`, and the weight of the member's ties to the group as `loan_count`.
+    They are taken from the head of the group's ranking, unless the member has read too much of it.
     """
     keys = ["member_id", *group]
     by_readers = OrderedGroups.of(
@@ -156,7 +163,27 @@ def _most_read_unread(ties: DataFrame, books: DataFrame, group: list[str], k: in
         ["most_first", "book_id"],
     )
     ranking = materialize(by_readers.numbered("rank").rows.drop("most_first"))
-    read = ties.join(ranking, "book_id")
-    readers = materialize(read.groupBy(*keys).agg(F.sum("weight").alias("loan_count")))
-    unread = _first_unread(readers, read.join(readers, keys), k, keys).drop("position")
-    return lookup(unread, readers, keys).join(ranking, [*group, "rank"])
+    in_head = F.col("rank") <= HEAD_BOOKS
+    marks = F.bit_or(F.when(in_head, F.expr("shiftleft(1L, int(rank - 1))")).otherwise(0))
+    by_reader = ties.join(ranking, "book_id").groupBy(*keys)
+    readers = materialize(by_reader.agg(F.sum("weight").alias("loan_count"), marks.alias("read")))
+    head_suffices = F.bit_count("read") + k <= HEAD_BOOKS
+
+    head = F.sort_array(F.collect_list(F.struct("rank", "book_id", "readers"))).alias("head")
+    heads, near = ranking.where(in_head).groupBy(*group).agg(head), readers.where(head_suffices)
+    near = lookup(near, heads, group) if group else near.withColumn("head", heads.scalar())
+    # Shifted so that the book's own mark is the sign, and those of later books drop out.
+    so_far = F.expr("shiftleft(read, int(64 - rank))")
+    columns = [*keys, "loan_count", "book_id", "readers"]
+    found = (
+        near.select(*readers.columns, F.inline("head"))
+        .where((so_far >= 0) & (F.col("rank") - F.bit_count(so_far) <= k))
+        .select(columns)
+    )
+
+    far = readers.where(~head_suffices)
+    if far.isEmpty():
+        return found
+    own_ties = ties.join(small_side(far.select("member_id").distinct()), "member_id")
+    unread = _first_unread(far, own_ties.join(ranking, "book_id").join(far, keys), k, keys)
+    return found.union(lookup(unread, far, keys).join(ranking, [*group, "rank"]).select(columns))

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from carrel import Library
-from carrel.operators import peers
+from carrel.operators import peers, recommendations
 from carrel.operators.models import demand, risk
 from carrel.operators.networks import communities
 from carrel.plans.insights import predictions, reading
 from carrel.plans.reports import lending
 from carrel.policy import TERM_END, TERM_START
-from tests.support import book, loans_of, numbered, rows, sql_rows
+from tests.support import bag, book, loans_of, numbered, rows, shuffled_rows, sql_rows
 
 both_libraries = pytest.mark.parametrize("tables", ["medium", "awkward"])
 
@@ -155,6 +155,25 @@ def test_books_far_apart_in_long_histories_are_related(spark, library_of):
     assert rows(found, "book_id") == [(9_000,)]
 
 
+def test_unread_books_are_found_without_shuffling_the_candidates(spark):
+    books = spark.range(200).selectExpr("id AS book_id", "500 - id AS readers", "id % 2 AS label")
+
+    def offered(lists: dict[int, range]):
+        read = [(member, each, 1) for member in lists for each in lists[member]]
+        ties = spark.createDataFrame(read, "member_id bigint, book_id bigint, weight bigint")
+        found = recommendations._most_read_unread(ties, books, ["label"], 10)
+        assert bag(found, "member_id", "book_id") == {
+            (member, each): 1
+            for member, own in lists.items()
+            for shelf in {each % 2 for each in own}
+            for each in [each for each in range(shelf, 200, 2) if each not in own][:10]
+        }
+        return found
+
+    offered({n: range(n) for n in (1, 107, 108, 109, 128, 195, 200)} | {0: range(20, 128)})
+    assert 0 < shuffled_rows(offered({n: range(n % 9, 20, 3) for n in range(500)})) < 2_000
+
+
 def test_risk_ranks_later_loans_and_is_calibrated(spark, medium):
     risks = dict(rows(predictions.late_return_risk(spark, medium)))
     outcomes = sql_rows(
