@@ -75,7 +75,7 @@ def issue_books(library: Library, as_of: date, loan_days: int = LOAN_DAYS) -> St
 def apply_status_changes(library: Library) -> Step:
     """Apply the new loan updates and restock, and record `status_feed` and `stock_moves`."""
     updates = _new_updates(library)
-    loans = library.touched("loans", updates.rows.select("transaction_id"))
+    loans = library.touched("loans", updates.rows.select("transaction_id")).narrowed()
     settled, history = _as_settled(library, loans.rows), status_history(library, updates.rows)
     changes = desk.apply_status_changes(updates.rows, settled, library.books, history)
     return {
@@ -117,13 +117,13 @@ def close_desk_period(library: Library, as_of: date, loan_days: int = LOAN_DAYS)
 def mark_overdue_loans(library: Library, as_of: date) -> Step:
     """Relabel the pending loans that have lapsed."""
     relabel = partial(maintenance.mark_overdue_loans, as_of=as_of)
-    return {"loans": Amend(library.loans, maintenance.has_lapsed(as_of), relabel)}
+    return {"loans": Amend(library.loans, maintenance.has_lapsed(as_of), relabel, ["status"])}
 
 
 def recompute_fines(library: Library, rate: int = FINE_PER_DAY) -> Step:
     """Reprice the late returns."""
     reprice = partial(maintenance.recompute_fines, rate=rate)
-    return {"loans": Amend(library.loans, maintenance.is_mispriced(rate), reprice)}
+    return {"loans": Amend(library.loans, maintenance.is_mispriced(rate), reprice, ["fine_amount"])}
 
 
 def archive_loans(library: Library, as_of: date, years: int = RETENTION_YEARS) -> Step:
@@ -131,7 +131,7 @@ def archive_loans(library: Library, as_of: date, years: int = RETENTION_YEARS) -
     expired = maintenance.expired_loans(library.loans, as_of, years)
     purge = partial(maintenance.purge_archived_loans, as_of=as_of, years=years)
     return {
-        "loans": Amend(library.loans, maintenance.is_expired(as_of, years), purge),
+        "loans": Amend(library.loans, maintenance.is_expired(as_of, years), purge, altered=[]),
         "loan_archive": Append(expired, by="return_date"),
     }
 

@@ -13,7 +13,7 @@ from carrel.plans import jobs
 from carrel.sources import clustered, copies
 from carrel.sources.copies import KEY, LAYOUTS
 from carrel.sources.schemas import LOAN
-from carrel.sources.tables import Amend, Append
+from carrel.sources.tables import PARTITION_ROWS, Amend, Append
 from tests.support import (
     assert_matches_sql,
     bag,
@@ -23,6 +23,7 @@ from tests.support import (
     loans_of,
     rows,
     written_plans,
+    written_shuffles,
 )
 
 JOBS = jobs()
@@ -153,6 +154,18 @@ def test_one_request_or_return_rewrites_one_part_of_each_table_and_copy(spark, l
     assert_current(state)
 
 
+@pytest.mark.parametrize("job", ["issue_books", "apply_status_changes", "archive_loans"])
+def test_large_copies_follow_a_job_without_shuffling_their_rows(spark, small, chain, job):
+    names = ["loans_by_member", "loans_by_book"]
+    with configured(spark, {PARTITION_ROWS: "1000"}):
+        plain = Library.open(spark, small)
+        before = plain.publish("a test", None, **clustered.copies(plain, names))
+        with written_shuffles("saveAsTable") as shuffled:
+            after = chain(before.folder, job)
+    assert_current(after, names)
+    assert len(shuffled) == 2 and max(shuffled) < plain.loans.count() / 2
+
+
 def test_a_table_does_not_change_unless_its_copies_do(spark, indexed, output, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
