@@ -10,17 +10,21 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.core.joins import shuffle_partitions
+from carrel.operators.core.joins import MAX_BROADCAST_BYTES, tasks_for
 from carrel.operators.core.ordered import OrderedGroups
 from carrel.operators.loans import OLDEST_FIRST
 from carrel.sources.scratch import materialize, release
 
-# Up to this many books, about 40 MB of scores, a step broadcasts the scores and shuffles nothing.
-MAX_BROADCAST_BOOKS = 1_000_000
+# Up to this many books, at about 40 bytes each, a step broadcasts the scores and shuffles nothing.
+MAX_BROADCAST_BOOKS = MAX_BROADCAST_BYTES // 40
 
 # Beyond that, a node's links are dealt into shards of about this size, each sent the node's score.
 SHARD_LINKS = 50_000
 
+# A task sends one sum for all its links to a node, so the fewer the tasks, the less is shuffled.
+# They are therefore filled with up to this many links, whatever the session's partitions.
+TASK_LINKS = 10_000_000
+
 # Steps between two cuts of the lineage.
 STEPS_PER_QUERY = 6
 
@@ -47,7 +51,7 @@ def book_flow_rank(
     step, layout = _step_by_shards, ["source", "shard"]
     if book_count <= MAX_BROADCAST_BOOKS:
         step, layout = _step_by_broadcast, ["node"]
-    links = links.repartition(shuffle_partitions(links), *layout).sortWithinPartitions(*layout)
+    links = links.repartition(tasks_for(links, TASK_LINKS), *layout).sortWithinPartitions(*layout)
     try:
         links.persist().count()
         # All score starts in the pool, and one extra step turns that into the even start.

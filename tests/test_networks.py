@@ -12,7 +12,17 @@ from carrel import Library
 from carrel.operators.networks import coborrowing, communities, flow_rank, referrals, similarity
 from carrel.plans.audits import checks
 from carrel.plans.insights import reading
-from tests.support import assert_matches_sql, bag, book, loans_of, numbered, rows, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    book,
+    configured,
+    loans_of,
+    numbered,
+    rows,
+    sql_rows,
+    written_shuffles,
+)
 
 
 def members(ids) -> list[dict]:
@@ -122,6 +132,18 @@ def test_flow_rank_with_sharded_links_on_awkward_rows(spark, awkward, monkeypatc
     assert dict(rows(found)) == pytest.approx(expected, rel=1e-11)
 
 
+def test_flow_rank_shuffles_no_more_in_a_session_of_many_partitions(spark, small, monkeypatch):
+    monkeypatch.setattr(flow_rank, "MAX_BROADCAST_BOOKS", 0)
+
+    def shuffled_by_steps(partitions: int) -> int:
+        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            with written_shuffles("parquet") as shuffled:
+                reading.book_flow_rank(spark, small, iterations=1)
+        return shuffled[-1]
+
+    assert 0 < shuffled_by_steps(64) <= 1.05 * shuffled_by_steps(2)
+
+
 def test_flow_rank_is_even_without_loans(spark, library_of):
     found = reading.book_flow_rank(spark, library_of(books=[book(0), book(1)]), iterations=2)
     assert dict(rows(found)) == pytest.approx({0: 0.5, 1: 0.5})
