@@ -76,7 +76,7 @@ def lookups_after_changes(spark: SparkSession, folder: str, output: str | None =
     """
     before = _with_copies(Library.open(spark, folder), "lookups_after_changes", output, LAYOUTS)
     log = before.table("loan_changes")
-    loans = before.touched("loans", log.select("transaction_id"))
+    loans = before.touched("loans", log.select("transaction_id")).narrowed()
     after = before.advance(None, loans=loans.update(changes.merge_loan_changes(loans.rows, log)))
 
     enquiries = after.table("enquiries")

@@ -87,7 +87,7 @@ def merge_loan_changes(spark: SparkSession, folder: str, output: str | None = No
     """Bring the loans up to date with their change log, and return them as published."""
     library = Library.open(spark, folder)
     log = library.table("loan_changes")
-    loans = library.touched("loans", log.select("transaction_id"))
+    loans = library.touched("loans", log.select("transaction_id")).narrowed()
     merged = loans.update(changes.merge_loan_changes(loans.rows, log))
     return library.publish("merge_loan_changes", output, loans=merged).loans
 
