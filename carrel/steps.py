@@ -93,7 +93,8 @@ def close_desk_period(library: Library, as_of: date, loan_days: int = LOAN_DAYS)
     requests, updates = _new_requests(library), _new_updates(library)
     # New loans go into the partition of the highest id, and any after it.
     last_id = library.highest("loans", "transaction_id").agg(F.max("transaction_id"))
-    loans = library.touched("loans", updates.rows.select("transaction_id").union(last_id))
+    named = updates.rows.select("transaction_id").union(last_id)
+    loans = library.touched("loans", named).narrowed()
     closed = desk.close_desk_period(
         requests.rows,
         updates.rows,

@@ -33,3 +33,7 @@ def assert_few_are_shuffled(spark, run) -> None:
 
 def test_merging_a_change_log_shuffles_few_loans(spark, branch, chain):
     assert_few_are_shuffled(spark, lambda: chain(branch, "lookups_after_changes"))
+
+
+def test_closing_a_desk_period_shuffles_few_loans(spark, branch, chain):
+    assert_few_are_shuffled(spark, lambda: chain(branch, "close_desk_period"))
