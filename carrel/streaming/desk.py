@@ -12,7 +12,7 @@ from carrel.sources.feeds import status_history, take_new
 from carrel.sources.library import Library
 from carrel.sources.schemas import APPLIED_REQUESTS, APPLIED_UPDATES, STATUS_HISTORY, UPDATE_MARKS
 from carrel.sources.scratch import materialize
-from carrel.sources.tables import Append, Change, Create, Replace
+from carrel.sources.tables import Append, Change, Create, Replace, sieve_for
 from carrel.streaming.runner import StreamJob, read_feed
 
 _FEEDS = ("circulation", "loan_updates")
@@ -59,6 +59,8 @@ class LendingDesk(StreamJob):
         updates = take_new(library, APPLIED_UPDATES, arrived.where(~is_request))
         named = updates.rows.select("transaction_id")
         stored, history = library.near("loans", named), status_history(library, named)
+        if sieve := sieve_for(stored, named):
+            stored = materialize(sieve.matches(stored))
         lent = stored.unionByName(history, allowMissingColumns=True)
         called_for = lent.join(named, "transaction_id", "left_semi").select("book_id")
         served = lending.serve(

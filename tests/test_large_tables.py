@@ -37,3 +37,7 @@ def test_merging_a_change_log_shuffles_few_loans(spark, branch, chain):
 
 def test_closing_a_desk_period_shuffles_few_loans(spark, branch, chain):
     assert_few_are_shuffled(spark, lambda: chain(branch, "close_desk_period"))
+
+
+def test_the_live_desk_shuffles_few_loans(spark, branch, chain):
+    assert_few_are_shuffled(spark, lambda: chain(branch, "stream_lending_desk"))
