@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from carrel.functions.loans import returned_late, total_or_zero
 from carrel.functions.periods import month_label, month_start
+from carrel.operators.core.joins import shuffle_partitions, tasks_for
 
 # Sketches have 2**13 registers, for a standard error of about 1.1%.
 SKETCH_BITS = 13
 
 PERCENTILES = (50, 90, 99)
 
+# Where a task holds a row in memory for nearly every loan, it gets at most about this many.
+TASK_LOANS = 500_000
+
 
 def borrowing_rollup(
     loans: DataFrame, archive: DataFrame, books: DataFrame, members: DataFrame
@@ -27,17 +31,24 @@ def borrowing_rollup(
     not purged, counts once.
     """
     dimensions = ("issue_year", "category", "membership_type")
+    history = loans.unionByName(archive)
+    tasks = max(tasks_for(history, TASK_LOANS), shuffle_partitions(history))
+    types = members.select("member_id", "membership_type").repartition(tasks, "member_id")
+    # Until they are summed up, the loans of a busy member are spread by their day.
     per_member = (
-        loans.unionByName(archive)
+        history.repartition(tasks, *history.columns)
         .distinct()
+        .select("member_id", "book_id", "issue_date", "fine_amount", returned_late().alias("late"))
         .join(books.select("book_id", "category"), "book_id", "left")
+        .repartition(tasks, "member_id", "issue_date")
         .groupBy("member_id", F.year("issue_date").alias("issue_year"), "category")
         .agg(
             F.count("*").alias("loans"),
-            F.count_if(returned_late()).alias("late"),
+            F.count_if("late").alias("late"),
             F.sum("fine_amount").alias("fines"),
         )
-        .join(members.select("member_id", "membership_type"), "member_id", "left")
+        .repartition(tasks, "member_id")
+        .join(types, "member_id", "left")
     )
     # A member now has one row per year and category. Marking their first row overall and in each
     # year lets borrowers be added up like the other measures, without a distinct count per level.

@@ -8,6 +8,7 @@ from itertools import islice
 import pytest
 
 from carrel import Library
+from carrel.operators import history
 from carrel.operators.networks.communities import partitions, reading_ties
 from carrel.operators.networks.referrals import referral_distance
 from carrel.operators.networks.similarity import similar_members
@@ -205,6 +206,14 @@ def test_counts_that_are_used_twice_are_shuffled_once(spark, skewed, name):
     assert "ReusedExchange" in executed_plan(spark, name, skewed)
 
 
+def test_the_rollup_gives_each_task_a_bounded_number_of_loans(spark, skewed, monkeypatch):
+    monkeypatch.setattr(history, "TASK_LOANS", 1_000)
+    plan = executed_plan(spark, "borrowing_rollup", skewed)
+    tasks = re.findall(r"hashpartitioning\((\w+).*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert Counter(key for key, _ in tasks) == {"transaction_id": 1, "member_id": 3}
+    assert all(int(count) > 45 for _, count in tasks)
+
+
 def test_top_books_are_cut_before_the_shuffle(spark, small):
     plan = executed_plan(spark, "top_books_per_category", small)
     assert re.search("WindowGroupLimit.*Partial", plan)
