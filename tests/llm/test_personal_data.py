@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from carrel.llm import personal_data, queries
 from carrel.llm.personal_data import sanitise
+from carrel.operators.core import joins
 from tests.llm.support import ODD_TEXTS, by_id, document_table, documents, write_tables
+from tests.support import configured
 
 
 def digits(value: str) -> list[int]:
@@ -197,6 +199,39 @@ def test_the_report_has_disclosing_terms_of_documents_without_an_entity(spark, t
     assert found == dict(enumerate(["email:11:25,term:0:7", "term:3:10"] + [""] * 62))
 
 
+@pytest.fixture
+def no_small_sides(spark, monkeypatch):
+    """Join even small tables as if they were too large to broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def test_the_report_shuffles_no_text_to_meet_its_terms(spark, tmp_path, capsys, no_small_sides):
+    # The made-up address holds 6 bits, for a threshold of 4.8, and the name in two documents 5.
+    texts = ["Quillon of q@example.test", "of Quillon, QUILLON"] + ["quiet of"] * 62
+    folder = write_tables(tmp_path, documents=document_table(texts))
+    report = queries.personal_data_spans(spark, folder)
+    expected = ["email:11:25,term:0:7", "term:3:10,term:12:19"] + [""] * 62
+    assert by_id(report, "spans") == dict(enumerate(expected))
+
+    report.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
+def test_terms_too_many_to_broadcast_are_replaced_in_every_text(spark, no_small_sides):
+    # Made-up names. "qu*" is safe, "zy*" tells all, "Wren" has no broader term, and "İlk" gets
+    # longer in lower case. The name within the address is masked along with it.
+    def generalise(term):
+        return F.when(term != "wren", personal_data.by_initials(term))
+
+    texts = ["Quillon Zyx Wren İlk quillon@example.test", "😀 İlk,Wren;Zyx:Quillon of", None, ""]
+    docs = documents(spark, texts + ["quiet of"] * 60)
+    found = by_id(sanitise(docs, generalise=generalise, everywhere=True), "text")
+    assert found == dict(enumerate(["qu*    [email]", "😀 ,;:qu* of", "", ""] + ["quiet of"] * 60))
+
+
 def test_a_term_exactly_at_the_threshold_discloses(spark):
     # The made-up address holds 2 bits, for a threshold of 1. "edge" has exactly 1, "under" 0.4.
     texts = ["edge under q@example.test", "edge under", "under", "other"]
